@@ -1,0 +1,97 @@
+"""Connected components and PageRank, as loops of joins and aggregations."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from larder.functions.rows import as_rows
+from larder.operators.frames import as_lookup
+from larder.settings import shuffle_width
+from larder.sources.scratch import cached, materialize
+
+_ITERATIONS_PER_CHECKPOINT = 4
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Each ``node`` of a two-column edge table, with the smallest node of its ``component``.
+
+    This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
+    MapReduce and Beyond" (2014). The edges never grow in number, and even a long chain needs only
+    about logarithmically many steps. A node whose only edge is to itself gives no row.
+    """
+    ends = edges.columns
+    links = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
+    links = materialize(links.where("high > low").distinct())
+    node_bound = 2 * links.count()
+    while not _are_stars(links):
+        links = materialize(_large_star(links, node_bound))
+        links = materialize(_small_star(links, node_bound))
+    leaves = links.select(F.col("high").alias("node"), F.col("low").alias("component"))
+    return leaves.unionByName(leaves.withColumn("node", F.col("component")).distinct())
+
+
+def _lowest_neighbours(links: DataFrame, node_bound: int, name: str) -> DataFrame:
+    lowest = links.groupBy("high").agg(F.min("low")).toDF(name, "lowest")
+    return as_lookup(lowest, node_bound)
+
+
+def _large_star(links: DataFrame, node_bound: int) -> DataFrame:
+    """Move each node's greater neighbours over to its lowest one."""
+    moved = links.join(_lowest_neighbours(links, node_bound, "low"), "low", "left")
+    return moved.select("high", F.coalesce("lowest", "low").alias("low"))
+
+
+def _small_star(links: DataFrame, node_bound: int) -> DataFrame:
+    """Move each node's smaller neighbours over to the lowest of them."""
+    moved = links.join(_lowest_neighbours(links, node_bound, "high"), "high")
+    high = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
+    return moved.select(high.alias("high"), F.col("lowest").alias("low")).distinct()
+
+
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node with a smaller neighbour has no other neighbour."""
+    ends = links.select(as_rows({"node": F.col(e), "is_high": e == "high"} for e in links.columns))
+    is_inner = F.bool_or("is_high") & (F.count("*") > 1)
+    return ends.groupBy("node").agg(is_inner.alias("is_inner")).where("is_inner").isEmpty()
+
+
+def clique_pagerank(
+    nodes: DataFrame, cliques: DataFrame, iterations: int, damping: float
+) -> DataFrame:
+    """Add a PageRank ``score`` to a stored table with one row per ``node``.
+
+    The graph is given as rows of ``clique``, ``node`` and the clique's ``weight``, which it adds to
+    the link between each two of its nodes. Those links are never spelled out: from a clique, a node
+    receives what all members send in, less its own part. Nodes without links share their score
+    among all nodes. They all score alike, so one number follows them through the iterations.
+    """
+    node_count = nodes.count()
+    if node_count == 0:
+        return nodes.withColumn("score", F.lit(None).cast("double"))
+    clique, weight = Window.partitionBy("clique"), F.col("weight")
+    members = (
+        cliques.repartition(shuffle_width(nodes.sparkSession), "clique")
+        .withColumn("strength", weight * (F.count("*").over(clique) - 1))
+        .where(F.col("strength") > 0)
+    )
+    with cached(members):
+        unlinked_score = 1 / node_count
+        linked = materialize(members.groupBy("node").agg(F.sum("strength").alias("strength")))
+        unlinked_count = node_count - linked.count()
+        linked = linked.withColumn("score", F.lit(unlinked_score))
+        for iteration in range(1, iterations + 1):
+            unlinked_score = (1 - damping + damping * unlinked_count * unlinked_score) / node_count
+            sent = linked.select("node", (F.col("score") / F.col("strength")).alias("sent"))
+            linked = (
+                members.join(as_lookup(sent, node_count), "node")
+                .withColumn("received", weight * (F.sum("sent").over(clique) - F.col("sent")))
+                .groupBy("node")
+                .agg(
+                    F.sum("strength").alias("strength"),
+                    (unlinked_score + damping * F.sum("received")).alias("score"),
+                )
+            )
+            if iteration % _ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
+                linked = materialize(linked)
+    return nodes.join(linked.drop("strength"), "node", "left").fillna({"score": unlinked_score})
