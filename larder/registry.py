@@ -37,11 +37,13 @@ def named_queries() -> dict[str, Query]:
 def defining_sql(function: Query) -> str | None:
     """The DuckDB statement of what a query returns, or None where SQL can't state it.
 
-    It lies in the ``sql`` folder beside the query's module. ``$name`` in it stands for the common
-    table expressions of ``plans/sql/name.sql``.
+    It lies in the ``sql`` folder beside the query's module, and is written for plainness, not speed.
     """
     path = Path(inspect.getfile(function)).parent / "sql" / f"{function.__name__}.sql"
-    if not path.exists():
-        return None
-    shared = {file.stem: file.read_text("utf-8").strip() for file in SHARED_SQL_FOLDER.iterdir()}
-    return Template(path.read_text("utf-8")).substitute(shared)
+    return expand_sql(path.read_text("utf-8")) if path.exists() else None
+
+
+def expand_sql(sql: str) -> str:
+    """Replace each ``$name`` by the common table expressions of ``plans/sql/name.sql``."""
+    files = SHARED_SQL_FOLDER.glob("*.sql")
+    return Template(sql).substitute({file.stem: file.read_text("utf-8").strip() for file in files})
