@@ -13,7 +13,7 @@ from larder.functions.orders import retention_segment, usable_gap
 from larder.functions.times import utc_month
 from larder.operators.histograms import FREQUENCY, VALUE, ranked_median, with_ranks
 from larder.operators.ordered import OrderedGroups
-from larder.plans.baskets import UserSequences, prior_lines
+from larder.plans.baskets import UserSequences, cart_totals
 from larder.plans.gold import retention_metrics
 from larder.registry import query
 from larder.schemas import GAP_CAP_DAYS, LOADED_AT
@@ -27,9 +27,7 @@ ROLLING_DAYS = 30
 def segment_profiles(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Per segment: users, share of orders, and the habits of the users who have prior lines."""
     habits = (
-        prior_lines(lines)
-        .groupBy("order_id")
-        .agg(F.count("*").alias("size"), F.sum("reordered").alias("repeats"))
+        cart_totals(lines)
         .join(orders, "order_id")
         .groupBy("user_id")
         .agg(F.avg("size").alias(VALUE), (F.sum("repeats") / F.sum("size")).alias("rate"))

@@ -1,11 +1,13 @@
-"""Splitting one CSV line into fields.
+"""Checking and splitting one CSV line.
 
 Spark's CSV reader fails a whole job on one bad record and can't tell how many fields that record
-had. Splitting lines with these expressions lets each file of each delivery pass or fail alone.
+had. Reading lines with these expressions lets each file of each delivery pass or fail alone.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,22 +15,28 @@ BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # A quoted field runs to an undoubled quote before a comma or the line's end. The quantifiers are
 # possessive so that matching takes linear time and no stack, however long the field.
-_QUOTED_BODY = r'(?:[^"]++|""|"(?!,|\z))*+'
-_FIELD_AFTER_COMMA = rf',("{_QUOTED_BODY}"?|[^,]*+)'
+_ANY_FIELD = r'(?>"(?:[^"]++|""|"(?!,|\z))*+"?+|[^,]*+)'
+
+
+def record_pattern(values: Iterable[str | None]) -> str:
+    """A regular expression for a whole line with one field per entry, quoted or not.
+
+    An entry is a pattern for the field's value, which may match no comma or quote, or None for any.
+    """
+    fields = (_ANY_FIELD if v is None else rf'(?:{v}|"(?:{v})(?:"|\z))' for v in values)
+    return rf"\A{','.join(fields)}\z"
 
 
 def split_fields(line: Column) -> Column:
     """The line's fields as written, enclosing quotes included."""
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_AFTER_COMMA), 1)
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_ANY_FIELD})"), 1)
     return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
 
 
 def field_value(field: Column) -> Column:
     """What a field says: without enclosing quotes, doubled quotes undone, null if empty."""
-    body = F.regexp_extract(field, rf'\A"({_QUOTED_BODY})', 1)
-    unquoted = F.replace(body, F.lit('""'), F.lit('"'))
-    is_empty = field.isin("", '"', '""')
-    return F.when(is_empty, None).when(field.startswith('"'), unquoted).otherwise(field)
+    unquoted = F.regexp_replace(field, r'\A"|"(")|"\z', "$1")
+    return F.nullif(F.when(field.startswith('"'), unquoted).otherwise(field), F.lit(""))
 
 
 def is_blank(line: Column) -> Column:
@@ -38,4 +46,4 @@ def is_blank(line: Column) -> Column:
 
 def without_byte_order_mark(line: Column) -> Column:
     """The line less one leading byte-order mark."""
-    return F.regexp_replace(line, rf"\A{BYTE_ORDER_MARK}", "")
+    return F.when(line.startswith(BYTE_ORDER_MARK), F.substr(line, F.lit(2))).otherwise(line)

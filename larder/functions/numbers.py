@@ -8,12 +8,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The only number format of the source: ASCII digits with an optional fraction.
-NUMBER_PATTERN = r"\A[0-9]+(\.[0-9]+)?\z"
+NUMBER_PATTERN = r"[0-9]+(?:\.[0-9]+)?"
 
 
 def is_number(text: Column) -> Column:
     """Whether the whole text is a number; null for null."""
-    return text.rlike(NUMBER_PATTERN)
+    return text.rlike(rf"\A{NUMBER_PATTERN}\z")
 
 
 def parse_number(text: Column, data_type: str) -> Column:

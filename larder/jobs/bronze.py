@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from larder.jobs.publishing import run_time
 from larder.jobs.raw_audit import file_findings
-from larder.operators.frames import list_values, top_per_group, union_all
+from larder.operators.frames import list_rows, top_per_group, union_all
 from larder.operators.gates import SAMPLE_ROWS, enforce
 from larder.parallel import together
 from larder.plans.bronze import (
@@ -72,13 +72,14 @@ def ingest_bronze(
         enforce([file_findings(rejections(landing, files, layouts))])
     stamp = run_time(loaded_at)
     is_loaded = F.col("load_status") == LOADED
+    accepted = list_rows(files.where(is_loaded).select(*FILE_KEY))
 
     def load(layout: FileLayout) -> DataFrame:
-        accepted = files.where(is_loaded & (F.col("file_name") == layout.file_name))
-        deliveries = list_values(accepted, DELIVERY)
+        deliveries = [delivery for delivery, name in accepted if name == layout.file_name]
         log.info("%s: loading deliveries %s", layout.table_name, deliveries)
-        records = bronze_table(landing, accepted, layout, stamp)
-        return bronze.write_deliveries(layout.table_name, records, deliveries)
+        records = bronze_table(landing, files, layout, stamp)
+        bronze.write_deliveries(layout.table_name, records, deliveries)
+        return bronze.read(layout.table_name, records.schema)
 
     def keep_examples() -> DataFrame:
         bad = rejected_lines(landing, files, layouts)

@@ -8,8 +8,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.jobs.publishing import Published, choose, publish, run_time
-from larder.operators.frames import union_all
+from larder.jobs.publishing import Published, choose, publish, publish_checked, row_counts, run_time
 from larder.operators.gates import check_columns, enforce, findings, rule_findings
 from larder.operators.keys import duplicate_keys, flag_duplicates
 from larder.operators.rules import Rule, TableSpec
@@ -32,7 +31,7 @@ def run_gold(
     tables = build_gold(silver, gold, strict=strict, built_at=built_at).values()
     for table in tables:
         table.log_preview()
-    return union_all(table.counts() for table in tables).select(
+    return row_counts(tables).select(
         F.col("table_name").alias("mart"),
         (F.col("rows_written") + F.col("rows_quarantined")).alias("row_count"),
         F.col("rows_quarantined").alias("invalid_rows"),
@@ -76,9 +75,10 @@ def publish_mart(rows: DataFrame, spec: TableSpec, gold: Layer, *, strict: bool)
     with cached(rows):
         if strict:
             enforce(mart_checks(rows, spec))
-        elif duplicate_keys(rows, spec.key).count():
+            return publish_checked(rows, spec, gold)
+        if duplicate_keys(rows, spec.key).count():
             flagged = flag_duplicates(rows, spec.key, _KEY_IS_REPEATED)
-            return publish(flagged, spec, gold, extra=[UNIQUE_KEY])
+            return publish(flagged, spec, gold, [*spec.rules, UNIQUE_KEY])
         return publish(rows, spec, gold)
 
 

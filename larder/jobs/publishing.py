@@ -11,6 +11,7 @@ from typing import Protocol, TypeVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from larder.operators.frames import union_all
 from larder.operators.gates import SAMPLE_ROWS
 from larder.operators.rules import Rule, TableSpec, invalid_rows, valid_rows
 from larder.parallel import together
@@ -27,34 +28,58 @@ class Published:
     rows: DataFrame
     quarantined: DataFrame
 
-    def counts(self) -> DataFrame:
-        """One row with the table's name and the sizes of both parts."""
-        return self.rows.agg(F.count("*").alias("rows_written")).select(
-            F.lit(self.spec.name).alias("table_name"),
-            "rows_written",
-            self.quarantined.agg(F.count("*")).scalar().alias("rows_quarantined"),
-        )
-
     def log_preview(self) -> None:
         """Log the row counts and five rows. This costs nothing unless INFO logging is on."""
         if log.isEnabledFor(logging.INFO):
-            log.info("%s: %d rows written, %d quarantined", *self.counts().first())
+            log.info("%s: %d rows written, %d quarantined", *row_counts([self]).first())
             for row in self.rows.take(SAMPLE_ROWS):
                 log.info("  %s", row.asDict())
 
 
-def publish(rows: DataFrame, spec: TableSpec, layer: Layer, extra: Sequence[Rule] = ()) -> Published:
+def publish(
+    rows: DataFrame, spec: TableSpec, layer: Layer, rules: Sequence[Rule] | None = None
+) -> Published:
+    """Overwrite a table with the rows that pass its rules, and its quarantine with the others."""
+    rules = rules or spec.rules
+    return store(valid_rows(rows, rules), invalid_rows(rows, rules), spec, layer)
+
+
+def publish_checked(rows: DataFrame, spec: TableSpec, layer: Layer) -> Published:
+    """``publish`` for rows that have passed a gate. The quarantine is emptied without a scan."""
+    return store(rows, invalid_rows(rows, spec.rules).limit(0), spec, layer)
+
+
+def store(valid: DataFrame, invalid: DataFrame, spec: TableSpec, layer: Layer) -> Published:
     """Overwrite a table and its quarantine. Only the latter keeps columns beyond the spec's."""
-    rules = (*spec.rules, *extra)
-    valid = valid_rows(rows, rules).select(*spec.columns)
+    valid = valid.select(*spec.columns)
     stored, quarantined = together(
         layer.spark,
         lambda: layer.write(spec.name, valid.orderBy(*spec.sort_by) if spec.sort_by else valid),
-        lambda: layer.quarantine.write(spec.name, invalid_rows(rows, rules)),
+        lambda: layer.quarantine.write(spec.name, invalid),
     )
     return Published(spec, stored, quarantined)
 
 
+def row_counts(tables: Iterable[Published]) -> DataFrame:
+    """Per table, its ``rows_written`` and ``rows_quarantined``. No column is read for this."""
+
+    def verdicts(table: Published) -> DataFrame:
+        # A row without a verdict keeps an empty table in the report.
+        placeholder = table.rows.sparkSession.range(1, numPartitions=1)
+        parts = {"true": table.rows, "false": table.quarantined, "null": placeholder}
+        marked = union_all(rows.selectExpr(f"{mark} AS is_valid") for mark, rows in parts.items())
+        return marked.withColumn("table_name", F.lit(table.spec.name))
+
+    return (
+        union_all(map(verdicts, tables))
+        .groupBy("table_name")
+        .agg(
+            F.count_if("is_valid").alias("rows_written"),
+            F.count_if(~F.col("is_valid")).alias("rows_quarantined"),
+        )
+    )
+
+
 def run_time(moment: datetime | None = None) -> Column:
     """One timestamp for all that a run writes, so that retried tasks stamp the same value."""
     return F.lit(moment or datetime.now(timezone.utc))

@@ -11,6 +11,7 @@ the seal of its own input and overwrites the rest.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, closing
@@ -25,14 +26,14 @@ from larder.jobs.bronze import rejections
 from larder.jobs.gold import mart_checks, stamped_mart
 from larder.jobs.publishing import run_time
 from larder.jobs.raw_audit import audit_report, file_findings
-from larder.operators.frames import list_values, union_all
+from larder.operators.frames import list_rows, union_all
 from larder.operators.gates import first_failures, rule_findings
 from larder.operators.rules import TableSpec
 from larder.parallel import map_together
 from larder.plans.bronze import OK, bronze_table, inspect_files
 from larder.plans.gold import MARTS, REORDER_FEATURES
 from larder.plans.relationships import key_checks
-from larder.plans.silver import CATALOG, LINES, ORDERS, SILVER_TABLES
+from larder.plans.silver import CATALOG, LINE_SOURCES, LINES, ORDERS, SILVER_TABLES, combine_sources
 from larder.registry import query
 from larder.schemas import DELIVERY, LOADED_AT, REQUIRED_FILES
 from larder.sources.dataset import Dataset
@@ -117,6 +118,8 @@ class Refresh:
         tables = self._store(silver, _for_storage(typed[:1]))
         yield "silver_orders"
         tables |= self._store(silver, _for_storage(typed[1:]))
+        lines = combine_sources(*(tables[spec.name] for spec in LINE_SOURCES))
+        tables |= self._store(silver, {LINES.name: lines})
         yield "silver"
 
         checks = key_checks(*(tables[spec.name] for spec in (ORDERS, LINES, CATALOG)))
@@ -135,9 +138,9 @@ class Refresh:
 
     def _inspect_landing(self) -> DataFrame:
         files = materialize(inspect_files(self._landing))
-        checksum = files.agg(F.bit_xor(F.xxhash64(DELIVERY, "file_name", "checksum"))).first()[0]
-        self._fingerprint = f"{__version__}:{checksum}"
-        self._live = list_values(files, DELIVERY)
+        checksums = list_rows(files.select(DELIVERY, "file_name", "checksum"))
+        self._fingerprint = hashlib.sha256(repr((__version__, checksums)).encode()).hexdigest()
+        self._live = sorted({file[DELIVERY] for file in checksums})
         self._failures = []
         return files
 
@@ -153,7 +156,7 @@ class Refresh:
         else:
             failures = layer.write(table, first_failures(checks(), _PER_DELIVERY))
             layer.seal(table, self._fingerprint)
-        stopped = set(list_values(failures, DELIVERY))
+        stopped = {delivery for (delivery,) in list_rows(failures.select(DELIVERY))}
         self._live = [delivery for delivery in self._live if delivery not in stopped]
         self._failures.append(failures.withColumn("outcome", F.lit(outcome)))
 
@@ -186,12 +189,7 @@ class Refresh:
 
 
 def _row_checks(tables: Sequence[tuple[DataFrame, TableSpec]]) -> list[DataFrame]:
-    """The silver row rules. The combined lines pass whenever both their sources do."""
-    return [
-        rule_findings(rows, spec.name, spec.rules, _PER_DELIVERY)
-        for rows, spec in tables
-        if spec is not LINES
-    ]
+    return [rule_findings(rows, spec.name, spec.rules, _PER_DELIVERY) for rows, spec in tables]
 
 
 def _for_storage(tables: Sequence[tuple[DataFrame, TableSpec]]) -> dict[str, DataFrame]:

@@ -3,39 +3,37 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.jobs.publishing import Published, choose, publish
+from larder.jobs.publishing import Published, choose, publish, publish_checked, row_counts, store
 from larder.operators.frames import union_all
 from larder.operators.gates import check_columns, enforce, rule_findings
-from larder.operators.keys import KEY_ROWS, duplicate_keys, flag_orphans, key_counts
-from larder.operators.rules import FAILED_RULES, invalid_rows
+from larder.operators.keys import KEY_ROWS, flag_orphans, key_counts
+from larder.operators.rules import FAILED_RULES, invalid_rows, valid_rows
 from larder.parallel import map_together
 from larder.plans.relationships import key_checks, relationship_report
 from larder.plans.silver import (
     CATALOG,
+    LINE_SOURCES,
     LINES,
     ORDERS,
-    PRIOR_LINES,
     SILVER_TABLES,
     SOURCE_TEXT,
-    TRAIN_LINES,
+    combine_sources,
+    combined_lines,
+    source_counts,
     typed_orders,
 )
 from larder.registry import query
-from larder.schemas import LOADED_AT, ORDERS_FILE, SOURCE_SETS, FileLayout
+from larder.schemas import LOADED_AT, ORDERS_FILE, PRIOR_FILE, SOURCE_SETS, TRAIN_FILE, FileLayout
 from larder.sources.dataset import Dataset
 from larder.sources.layers import Layer
-from larder.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-# The three line tables, and the source sets that each holds.
-_LINE_TABLES = {PRIOR_LINES.name: ("prior",), TRAIN_LINES.name: ("train",), LINES.name: SOURCE_SETS}
-
 
 def run_silver(bronze: Layer, silver: Layer, *, strict: bool = False) -> DataFrame:
     """Build all five tables, then read them back and count repeated keys and orphan lines.
@@ -44,29 +42,44 @@ def run_silver(bronze: Layer, silver: Layer, *, strict: bool = False) -> DataFra
     """
     tables = build_silver(bronze, silver, strict=strict)
     tables[CATALOG.name].log_preview()
+    if log.isEnabledFor(logging.INFO):
+        counts = source_counts(tables[LINES.name].rows).take(len(SOURCE_SETS))
+        log.info("%s: lines per source %s", LINES.name, dict(sorted(counts)))
     if strict:
         audit_silver(silver, strict=True)
-    return _report(tables)
+    return row_counts(tables.values()).join(_key_faults(tables), "table_name", "left").fillna(0)
 
 
 def build_silver(
-    bronze: Layer, silver: Layer, names: Iterable[str] | None = None, *, strict: bool = False
+    bronze: Layer, silver: Layer, names: Collection[str] | None = None, *, strict: bool = False
 ) -> dict[str, Published]:
     """Overwrite the named silver tables, or all, from the text tables of one load.
 
     Invalid rows go to a quarantine with their delivered text and the rules they break. In strict
-    mode the first broken rule raises instead, and nothing is written.
+    mode the first broken rule raises instead, and nothing is written. Naming the combined lines
+    also builds the two tables that they come from.
     """
-    chosen = choose(SILVER_TABLES, names)
-    layouts = dict.fromkeys(layout for table in chosen for layout in table.sources)
-    text = {layout: read_text_table(bronze, layout) for layout in layouts}
-    built = [(table.build(*map(text.get, table.sources)), table.spec) for table in chosen]
+    with_lines = names is None or LINES.name in names
+    if names and with_lines:
+        names = {*names, *(spec.name for spec in LINE_SOURCES)} - {LINES.name}
+    built = [
+        (table.build(*(read_text_table(bronze, layout) for layout in table.sources)), table.spec)
+        for table in choose(SILVER_TABLES, names)
+    ]
     for rows, spec in built:
         check_columns(rows.drop(SOURCE_TEXT), spec.columns, spec.name)
     if strict:
         enforce([rule_findings(rows, spec.name, spec.rules) for rows, spec in built])
-    published = map_together(silver.spark, lambda table: publish(*table, silver), built)
-    return {table.spec.name: table for table in published}
+
+    write = publish_checked if strict else publish
+    published = map_together(silver.spark, lambda table: write(*table, silver), built)
+    tables = {table.spec.name: table for table in published}
+    if with_lines:
+        prior, train = (tables[spec.name] for spec in LINE_SOURCES)
+        valid = combine_sources(prior.rows, train.rows)
+        invalid = combine_sources(prior.quarantined, train.quarantined)
+        tables[LINES.name] = store(valid, invalid, LINES, silver)
+    return tables
 
 
 def audit_silver(silver: Layer, *, strict: bool = False) -> DataFrame:
@@ -84,39 +97,28 @@ def read_text_table(bronze: Layer, layout: FileLayout) -> DataFrame:
     return text
 
 
-def _report(tables: Mapping[str, Published]) -> DataFrame:
-    """Per stored table: rows written and quarantined, repeated keys and orphan lines."""
-    line_audit = _audit_lines(*(tables[spec.name].rows for spec in (ORDERS, LINES, CATALOG)))
-
-    def key_faults(table: Published) -> dict[str, Column]:
-        if table.spec.name not in _LINE_TABLES:
-            repeated = duplicate_keys(table.rows, table.spec.key).agg(F.count("*"))
-            return {"duplicate_keys": repeated.scalar(), "orphan_rows": F.lit(0).cast("bigint")}
-        own = line_audit.where(F.col("source_set").isin(*_LINE_TABLES[table.spec.name]))
-        return {
-            fault: own.agg(F.coalesce(F.sum(fault), F.lit(0))).scalar()
-            for fault in ("duplicate_keys", "orphan_rows")
-        }
-
-    return union_all(table.counts().withColumns(key_faults(table)) for table in tables.values())
-
-
-def _audit_lines(orders: DataFrame, lines: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Per source set: lines, repeated keys and orphans. One pass serves all three line tables."""
-    keys = flag_orphans(key_counts(lines, LINES.key), catalog, CATALOG.key, "no_product")
-    keys = flag_orphans(keys, orders, ORDERS.key, "no_order")
-    orphans = F.when(F.col("no_order") | F.col("no_product"), F.col(KEY_ROWS)).otherwise(0)
-    audit = materialize(
-        keys.groupBy("source_set").agg(
-            F.sum(KEY_ROWS).alias("line_count"),
-            F.count_if(F.col(KEY_ROWS) > 1).alias("duplicate_keys"),
-            F.sum(orphans).alias("orphan_rows"),
+def _key_faults(tables: Mapping[str, Published]) -> DataFrame:
+    """Per table with rows: its repeated keys and orphan lines.
+
+    One pass over the combined lines serves all three line tables.
+    """
+    orders, lines, catalog = (tables[spec.name].rows for spec in (ORDERS, LINES, CATALOG))
+    line_keys = flag_orphans(key_counts(lines, LINES.key), catalog, CATALOG.key, "no_product")
+    line_keys = flag_orphans(line_keys, orders, ORDERS.key, "no_order")
+    holders = F.array(F.lit(LINES.name), F.concat_ws("_", F.lit(LINES.name), "source_set"))
+    keys = [
+        line_keys.select(F.explode(holders), KEY_ROWS, F.expr("no_order OR no_product")),
+        key_counts(orders, ORDERS.key).select(F.lit(ORDERS.name), KEY_ROWS, F.lit(False)),
+        key_counts(catalog, CATALOG.key).select(F.lit(CATALOG.name), KEY_ROWS, F.lit(False)),
+    ]
+    return (
+        union_all(part.toDF("table_name", "rows", "is_orphan") for part in keys)
+        .groupBy("table_name")
+        .agg(
+            F.count_if(F.col("rows") > 1).alias("duplicate_keys"),
+            F.sum(F.when(F.col("is_orphan"), F.col("rows"))).alias("orphan_rows"),
         )
     )
-    if log.isEnabledFor(logging.INFO):
-        for row in audit.orderBy("source_set").take(len(SOURCE_SETS)):
-            log.info("%s: %d %s lines", LINES.name, row.line_count, row.source_set)
-    return audit
 
 
 @query
@@ -128,19 +130,27 @@ def silver_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def silver_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the typed, valid orders and return them."""
-    return _build(spark, data_dir, [ORDERS.name])[ORDERS.name].rows
+    return _build(spark, data_dir, ORDERS.name)
 
 
 @query
 def silver_order_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the typed, valid lines per source and combined, and return the combined table."""
-    return _build(spark, data_dir, _LINE_TABLES)[LINES.name].rows
+    return _build(spark, data_dir, LINES.name)
+
+
+@query
+def silver_source_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many valid lines each source file of the load would bring into the combined table."""
+    data = Dataset(spark, data_dir)
+    lines = combined_lines(data.text(PRIOR_FILE), data.text(TRAIN_FILE))
+    return source_counts(valid_rows(lines, LINES.rules))
 
 
 @query
 def silver_product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the valid products with their aisle and department names, and return them."""
-    return _build(spark, data_dir, [CATALOG.name])[CATALOG.name].rows
+    return _build(spark, data_dir, CATALOG.name)
 
 
 @query
@@ -158,5 +168,6 @@ def orders_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select(f"{SOURCE_TEXT}.*", LOADED_AT, FAILED_RULES)
 
 
-def _build(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, Published]:
-    return build_silver(Dataset(spark, data_dir).bronze, Layer.scratch(spark, "silver"), names)
+def _build(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    bronze, silver = Dataset(spark, data_dir).bronze, Layer.scratch(spark, "silver")
+    return build_silver(bronze, silver, [name])[name].rows

@@ -5,13 +5,13 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from larder.settings import MAX_BROADCAST_CELLS
 from larder.sources.scratch import materialize
 
-MAX_LISTED_VALUES = 100_000
+MAX_LISTED_ROWS = 100_000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -45,12 +45,17 @@ def as_lookup(rows: DataFrame, at_most: int) -> DataFrame:
     return F.broadcast(rows) if fits else materialize(rows)
 
 
-def list_values(rows: DataFrame, column: str) -> list:
-    """The sorted distinct values of a column that names folders or model dimensions.
+def list_rows(rows: DataFrame) -> list[Row]:
+    """The sorted rows of a table that names files, folders or model dimensions.
 
     Such lists are short by nature. A long one is a sign of broken data and raises an error.
     """
-    found = rows.select(column).distinct().orderBy(column).limit(MAX_LISTED_VALUES + 1).collect()
-    if len(found) > MAX_LISTED_VALUES:
-        raise ValueError(f"{column} has more than {MAX_LISTED_VALUES} distinct values.")
-    return [row[0] for row in found]
+    found = rows.orderBy(*rows.columns).limit(MAX_LISTED_ROWS + 1).collect()
+    if len(found) > MAX_LISTED_ROWS:
+        raise ValueError(f"There are more than {MAX_LISTED_ROWS} values of {rows.columns}.")
+    return found
+
+
+def list_values(rows: DataFrame, column: str) -> list:
+    """The sorted distinct values of a column, within the bound of ``list_rows``."""
+    return [value for (value,) in list_rows(rows.select(column).distinct())]

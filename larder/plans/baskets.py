@@ -6,6 +6,7 @@ basket. Baskets stay one row per product here, so their size puts no load on any
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.orders import usable_gap
 from larder.operators.ordered import OrderedGroups, oversized_groups, with_group_values
+from larder.schemas import scope_of
 
 # The order of a user's orders. The id settles repeated order numbers.
 ORDER_SEQUENCE = ("order_number", "order_id")
@@ -23,6 +25,12 @@ def prior_lines(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("source_set") == "prior")
 
 
+def cart_totals(lines: DataFrame) -> DataFrame:
+    """Per order with prior lines: their number as ``size``, and their flags' sum as ``repeats``."""
+    carts = prior_lines(lines).groupBy(*scope_of(lines), "order_id")
+    return carts.agg(F.count("*").alias("size"), F.sum("reordered").alias("repeats"))
+
+
 def basket_items(lines: DataFrame) -> DataFrame:
     """One row per order and product on prior lines, whether or not either is known."""
     return prior_lines(lines).select("order_id", "product_id").distinct()
@@ -115,6 +123,6 @@ class UserSequences:
         """Add group aggregates to rows of which a group has at most a few per order of its user."""
         return with_group_values(rows, keys, self.busy_users, **aggregates)
 
-    def _per_user(self, orders: DataFrame, position: str, columns: tuple[str, ...]) -> OrderedGroups:
+    def _per_user(self, orders: DataFrame, position: str, columns: Sequence[str]) -> OrderedGroups:
         narrow = orders.select("user_id", *ORDER_SEQUENCE, *columns)
         return OrderedGroups.of(narrow, ["user_id"], ORDER_SEQUENCE, position, self.busy_users)

@@ -11,8 +11,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.csv import field_value, is_blank, split_fields, without_byte_order_mark
-from larder.functions.numbers import is_number
+from larder.functions.csv import (
+    BYTE_ORDER_MARK,
+    field_value,
+    is_blank,
+    record_pattern,
+    split_fields,
+    without_byte_order_mark,
+)
+from larder.functions.numbers import NUMBER_PATTERN
 from larder.schemas import DELIVERY, LOADED_AT, REQUIRED_FILES, SOURCE_FILE, FileLayout
 from larder.sources.scratch import materialize
 
@@ -43,21 +50,16 @@ def inspect_files(landing: DataFrame, layouts: Sequence[FileLayout] = REQUIRED_F
         .select(*FILE_KEY, F.try_element_at("present", F.col("file_name")).alias("facts"))
         .select(*FILE_KEY, "facts.*")
     )
-
-    def header_status(header: Column) -> Column:
-        expected = _per_file(layouts, lambda layout: F.lit(list(layout.columns)))
-        as_expected = F.transform(split_fields(header), field_value) == expected
-        return F.when(header.isNull(), MISSING_FILE).when(~as_expected, WRONG_HEADER)
-
+    has_header = F.col("has_header")
+    by_header = F.when(has_header.isNull(), MISSING_FILE).when(~has_header, WRONG_HEADER)
     return files.withColumns(
         {
             "table_name": _per_file(layouts, lambda layout: F.lit(layout.table_name)),
-            "audit_status": header_status(F.col("header"))
-            .when(F.col("declared_rows") != F.col("observed_rows"), WRONG_ROW_COUNT)
+            "audit_status": by_header.when(F.col("has_mark"), WRONG_HEADER)
+            .when(F.expr("declared_rows != observed_rows"), WRONG_ROW_COUNT)
             .otherwise(OK),
-            "load_status": header_status(without_byte_order_mark(F.col("header")))
-            .when(F.col("last_malformed") > F.col("header_no"), MALFORMED)
-            .when(F.col("last_not_numeric") > F.col("header_no"), NOT_NUMERIC)
+            "load_status": by_header.when(F.expr("last_malformed > header_no"), MALFORMED)
+            .when(F.expr("last_not_numeric > header_no"), NOT_NUMERIC)
             .otherwise(LOADED),
         }
     )
@@ -71,7 +73,7 @@ def bronze_table(
     records = _records(landing.where(F.col("file_name") == layout.file_name), loadable)
     return records.withColumn("fields", split_fields(F.col("line_text"))).select(
         DELIVERY,
-        *(_value(layout, name).alias(name) for name in layout.columns),
+        *(field_value(F.get("fields", n)).alias(name) for n, name in enumerate(layout.columns)),
         loaded_at.alias(LOADED_AT),
         F.col("file_name").alias(SOURCE_FILE),
     )
@@ -93,9 +95,9 @@ def rejected_lines(
 
 def malformed_lines(landing: DataFrame) -> DataFrame:
     """The records, of any file, that have more or fewer fields than their file's own header."""
-    header = without_byte_order_mark(F.min_by("line_text", "line_no"))
+    width = F.size(split_fields(without_byte_order_mark(F.col("line_text"))))
     headers = landing.groupBy(*FILE_KEY).agg(
-        F.min("line_no").alias("header_no"), F.size(split_fields(header)).alias("expected_fields")
+        F.min("line_no").alias("header_no"), F.min_by(width, "line_no").alias("expected_fields")
     )
     return (
         _records(landing, materialize(headers))
@@ -106,35 +108,45 @@ def malformed_lines(landing: DataFrame) -> DataFrame:
 
 
 def _file_facts(landing: DataFrame, layouts: Sequence[FileLayout]) -> DataFrame:
-    """Per file, a struct of facts.
+    """Per file, a struct of facts. All have a fixed width, so Spark sums them up without a sort.
 
-    Which line is the header isn't known during the pass, so it is judged like a record. Keeping the
-    number of the last faulty line tells afterwards whether any real record was at fault.
+    Which line is the header isn't known during the pass, so every line is judged both ways. Keeping
+    the number of the last faulty line tells afterwards whether any real record was at fault.
     """
-    line_no = F.col("line_no")
+    line_no, text, fault = F.col("line_no"), F.col("line_text"), F.col("fault")
+    unmarked = without_byte_order_mark(text)
+
+    def names_columns(layout: FileLayout) -> Column:
+        return text.contains(layout.columns[0]) & unmarked.rlike(record_pattern(layout.columns))
+
     facts = F.struct(
         F.min(line_no).alias("header_no"),
-        F.min_by("line_text", line_no).alias("header"),
+        F.min_by(_per_file(layouts, names_columns), line_no).alias("has_header"),
+        F.min_by(text.startswith(BYTE_ORDER_MARK), line_no).alias("has_mark"),
         F.min_by("declared_rows", line_no).alias("declared_rows"),
         (F.count("*") - 1).alias("observed_rows"),
-        (F.count_if(~is_blank(F.col("line_text"))) - 1).alias("record_count"),
-        F.max(F.when(F.col("fault") == MALFORMED, line_no)).alias("last_malformed"),
-        F.max(F.when(F.col("fault") == NOT_NUMERIC, line_no)).alias("last_not_numeric"),
-        F.bit_xor(F.xxhash64(*FILE_KEY, line_no, "line_text", "declared_rows")).alias("checksum"),
+        (F.count_if(~is_blank(text)) - 1).alias("record_count"),
+        F.max(F.when(fault == MALFORMED, line_no)).alias("last_malformed"),
+        F.max(F.when(fault == NOT_NUMERIC, line_no)).alias("last_not_numeric"),
+        F.bit_xor(F.xxhash64(line_no, text, "declared_rows")).alias("checksum"),
     )
     return _with_faults(landing, layouts).groupBy(*FILE_KEY).agg(facts.alias("facts"))
 
 
 def _with_faults(lines: DataFrame, layouts: Sequence[FileLayout]) -> DataFrame:
-    """Add what is wrong with each line as a record of its file; null if nothing is."""
+    """Add what is wrong with each line as a record of its file; null if nothing is.
+
+    A sound line costs one pattern match and is never split.
+    """
+    text = F.col("line_text")
 
     def fault(layout: FileLayout) -> Column:
-        numeric = F.least(F.lit(True), *(is_number(_value(layout, c)) for c in layout.numeric_columns))
-        return F.when(F.size("fields") != len(layout.columns), MALFORMED).when(~numeric, NOT_NUMERIC)
+        numbers = dict.fromkeys(layout.numeric_columns, f"(?:{NUMBER_PATTERN})?")
+        is_sound = text.rlike(record_pattern(map(numbers.get, layout.columns)))
+        has_width = text.rlike(record_pattern(None for _ in layout.columns))
+        return F.when(is_sound, None).when(has_width, NOT_NUMERIC).otherwise(MALFORMED)
 
-    text = F.col("line_text")
-    split = lines.withColumn("fields", split_fields(text))
-    return split.withColumn("fault", F.when(~is_blank(text), _per_file(layouts, fault)))
+    return lines.withColumn("fault", F.when(~is_blank(text), _per_file(layouts, fault)))
 
 
 def _records(landing: DataFrame, headers: DataFrame) -> DataFrame:
@@ -142,10 +154,6 @@ def _records(landing: DataFrame, headers: DataFrame) -> DataFrame:
     return landing.join(headers, FILE_KEY).where(is_record)
 
 
-def _value(layout: FileLayout, column: str) -> Column:
-    return field_value(F.get("fields", layout.columns.index(column)))
-
-
 def _per_file(layouts: Sequence[FileLayout], value: Callable[[FileLayout], Column]) -> Column:
     """The value for the layout of the row's file; null for other files."""
     name = F.col("file_name")

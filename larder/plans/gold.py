@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.orders import SEGMENT_STARTS, is_weekend, retention_segment
 from larder.operators.rules import Rule, TableSpec, one_of, positive, required, within
-from larder.plans.baskets import prior_lines
+from larder.plans.baskets import cart_totals, prior_lines
 from larder.plans.silver import CATALOG, LINES, ORDERS
 from larder.schemas import (
     AUDIT_COLUMNS,
@@ -73,10 +73,8 @@ def user_behavior(orders: DataFrame, lines: DataFrame) -> DataFrame:
     its size. The orders' own ``eval_set`` plays no part.
     """
     order, user = [*scope_of(orders), "order_id"], [*scope_of(orders), "user_id"]
-    past = prior_lines(lines)
-    carts = past.groupBy(*order).agg(F.count("*").alias("size"), F.sum("reordered").alias("repeats"))
     habits = (
-        orders.join(carts, order)
+        orders.join(cart_totals(lines), order)
         .groupBy(*user)
         .agg(
             F.count("*").alias("total_orders"),
@@ -90,7 +88,8 @@ def user_behavior(orders: DataFrame, lines: DataFrame) -> DataFrame:
         )
     )
     variety = (
-        past.join(orders, order)
+        prior_lines(lines)
+        .join(orders, order)
         .groupBy(*user)
         .agg(F.count_distinct("product_id").alias("unique_products"))
     )

@@ -53,7 +53,8 @@ def replace_baskets(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     amended = stored.join(resent, "order_id", "left_semi")
     winners = flag_orphans(best.select("*", "line.*"), amended, ["order_id"], "is_new")
     columns = (*LINE_COLUMNS, "source_set", LOADED_AT, SOURCE_FILE)
-    kept = stored.join(resent, "order_id", "left_anti").select(*columns, F.lit("kept").alias(ORIGIN))
+    untouched = stored.join(resent, "order_id", "left_anti")
+    kept = untouched.select(*columns, F.lit("kept").alias(ORIGIN))
     origin = F.when(F.col("is_new"), "new").otherwise("replaced")
     return kept.unionByName(winners.select(*columns, origin.alias(ORIGIN)))
 

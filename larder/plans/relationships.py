@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from larder.operators.frames import union_all
 from larder.operators.gates import findings
-from larder.operators.keys import KEY_ROWS, duplicate_keys, orphan_keys
+from larder.operators.keys import KEY_ROWS, duplicate_keys, key_counts, orphan_keys
 from larder.plans.silver import CATALOG, LINES, ORDERS
 from larder.schemas import scope_of
 
@@ -24,20 +24,28 @@ class KeyCheck:
     key: tuple[str, ...]
     parents: DataFrame | None = None
 
-    def bad_keys(self) -> DataFrame:
-        """The offending keys, each with its number of rows."""
-        key = [*scope_of(self.rows), *self.key]
-        if self.parents is None:
-            return duplicate_keys(self.rows, key)
-        return orphan_keys(self.rows, self.parents, key)
-
     def findings(self) -> DataFrame:
-        return findings(self.bad_keys(), self.table, self.name, scope_of(self.rows))
+        """The offending keys, each with its number of rows, for a gate."""
+        if self.parents is None:
+            offenders = duplicate_keys(self.rows, self._scoped_key)
+        else:
+            offenders = orphan_keys(self.rows, self.parents, self._scoped_key)
+        return findings(offenders, self.table, self.name, scope_of(self.rows))
 
     def tally(self) -> DataFrame:
-        """One row with the number of violations: repeated keys, or rows without a parent."""
-        weight = F.lit(1) if self.parents is None else F.col(KEY_ROWS)
-        return self.bad_keys().agg(F.coalesce(F.sum(weight), F.lit(0)).alias("violations"))
+        """One row: the rows checked, and the repeated keys or the rows without a parent."""
+        keys = key_counts(self.rows, self._scoped_key)
+        violations = F.count_if(F.col(KEY_ROWS) > 1)
+        if self.parents is not None:
+            known = self.parents.select(*self._scoped_key, F.lit(True).alias("is_known")).distinct()
+            keys = keys.join(known, self._scoped_key, "left")
+            violations = F.sum(F.when(F.col("is_known").isNull(), F.col(KEY_ROWS)))
+        totals = keys.agg(F.sum(KEY_ROWS).alias("rows_checked"), violations.alias("violations"))
+        return totals.fillna(0)
+
+    @property
+    def _scoped_key(self) -> list[str]:
+        return [*scope_of(self.rows), *self.key]
 
 
 def key_checks(orders: DataFrame, lines: DataFrame, catalog: DataFrame) -> list[KeyCheck]:
@@ -57,7 +65,7 @@ def relationship_report(checks: list[KeyCheck]) -> DataFrame:
         check.tally().select(
             F.lit(number).alias("check_no"),
             F.lit(check.name).alias("check_name"),
-            check.rows.agg(F.count("*")).scalar().alias("rows_checked"),
+            "rows_checked",
             "violations",
             (F.col("violations") == 0).alias("passed"),
         )

@@ -62,6 +62,7 @@ PRIOR_LINES = TableSpec(
     rules=(required(_LINE_COLUMNS), *_LINE_RULES),
 )
 TRAIN_LINES = replace(PRIOR_LINES, name="order_products_train")
+LINE_SOURCES = (PRIOR_LINES, TRAIN_LINES)
 
 _COMBINED_COLUMNS = typed_columns(*LINE_COLUMNS, "source_set", *AUDIT_COLUMNS)
 LINES = TableSpec(
@@ -111,12 +112,23 @@ def typed_lines(lines: DataFrame) -> DataFrame:
     return typed(lines, PRIOR_FILE)
 
 
-def combined_lines(prior: DataFrame, train: DataFrame) -> DataFrame:
-    """The typed lines of both sources. ``source_set`` keeps outcomes apart from history."""
+def combine_sources(prior: DataFrame, train: DataFrame) -> DataFrame:
+    """The lines of both sources. ``source_set`` keeps outcomes apart from history."""
     both = prior.withColumn("source_set", F.lit("prior")).unionByName(
         train.withColumn("source_set", F.lit("train"))
     )
-    return typed_lines(both).select(*scope_of(both), *LINES.columns, SOURCE_TEXT)
+    leading = [*scope_of(both), *LINES.columns]
+    return both.select(*leading, *(name for name in both.columns if name not in leading))
+
+
+def combined_lines(prior: DataFrame, train: DataFrame) -> DataFrame:
+    """Every text line of both sources, typed and not yet checked."""
+    return typed_lines(combine_sources(prior, train))
+
+
+def source_counts(lines: DataFrame) -> DataFrame:
+    """The number of lines from each source."""
+    return lines.groupBy("source_set").agg(F.count("*").alias("line_count"))
 
 
 def product_catalog(products: DataFrame, aisles: DataFrame, departments: DataFrame) -> DataFrame:
@@ -138,10 +150,11 @@ class SilverTable:
     build: Callable[..., DataFrame]
 
 
+# The fifth table, ``LINES``, is combined from the stored tables of ``LINE_SOURCES``, which spares
+# parsing the bulk of a load again.
 SILVER_TABLES = (
     SilverTable(ORDERS, (ORDERS_FILE,), typed_orders),
     SilverTable(PRIOR_LINES, (PRIOR_FILE,), typed_lines),
     SilverTable(TRAIN_LINES, (TRAIN_FILE,), typed_lines),
-    SilverTable(LINES, (PRIOR_FILE, TRAIN_FILE), combined_lines),
     SilverTable(CATALOG, (PRODUCTS_FILE, AISLES_FILE, DEPARTMENTS_FILE), product_catalog),
 )

@@ -37,7 +37,7 @@ def named_queries() -> dict[str, Query]:
 def defining_sql(function: Query) -> str | None:
     """The DuckDB statement of what a query returns, or None where SQL can't state it.
 
-    It lies in the ``sql`` folder beside the query's module, and is written for plainness, not speed.
+    It lies in the ``sql`` folder beside the query's module, and is written to be plain, not fast.
     """
     path = Path(inspect.getfile(function)).parent / "sql" / f"{function.__name__}.sql"
     return expand_sql(path.read_text("utf-8")) if path.exists() else None

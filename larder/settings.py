@@ -32,8 +32,8 @@ MAX_BROADCAST_CELLS = Setting("spark.larder.maxBroadcastCells", 4_000_000)
 
 def shuffle_width(spark: SparkSession) -> int:
     """The number of partitions for an explicit shuffle: as configured, else one per core."""
-    configured = spark.conf.get("spark.sql.shuffle.partitions", "0")
-    return int(configured) or spark.sparkContext.defaultParallelism
+    configured = spark.conf.get("spark.sql.shuffle.partitions", None) or ""
+    return int(configured) if configured.isdigit() else spark.sparkContext.defaultParallelism
 
 
 def task_count(spark: SparkSession, cells: float) -> int:

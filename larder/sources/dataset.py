@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.schemas import REQUIRED_FILES, FileLayout
+from larder.sources.landing import read_landing
 from larder.sources.layers import Layer
+from larder.sources.storage import Location
 
 _TEXT_TABLES = {file.table_name: f"raw_{file.table_name}.parquet" for file in REQUIRED_FILES}
 _TYPED_TABLES = {
@@ -20,12 +23,14 @@ _TYPED_TABLES = {
 
 @dataclass(frozen=True)
 class Dataset:
-    """A folder of Parquet tables, each a file or a folder of files. A query reads those it needs.
+    """Up to three groups of tables, of which a query reads those it needs.
 
-    - ``landing_lines.parquet``: delivered CSV files, one row per line.
-    - ``raw_<table>.parquet``: the six text tables of a load that has not been checked yet.
-    - ``order_history.parquet``, ``order_products.parquet`` and ``product_catalog.parquet``: the
-      typed history.
+    - Delivered CSV files: a ``landing`` folder, or their lines in ``landing_lines.parquet``.
+    - The unchecked text of a load: a ``bronze`` layer, or six ``raw_<table>.parquet`` tables.
+    - The typed history: a ``silver`` layer, or ``order_history.parquet``,
+      ``order_products.parquet`` and ``product_catalog.parquet``.
+
+    Layers are read in the session's default format, and show their latest complete delivery.
     """
 
     spark: SparkSession
@@ -33,15 +38,17 @@ class Dataset:
 
     @cached_property
     def landing(self) -> DataFrame:
-        return Layer(self.spark, self.folder).read("landing_lines.parquet")
+        files = Location(self.spark, self.folder) / "landing"
+        found = files if files.exists() else files.parent / "landing_lines.parquet"
+        return read_landing(self.spark, found.path)
 
     @cached_property
     def bronze(self) -> Layer:
-        return Layer(self.spark, self.folder, locations=_TEXT_TABLES)
+        return self._layer("bronze", _TEXT_TABLES)
 
     @cached_property
     def silver(self) -> Layer:
-        return Layer(self.spark, self.folder, locations=_TYPED_TABLES)
+        return self._layer("silver", _TYPED_TABLES)
 
     def text(self, layout: FileLayout) -> DataFrame:
         """The text table that holds the rows of one source file."""
@@ -58,3 +65,10 @@ class Dataset:
     @cached_property
     def catalog(self) -> DataFrame:
         return self.silver.read("product_catalog")
+
+    def _layer(self, name: str, tables: Mapping[str, str]) -> Layer:
+        root = Location(self.spark, self.folder) / name
+        if not root.exists():
+            return Layer(self.spark, self.folder, locations=tables)
+        table_format = self.spark.conf.get("spark.sql.sources.default")
+        return Layer(self.spark, root.path, table_format).of_delivery(tables)

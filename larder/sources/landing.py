@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.csv import BYTE_ORDER_MARK
 from larder.schemas import DELIVERY
+from larder.sources.layers import delivery_folders
 from larder.sources.scratch import materialize
 from larder.sources.storage import Location, escape_glob
 
@@ -29,10 +30,9 @@ def read_landing(spark: SparkSession, location: str) -> DataFrame:
     root = Location(spark, location)
     if root.name.endswith(".parquet"):
         return spark.read.parquet(location).select(*LANDING_COLUMNS)
-    folders = {int(entry.name.partition("=")[2]): entry for entry in root.glob(f"{DELIVERY}=*")}
     files = {
         delivery: [entry for entry in folder.glob("[^_.]*") if entry.is_file()]
-        for delivery, folder in (folders or {1: root}).items()
+        for delivery, folder in (delivery_folders(root) or {1: root}).items()
     }
     if not any(files.values()):
         raise FileNotFoundError(f"No delivered files in {location}")
@@ -91,5 +91,6 @@ def _describe_files(spark: SparkSession, files: dict[int, list[Location]]) -> Da
     ]
     if not manifests:
         return described.withColumn("declared_rows", F.lit(None).cast("bigint"))
-    declared = reduce(DataFrame.unionByName, manifests).groupBy(*_FILE)
-    return described.join(declared.agg(F.max("declared_rows").alias("declared_rows")), _FILE, "left")
+    entries = reduce(DataFrame.unionByName, manifests)
+    declared = entries.groupBy(*_FILE).agg(F.max("declared_rows").alias("declared_rows"))
+    return described.join(declared, _FILE, "left")

@@ -16,14 +16,23 @@ _SEAL = "_SEAL"
 _AWAITING_ROWS = "_AWAITING_ROWS"
 
 
+def delivery_folders(folder: Location) -> dict[int, Location]:
+    """The ``delivery_id=<number>`` folders within a folder, by their number."""
+    return {int(entry.name.partition("=")[2]): entry for entry in folder.glob(f"{DELIVERY}=*")}
+
+
 @dataclass(frozen=True)
 class Layer:
-    """The tables under ``root``. Each lies in the folder of its name, or as ``locations`` says."""
+    """The tables under ``root``. Each lies in the folder of its name, or as ``locations`` says.
+
+    With a ``delivery``, reads show only that delivery's rows, without its id column.
+    """
 
     spark: SparkSession
     root: str
     format: str = "parquet"
     locations: Mapping[str, str] = field(default_factory=dict)
+    delivery: int | None = None
 
     @classmethod
     def scratch(cls, spark: SparkSession, purpose: str) -> Layer:
@@ -41,53 +50,56 @@ class Layer:
     def read(self, table: str, schema: StructType | None = None) -> DataFrame:
         """Read a table. A schema restores the type and place of its partition columns."""
         reader = self.spark.read.format(self.format)
-        if schema is None:
-            return reader.load(self.location(table).path)
-        if self.format != "delta":
+        if schema is not None and self.format != "delta":
             reader = reader.schema(schema)
-        return reader.load(self.location(table).path).select(*schema.names)
+        rows = reader.load(self.location(table).path)
+        if self.delivery is not None:
+            rows = rows.where(rows[DELIVERY] == self.delivery).drop(DELIVERY)
+        return rows if schema is None else rows.selectExpr(*schema.names)
 
     def write(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Overwrite a table, schema included, and return it as stored."""
-        writer = self._overwriter(rows).option("overwriteSchema", "true")
-        writer.option("partitionOverwriteMode", "static").partitionBy(*partition_by).save(
-            self.location(table).path
-        )
+        self._break_seal(table)
+        writer = self._overwriter(rows, overwriteSchema="true", partitionOverwriteMode="static")
+        writer.partitionBy(*partition_by).save(self.location(table).path)
         return self.read(table, rows.schema)
 
-    def write_deliveries(self, table: str, rows: DataFrame, deliveries: Sequence[int]) -> DataFrame:
+    def write_deliveries(self, table: str, rows: DataFrame, deliveries: Sequence[int]) -> None:
         """Overwrite what a table holds for these deliveries, and leave the others untouched."""
         folder = self.location(table)
-        rows = rows.where(rows[DELIVERY].isin(*deliveries))
-        writer = self._overwriter(rows).partitionBy(DELIVERY)
-        self.seal(table, "")
+        chosen = f"{DELIVERY} IN ({', '.join(map(str, deliveries))})" if deliveries else "false"
+        writer = self._overwriter(rows.where(chosen)).partitionBy(DELIVERY)
+        self._break_seal(table)
         if self.format == "delta":
-            chosen = " OR ".join(f"{DELIVERY} = {delivery}" for delivery in deliveries)
-            writer.option("replaceWhere", chosen or "false").save(folder.path)
-            return self.read(table, rows.schema)
+            writer.option("replaceWhere", chosen).save(folder.path)
+            return
 
         # Spark replaces only the partitions that get rows. A marker that outlives the write shows
         # a delivery that has none now, and whose earlier rows must not stay.
-        markers = [folder / f"{DELIVERY}={delivery}" / _AWAITING_ROWS for delivery in deliveries]
-        for marker in markers:
+        earlier = delivery_folders(folder)
+        markers = {d: earlier[d] / _AWAITING_ROWS for d in deliveries if d in earlier}
+        for marker in markers.values():
             marker.write_text()
         writer.option("partitionOverwriteMode", "dynamic").save(folder.path)
-        for marker in markers:
-            if marker.exists():
-                self._overwriter(rows.drop(DELIVERY).limit(0)).save(marker.parent.path)
-        return self.read(table, rows.schema)
-
-    def deliveries(self, tables: Iterable[str]) -> list[int]:
-        """The deliveries that all these tables hold, in ascending order."""
-        held = [
-            {int(entry.name.partition("=")[2]) for entry in self.location(t).glob(f"{DELIVERY}=*")}
-            for t in tables
-        ]
-        return sorted(set.intersection(*held))
-
-    def of_delivery(self, tables: Iterable[str], delivery: int) -> Layer:
-        """A view of the layer in which these tables show one delivery, without its id column."""
-        return replace(self, locations={t: f"{t}/{DELIVERY}={delivery}" for t in tables})
+        stale = {delivery for delivery, marker in markers.items() if marker.exists()}
+        for delivery in stale | set(deliveries).difference(delivery_folders(folder)):
+            no_rows = self._overwriter(rows.drop(DELIVERY).limit(0))
+            no_rows.save((folder / f"{DELIVERY}={delivery}").path)
+
+    def of_delivery(self, tables: Iterable[str], delivery: int | None = None) -> Layer:
+        """A view of one delivery that all these tables hold; by default the one numbered highest.
+
+        Tables that aren't divided into deliveries are shown as they are, unless one is asked for.
+        """
+        held = [set(delivery_folders(self.location(table))) for table in tables]
+        if delivery is None and not any(held):
+            return self
+        complete = set.intersection(*held)
+        chosen = max(complete, default=None) if delivery is None else delivery
+        if chosen not in complete:
+            wanted = "a delivery" if delivery is None else f"delivery {delivery}"
+            raise FileNotFoundError(f"{self.root} doesn't hold all tables of {wanted}.")
+        return replace(self, delivery=chosen)
 
     def seal(self, table: str, fingerprint: str) -> None:
         """Record that a table was written to its end from the input with this fingerprint."""
@@ -97,5 +109,9 @@ class Layer:
         """Whether the table has this seal. Any write to a table breaks its seal first."""
         return (self.location(table) / _SEAL).holds(fingerprint)
 
-    def _overwriter(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.format(self.format).mode("overwrite")
+    def _break_seal(self, table: str) -> None:
+        if (self.location(table) / _SEAL).exists():
+            self.seal(table, "")
+
+    def _overwriter(self, rows: DataFrame, **options: str) -> DataFrameWriter:
+        return rows.write.format(self.format).mode("overwrite").options(**options)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 _GLOB_CHARACTERS = "\\*?[]{}"
@@ -72,7 +73,8 @@ class Location:
         finally:
             stream.close()
 
-    def _resolve(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        configuration = self.spark._jsparkSession.sessionState().newHadoopConf()
-        return path.getFileSystem(configuration), path
+    def _resolve(self) -> tuple[JavaObject, JavaObject]:
+        """Hadoop's file system and path for this location. PySpark has no API of its own for it."""
+        context = self.spark.sparkContext
+        path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return path.getFileSystem(context._jsc.hadoopConfiguration()), path
