@@ -10,7 +10,7 @@ from larder.operators.frames import top_per_group
 from larder.operators.ordered import running_totals
 from larder.plans.baskets import (
     basket_counts,
-    basket_items,
+    basket_pages,
     is_reorder,
     prior_lines,
     purchases,
@@ -57,7 +57,7 @@ def shelf_rollup(orders: DataFrame, lines: DataFrame, catalog: DataFrame) -> Dat
 def aisle_best_sellers(lines: DataFrame, catalog: DataFrame, count: int = 10) -> DataFrame:
     """Each aisle's products in the most baskets, with their share of all the aisle's purchases."""
     names = catalog.select("product_id", "product_name", "aisle_id")
-    sold = materialize(basket_counts(basket_items(lines)).join(names, "product_id"))
+    sold = materialize(basket_counts(basket_pages(lines)).join(names, "product_id"))
     totals = sold.groupBy("aisle_id").agg(F.sum("basket_count").alias("aisle_total"))
     best = top_per_group(sold, ["aisle_id"], [F.desc("basket_count"), "product_id"], count)
     return best.join(totals, "aisle_id").select(
@@ -72,7 +72,7 @@ def aisle_best_sellers(lines: DataFrame, catalog: DataFrame, count: int = 10) ->
 
 def sales_classes(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     """Every catalog product with its sales rank, cumulative share and class; see CLASS_LIMITS."""
-    sold = basket_counts(basket_items(lines))
+    sold = basket_counts(basket_pages(lines))
     sales = catalog.select("product_id").join(sold, "product_id", "left")
     baskets = F.col("basket_count")
     ranked = running_totals(

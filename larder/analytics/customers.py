@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from larder.functions.orders import usable_gap
 from larder.functions.rows import as_rows
 from larder.operators.histograms import FREQUENCY, VALUE, with_ranks
-from larder.plans.baskets import ORDER_SEQUENCE, basket_items, basket_sizes, department_purchases
+from larder.plans.baskets import ORDER_SEQUENCE, basket_pages, basket_sizes, department_purchases
 from larder.registry import query
 from larder.schemas import GAP_CAP_DAYS
 from larder.sources.dataset import Dataset
@@ -25,7 +25,7 @@ def rfm_scores(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """
     last_gap = F.max_by(usable_gap(), F.struct(*ORDER_SEQUENCE))
     users = materialize(
-        orders.join(basket_sizes(basket_items(lines)), "order_id", "left")
+        orders.join(basket_sizes(basket_pages(lines)), "order_id", "left")
         .groupBy("user_id")
         .agg(
             F.coalesce(last_gap, F.lit(GAP_CAP_DAYS)).alias("recency_days"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.rows import as_rows
 from larder.operators.bootstrap import ratio_intervals
-from larder.plans.baskets import basket_items, basket_sizes, is_reorder, shelved_lines
+from larder.plans.baskets import basket_pages, basket_sizes, is_reorder, shelved_lines
 from larder.plans.gold import TIME_SLOT
 from larder.registry import query
 from larder.sources.dataset import Dataset
@@ -46,7 +46,7 @@ def basket_size_quantiles(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Per day and hour: exact number and greatest size of baskets, and estimated quantiles."""
     quantiles = F.percentile_approx("basket_size", list(SIZE_QUANTILES.values()), QUANTILE_ACCURACY)
     return (
-        basket_sizes(basket_items(lines))
+        basket_sizes(basket_pages(lines))
         .join(orders, "order_id")
         .groupBy(*TIME_SLOT)
         .agg(

@@ -2,54 +2,63 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.functions.rows import as_rows
 from larder.operators.histograms import FREQUENCY, VALUE, ranked_median, with_ranks
-from larder.plans.baskets import UserSequences, basket_items, prior_lines, with_shelf
+from larder.plans.baskets import (
+    UserSequences,
+    basket_pages,
+    prior_lines,
+    purchases,
+    whole_baskets,
+    with_shelf,
+)
 from larder.registry import query
 from larder.sources.dataset import Dataset
 from larder.sources.scratch import materialize
 
 MIN_SWITCHING_USERS = 2
+# A step that drops more products than this is cut into slices, which are paired separately.
+DROPS_PER_SLICE = 64
 
 
-def basket_steps(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """One row per step from a user's basket to their next, and product in either of the two.
+def basket_steps(baskets: DataFrame, pages: DataFrame) -> DataFrame:
+    """One row per ``step`` from one of the numbered baskets to the user's next, and page in either.
 
-    ``earlier`` and ``later`` name the basket's order if it holds the product. Each line is sent to
-    the step before and the step after its basket, so one aggregation compares all baskets.
+    ``dropped`` and ``added`` list products and ``kept`` counts them. ``earlier`` and ``later`` name
+    the two orders, each if it has the page.
     """
-    number, order, absent = F.col("basket_no"), F.col("order_id"), F.lit(None).cast("bigint")
-    sides = as_rows(
-        [
-            {"step": number, "earlier": order, "later": absent},
-            {"step": number - 1, "earlier": absent, "later": order},
-        ]
-    )
+    numbered, number = pages.join(baskets, "order_id"), F.col("basket_no")
+
+    def side(name: str, step: Column) -> DataFrame:
+        in_a_step = numbered.withColumn("step", step).where("step BETWEEN 1 AND user_baskets - 1")
+        renamed = (f"order_id AS {name}", f"products AS {name}_products")
+        return in_a_step.selectExpr("user_id", "step", "page", *renamed)
+
+    before, after = (F.coalesce(f"{name}_products", F.array()) for name in ("earlier", "later"))
     return (
-        prior_lines(lines)
-        .join(UserSequences.of(orders).baskets(lines), "order_id")
-        .select("user_id", "product_id", "user_baskets", sides)
-        .where(F.col("step").between(1, F.col("user_baskets") - 1))
-        .groupBy("user_id", "step", "product_id")
-        .agg(F.max("earlier").alias("earlier"), F.max("later").alias("later"))
+        side("earlier", number)
+        .join(side("later", number - 1), ["user_id", "step", "page"], "full")
+        .withColumn("dropped", F.array_except(before, after))
+        .withColumn("added", F.array_except(after, before))
+        .withColumn("kept", F.size(before) - F.size("dropped"))
+        .drop("earlier_products", "later_products")
     )
 
 
 def basket_overlaps(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Each basket against the user's previous one: products kept, added and dropped."""
-    kept = F.count_if(F.col("earlier").isNotNull() & F.col("later").isNotNull())
+    kept, added, dropped = F.sum("kept"), F.sum(F.size("added")), F.sum(F.size("dropped"))
     changes = {
         "previous_order_id": F.max("earlier"),
         "kept_products": kept,
-        "added_products": F.count("later") - kept,
-        "dropped_products": F.count("earlier") - kept,
-        "overlap": kept / F.count("*"),
+        "added_products": added,
+        "dropped_products": dropped,
+        "overlap": kept / (kept + added + dropped),
     }
     return (
-        basket_steps(orders, lines)
+        basket_steps(UserSequences.of(orders).baskets(lines), basket_pages(lines))
         .groupBy("user_id", "step")
         .agg(F.max("later").alias("order_id"), *(c.alias(name) for name, c in changes.items()))
         .select("order_id", "user_id", *changes)
@@ -57,18 +66,28 @@ def basket_overlaps(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def aisle_switches(orders: DataFrame, lines: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Pairs of products in one aisle where several users dropped the first and added the second."""
-    is_added = F.col("earlier").isNull()
-    changed = basket_steps(orders, lines).where(is_added | F.col("later").isNull())
-    place = ["user_id", "step", "aisle_id"]
-    changes = materialize(
-        with_shelf(changed, catalog).select(*place, "product_id", is_added.alias("is_added"))
+    """Pairs of products in one aisle where several users dropped the first and added the second.
+
+    Only catalog products take part, so the catalog bounds a basket and it needs just one page.
+    """
+    pages = whole_baskets(with_shelf(prior_lines(lines), catalog)).withColumn("page", F.lit(0))
+    slice_starts = F.sequence(F.lit(1), F.size("dropped"), F.lit(DROPS_PER_SLICE))
+    slices = materialize(
+        basket_steps(UserSequences.of(orders).baskets(lines), pages)
+        .where("earlier IS NOT NULL AND later IS NOT NULL")
+        .withColumn("start", F.explode(F.when(F.size("dropped") > 0, slice_starts)))
+        .withColumn("dropped", F.slice("dropped", F.col("start"), DROPS_PER_SLICE))
+        .select("user_id", "step", "start", "dropped", "added")
     )
-    product = F.col("product_id")
-    dropped = changes.where(~F.col("is_added")).select(*place, product.alias("from_product_id"))
-    added = changes.where(F.col("is_added")).select(*place, product.alias("to_product_id"))
+    place = ["user_id", "step", "start", "aisle_id"]
+
+    def changes(products: str, name: str) -> DataFrame:
+        shelved = with_shelf(slices.withColumn("product_id", F.explode(products)), catalog)
+        return shelved.select(*place, F.col("product_id").alias(name))
+
     return (
-        dropped.join(added, place)
+        changes("dropped", "from_product_id")
+        .join(changes("added", "to_product_id").hint("merge"), place)
         .groupBy("from_product_id", "to_product_id", "aisle_id")
         .agg(F.count("*").alias("switch_count"), F.count_distinct("user_id").alias("user_count"))
         .where(F.col("user_count") >= MIN_SWITCHING_USERS)
@@ -82,7 +101,7 @@ def purchase_streaks(orders: DataFrame, lines: DataFrame) -> DataFrame:
     names the run.
     """
     sequences = UserSequences.of(orders)
-    bought = basket_items(lines).join(sequences.baskets(lines), "order_id")
+    bought = sequences.purchases(lines)
     length = F.col("length")
     return (
         sequences.per_product(bought, "basket_no")
@@ -105,7 +124,7 @@ def purchase_streaks(orders: DataFrame, lines: DataFrame) -> DataFrame:
 def repurchase_cycles(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Per product: the mean and exact median of the days between a user's purchases of it."""
     sequences = UserSequences.of(orders)
-    bought = basket_items(lines).join(sequences.timeline().rows(), "order_id")
+    bought = purchases(sequences.timeline().rows(), lines)
     histogram = materialize(
         sequences.per_product(bought, "sequence_no")
         .with_previous(previous_day="user_day")

@@ -1,15 +1,21 @@
-"""Contradictions within the typed history that no single row shows."""
+"""Faults of the typed history that no single row shows."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from larder.functions.times import DAY_SECONDS, period_number
+from larder.operators.frames import union_all
 from larder.operators.keys import KEY_ROWS, key_counts
+from larder.operators.rules import count_violations
 from larder.plans.baskets import UserSequences, prior_lines, with_shelf
+from larder.plans.gold import MARTS
+from larder.plans.silver import HISTORY_TABLES
 from larder.registry import query
-from larder.schemas import GAP_CAP_DAYS, SOURCE_SETS
+from larder.schemas import GAP_CAP_DAYS, LOADED_AT, SOURCE_SETS
 from larder.sources.dataset import Dataset
+from larder.sources.layers import Layer
 
 
 def broken_sequences(orders: DataFrame) -> DataFrame:
@@ -127,6 +133,34 @@ def mart_differences(orders: DataFrame, lines: DataFrame, catalog: DataFrame) ->
     )
 
 
+def mart_rule_breaks(silver: Layer) -> DataFrame:
+    """Per mart and rule: the rows that would break it, and those that break no earlier rule."""
+    sources = {spec.name: silver.read(spec.name) for spec in HISTORY_TABLES}
+    return union_all(
+        count_violations(mart.stamped(sources, F.current_timestamp()), mart.spec.rules).select(
+            F.lit(mart.spec.name).alias("mart"), "*"
+        )
+        for mart in MARTS
+    )
+
+
+def line_delays(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per number of UTC days from an order's load to its lines' load: how many lines took that.
+
+    Days are negative for lines that came first. ``arrived_share`` is the part of all lines of known
+    orders that had come by then. The windows run over one row per such number of days.
+    """
+    load_day = period_number(F.col(LOADED_AT), DAY_SECONDS)
+    arrivals = key_counts(lines.withColumn("line_day", load_day), ["order_id", "line_day"])
+    by_then = F.sum("line_count").over(Window.orderBy("delay_days"))
+    return (
+        arrivals.join(orders, "order_id")
+        .groupBy((F.col("line_day") - load_day).alias("delay_days"))
+        .agg(F.count("*").alias("order_count"), F.sum(KEY_ROWS).alias("line_count"))
+        .withColumn("arrived_share", by_then / F.sum("line_count").over(Window.partitionBy()))
+    )
+
+
 def _missing_from_one(number: Column, is_first_of_its_value: Column) -> Column:
     """An aggregate: how many whole numbers from 1 to the greatest don't occur."""
     return F.greatest(F.max(number), F.lit(0)) - F.count_if(is_first_of_its_value & (number >= 1))
@@ -163,3 +197,16 @@ def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why the marts report different order and line totals, user by user."""
     data = Dataset(spark, data_dir)
     return mart_differences(data.orders, data.lines, data.catalog)
+
+
+@query
+def mart_violation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the gold checks: how many rows of each mart break each of its rules."""
+    return mart_rule_breaks(Dataset(spark, data_dir).silver)
+
+
+@query
+def line_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days lines are loaded after their order, to tell when an order's basket is final."""
+    data = Dataset(spark, data_dir)
+    return line_delays(data.orders, data.lines)

@@ -26,7 +26,6 @@ from larder.plans.bronze import (
 )
 from larder.registry import query
 from larder.schemas import (
-    DELIVERY,
     LOADED_AT,
     ORDERS_FILE,
     PRIOR_FILE,
@@ -82,9 +81,7 @@ def ingest_bronze(
         return bronze.read(layout.table_name, records.schema)
 
     def keep_examples() -> DataFrame:
-        bad = rejected_lines(landing, files, layouts)
-        examples = top_per_group(bad, FILE_KEY, ["line_no"], SAMPLE_ROWS, "sample_no")
-        return bronze.quarantine.write(REJECTED_LINES, examples)
+        return bronze.quarantine.write(REJECTED_LINES, rejection_examples(landing, files, layouts))
 
     examples, *tables = together(bronze.spark, keep_examples, *(partial(load, x) for x in layouts))
     report = files.select(
@@ -96,6 +93,14 @@ def ingest_bronze(
     return Ingestion(report, dict(zip((x.table_name for x in layouts), tables)), examples)
 
 
+def rejection_examples(
+    landing: DataFrame, files: DataFrame, layouts: Sequence[FileLayout] = REQUIRED_FILES
+) -> DataFrame:
+    """The first few bad lines of each of the rejected ``files``, numbered in ``sample_no``."""
+    bad = rejected_lines(landing, files, layouts)
+    return top_per_group(bad, FILE_KEY, ["line_no"], SAMPLE_ROWS, "sample_no")
+
+
 def rejections(
     landing: DataFrame, files: DataFrame, layouts: Sequence[FileLayout] = REQUIRED_FILES
 ) -> DataFrame:
@@ -129,6 +134,13 @@ def bronze_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load_files(spark, data_dir, PRODUCTS_FILE)
 
 
+@query
+def bronze_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first five lines that got each rejected file its status, to send back to the sender."""
+    landing = Dataset(spark, data_dir).landing
+    return rejection_examples(landing, materialize(inspect_files(landing)))
+
+
 def _load_files(spark: SparkSession, data_dir: str, *layouts: FileLayout) -> DataFrame:
     wanted = F.col("file_name").isin([layout.file_name for layout in layouts])
     landing = Dataset(spark, data_dir).landing.where(wanted)

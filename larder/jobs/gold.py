@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.jobs.publishing import Published, choose, publish, publish_checked, row_counts, run_time
@@ -58,17 +58,12 @@ def build_gold(
     stamp = run_time(built_at)
 
     def build(mart: marts.Mart) -> Published:
-        return publish_mart(stamped_mart(mart, sources, stamp), mart.spec, gold, strict=strict)
+        return publish_mart(mart.stamped(sources, stamp), mart.spec, gold, strict=strict)
 
     tables = list(map(build, chosen)) if strict else map_together(gold.spark, build, chosen)
     return {table.spec.name: table for table in tables}
 
 
-def stamped_mart(mart: marts.Mart, sources: Mapping[str, DataFrame], stamp: Column) -> DataFrame:
-    """A mart's rows with the build time, from silver tables by name."""
-    return mart.build(*(sources[spec.name] for spec in mart.sources)).withColumn(LOADED_AT, stamp)
-
-
 def publish_mart(rows: DataFrame, spec: TableSpec, gold: Layer, *, strict: bool) -> Published:
     """Check columns, nulls, key and ranges, then store the mart. It is computed only once."""
     check_columns(rows, spec.columns, spec.name)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from larder import __version__
 from larder.jobs.bronze import rejections
-from larder.jobs.gold import mart_checks, stamped_mart
+from larder.jobs.gold import mart_checks
 from larder.jobs.publishing import run_time
 from larder.jobs.raw_audit import audit_report, file_findings
 from larder.operators.frames import list_rows, union_all
@@ -33,7 +33,7 @@ from larder.parallel import map_together
 from larder.plans.bronze import OK, bronze_table, inspect_files
 from larder.plans.gold import MARTS, REORDER_FEATURES
 from larder.plans.relationships import key_checks
-from larder.plans.silver import CATALOG, LINE_SOURCES, LINES, ORDERS, SILVER_TABLES, combine_sources
+from larder.plans.silver import HISTORY_TABLES, LINE_SOURCES, LINES, SILVER_TABLES, combine_sources
 from larder.registry import query
 from larder.schemas import DELIVERY, LOADED_AT, REQUIRED_FILES
 from larder.sources.dataset import Dataset
@@ -122,14 +122,14 @@ class Refresh:
         tables |= self._store(silver, {LINES.name: lines})
         yield "silver"
 
-        checks = key_checks(*(tables[spec.name] for spec in (ORDERS, LINES, CATALOG)))
+        checks = key_checks(*(tables[spec.name] for spec in HISTORY_TABLES))
         self._gate(silver, "audit_failed", lambda: [check.findings() for check in checks])
         yield "relationship_audit"
 
         audited = {name: self._only_live(rows) for name, rows in tables.items()}
         with ExitStack() as caches:
             marts = [
-                (caches.enter_context(cached(stamped_mart(mart, audited, self._stamp))), mart.spec)
+                (caches.enter_context(cached(mart.stamped(audited, self._stamp))), mart.spec)
                 for mart in MARTS
             ]
             self._gate(gold, "gold_failed", lambda: [c for m in marts for c in mart_checks(*m)])

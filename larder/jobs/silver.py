@@ -17,6 +17,7 @@ from larder.parallel import map_together
 from larder.plans.relationships import key_checks, relationship_report
 from larder.plans.silver import (
     CATALOG,
+    HISTORY_TABLES,
     LINE_SOURCES,
     LINES,
     ORDERS,
@@ -84,7 +85,7 @@ def build_silver(
 
 def audit_silver(silver: Layer, *, strict: bool = False) -> DataFrame:
     """Check the stored tables' keys and foreign keys. Strict mode raises on the first failure."""
-    checks = key_checks(*(silver.read(spec.name) for spec in (ORDERS, LINES, CATALOG)))
+    checks = key_checks(*(silver.read(spec.name) for spec in HISTORY_TABLES))
     if strict:
         enforce([check.findings() for check in checks])
     return relationship_report(checks)
@@ -102,7 +103,7 @@ def _key_faults(tables: Mapping[str, Published]) -> DataFrame:
 
     One pass over the combined lines serves all three line tables.
     """
-    orders, lines, catalog = (tables[spec.name].rows for spec in (ORDERS, LINES, CATALOG))
+    orders, lines, catalog = (tables[spec.name].rows for spec in HISTORY_TABLES)
     line_keys = flag_orphans(key_counts(lines, LINES.key), catalog, CATALOG.key, "no_product")
     line_keys = flag_orphans(line_keys, orders, ORDERS.key, "no_order")
     holders = F.array(F.lit(LINES.name), F.concat_ws("_", F.lit(LINES.name), "source_set"))
@@ -168,6 +169,15 @@ def orders_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select(f"{SOURCE_TEXT}.*", LOADED_AT, FAILED_RULES)
 
 
+@query
+def lines_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set invalid lines aside, and return them as delivered with every rule they break."""
+    bronze, quarantine = Dataset(spark, data_dir).bronze, Layer.scratch(spark, "silver").quarantine
+    lines = combined_lines(*(read_text_table(bronze, file) for file in (PRIOR_FILE, TRAIN_FILE)))
+    stored = quarantine.write(LINES.name, invalid_rows(lines, LINES.rules))
+    return stored.select(f"{SOURCE_TEXT}.*", "source_set", LOADED_AT, FAILED_RULES)
+
+
 def _build(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     bronze, silver = Dataset(spark, data_dir).bronze, Layer.scratch(spark, "silver")
     return build_silver(bronze, silver, [name])[name].rows

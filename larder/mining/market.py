@@ -10,7 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.operators.cooccurrence import Cooccurrence
-from larder.plans.baskets import basket_counts, basket_items, basket_sizes
+from larder.plans.baskets import (
+    basket_counts,
+    basket_pages,
+    basket_sizes,
+    page_items,
+    whole_baskets,
+)
 from larder.sources.scratch import materialize
 
 
@@ -23,30 +29,38 @@ class Market:
     """All baskets on prior lines, whether or not their orders and products are known."""
 
     def __init__(self, lines: DataFrame):
-        self.items = materialize(basket_items(lines))
+        self.pages = materialize(basket_pages(lines))
 
     @cached_property
     def product_counts(self) -> DataFrame:
         """Per product, its ``basket_count``."""
-        return materialize(basket_counts(self.items))
+        return materialize(basket_counts(self.pages))
 
     @cached_property
     def basket_total(self) -> int:
-        return basket_sizes(self.items).count()
+        return basket_sizes(self.pages).count()
 
-    def frequent_items(self, min_baskets: int) -> DataFrame:
-        """The items of products in that many baskets. No set is more frequent than its members."""
+    def frequent_baskets(self, min_baskets: int) -> DataFrame:
+        """The stored baskets, cut down to the products that are in that many of them.
+
+        No set of products is more frequent than its members, so no frequent set is lost.
+        """
         frequent = self.product_counts.where(F.col("basket_count") >= min_baskets)
-        return self.items.join(frequent, "product_id", "left_semi")
+        items = page_items(self.pages).join(frequent, "product_id", "left_semi")
+        return materialize(whole_baskets(items).where(F.size("products") > 1))
+
+    def cooccurrence(self, min_baskets: int) -> Cooccurrence:
+        """Pair counts among the products that are in that many baskets."""
+        return Cooccurrence(self.frequent_baskets(min_baskets), "order_id", "products")
 
     def frequent_pairs(self, min_baskets: int) -> DataFrame:
         """Each ``product_a`` below ``product_b`` with at least that many ``pair_baskets``.
 
         ``baskets_a`` and ``baskets_b`` count the baskets of each product alone.
         """
-        together = Cooccurrence(self.frequent_items(min_baskets), "order_id", "product_id")
         return (
-            together.pairs(min_baskets)
+            self.cooccurrence(min_baskets)
+            .pairs(min_baskets)
             .toDF("product_a", "product_b", "pair_baskets")
             .join(self.product_counts.toDF("product_a", "baskets_a"), "product_a")
             .join(self.product_counts.toDF("product_b", "baskets_b"), "product_b")

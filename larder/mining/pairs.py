@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from larder.mining.market import Market, support_threshold
 from larder.operators.cooccurrence import Cooccurrence
 from larder.operators.frames import top_per_group
-from larder.plans.baskets import basket_sizes, purchases
+from larder.plans.baskets import basket_sizes, prior_lines, whole_baskets
 from larder.registry import query
 from larder.settings import shuffle_width
 from larder.sources.dataset import Dataset
@@ -43,7 +43,7 @@ def heavy_pairs(lines: DataFrame, min_share: Fraction = Fraction(1, 5_000)) -> D
     """
     market = Market(lines)
     occurrences = F.expr("basket_size * (basket_size - 1) DIV 2")
-    total = basket_sizes(market.items).agg(F.sum(occurrences)).first()[0] or 0
+    total = basket_sizes(market.pages).agg(F.sum(occurrences)).first()[0] or 0
     return market.frequent_pairs(support_threshold(total, 1, min_share)).select(
         "product_a",
         "product_b",
@@ -60,17 +60,18 @@ def also_bought(
     Each product also votes for itself with a mark. That finds the candidates which the user already
     has in the same aggregation that scores them, without a second join.
     """
-    bought = materialize(purchases(orders.select("order_id", "user_id"), lines))
+    buyers = orders.select("order_id", "user_id")
+    baskets = materialize(whole_baskets(prior_lines(lines)).join(buyers, "order_id"))
     vote = F.expr("struct(partner, shared, false AS is_own)")
     own = F.expr("struct(item AS partner, 0L AS shared, true AS is_own)")
     ballots = materialize(
-        Cooccurrence(bought, "order_id", "product_id")
+        Cooccurrence(baskets, "order_id", "products")
         .strongest_partners(neighbour_count)
         .groupBy("item")
         .agg(F.array_append(F.collect_list(vote), own).alias("votes"))
     )
     # A user has one row per distinct product here, so their votes can be added up in one task.
-    owned = bought.select("user_id", F.col("product_id").alias("item")).distinct()
+    owned = baskets.select("user_id", F.explode("products").alias("item")).distinct()
     candidates = (
         owned.repartition(shuffle_width(orders.sparkSession), "user_id")
         .join(ballots, "item")

@@ -4,41 +4,36 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.mining.market import Market, support_threshold
+from larder.operators.itemsets import frequent_sets
 from larder.operators.sequences import frequent_sequences
-from larder.plans.baskets import UserSequences, basket_items
+from larder.plans.baskets import UserSequences
 from larder.registry import query
-from larder.settings import shuffle_width
 from larder.sources.dataset import Dataset
-from larder.sources.scratch import cached, materialize
+from larder.sources.scratch import materialize
 
 
 def mine_itemsets(
     lines: DataFrame, min_baskets: int = 10, min_support: Fraction = Fraction(1, 500)
 ) -> DataFrame:
-    """Every frequent set of products, of any size, by parallel FP-growth.
+    """Every frequent set of products, of any size.
 
     Infrequent products are removed before baskets are gathered. At most the mean basket size over
-    ``min_support`` products remain, which bounds every basket and the miner's list of items.
+    ``min_support`` products remain, which bounds every basket.
     """
     market = Market(lines)
     threshold = support_threshold(market.basket_total, min_baskets, min_support)
-    items = market.frequent_items(threshold).groupBy("order_id")
-    with cached(items.agg(F.collect_list("product_id").alias("items")).select("items")) as baskets:
-        # The miner turns its share of the remaining baskets into the next whole count up.
-        share = min((threshold - 0.5) / max(baskets.count(), 1), 1.0)
-        miner = FPGrowth(minSupport=share, numPartitions=shuffle_width(lines.sparkSession))
-        found = miner.fit(baskets).freqItemsets.select(
-            F.sort_array("items").alias("product_ids"),
-            F.size("items").alias("set_size"),
-            F.col("freq").alias("basket_count"),
-            (F.col("freq") / market.basket_total).alias("support"),
-        )
-        return materialize(found)
+    singles = market.product_counts.toDF("item", "count").where(F.col("count") >= threshold)
+    baskets = market.frequent_baskets(threshold).toDF("owner", "items")
+    return frequent_sets(baskets, singles, threshold).select(
+        F.col("items").alias("product_ids"),
+        F.size("items").alias("set_size"),
+        F.col("count").alias("basket_count"),
+        (F.col("count") / market.basket_total).alias("support"),
+    )
 
 
 def completion_rules(itemsets: DataFrame, min_confidence: Fraction = Fraction(1, 4)) -> DataFrame:
@@ -69,7 +64,7 @@ def mine_sequences(
 ) -> DataFrame:
     """The sequences of two or three products that many users buy in successively later baskets."""
     sequences = UserSequences.of(orders)
-    bought = basket_items(lines).join(sequences.baskets(lines), "order_id")
+    bought = sequences.purchases(lines)
     events = materialize(
         bought.selectExpr("user_id AS owner", "product_id AS item", "basket_no AS step")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from larder.functions.orders import SEGMENT_STARTS, is_weekend
 from larder.functions.rows import as_rows
 from larder.models.split import orders_of, outcomes
-from larder.plans.baskets import ORDER_SEQUENCE, basket_items, basket_sizes, prior_lines, with_shelf
+from larder.plans.baskets import ORDER_SEQUENCE, basket_pages, basket_sizes, prior_lines, with_shelf
 from larder.registry import query
 from larder.sources.dataset import Dataset
 from larder.sources.scratch import materialize
@@ -25,7 +25,7 @@ def read_out_experiment(orders: DataFrame, lines: DataFrame, is_treated: Column)
     mean basket size predicts. Both rows follow from the moments of one aggregation.
     """
     before = (
-        basket_sizes(basket_items(lines))
+        basket_sizes(basket_pages(lines))
         .join(orders_of(orders, "prior"), "order_id")
         .groupBy("user_id")
         .agg(F.avg("basket_size").alias("x"))
@@ -79,7 +79,7 @@ def first_basket_effects(orders: DataFrame, lines: DataFrame, catalog: DataFrame
     band = sum((F.col("basket_size") >= start).cast("int") for start in SIZE_BAND_STARTS)
     stratum = F.struct(band.alias("band"), is_weekend().alias("is_weekend"))
     users = materialize(
-        orders.join(basket_sizes(basket_items(lines)), "order_id")
+        orders.join(basket_sizes(basket_pages(lines)), "order_id")
         .groupBy("user_id")
         .agg(
             F.min(F.struct(*ORDER_SEQUENCE, stratum.alias("stratum"))).alias("first"),

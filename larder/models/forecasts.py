@@ -9,7 +9,7 @@ from larder.functions.orders import usable_gap
 from larder.models.features import RECENCY_DECAY
 from larder.models.linear import LinearModel, fit_least_squares
 from larder.models.split import is_held_out, numbered_history, orders_of, outcomes
-from larder.plans.baskets import ORDER_SEQUENCE, basket_items, basket_sizes, with_shelf
+from larder.plans.baskets import ORDER_SEQUENCE, basket_pages, basket_sizes, with_shelf
 from larder.registry import query
 from larder.schemas import GAP_CAP_DAYS
 from larder.sources.dataset import Dataset
@@ -44,7 +44,7 @@ def _user_rhythms(orders: DataFrame, lines: DataFrame) -> DataFrame:
     last = F.max(F.struct(*ORDER_SEQUENCE, gap.alias("gap"), size.alias("size")))
     return (
         orders_of(orders, "prior")
-        .join(basket_sizes(basket_items(lines)), "order_id", "left")
+        .join(basket_sizes(basket_pages(lines)), "order_id", "left")
         .groupBy("user_id")
         .agg(
             (F.sum(gap) / evidence).alias("mean_gap"),

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from larder.functions.text import distinct_words
 from larder.mining.market import Market
 from larder.models.split import is_held_out
-from larder.operators.cooccurrence import Cooccurrence
 from larder.parallel import together
 from larder.registry import query
 from larder.settings import shuffle_width
@@ -93,11 +92,11 @@ def _context_weights(market: Market, products: DataFrame, min_baskets: int) -> D
     A partner weighs its shared baskets times their part of all its own baskets. That mutes products
     which are in every basket, and partners that were met only once.
     """
-    together_in_baskets = Cooccurrence(market.frequent_items(min_baskets), "order_id", "product_id")
     strength = F.pow("shared", 2) / F.col("basket_count")
     weight = (1 - OWN_WEIGHT) * strength / F.sum(strength).over(Window.partitionBy("item"))
     partners = (
-        together_in_baskets.strongest_partners(CONTEXT_PRODUCTS)
+        market.cooccurrence(min_baskets)
+        .strongest_partners(CONTEXT_PRODUCTS)
         .join(products.withColumnRenamed("product_id", "partner"), "partner")
         .select(F.col("item").alias("product_id"), "partner", weight.alias("weight"))
     )

@@ -9,7 +9,7 @@ from larder.functions.orders import is_weekend, usable_gap
 from larder.models.linear import LinearModel, fit_least_squares, fit_logistic
 from larder.operators.frames import union_all
 from larder.parallel import map_together
-from larder.plans.baskets import UserSequences, basket_items, with_shelf
+from larder.plans.baskets import UserSequences, purchases, with_shelf
 from larder.registry import query
 from larder.schemas import GAP_CAP_DAYS
 from larder.sources.dataset import Dataset
@@ -29,7 +29,7 @@ def department_trials(orders: DataFrame, lines: DataFrame, catalog: DataFrame) -
     is_early, is_trial = F.col("basket_no") < TRIAL_BASKET, F.col("basket_no") == TRIAL_BASKET
     timing = orders.select("order_id", usable_gap().alias("gap"), is_weekend().alias("is_weekend"))
     baskets = UserSequences.of(orders).baskets(lines).where(is_early | is_trial)
-    items = basket_items(lines).join(baskets.join(timing, "order_id"), "order_id")
+    items = purchases(baskets.join(timing, "order_id"), lines)
 
     # These sets can't outgrow the catalog's list of departments.
     known, tried = (F.collect_set(F.when(s, F.col("department_id"))) for s in (is_early, is_trial))

@@ -41,8 +41,16 @@ def as_lookup(rows: DataFrame, at_most: int) -> DataFrame:
     It is broadcast if that bound allows. Otherwise it is materialized, which lets adaptive
     execution split the hot keys of the shuffled join.
     """
-    fits = at_most * len(rows.columns) <= MAX_BROADCAST_CELLS.get(rows.sparkSession)
-    return F.broadcast(rows) if fits else materialize(rows)
+    return F.broadcast(rows) if _is_small(rows, at_most) else materialize(rows)
+
+
+def broadcast_if_small(stored: DataFrame, at_most: int) -> DataFrame:
+    """``as_lookup`` for a table that is materialized already."""
+    return F.broadcast(stored) if _is_small(stored, at_most) else stored
+
+
+def _is_small(rows: DataFrame, at_most: int) -> bool:
+    return at_most * len(rows.columns) <= MAX_BROADCAST_CELLS.get(rows.sparkSession)
 
 
 def list_rows(rows: DataFrame) -> list[Row]:

@@ -1,0 +1,53 @@
+"""MinHash bands: keys that similar sets are likely to share, and others are not.
+
+Under a random order of all tokens, two sets have the same first token with a chance equal to their
+Jaccard similarity (Broder, 1997). A band's key stands for the first tokens under several orders.
+"""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+SEED = 1
+
+
+@dataclass(frozen=True)
+class Banding:
+    """A number of ``bands``, each made of that many ``hashes``."""
+
+    bands: int
+    hashes: int
+
+    @classmethod
+    def for_search(cls, set_count: int, threshold: float, recall: float = 0.98) -> Banding:
+        """Bands in which a pair right at the threshold meets with a chance of ``recall``.
+
+        Longer bands bring fewer unlike sets together, but more of them are needed. Their number is
+        let grow with the square root of the sets, which keeps both costs in balance.
+        """
+        if threshold >= 1:
+            return cls(bands=1, hashes=16)
+        hashes = max(math.floor(math.log(math.sqrt(set_count) / 8, 1 / threshold)), 2)
+        return cls(math.ceil(math.log(1 - recall, 1 - threshold**hashes)), hashes)
+
+    def keys(self, tokens: Column) -> Column:
+        """One key per band, for a non-empty array of tokens."""
+        shape = (self.bands, self.hashes)
+        factors = np.random.default_rng(SEED).integers(2**63, size=shape, dtype=np.int64) | 1
+
+        @F.arrow_udf("array<bigint>")
+        def band_keys(sets: pa.Array) -> pa.Array:
+            codes, sizes = sets.flatten().to_numpy(), sets.value_lengths().to_numpy()
+            starts = np.cumsum(sizes) - sizes
+            keys = np.zeros((len(sets), len(factors)), dtype=np.int64)
+            for (band, _), factor in np.ndenumerate(factors):
+                keys[:, band] ^= np.minimum.reduceat(codes * factor, starts)
+            return pa.ListArray.from_arrays(np.arange(len(sets) + 1) * len(factors), keys.ravel())
+
+        return band_keys(F.transform(tokens, lambda token: F.xxhash64(token)))

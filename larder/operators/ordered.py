@@ -13,6 +13,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from larder.operators.frames import broadcast_if_small
 from larder.settings import MAX_GROUP_ROWS, shuffle_width
 from larder.sources.scratch import materialize
 
@@ -26,20 +27,15 @@ def oversized_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
     oversized = sizes.where(F.col("_size") > MAX_GROUP_ROWS.get(rows.sparkSession)).select(*keys)
-    return None if oversized.isEmpty() else materialize(oversized)
+    found = oversized.count()
+    return broadcast_if_small(materialize(oversized), found) if found else None
 
 
 def with_group_values(
     rows: DataFrame, keys: Sequence[str], oversized: DataFrame | None, **aggregates: Column
 ) -> DataFrame:
     """Add aggregates over each row's whole group to the row."""
-    ordinary, large = _separate(rows, oversized)
-    group = Window.partitionBy(*keys)
-    result = ordinary.withColumns({name: value.over(group) for name, value in aggregates.items()})
-    if large is None:
-        return result
-    values = large.groupBy(*keys).agg(*(value.alias(name) for name, value in aggregates.items()))
-    return result.unionByName(large.join(materialize(values), list(keys)))
+    return _reunite(*_with_values(*_separate(rows, oversized), keys, aggregates))
 
 
 def number_rows(
@@ -87,6 +83,26 @@ class OrderedGroups:
             large = number_rows(large, keys, order_by, position)
         return cls(keys, position, ordinary.withColumn(position, number.cast("bigint")), large)
 
+    @classmethod
+    def along(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        numbering: str,
+        position: str,
+        oversized: DataFrame | None,
+    ) -> OrderedGroups:
+        """``of`` for groups that have a ``numbering`` with gaps, which spares slicing them."""
+        with_gaps = cls(keys, numbering, *_separate(rows, oversized))
+        number = F.row_number().over(with_gaps._window()).cast("bigint")
+        large = with_gaps.with_totals(**{position: F.lit(1)}).large
+        return cls(keys, position, with_gaps.ordinary.withColumn(position, number), large)
+
+    def with_values(self, **aggregates: Column) -> OrderedGroups:
+        """Add aggregates over each row's whole group."""
+        ordinary, large = _with_values(self.ordinary, self.large, self.keys, aggregates)
+        return replace(self, ordinary=ordinary, large=large)
+
     def with_totals(self, **amounts: Column) -> OrderedGroups:
         """Add sums of non-null amounts from the group's first row through the current one."""
         so_far = self._window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -124,7 +140,7 @@ class OrderedGroups:
         )
 
     def rows(self) -> DataFrame:
-        return self.ordinary if self.large is None else self.ordinary.unionByName(self.large)
+        return _reunite(self.ordinary, self.large)
 
     def _window(self, *finer: str) -> WindowSpec:
         return Window.partitionBy(*self.keys, *finer).orderBy(self.position)
@@ -139,8 +155,33 @@ class OrderedGroups:
 def _separate(rows: DataFrame, oversized: DataFrame | None) -> tuple[DataFrame, DataFrame | None]:
     if oversized is None:
         return rows, None
-    keys = oversized.columns
-    return rows.join(oversized, keys, "left_anti"), rows.join(oversized, keys, "left_semi")
+    ordinary, large = (
+        rows.join(oversized, oversized.columns, how).select(*rows.columns)
+        for how in ("left_anti", "left_semi")
+    )
+    return ordinary, large
+
+
+def _reunite(ordinary: DataFrame, large: DataFrame | None) -> DataFrame:
+    """Both paths' rows. Writing one down keeps the union from inheriting their partitioning.
+
+    A join that relies on such a union fails in Spark 4.1 when the two are coalesced differently.
+    """
+    return ordinary if large is None else ordinary.unionByName(materialize(large))
+
+
+def _with_values(
+    ordinary: DataFrame,
+    large: DataFrame | None,
+    keys: Sequence[str],
+    aggregates: Mapping[str, Column],
+) -> tuple[DataFrame, DataFrame | None]:
+    group = Window.partitionBy(*keys)
+    ordinary = ordinary.withColumns({name: value.over(group) for name, value in aggregates.items()})
+    if large is not None:
+        values = large.groupBy(*keys).agg(*(v.alias(name) for name, v in aggregates.items()))
+        large = large.join(materialize(values), list(keys))
+    return ordinary, large
 
 
 def _totals_in_parts(

@@ -1,0 +1,100 @@
+"""PageRank on a graph that is given as weighted cliques.
+
+A clique adds its weight to the link between each two of its members. Those links are never spelled
+out: from a clique, a node receives what all members send in, less its own part.
+
+The cliques are packed once into blocks, which then stay where they are. An iteration sends each
+block the scores of its nodes and gets one sum per node back, so it moves no more than a number per
+node and block, however many cliques there are.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from larder.operators.frames import as_lookup
+from larder.settings import task_count
+from larder.sources.scratch import cached, materialize
+
+_ITERATIONS_PER_CHECKPOINT = 4
+# A block's ascending nodes with their total link weight in it. Then its cliques as packed numbers:
+# all members one after another, by their place among the nodes, and each clique's size and weight.
+_BLOCK_SCHEMA = """
+    block int, nodes array<bigint>, strengths array<double>,
+    members binary, sizes binary, weights binary
+"""
+
+
+def clique_pagerank(
+    nodes: DataFrame, cliques: DataFrame, iterations: int, damping: float
+) -> DataFrame:
+    """Add a PageRank ``score`` to a stored table with one row per ``node``.
+
+    ``cliques`` is a stored table with an array of distinct ``members`` and a ``weight``. Nodes
+    without links share their score among all nodes. They all score alike, so one number follows
+    them through the iterations.
+    """
+    node_count = nodes.count()
+    if node_count == 0:
+        return nodes.withColumn("score", F.lit(None).cast("double"))
+    cliques = cliques.where(F.size("members") > 1)
+    cells = cliques.agg(F.sum(F.size("members"))).first()[0] or 0
+    block_count = task_count(nodes.sparkSession, cells)
+
+    def by_block(rows: DataFrame) -> DataFrame:
+        return rows.repartitionById(block_count, "block")
+
+    merged = cliques.groupBy("members").agg(F.sum("weight").cast("double").alias("weight"))
+    dealt = by_block(merged.withColumn("block", F.pmod(F.hash("members"), F.lit(block_count))))
+    packed = materialize(dealt.groupBy("block").applyInArrow(_pack, _BLOCK_SCHEMA))
+    presence = packed.selectExpr("block", "inline(arrays_zip(nodes, strengths)) AS (node, part)")
+    strengths = materialize(presence.groupBy("node").agg(F.sum("part").alias("strength")))
+    unlinked_count, unlinked_score = node_count - strengths.count(), 1 / node_count
+    scores = strengths.select("node", F.lit(unlinked_score).alias("score"))
+
+    with (
+        cached(by_block(packed.drop("nodes", "strengths"))) as blocks,
+        cached(by_block(materialize(presence.drop("part").join(strengths, "node")))) as routes,
+    ):
+        for iteration in range(1, iterations + 1):
+            unlinked_score = (1 - damping + damping * unlinked_count * unlinked_score) / node_count
+            scores = (
+                routes.join(as_lookup(scores, node_count), "node")
+                .selectExpr("block", "node", "score / strength AS sent")
+                .groupBy("block")
+                .cogroup(blocks.groupBy("block"))
+                .applyInArrow(_exchange, "node bigint, received double")
+                .groupBy("node")
+                .agg((unlinked_score + damping * F.sum("received")).alias("score"))
+            )
+            if iteration % _ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
+                scores = materialize(scores)
+    return nodes.join(scores, "node", "left").fillna({"score": unlinked_score})
+
+
+def _pack(cliques: pa.Table) -> pa.Table:
+    """The cliques of one block as a single row."""
+    lists, weights = cliques["members"].combine_chunks(), cliques["weight"].to_numpy()
+    sizes = lists.value_lengths().to_numpy().astype(np.int32)
+    nodes, members = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+    row = {
+        "nodes": nodes,
+        "strengths": np.bincount(members, np.repeat(weights * (sizes - 1), sizes)),
+        "members": members.astype(np.int32).tobytes(),
+        "sizes": sizes.tobytes(),
+        "weights": weights.tobytes(),
+    }
+    return pa.table({"block": cliques["block"][:1]} | {name: [v] for name, v in row.items()})
+
+
+def _exchange(senders: pa.Table, block: pa.Table) -> pa.Table:
+    """What each node receives within one block, given what each sends per unit of link weight."""
+    senders, (packed,) = senders.sort_by("node"), block.to_pylist()
+    members, sizes = (np.frombuffer(packed[name], np.int32) for name in ("members", "sizes"))
+    sent = senders["sent"].to_numpy()[members] * np.repeat(np.frombuffer(packed["weights"]), sizes)
+    pooled = np.add.reduceat(sent, np.cumsum(sizes) - sizes)
+    received = np.bincount(members, np.repeat(pooled, sizes) - sent)
+    return pa.table({"node": senders["node"], "received": received})

@@ -1,8 +1,4 @@
-"""Frequent sequences of single items, mined level by level.
-
-Owners are hashed into blocks. A task counts its block's followers of each candidate and emits only
-those counts, so the combinations of one owner's events never become rows.
-"""
+"""Frequent sequences of single items, such as the products that a user buys one after another."""
 
 from __future__ import annotations
 
@@ -13,29 +9,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.operators.frames import union_all
+from larder.operators.levels import EXTENSIONS, grow_patterns
 from larder.operators.ordered import running_totals
 from larder.settings import task_count
 from larder.sources.scratch import materialize
 
 MAX_LENGTH = 3
 
-_EXTENSIONS = pa.schema(
-    (name, pa.list_(pa.int64())) for name in ("items", "next_items", "followers")
-)
-
 
 def frequent_sequences(
     events: DataFrame, min_followers: int, busy_owners: DataFrame | None = None
 ) -> DataFrame:
-    """The sequences of up to three ``items`` that have enough ``followers``.
+    """The sequences of up to three ``items`` with enough followers, and their ``count``.
 
     ``events`` is a stored table of ``owner``, ``item`` and ``step``, a number from 1. An owner
     follows a sequence if they have its items at strictly rising steps. ``busy_owners`` lists those
     with too many steps for one task.
     """
-    singles = events.groupBy("item").agg(F.count_distinct("owner").alias("followers"))
-    singles = materialize(singles.where(F.col("followers") >= min_followers))
+    singles = events.groupBy("item").agg(F.count_distinct("owner").alias("count"))
+    singles = materialize(singles.where(F.col("count") >= min_followers))
     events = events.join(singles, "item", "left_semi")
     if busy_owners is not None:
         thinned = _decisive_events(events.join(busy_owners, "owner", "left_semi"))
@@ -43,25 +35,7 @@ def frequent_sequences(
 
     event_count, owner_count = events.agg(F.count("*"), F.approx_count_distinct("owner")).first()
     blocks = task_count(events.sparkSession, event_count + owner_count * singles.count())
-    dealt = events.withColumn("block", F.pmod(F.hash("owner"), F.lit(blocks)))
-    every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block")
-    schema = ", ".join(f"{name} array<bigint>" for name in _EXTENSIONS.names)
-
-    levels = [singles.select(F.array("item").alias("items"), "followers")]
-    while len(levels) < MAX_LENGTH:
-        owners, prefixes = (
-            rows.repartitionById(blocks, "block").groupBy("block")
-            for rows in (dealt, levels[-1].select("items", every_block))
-        )
-        longer = (
-            owners.cogroup(prefixes)
-            .applyInArrow(_count_extensions, schema)
-            .select("items", F.inline(F.arrays_zip("next_items", "followers")))
-            .groupBy(F.array_append("items", F.col("next_items")).alias("items"))
-            .agg(F.sum("followers").alias("followers"))
-        )
-        levels.append(materialize(longer.where(F.col("followers") >= min_followers)))
-    return union_all(levels)
+    return grow_patterns(events, singles, _count_extensions, blocks, min_followers, MAX_LENGTH)
 
 
 def _decisive_events(events: DataFrame) -> DataFrame:
@@ -87,7 +61,7 @@ def _decisive_events(events: DataFrame) -> DataFrame:
 def _count_extensions(events: pa.Table, prefixes: pa.Table) -> pa.Table:
     """For each frequent sequence, how many owners of the block go on to each possible next item."""
     if events.num_rows == 0:
-        return _EXTENSIONS.empty_table()
+        return EXTENSIONS.empty_table()
     _, owner = np.unique(events["owner"].to_numpy(), return_inverse=True)
     items, column = np.unique(events["item"].to_numpy(), return_inverse=True)
     column_of = {item: index for index, item in enumerate(items.tolist())}
@@ -117,8 +91,8 @@ def _count_extensions(events: pa.Table, prefixes: pa.Table) -> pa.Table:
         followers = (last[np.ix_(reached // stride, candidates)] > reached[:, None]).sum(axis=0)
         seen = followers > 0
         next_items = items[candidates[seen]]
-        rows.append({"items": sequence, "next_items": next_items, "followers": followers[seen]})
-    return pa.Table.from_pylist(rows, _EXTENSIONS)
+        rows.append({"items": sequence, "next_items": next_items, "counts": followers[seen]})
+    return pa.Table.from_pylist(rows, EXTENSIONS)
 
 
 def _next_moments(moments: np.ndarray, after: np.ndarray, stride: int) -> np.ndarray:

@@ -1,4 +1,4 @@
-"""Exact Jaccard similarity joins that look at only a small part of all pairs.
+"""Jaccard similarity joins that look at only a small part of all pairs.
 
 Three filters, none of which can lose a similar pair, come before any comparison of sets:
 
@@ -9,23 +9,34 @@ Three filters, none of which can lose a similar pair, come before any comparison
 
 The first is the key of an equi-join and the others its condition, so rejected pairs never become
 rows. The sets that hold a common token are spread over cells, which are joined separately.
+
+Over a fixed stock of tokens, every token becomes common as the sets grow in number. A search for a
+few partners each then lets the sets meet on MinHash keys instead.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.rows import as_rows
 from larder.operators.frames import top_per_group
-from larder.settings import shuffle_width
+from larder.operators.minhash import Banding
+from larder.settings import MAX_EXHAUSTIVE_SETS, shuffle_width
 from larder.sources.scratch import materialize
 
 # Sets per cell when all holders of a token must meet, and when any few partners will do.
 FULL_CELL_SETS = 2_000
 QUICK_CELL_SETS = 32
+# The holders beyond which a token takes part in the quick pass.
+CROWDED_SETS = 500
+
+# From sets to the rows on which they meet: as the larger set of a pair, and as the smaller.
+Entries = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
 
 
 class SimilarSets:
@@ -67,55 +78,82 @@ class SimilarSets:
 
     def pairs(self) -> DataFrame:
         """Every similar pair once: ``id`` below ``other_id``, and their ``similarity``."""
-        return self._verified(self._all_candidates(self._sets, self._sets))
+        nobody = self._sets.withColumn("is_served", F.lit(False))
+        return self._verified(self._all_candidates(*self._token_entries(nobody)))
 
     def partners(self, count: int) -> DataFrame:
         """For each set, ``count`` similar ones, or all if it has fewer.
 
         Among many near copies, all pairs would be similar. A quick pass over small cells of the
-        common tokens finds such sets their partners, and only the rest get the full search.
-        """
-        quick = materialize(self._best(self._quick_candidates(), count))
-        served = quick.where(F.col("rank_no") == count).select("id")
-        done, waiting = (self._sets.join(served, "id", how) for how in ("left_semi", "left_anti"))
-        candidates = self._all_candidates(waiting, self._sets)
-        if not served.isEmpty():
-            candidates = candidates.unionByName(self._all_candidates(done, waiting))
-        searched = self._best(candidates, count).join(served, "id", "left_anti")
-        return searched.unionByName(quick.join(served, "id", "left_semi")).drop("rank_no")
+        crowded tokens finds such sets their partners, and only the rest get the full search.
 
-    def _all_candidates(self, larger: DataFrame, smaller: DataFrame) -> DataFrame:
-        cells = _cell_count(FULL_CELL_SETS)
-        every_cell = F.explode(F.sequence(F.lit(0), cells - 1))
-        return self._meet(
-            self._entries(larger, as_smaller=False).withColumn("cell", every_cell),
-            self._entries(smaller, as_smaller=True).withColumn("cell", _own_cell(cells)),
+        Beyond ``MAX_EXHAUSTIVE_SETS``, about one in fifty of the pairs right at the threshold is
+        missed, and fewer above it. Reported similarities are always exact.
+        """
+        sets, entries = self._search_space()
+        quick = materialize(self._best(self._quick_candidates(*entries(sets)), count))
+        served = quick.where(F.col("rank_no") == count).select("id", F.lit(True).alias("is_served"))
+        marked = sets.join(served, "id", "left").fillna({"is_served": False})
+        searched = self._best(self._all_candidates(*entries(marked)), count)
+        return (
+            searched.join(served, "id", "left_anti")
+            .unionByName(quick.join(served, "id", "left_semi"))
+            .drop("rank_no")
         )
 
-    def _quick_candidates(self) -> DataFrame:
+    def _search_space(self) -> tuple[DataFrame, Entries]:
+        set_count = self._sets.count()
+        if set_count <= MAX_EXHAUSTIVE_SETS.get(self._sets.sparkSession):
+            return self._sets, self._token_entries
+        keys = Banding.for_search(set_count, float(self._threshold)).keys(F.col("tokens.token"))
+        keyed = materialize(self._sets.withColumn("tokens", keys))
+        buckets = keyed.select(F.explode("tokens").alias("token")).groupBy("token")
+        crowded = buckets.agg(F.count("*").alias("holders")).where(_is_crowded())
+        return keyed, partial(self._band_entries, crowded=materialize(crowded))
+
+    def _token_entries(self, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """One row per set and token that could be the first it shares with a similar set."""
+        entries = (
+            sets.select("*", F.posexplode("tokens").alias("place", "entry"))
+            .select("*", "entry.*", (F.col("size") - F.col("place")).alias("remaining"))
+            .drop("tokens", "entry")
+            .where(F.col("holders") > 1)
+        )
         larger, smaller = (
-            self._entries(self._sets, as_smaller=as_smaller)
-            .where(F.col("holders") > FULL_CELL_SETS)
-            .withColumn("cell", _own_cell(_cell_count(QUICK_CELL_SETS)))
-            for as_smaller in (False, True)
+            entries.where(F.col("remaining") * share.denominator >= F.col("size") * share.numerator)
+            for share in (self._threshold, 2 * self._threshold / (1 + self._threshold))
+        )
+        return larger, smaller
+
+    def _band_entries(self, sets: DataFrame, crowded: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """One row per set and band. Only crowded keys need to know their holders."""
+        entries = (
+            sets.select("*", F.explode("tokens").alias("token"), F.col("size").alias("remaining"))
+            .drop("tokens")
+            .join(crowded, "token", "left")
+            .fillna({"holders": 1})
         )
-        return self._meet(larger, smaller)
+        return entries, entries
 
-    def _entries(self, sets: DataFrame, *, as_smaller: bool) -> DataFrame:
-        """One row per set and token that could be the first it shares with a similar set."""
-        share = 2 * self._threshold / (1 + self._threshold) if as_smaller else self._threshold
-        entries = sets.select("*", F.posexplode("tokens").alias("place", "entry"))
-        remaining = F.col("size") - F.col("place")
-        is_early = remaining * share.denominator >= F.col("size") * share.numerator
-        return entries.where(is_early).select(
-            "id", "size", "entry.*", remaining.alias("remaining"), *self._words
+    def _all_candidates(self, larger: DataFrame, smaller: DataFrame) -> DataFrame:
+        """Served sets have cells of their own in a crowded token, which other served sets skip."""
+        cells, is_served = _cell_count(FULL_CELL_SETS), F.col("is_served")
+        home = _own_cell(cells) + F.when(_is_crowded() & is_served, cells).otherwise(0)
+        visits = cells * F.when(_is_crowded() & ~is_served, 2).otherwise(1)
+        return self._meet(
+            larger.withColumn("cell", F.explode(F.sequence(F.lit(0), visits - 1))),
+            smaller.withColumn("cell", home),
         )
 
+    def _quick_candidates(self, *sides: DataFrame) -> DataFrame:
+        place = {"cell": _own_cell(_cell_count(QUICK_CELL_SETS)), "is_served": F.lit(False)}
+        return self._meet(*(side.where(_is_crowded()).withColumns(place) for side in sides))
+
     def _meet(self, larger: DataFrame, smaller: DataFrame) -> DataFrame:
         part, whole = self._threshold.numerator, self._threshold.denominator
         different_bits = " + ".join(f"bit_count(a.{word} ^ b.{word})" for word in self._words)
         condition = f"""
-            a.token = b.token AND a.cell = b.cell
+            a.token = b.token AND a.cell = b.cell AND NOT (a.is_served AND b.is_served)
             AND (a.size > b.size OR a.size = b.size AND a.id > b.id)
             AND least(a.remaining, b.remaining) * {whole + part} >= (a.size + b.size) * {part}
             AND ({different_bits}) * {whole + part} <= (a.size + b.size) * {whole - part}
@@ -145,6 +183,10 @@ class SimilarSets:
         return top_per_group(similar, ["id"], [F.desc("similarity"), "other_id"], count)
 
 
+def _is_crowded() -> Column:
+    return F.col("holders") > CROWDED_SETS
+
+
 def _cell_count(sets_per_cell: int) -> Column:
     return F.ceil(F.col("holders") / sets_per_cell)
 

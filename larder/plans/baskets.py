@@ -1,7 +1,8 @@
 """The views of the order history that analyses and models share.
 
 A *basket* is the set of products on an order's prior lines, and a *purchase* is one product in one
-basket. Baskets stay one row per product here, so their size puts no load on any single task.
+basket. Baskets are shuffled and joined as *pages*: arrays of the products within one range of ids.
+An ordinary basket is a single short page, and no page outgrows its range, however large the order.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from larder.schemas import scope_of
 
 # The order of a user's orders. The id settles repeated order numbers.
 ORDER_SEQUENCE = ("order_number", "order_id")
+# The product ids of a page differ only in this many of their lowest bits.
+PAGE_BITS = 16
 
 
 def prior_lines(lines: DataFrame) -> DataFrame:
@@ -31,19 +34,34 @@ def cart_totals(lines: DataFrame) -> DataFrame:
     return carts.agg(F.count("*").alias("size"), F.sum("reordered").alias("repeats"))
 
 
-def basket_items(lines: DataFrame) -> DataFrame:
-    """One row per order and product on prior lines, whether or not either is known."""
-    return prior_lines(lines).select("order_id", "product_id").distinct()
+def basket_pages(lines: DataFrame) -> DataFrame:
+    """Per order and page, the distinct ``products`` on prior lines, whether known or not."""
+    page = F.shiftright("product_id", PAGE_BITS).alias("page")
+    pages = prior_lines(lines).groupBy("order_id", page)
+    return pages.agg(F.collect_set("product_id").alias("products"))
 
 
-def basket_sizes(items: DataFrame) -> DataFrame:
-    """Per order of ``basket_items``, its number of products."""
-    return items.groupBy("order_id").agg(F.count("*").alias("basket_size"))
+def page_items(pages: DataFrame) -> DataFrame:
+    """One row per product of each page, with the page's other columns."""
+    return pages.withColumn("product_id", F.explode("products")).drop("page", "products")
 
 
-def basket_counts(items: DataFrame) -> DataFrame:
-    """Per product of ``basket_items``, the number of baskets that hold it."""
-    return items.groupBy("product_id").agg(F.count("*").alias("basket_count"))
+def basket_sizes(pages: DataFrame) -> DataFrame:
+    """Per order of ``basket_pages``, its number of products."""
+    return pages.groupBy("order_id").agg(F.sum(F.size("products")).alias("basket_size"))
+
+
+def basket_counts(pages: DataFrame) -> DataFrame:
+    """Per product of ``basket_pages``, the number of baskets that hold it."""
+    return page_items(pages).groupBy("product_id").agg(F.count("*").alias("basket_count"))
+
+
+def whole_baskets(items: DataFrame) -> DataFrame:
+    """Each order's distinct ``products`` in one array, for the methods that relate them all.
+
+    Repeats are combined before the shuffle, and the array can't outgrow the assortment.
+    """
+    return items.groupBy("order_id").agg(F.collect_set("product_id").alias("products"))
 
 
 def basket_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -52,8 +70,8 @@ def basket_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def purchases(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """The basket items of known orders, with the columns of their order."""
-    return basket_items(lines).join(orders, "order_id")
+    """One row per basket among these orders and product in it, with the columns of the order."""
+    return page_items(basket_pages(lines).join(orders, "order_id"))
 
 
 def user_products(orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -110,14 +128,18 @@ class UserSequences:
 
     def baskets(self, lines: DataFrame) -> DataFrame:
         """The orders with a basket, each with its ``basket_no`` of the user's ``user_baskets``."""
-        numbered = self._per_user(basket_orders(self.orders, lines), "basket_no", ()).rows()
-        counted = self.with_values(numbered, ["user_id"], user_baskets=F.count("*"))
+        numbered = self._per_user(basket_orders(self.orders, lines), "basket_no", ())
+        counted = numbered.with_values(user_baskets=F.count("*")).rows()
         return counted.select("order_id", "user_id", "basket_no", "user_baskets")
 
-    def per_product(self, bought: DataFrame, order_by: str) -> OrderedGroups:
+    def purchases(self, lines: DataFrame) -> DataFrame:
+        """One row per product of each of the ``baskets``."""
+        return purchases(self.baskets(lines), lines)
+
+    def per_product(self, bought: DataFrame, numbering: str) -> OrderedGroups:
         """Distinct purchases, with ``purchase_no`` counting within each user and product."""
         keys = ["user_id", "product_id"]
-        return OrderedGroups.of(bought, keys, [order_by], "purchase_no", self.busy_users)
+        return OrderedGroups.along(bought, keys, numbering, "purchase_no", self.busy_users)
 
     def with_values(self, rows: DataFrame, keys: list[str], **aggregates: Column) -> DataFrame:
         """Add group aggregates to rows of which a group has at most a few per order of its user."""

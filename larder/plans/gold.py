@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.orders import SEGMENT_STARTS, is_weekend, retention_segment
@@ -228,6 +228,11 @@ class Mart:
     sources: tuple[TableSpec, ...]
     build: Callable[..., DataFrame]
 
+    def stamped(self, tables: Mapping[str, DataFrame], built_at: Column) -> DataFrame:
+        """The mart's rows with the build time, from silver tables by name."""
+        rows = self.build(*(tables[source.name] for source in self.sources))
+        return rows.withColumn(LOADED_AT, built_at)
+
 
 MARTS = (
     Mart(USER_BEHAVIOR, (ORDERS, LINES), user_behavior),

@@ -50,7 +50,7 @@ def replace_baskets(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     line = F.struct(LOADED_AT, "source_set", "add_to_cart_order", "reordered", SOURCE_FILE)
     best = incoming.groupBy("order_id", "product_id").agg(F.max(line).alias("line"))
     resent = materialize(incoming.select("order_id").distinct())
-    amended = stored.join(resent, "order_id", "left_semi")
+    amended = stored.select("order_id").distinct().join(resent, "order_id", "left_semi")
     winners = flag_orphans(best.select("*", "line.*"), amended, ["order_id"], "is_new")
     columns = (*LINE_COLUMNS, "source_set", LOADED_AT, SOURCE_FILE)
     untouched = stored.join(resent, "order_id", "left_anti")

@@ -82,6 +82,8 @@ CATALOG = TableSpec(
     key=("product_id",),
     rules=(required(_CATALOG_COLUMNS), *PRODUCT_ID_RULES),
 )
+# The tables that marts, audits and models read.
+HISTORY_TABLES = (ORDERS, LINES, CATALOG)
 
 
 def typed(text: DataFrame, layout: FileLayout) -> DataFrame:

@@ -1,7 +1,4 @@
-"""Size limits, read from the Spark session so that each cluster can tune them.
-
-A limit only chooses between two ways to the same result. None of them drops a row.
-"""
+"""Size limits, read from the Spark session so that each cluster can tune them."""
 
 from __future__ import annotations
 
@@ -22,6 +19,7 @@ class Setting:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
+# These three choose between ways to the same result. None of them drops a row.
 # Rows of one group that a single task may take; larger groups are split.
 MAX_GROUP_ROWS = Setting("spark.larder.maxGroupRows", 100_000)
 # Array elements that one NumPy task is sized for.
@@ -29,6 +27,9 @@ MAX_TASK_CELLS = Setting("spark.larder.maxTaskCells", 16_000_000)
 # Numbers in a counted table up to which it is broadcast; larger tables are shuffled.
 MAX_BROADCAST_CELLS = Setting("spark.larder.maxBroadcastCells", 4_000_000)
 
+# Sets among which a search for look-alikes is exhaustive; among more it goes by MinHash.
+MAX_EXHAUSTIVE_SETS = Setting("spark.larder.maxExhaustiveSets", 75_000)
+
 
 def shuffle_width(spark: SparkSession) -> int:
     """The number of partitions for an explicit shuffle: as configured, else one per core."""

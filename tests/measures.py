@@ -169,7 +169,8 @@ MEASURES = {
                    len(products) = least(10, (SELECT count(*) FROM popularity) - len(ever))
                    AND ranks = generate_series(1, len(products))
                    AND is_finite AND NOT list_has_any(products, ever)
-               ) IS NOT TRUE AND (ranks IS NOT NULL OR len(ever) < (SELECT count(*) FROM popularity))
+               ) IS NOT TRUE
+                   AND (ranks IS NOT NULL OR len(ever) < (SELECT count(*) FROM popularity))
                ) AS wrong,
                (SELECT count(*) FROM result SEMI JOIN outcomes USING (user_id, product_id)) AS hits,
                (SELECT count(*) FROM baseline SEMI JOIN outcomes USING (user_id, product_id))
