@@ -36,9 +36,10 @@ from larder.schemas import (
     TRAIN_FILE,
     FileLayout,
 )
+from larder.settings import SESSION_OPTIONS
 from larder.sources.landing import read_landing
 from larder.sources.layers import Layer
-from larder.sources.scratch import materialize
+from larder.sources.scratch import materialize, temporary_scratch
 from larder.sources.snapshots import Snapshots
 from larder.streaming import marts as mart_streams
 from larder.streaming import silver as silver_streams
@@ -265,9 +266,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"larder {options.command}").getOrCreate()
+    builder = SparkSession.builder.appName(f"larder {options.command}")
+    spark = builder.config(map=SESSION_OPTIONS).getOrCreate()
     try:
-        return 0 if options.run(Commands(spark, options)) else 1
+        with temporary_scratch(spark):
+            return 0 if options.run(Commands(spark, options)) else 1
     except DataQualityError as error:
         log.error("%s", error)
         return 1

@@ -30,6 +30,13 @@ MAX_BROADCAST_CELLS = Setting("spark.larder.maxBroadcastCells", 4_000_000)
 # Sets among which a search for look-alikes is exhaustive; among more it goes by MinHash.
 MAX_EXHAUSTIVE_SETS = Setting("spark.larder.maxExhaustiveSets", 75_000)
 
+# For a session that only this library uses: less time spent building and compiling its many plans.
+SESSION_OPTIONS = {
+    "spark.python.sql.dataFrameDebugging.enabled": False,
+    "spark.sql.artifact.isolation.enabled": False,
+    "spark.sql.codegen.cache.maxEntries": 2_000,
+}
+
 
 def shuffle_width(spark: SparkSession) -> int:
     """The number of partitions for an explicit shuffle: as configured, else one per core."""

@@ -9,8 +9,13 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from larder.sources.storage import Location
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The folders of the ``temporary_scratch`` blocks that are open, innermost last.
+_temporary_folders: list[str] = []
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may go without and gets its own."""
@@ -26,8 +31,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path that nothing has used yet, grouped with the others of this application."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/larder-{application}/{purpose}-{uuid.uuid4().hex}"
+    parent = _temporary_folders[-1] if _temporary_folders else _application_folder(spark)
+    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the working files of a block when it ends. Its results must be stored by then."""
+    with Location(spark, shared_folder(spark)).temporary_child() as folder:
+        _temporary_folders.append(folder.path)
+        try:
+            yield
+        finally:
+            _temporary_folders.pop()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -51,3 +67,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _application_folder(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/larder-{spark.sparkContext.applicationId}"

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from py4j.java_gateway import JavaObject
@@ -45,6 +48,17 @@ class Location:
         file_system, path = self._resolve()
         file_system.mkdirs(path)
 
+    @contextmanager
+    def temporary_child(self) -> Iterator[Location]:
+        """A folder that is made within this one for the length of a block, and then removed."""
+        child = self / f"run-{uuid.uuid4().hex}"
+        file_system, path = child._resolve()
+        file_system.mkdirs(path)
+        try:
+            yield child
+        finally:
+            file_system.delete(path, True)
+
     def glob(self, pattern: str) -> list[Location]:
         """The entries below this folder that match the pattern, by path."""
         file_system, path = (Location(self.spark, escape_glob(self.path)) / pattern)._resolve()

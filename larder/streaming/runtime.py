@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from larder.schemas import FileLayout, ddl
+from larder.settings import shuffle_width
 from larder.sources.dataset import Dataset
 from larder.sources.layers import Layer
 from larder.sources.storage import escape_glob
@@ -79,7 +80,10 @@ class StreamJob:
     def _start(self, name: str, **trigger: bool | str) -> StreamingQuery:
         progress = self.target.location("progress") / name
         writer = self.writers[name].option("checkpointLocation", progress.path).trigger(**trigger)
-        with _defaults(self.target.spark, _STATE_STORE_DEFAULTS):
+        # Streams can't coalesce their partitions as they run, and each one costs a state store.
+        spark = self.target.spark
+        width = {"spark.sql.shuffle.partitions": str(shuffle_width(spark))}
+        with _defaults(spark, _STATE_STORE_DEFAULTS | width):
             return writer.start()
 
 

@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from larder.settings import MAX_BROADCAST_CELLS, MAX_GROUP_ROWS, MAX_TASK_CELLS
+from larder.settings import MAX_BROADCAST_CELLS, MAX_GROUP_ROWS, MAX_TASK_CELLS, SESSION_OPTIONS
 from larder.sources.layers import Layer
 from tests.awkward_shop import write_awkward_shop
 from tests.support import configured
@@ -17,7 +17,7 @@ from tests.support import configured
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    options = {
+    options = SESSION_OPTIONS | {
         "spark.checkpoint.dir": tmp_path_factory.mktemp("checkpoints"),
         "spark.sql.warehouse.dir": tmp_path_factory.mktemp("warehouse"),
         "spark.sql.shuffle.partitions": 3,
@@ -28,9 +28,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         # The inputs are tiny, so start-up costs are all that there is to save.
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.python.sql.dataFrameDebugging.enabled": False,
-        "spark.sql.artifact.isolation.enabled": False,
-        "spark.sql.codegen.cache.maxEntries": 2000,
     }
     session = SparkSession.builder.master("local[4]").config(map=options).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
