@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.orders import is_weekend
 from larder.operators.frames import top_per_group
+from larder.operators.histograms import FREQUENCY, VALUE, with_ranks
 from larder.operators.ordered import running_totals
 from larder.plans.baskets import (
     basket_counts,
@@ -97,21 +98,24 @@ def sales_classes(lines: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def reorders_along_cart(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per department and cart position: lines and reorder share, beside the department's own."""
-    department = Window.partitionBy("department_id")
-    department_lines = F.sum("line_count").over(department)
-    lines_so_far = F.sum("line_count").over(department.orderBy("add_to_cart_order"))
-    return (
+    position = F.col("add_to_cart_order").cast("bigint").alias(VALUE)
+    positions = materialize(
         with_shelf(prior_lines(lines), catalog)
-        .groupBy("department_id", "add_to_cart_order")
-        .agg(F.count("*").alias("line_count"), F.count_if(is_reorder()).alias("reorders"))
-        .withColumns(
-            {
-                "reorder_share": F.col("reorders") / F.col("line_count"),
-                "department_reorder_share": F.sum("reorders").over(department) / department_lines,
-                "cumulative_line_share": lines_so_far / department_lines,
-            }
+        .groupBy("department_id", position)
+        .agg(F.count("*").alias(FREQUENCY), F.count_if(is_reorder()).alias("reorders"))
+    )
+    overall = (F.sum("reorders") / F.sum(FREQUENCY)).alias("department_reorder_share")
+    return (
+        with_ranks(positions, ["department_id"])
+        .join(positions.groupBy("department_id").agg(overall), "department_id")
+        .select(
+            "department_id",
+            F.col(VALUE).cast("int").alias("add_to_cart_order"),
+            F.col(FREQUENCY).alias("line_count"),
+            (F.col("reorders") / F.col(FREQUENCY)).alias("reorder_share"),
+            "department_reorder_share",
+            ((F.col("below") + F.col(FREQUENCY)) / F.col("total")).alias("cumulative_line_share"),
         )
-        .drop("reorders")
     )
 
 

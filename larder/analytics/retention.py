@@ -89,21 +89,21 @@ def cohort_curves(orders: DataFrame) -> DataFrame:
     first_day = F.when(F.col("sequence_no") == 1, F.col("order_dow")).otherwise(0)
     timeline = UserSequences.of(orders).timeline("order_dow").with_totals(cohort_dow=first_day)
     period = F.floor(F.col("user_day") / GAP_CAP_DAYS)
-    users = F.col("users")
-    cohort_users = F.max(users).over(Window.partitionBy("cohort_dow"))
-    return (
+    periods = materialize(
         timeline.rows()
         .select("user_id", F.col("cohort_dow").cast("int"), period.cast("int").alias("period_no"))
         .groupBy("cohort_dow", "period_no")
         .agg(F.count_distinct("user_id").alias("users"))
-        .select(
-            "cohort_dow",
-            "period_no",
-            cohort_users.alias("cohort_users"),
-            users.alias("active_users"),
-            users.alias("retained_users"),
-            (users / cohort_users).alias("retention_rate"),
-        )
+    )
+    users = F.col("users")
+    cohorts = periods.where("period_no = 0").select("cohort_dow", users.alias("cohort_users"))
+    return periods.join(cohorts, "cohort_dow").select(
+        "cohort_dow",
+        "period_no",
+        "cohort_users",
+        users.alias("active_users"),
+        users.alias("retained_users"),
+        (users / F.col("cohort_users")).alias("retention_rate"),
     )
 
 

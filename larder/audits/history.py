@@ -10,7 +10,7 @@ from larder.operators.frames import union_all
 from larder.operators.keys import KEY_ROWS, key_counts
 from larder.operators.rules import count_violations
 from larder.plans.baskets import UserSequences, prior_lines, with_shelf
-from larder.plans.gold import MARTS
+from larder.plans.gold import MARTS, Mart
 from larder.plans.silver import HISTORY_TABLES
 from larder.registry import query
 from larder.schemas import GAP_CAP_DAYS, LOADED_AT, SOURCE_SETS
@@ -136,12 +136,13 @@ def mart_differences(orders: DataFrame, lines: DataFrame, catalog: DataFrame) ->
 def mart_rule_breaks(silver: Layer) -> DataFrame:
     """Per mart and rule: the rows that would break it, and those that break no earlier rule."""
     sources = {spec.name: silver.read(spec.name) for spec in HISTORY_TABLES}
-    return union_all(
-        count_violations(mart.stamped(sources, F.current_timestamp()), mart.spec.rules).select(
-            F.lit(mart.spec.name).alias("mart"), "*"
-        )
-        for mart in MARTS
-    )
+
+    def breaks(mart: Mart) -> DataFrame:
+        rows = mart.of(sources).withColumn(LOADED_AT, F.current_timestamp())
+        counts = count_violations(rows, mart.spec.rules)
+        return counts.select(F.lit(mart.spec.name).alias("mart"), "*")
+
+    return union_all(map(breaks, MARTS))
 
 
 def line_delays(orders: DataFrame, lines: DataFrame) -> DataFrame:

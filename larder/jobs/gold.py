@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.jobs.publishing import Published, choose, publish, publish_checked, row_counts, run_time
@@ -55,26 +56,39 @@ def build_gold(
     chosen = choose(marts.MARTS, names)
     needed = {spec.name for mart in chosen for spec in mart.sources}
     sources = {name: silver.read(name) for name in needed}
-    stamp = run_time(built_at)
 
-    def build(mart: marts.Mart) -> Published:
-        return publish_mart(mart.stamped(sources, stamp), mart.spec, gold, strict=strict)
+    def store(mart: tuple[DataFrame, TableSpec]) -> Published:
+        return publish_mart(*mart, gold, strict=strict)
 
-    tables = list(map(build, chosen)) if strict else map_together(gold.spark, build, chosen)
+    with cached_marts(chosen, sources, run_time(built_at)) as built:
+        tables = list(map(store, built)) if strict else map_together(gold.spark, store, built)
     return {table.spec.name: table for table in tables}
 
 
+@contextmanager
+def cached_marts(
+    chosen: Sequence[marts.Mart], sources: Mapping[str, DataFrame], stamp: Column
+) -> Iterator[list[tuple[DataFrame, TableSpec]]]:
+    """Each mart's stamped rows, which are computed only once for all checks and writes of a block.
+
+    The caches are declared last to first. The user mart then finds the reorder mart, whose rows it
+    counts, among them, and the lines are joined with their orders once instead of twice.
+    """
+    with ExitStack() as caches:
+        built = [(caches.enter_context(cached(m.of(sources))), m.spec) for m in reversed(chosen)]
+        yield [(rows.withColumn(LOADED_AT, stamp), spec) for rows, spec in reversed(built)]
+
+
 def publish_mart(rows: DataFrame, spec: TableSpec, gold: Layer, *, strict: bool) -> Published:
-    """Check columns, nulls, key and ranges, then store the mart. It is computed only once."""
+    """Check columns, nulls, key and ranges, then store the mart."""
     check_columns(rows, spec.columns, spec.name)
-    with cached(rows):
-        if strict:
-            enforce(mart_checks(rows, spec))
-            return publish_checked(rows, spec, gold)
-        if duplicate_keys(rows, spec.key).count():
-            flagged = flag_duplicates(rows, spec.key, _KEY_IS_REPEATED)
-            return publish(flagged, spec, gold, [*spec.rules, UNIQUE_KEY])
-        return publish(rows, spec, gold)
+    if strict:
+        enforce(mart_checks(rows, spec))
+        return publish_checked(rows, spec, gold)
+    if duplicate_keys(rows, spec.key).count():
+        flagged = flag_duplicates(rows, spec.key, _KEY_IS_REPEATED)
+        return publish(flagged, spec, gold, [*spec.rules, UNIQUE_KEY])
+    return publish(rows, spec, gold)
 
 
 def mart_checks(rows: DataFrame, spec: TableSpec) -> list[DataFrame]:

@@ -14,7 +14,7 @@ from __future__ import annotations
 import hashlib
 import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import ExitStack, closing
+from contextlib import closing
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from larder import __version__
 from larder.jobs.bronze import rejections
-from larder.jobs.gold import mart_checks
+from larder.jobs.gold import cached_marts, mart_checks
 from larder.jobs.publishing import run_time
 from larder.jobs.raw_audit import audit_report, file_findings
 from larder.operators.frames import list_rows, union_all
@@ -38,7 +38,7 @@ from larder.registry import query
 from larder.schemas import DELIVERY, LOADED_AT, REQUIRED_FILES
 from larder.sources.dataset import Dataset
 from larder.sources.layers import Layer
-from larder.sources.scratch import cached, materialize, new_folder
+from larder.sources.scratch import materialize, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -127,11 +127,7 @@ class Refresh:
         yield "relationship_audit"
 
         audited = {name: self._only_live(rows) for name, rows in tables.items()}
-        with ExitStack() as caches:
-            marts = [
-                (caches.enter_context(cached(mart.stamped(audited, self._stamp))), mart.spec)
-                for mart in MARTS
-            ]
+        with cached_marts(MARTS, audited, self._stamp) as marts:
             self._gate(gold, "gold_failed", lambda: [c for m in marts for c in mart_checks(*m)])
             self.marts = self._store(gold, _for_storage(marts))
         yield "gold"

@@ -6,21 +6,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.functions.text import distinct_words
-from larder.mining.market import Market
 from larder.models.split import is_held_out
-from larder.parallel import together
+from larder.operators.cliques import CliqueGraph
+from larder.plans.baskets import basket_counts, prior_lines, whole_baskets
 from larder.registry import query
-from larder.settings import shuffle_width
 from larder.sources.dataset import Dataset
 from larder.sources.scratch import materialize
 
 # The catalog's placeholder for a product that nobody has shelved yet.
 UNASSIGNED = "unassigned"
 
-# How many of a product's partners shape its vector, and the part of itself it keeps in each step.
-CONTEXT_PRODUCTS = 20
-OWN_WEIGHT = 0.4
-
 
 def propose_aisles(catalog: DataFrame) -> DataFrame:
     """An aisle for each unassigned or held-out product, learned from the other products' names.
@@ -57,57 +52,39 @@ def propose_aisles(catalog: DataFrame) -> DataFrame:
 
 
 def embed_products(
-    lines: DataFrame, dimensions: int = 32, min_baskets: int = 5, steps: int = 3
+    lines: DataFrame, dimensions: int = 32, min_baskets: int = 5, steps: int = 2
 ) -> DataFrame:
     """A unit vector for each product in enough baskets, near those of the products bought with it.
 
-    Vectors start as hashes of the product id. In each step, every product moves towards the
-    weighted mean of its partners: an iterated random projection of the co-purchase graph, as in
-    Chen et al., "Fast and Accurate Network Embeddings via Very Sparse Random Projection" (2019).
-    The baskets are only read to build that graph, whose size depends on the assortment alone.
+    Vectors start as hashes of the product id. In each step, every product moves halfway to the
+    direction of all its basket partners: an iterated random projection of the co-purchase graph, as
+    in Chen et al., "Fast and Accurate Network Embeddings via Very Sparse Random Projection" (2019).
+    Each basket counts the same whatever its size, and popular partners are damped.
     """
-    market = Market(lines)
-    products = market.product_counts.where(F.col("basket_count") >= min_baskets)
+    baskets = materialize(whole_baskets(prior_lines(lines)))
     axes = [f"axis_{index}" for index in range(dimensions)]
     hashes = (f"hash(product_id, {index}) / {2**31} AS {axis}" for index, axis in enumerate(axes))
-    pulls, vectors = together(
-        lines.sparkSession,
-        lambda: materialize(_context_weights(market, products, min_baskets)),
-        lambda: materialize(_unit_length(products.selectExpr("product_id", *hashes), axes)),
-    )
-    for _ in range(steps):
-        moved = (
-            pulls.join(vectors.withColumnRenamed("product_id", "partner"), "partner")
-            .groupBy("product_id")
-            .agg(*(F.expr(f"sum(weight * {axis}) AS {axis}") for axis in axes))
-        )
-        vectors = materialize(_unit_length(moved, axes))
-    embedded = products.join(vectors, "product_id")
-    return embedded.select("product_id", "basket_count", F.array(*axes).alias("embedding"))
-
-
-def _context_weights(market: Market, products: DataFrame, min_baskets: int) -> DataFrame:
-    """Per product, the ``weight`` of each ``partner`` and of itself.
-
-    A partner weighs its shared baskets times their part of all its own baskets. That mutes products
-    which are in every basket, and partners that were met only once.
-    """
-    strength = F.pow("shared", 2) / F.col("basket_count")
-    weight = (1 - OWN_WEIGHT) * strength / F.sum(strength).over(Window.partitionBy("item"))
-    partners = (
-        market.cooccurrence(min_baskets)
-        .strongest_partners(CONTEXT_PRODUCTS)
-        .join(products.withColumnRenamed("product_id", "partner"), "partner")
-        .select(F.col("item").alias("product_id"), "partner", weight.alias("weight"))
+    start = basket_counts(baskets).selectExpr("product_id AS node", "basket_count", *hashes)
+    vectors = materialize(_unit_length(start, axes))
+
+    weight = F.try_divide(F.lit(1), F.size("products") - 1)
+    with CliqueGraph.of(baskets.select("products", weight).toDF("members", "weight")) as graph:
+        for _ in range(steps):
+            damped = (f"{axis} / sqrt(strength) AS {axis}" for axis in axes)
+            received = graph.exchange(vectors.join(graph.nodes, "node").selectExpr("node", *damped))
+            both = vectors.unionByName(_unit_length(received, axes), allowMissingColumns=True)
+            sums = (F.expr(f"sum({name}) AS {name}") for name in ("basket_count", *axes))
+            vectors = materialize(_unit_length(both.groupBy("node").agg(*sums), axes))
+
+    return vectors.where(F.col("basket_count") >= min_baskets).select(
+        F.col("node").alias("product_id"), "basket_count", F.array(*axes).alias("embedding")
     )
-    own = products.selectExpr("product_id", "product_id AS partner", f"{OWN_WEIGHT}D AS weight")
-    return partners.unionByName(own).repartition(shuffle_width(products.sparkSession), "product_id")
 
 
 def _unit_length(vectors: DataFrame, axes: list[str]) -> DataFrame:
     length = F.sqrt(F.expr(" + ".join(f"{axis} * {axis}" for axis in axes)))
     scaled = (f"{axis} / length AS {axis}" for axis in axes)
-    return vectors.withColumn("length", length).selectExpr("product_id", *scaled)
+    return vectors.withColumn("length", length).selectExpr(*vectors.drop(*axes).columns, *scaled)
 
 
 @query

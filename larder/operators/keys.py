@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from larder.sources.scratch import materialize
 
 KEY_ROWS = "_key_rows"
+IS_ORPHAN = "_is_orphan"
 
 
 def key_counts(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -22,20 +23,25 @@ def duplicate_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return key_counts(rows, key).where(F.col(KEY_ROWS) > 1)
 
 
-def orphan_keys(children: DataFrame, parents: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The children's keys that no parent has, with their number of rows. Null matches nothing.
+def foreign_keys(children: DataFrame, parents: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The children's ``key_counts``, with ``IS_ORPHAN`` true where no parent has the key.
 
-    Children are counted first, so a hot key enters the join as one row.
+    Null matches nothing. Children are counted first, so a hot key enters the join as one row. It is
+    an outer join because Spark would move an anti join ahead of the count.
     """
-    return key_counts(children, key).join(parents.select(*key).distinct(), list(key), "left_anti")
+    return _flag_missing(key_counts(children, key), parents.select(*key).distinct(), IS_ORPHAN)
+
+
+def orphan_keys(children: DataFrame, parents: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The children's keys that no parent has, with their number of rows."""
+    return foreign_keys(children, parents, key).where(IS_ORPHAN).drop(IS_ORPHAN)
 
 
 def flag_orphans(
     children: DataFrame, parents: DataFrame, key: Sequence[str], flag: str
 ) -> DataFrame:
     """Every child once, with a column that tells whether its parent is missing."""
-    known = materialize(parents.select(*key).distinct()).withColumn(flag, F.lit(False))
-    return children.join(known, list(key), "left").fillna({flag: True})
+    return _flag_missing(children, materialize(parents.select(*key).distinct()), flag)
 
 
 def flag_duplicates(rows: DataFrame, key: Sequence[str], flag: str) -> DataFrame:
@@ -43,3 +49,8 @@ def flag_duplicates(rows: DataFrame, key: Sequence[str], flag: str) -> DataFrame
     repeated = materialize(duplicate_keys(rows, key).select(F.struct(*key).alias(flag)))
     matched = rows.join(repeated, F.struct(*key) == repeated[flag], "left")
     return matched.withColumn(flag, F.col(flag).isNotNull())
+
+
+def _flag_missing(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
+    known = keys.withColumn(flag, F.lit(False))
+    return rows.join(known, keys.columns, "left").fillna({flag: True})

@@ -13,29 +13,18 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from larder.operators.frames import broadcast_if_small
+from larder.operators.hot_keys import reunite, separate
 from larder.settings import MAX_GROUP_ROWS, shuffle_width
 from larder.sources.scratch import materialize
 
 _PART = "_part"
 
 
-def oversized_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys whose groups are too large for one task, or None if there are none.
-
-    The answer also holds for any table with at most as many rows per key, or per finer key.
-    """
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
-    oversized = sizes.where(F.col("_size") > MAX_GROUP_ROWS.get(rows.sparkSession)).select(*keys)
-    found = oversized.count()
-    return broadcast_if_small(materialize(oversized), found) if found else None
-
-
 def with_group_values(
     rows: DataFrame, keys: Sequence[str], oversized: DataFrame | None, **aggregates: Column
 ) -> DataFrame:
     """Add aggregates over each row's whole group to the row."""
-    return _reunite(*_with_values(*_separate(rows, oversized), keys, aggregates))
+    return reunite(*_with_values(*separate(rows, oversized), keys, aggregates))
 
 
 def number_rows(
@@ -77,7 +66,7 @@ class OrderedGroups:
         oversized: DataFrame | None,
     ) -> OrderedGroups:
         """Order the groups of non-null ``keys``. ``oversized`` is from ``oversized_groups``."""
-        ordinary, large = _separate(rows, oversized)
+        ordinary, large = separate(rows, oversized)
         number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by))
         if large is not None:
             large = number_rows(large, keys, order_by, position)
@@ -93,7 +82,7 @@ class OrderedGroups:
         oversized: DataFrame | None,
     ) -> OrderedGroups:
         """``of`` for groups that have a ``numbering`` with gaps, which spares slicing them."""
-        with_gaps = cls(keys, numbering, *_separate(rows, oversized))
+        with_gaps = cls(keys, numbering, *separate(rows, oversized))
         number = F.row_number().over(with_gaps._window()).cast("bigint")
         large = with_gaps.with_totals(**{position: F.lit(1)}).large
         return cls(keys, position, with_gaps.ordinary.withColumn(position, number), large)
@@ -140,7 +129,7 @@ class OrderedGroups:
         )
 
     def rows(self) -> DataFrame:
-        return _reunite(self.ordinary, self.large)
+        return reunite(self.ordinary, self.large)
 
     def _window(self, *finer: str) -> WindowSpec:
         return Window.partitionBy(*self.keys, *finer).orderBy(self.position)
@@ -152,24 +141,6 @@ class OrderedGroups:
         return MAX_GROUP_ROWS.get(self.ordinary.sparkSession)
 
 
-def _separate(rows: DataFrame, oversized: DataFrame | None) -> tuple[DataFrame, DataFrame | None]:
-    if oversized is None:
-        return rows, None
-    ordinary, large = (
-        rows.join(oversized, oversized.columns, how).select(*rows.columns)
-        for how in ("left_anti", "left_semi")
-    )
-    return ordinary, large
-
-
-def _reunite(ordinary: DataFrame, large: DataFrame | None) -> DataFrame:
-    """Both paths' rows. Writing one down keeps the union from inheriting their partitioning.
-
-    A join that relies on such a union fails in Spark 4.1 when the two are coalesced differently.
-    """
-    return ordinary if large is None else ordinary.unionByName(materialize(large))
-
-
 def _with_values(
     ordinary: DataFrame,
     large: DataFrame | None,

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.orders import usable_gap
-from larder.operators.ordered import OrderedGroups, oversized_groups, with_group_values
+from larder.operators.hot_keys import oversized_groups
+from larder.operators.ordered import OrderedGroups, with_group_values
 from larder.schemas import scope_of
 
 # The order of a user's orders. The id settles repeated order numbers.

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.orders import SEGMENT_STARTS, is_weekend, retention_segment
@@ -87,12 +87,8 @@ def user_behavior(orders: DataFrame, lines: DataFrame) -> DataFrame:
             F.avg(is_weekend().cast("int")).alias("weekend_order_ratio"),
         )
     )
-    variety = (
-        prior_lines(lines)
-        .join(orders, order)
-        .groupBy(*user)
-        .agg(F.count_distinct("product_id").alias("unique_products"))
-    )
+    products = reorder_features(orders, lines).groupBy(*user)
+    variety = products.agg(F.count("*").alias("unique_products"))
     return _as_mart(habits.join(variety, user), USER_BEHAVIOR)
 
 
@@ -228,10 +224,9 @@ class Mart:
     sources: tuple[TableSpec, ...]
     build: Callable[..., DataFrame]
 
-    def stamped(self, tables: Mapping[str, DataFrame], built_at: Column) -> DataFrame:
-        """The mart's rows with the build time, from silver tables by name."""
-        rows = self.build(*(tables[source.name] for source in self.sources))
-        return rows.withColumn(LOADED_AT, built_at)
+    def of(self, tables: Mapping[str, DataFrame]) -> DataFrame:
+        """The mart's rows, still without the build time, from silver tables by name."""
+        return self.build(*(tables[source.name] for source in self.sources))
 
 
 MARTS = (

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larder.operators.hot_keys import oversized_groups
 from larder.operators.keys import flag_orphans
-from larder.operators.ordered import OrderedGroups, oversized_groups
+from larder.operators.ordered import OrderedGroups
 from larder.plans.gold import USER_PRODUCT
 from larder.schemas import LINE_COLUMNS, LOADED_AT, ORDER_COLUMNS, SOURCE_FILE
 from larder.sources.scratch import materialize

@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from larder.operators.frames import union_all
 from larder.operators.gates import findings
-from larder.operators.keys import KEY_ROWS, duplicate_keys, key_counts, orphan_keys
+from larder.operators.keys import (
+    IS_ORPHAN,
+    KEY_ROWS,
+    duplicate_keys,
+    foreign_keys,
+    key_counts,
+    orphan_keys,
+)
 from larder.plans.silver import CATALOG, LINES, ORDERS
 from larder.schemas import scope_of
 
@@ -34,12 +41,12 @@ class KeyCheck:
 
     def tally(self) -> DataFrame:
         """One row: the rows checked, and the repeated keys or the rows without a parent."""
-        keys = key_counts(self.rows, self._scoped_key)
-        violations = F.count_if(F.col(KEY_ROWS) > 1)
-        if self.parents is not None:
-            known = self.parents.select(*self._scoped_key, F.lit(True).alias("is_known")).distinct()
-            keys = keys.join(known, self._scoped_key, "left")
-            violations = F.sum(F.when(F.col("is_known").isNull(), F.col(KEY_ROWS)))
+        if self.parents is None:
+            keys = key_counts(self.rows, self._scoped_key)
+            violations = F.count_if(F.col(KEY_ROWS) > 1)
+        else:
+            keys = foreign_keys(self.rows, self.parents, self._scoped_key)
+            violations = F.sum(F.when(F.col(IS_ORPHAN), F.col(KEY_ROWS)))
         totals = keys.agg(F.sum(KEY_ROWS).alias("rows_checked"), violations.alias("violations"))
         return totals.fillna(0)
 

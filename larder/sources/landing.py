@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.functions.csv import BYTE_ORDER_MARK
+from larder.operators.frames import union_all
 from larder.schemas import DELIVERY
 from larder.sources.layers import delivery_folders
 from larder.sources.scratch import materialize
@@ -30,67 +29,66 @@ def read_landing(spark: SparkSession, location: str) -> DataFrame:
     root = Location(spark, location)
     if root.name.endswith(".parquet"):
         return spark.read.parquet(location).select(*LANDING_COLUMNS)
-    files = {
-        delivery: [entry for entry in folder.glob("[^_.]*") if entry.is_file()]
-        for delivery, folder in (delivery_folders(root) or {1: root}).items()
-    }
-    if not any(files.values()):
+    folders = delivery_folders(root)
+    files = [
+        (delivery, entry)
+        for delivery, folder in (folders or {1: root}).items()
+        for entry in folder.glob("[^_.]*")
+        if entry.is_file()
+    ]
+    if not files:
         raise FileNotFoundError(f"No delivered files in {location}")
 
-    scans = [_scan(spark, delivery, entries) for delivery, entries in files.items() if entries]
-    lines = _number_lines(materialize(reduce(DataFrame.unionByName, scans)))
-    is_header = F.col("line_no") == 1
-    mark = F.when(is_header & F.col("has_mark"), BYTE_ORDER_MARK).otherwise("")
-    return lines.join(materialize(_describe_files(spark, files)), _FILE).select(
+    def scan(name: str) -> DataFrame:
+        paths = [escape_glob(file.path) for _, file in files if file.name == name]
+        return spark.read.load(paths, format="text", basePath=location).select(
+            (F.col(DELIVERY) if folders else F.lit(1)).cast("bigint").alias(DELIVERY),
+            F.lit(name).alias("file_name"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("row_id"),
+            "value",
+        )
+
+    # The row ids are written down, because they hold only for one way of splitting the files.
+    lines = materialize(union_all(map(scan, sorted({file.name for _, file in files}))))
+    splits = materialize(_shifts(lines).join(_describe_files(spark, files), _FILE))
+    line_no, text = F.col("row_id") + F.col("shift"), F.col("value")
+    marked = F.when((line_no == 1) & F.col("has_mark"), F.concat(F.lit(BYTE_ORDER_MARK), text))
+    return lines.join(splits, [*_FILE, "split"]).select(
         *_FILE,
-        "line_no",
-        F.concat(mark, "value").alias("line_text"),
-        F.when(is_header, F.col("declared_rows")).alias("declared_rows"),
-    )
-
-
-def _scan(spark: SparkSession, delivery: int, files: list[Location]) -> DataFrame:
-    """The lines of one delivery. Large files are read in splits, each by a task of its own."""
-    encoded_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    return spark.read.text([escape_glob(file.path) for file in files]).select(
-        F.lit(delivery).cast("bigint").alias(DELIVERY),
-        F.url_decode(encoded_name).alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("row_id"),
-        "value",
+        line_no.alias("line_no"),
+        marked.otherwise(text).alias("line_text"),
+        F.when(line_no == 1, F.col("declared_rows")).alias("declared_rows"),
     )
 
 
-def _number_lines(lines: DataFrame) -> DataFrame:
-    """Number each file's lines without sorting it: row ids are consecutive within a split."""
+def _shifts(lines: DataFrame) -> DataFrame:
+    """Per split of a file, what turns its consecutive row ids into line numbers, without a sort."""
     earlier = Window.partitionBy(*_FILE).orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
     lines_before = F.coalesce(F.sum("line_count").over(earlier), F.lit(0))
-    shifts = (
+    return (
         lines.groupBy(*_FILE, "split")
         .agg(F.count("*").alias("line_count"), F.min("row_id").alias("first_id"))
         .select(*_FILE, "split", (lines_before + 1 - F.col("first_id")).alias("shift"))
     )
-    numbered = lines.join(materialize(shifts), [*_FILE, "split"])
-    return numbered.withColumn("line_no", F.col("row_id") + F.col("shift"))
 
 
-def _describe_files(spark: SparkSession, files: dict[int, list[Location]]) -> DataFrame:
+def _describe_files(spark: SparkSession, files: list[tuple[int, Location]]) -> DataFrame:
     """Per file, its declared rows and whether it has a byte-order mark, which a scan swallows."""
     mark = BYTE_ORDER_MARK.encode()
-    listed = [(delivery, file) for delivery, entries in files.items() for file in entries]
     described = spark.createDataFrame(
-        [(delivery, file.name, file.first_bytes(len(mark)) == mark) for delivery, file in listed],
+        [(delivery, file.name, file.first_bytes(len(mark)) == mark) for delivery, file in files],
         f"{DELIVERY} bigint, file_name string, has_mark boolean",
     )
     manifests = [
         spark.read.options(header=True, enforceSchema=False, mode="FAILFAST")
         .csv(escape_glob(file.path), "file_name string, declared_rows bigint")
         .withColumn(DELIVERY, F.lit(delivery).cast("bigint"))
-        for delivery, file in listed
+        for delivery, file in files
         if file.name == MANIFEST_FILE
     ]
     if not manifests:
         return described.withColumn("declared_rows", F.lit(None).cast("bigint"))
-    entries = reduce(DataFrame.unionByName, manifests)
+    entries = union_all(manifests)
     declared = entries.groupBy(*_FILE).agg(F.max("declared_rows").alias("declared_rows"))
     return described.join(declared, _FILE, "left")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ _STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = Lock()
 
 
 def text_stream(bronze: Layer, layout: FileLayout, files_per_batch: int | None = None) -> DataFrame:
@@ -83,7 +85,7 @@ class StreamJob:
         # Streams can't coalesce their partitions as they run, and each one costs a state store.
         spark = self.target.spark
         width = {"spark.sql.shuffle.partitions": str(shuffle_width(spark))}
-        with _defaults(spark, _STATE_STORE_DEFAULTS | width):
+        with _STARTING, _defaults(spark, _STATE_STORE_DEFAULTS | width):
             return writer.start()
 
 

@@ -9,10 +9,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from larder.settings import MAX_BROADCAST_CELLS, MAX_GROUP_ROWS, MAX_TASK_CELLS, SESSION_OPTIONS
+from larder.settings import SESSION_OPTIONS
 from larder.sources.layers import Layer
 from tests.awkward_shop import write_awkward_shop
-from tests.support import configured
+from tests.support import TIGHT_LIMITS, configured
 
 
 @pytest.fixture(scope="session")
@@ -21,6 +21,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.checkpoint.dir": tmp_path_factory.mktemp("checkpoints"),
         "spark.sql.warehouse.dir": tmp_path_factory.mktemp("warehouse"),
         "spark.sql.shuffle.partitions": 3,
+        "spark.default.parallelism": 3,
         # No result may depend on the time zone, so the tests run in an unusual one.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.ui.enabled": False,
@@ -29,7 +30,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
-    session = SparkSession.builder.master("local[4]").config(map=options).getOrCreate()
+    session = SparkSession.builder.master("local[*]").config(map=options).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -54,14 +55,7 @@ def awkward_shop(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture
 def tight_limits(spark: SparkSession) -> Iterator[None]:
-    """Limits so low that a few rows take the paths meant for hot keys and huge tables."""
-    limits = {
-        MAX_GROUP_ROWS.key: 40,
-        MAX_TASK_CELLS.key: 5_000,
-        MAX_BROADCAST_CELLS.key: 60,
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-    }
-    with configured(spark, limits):
+    with configured(spark, TIGHT_LIMITS):
         yield
 
 

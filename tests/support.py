@@ -4,14 +4,26 @@ from __future__ import annotations
 
 import io
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from larder.settings import MAX_BROADCAST_CELLS, MAX_GROUP_ROWS, MAX_TASK_CELLS
+
+# Limits so low that a few rows take the paths meant for hot keys and huge tables.
+TIGHT_LIMITS = {
+    MAX_GROUP_ROWS.key: 40,
+    MAX_TASK_CELLS.key: 5_000,
+    MAX_BROADCAST_CELLS.key: 60,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+}
+
 
 def run_sql(sql: str, data_dir: str | Path, **results: DataFrame) -> pa.Table:
     """Run SQL in DuckDB over a folder's tables, and over Spark results under the given names."""
@@ -42,6 +54,18 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
         assert got == wanted or all(map(_is_close, got, wanted)), f"{got} != {wanted}"
 
 
+def run_side_by_side(
+    request: pytest.FixtureRequest, run: Callable[[str], object]
+) -> dict[str, Future]:
+    """For a fixture: the outcome of ``run`` for the ``name`` of each selected test that uses it.
+
+    A query on small tables spends most of its time planning, so several at once go much faster.
+    """
+    users = (test for test in request.session.items if request.fixturename in test.fixturenames)
+    with ThreadPoolExecutor(5) as pool:
+        return {name: pool.submit(run, name) for name in (t.callspec.params["name"] for t in users)}
+
+
 def physical_plan(rows: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         rows.explain("formatted")

@@ -1,25 +1,58 @@
 """Every query with an exact result returns what its plain SQL definition returns in DuckDB."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 from larder.registry import defining_sql, named_queries
 from tests.measures import MEASURES
-from tests.support import assert_matches_sql
+from tests.support import TIGHT_LIMITS, assert_same_rows, configured, run_side_by_side, run_sql
 
 DEFINED = {name: function for name, function in named_queries().items() if defining_sql(function)}
 JUDGED_ON_PLANTED_DATA = {"reorder_model_tuning", "user_uplift_scores"}
 
 
+@pytest.fixture(scope="module")
+def sample_results(request, spark, small_shop):
+    return run_side_by_side(request, lambda name: DEFINED[name](spark, small_shop).toArrow())
+
+
+@pytest.fixture(scope="module")
+def awkward_results(request, spark, awkward_shop):
+    with configured(spark, TIGHT_LIMITS):
+        return run_side_by_side(request, lambda name: DEFINED[name](spark, awkward_shop).toArrow())
+
+
+@pytest.fixture(scope="module")
+def empty_results(request, spark, empty_shop):
+    return run_side_by_side(request, lambda name: DEFINED[name](spark, empty_shop).toArrow())
+
+
+@pytest.fixture(scope="module")
+def empty_shop(awkward_shop, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    for table in Path(awkward_shop).iterdir():
+        pq.write_table(pq.read_schema(table).empty_table(), folder / table.name)
+    return str(folder)
+
+
+@pytest.mark.parametrize("name", DEFINED)
+def test_on_a_sample_shop(sample_results, small_shop, name):
+    expected = run_sql(defining_sql(DEFINED[name]), small_shop)
+    assert_same_rows(sample_results[name].result(), expected)
+
+
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_definition(spark, small_shop, name):
-    assert_matches_sql(DEFINED[name](spark, small_shop), defining_sql(DEFINED[name]), small_shop)
+def test_on_dirty_rows_with_split_groups(awkward_results, awkward_shop, name):
+    expected = run_sql(defining_sql(DEFINED[name]), awkward_shop)
+    assert_same_rows(awkward_results[name].result(), expected)
 
 
-@pytest.mark.usefixtures("tight_limits")
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_on_dirty_rows_with_split_groups(spark, awkward_shop, name):
-    result = DEFINED[name](spark, awkward_shop)
-    assert_matches_sql(result, defining_sql(DEFINED[name]), awkward_shop)
+def test_on_empty_tables(empty_results, empty_shop, name):
+    expected = run_sql(defining_sql(DEFINED[name]), empty_shop)
+    assert_same_rows(empty_results[name].result(), expected)
 
 
 def test_no_query_goes_unchecked():

@@ -17,7 +17,7 @@ from larder.plans.silver import CATALOG, LINES, ORDERS
 from larder.sources.dataset import Dataset
 from tests.builders import frame, typed_rows
 from tests.measures import MEASURES, measure
-from tests.support import configured, tuples
+from tests.support import TIGHT_LIMITS, configured, run_side_by_side, tuples
 
 # What each result must achieve, besides having no plainly wrong row.
 STANDARDS = {
@@ -34,17 +34,27 @@ STANDARDS = {
 }
 
 
+@pytest.fixture(scope="module")
+def sample_measures(request, spark, medium_shop):
+    return run_side_by_side(request, lambda name: measure(spark, name, medium_shop))
+
+
+@pytest.fixture(scope="module")
+def awkward_measures(request, spark, awkward_shop):
+    with configured(spark, TIGHT_LIMITS):
+        return run_side_by_side(request, lambda name: measure(spark, name, awkward_shop))
+
+
 @pytest.mark.parametrize("name", MEASURES)
-def test_result_meets_its_standard(spark, medium_shop, name):
-    measured = measure(spark, name, medium_shop)
+def test_result_meets_its_standard(sample_measures, name):
+    measured = sample_measures[name].result()
     assert measured.wrong == 0
     assert name not in STANDARDS or STANDARDS[name](measured), measured
 
 
-@pytest.mark.usefixtures("tight_limits")
 @pytest.mark.parametrize("name", MEASURES)
-def test_result_is_sound_on_dirty_rows_with_split_groups(spark, awkward_shop, name):
-    assert measure(spark, name, awkward_shop).wrong == 0
+def test_result_is_sound_on_dirty_rows_with_split_groups(awkward_measures, name):
+    assert awkward_measures[name].result().wrong == 0
 
 
 def test_bootstrap_intervals_do_not_depend_on_partitioning(spark, small_shop):

@@ -11,14 +11,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from larder.operators import frames, set_similarity
+from larder.operators.cliques import clique_pagerank
 from larder.operators.components import connected_components
 from larder.operators.cooccurrence import Cooccurrence
 from larder.operators.histograms import ranked_median, with_ranks
+from larder.operators.hot_keys import fan_out_join, oversized_groups
 from larder.operators.inner_products import top_inner_products
 from larder.operators.itemsets import frequent_sets
 from larder.operators.minhash import Banding
-from larder.operators.ordered import OrderedGroups, oversized_groups
-from larder.operators.pagerank import clique_pagerank
+from larder.operators.ordered import OrderedGroups
 from larder.operators.sequences import frequent_sequences
 from larder.operators.set_similarity import SimilarSets
 from larder.settings import MAX_EXHAUSTIVE_SETS
@@ -69,6 +70,16 @@ def test_ordered_groups_give_the_same_results_when_split(spark, random):
         assert tuples(result.rows()) == expected
 
 
+def test_a_join_that_multiplies_one_key_spreads_it_over_all_tasks(spark):
+    few = frame(spark, [(1, 0), (3, 0), *((2, n) for n in range(30))], key="int", left="int")
+    many = frame(spark, [(key, n) for key in (1, 2) for n in range(60)], key="int", right="int")
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        joined = fan_out_join(few, many, "key", spread_by="right")
+        assert tuples(joined) == tuples(few.join(many, "key"))
+        task_rows = [rows for _, rows in tuples(joined.groupBy(F.spark_partition_id()).count())]
+    assert max(task_rows) < sum(task_rows) / 2
+
+
 def test_medians_from_histograms_are_exact(spark, random):
     groups = {n: [random.choice([-9, 0, 0.5, 3, 3.01, 1e9]) for _ in range(n)] for n in range(1, 9)}
     counts = Counter((key, value) for key, values in groups.items() for value in values)

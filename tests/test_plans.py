@@ -3,7 +3,9 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from larder.jobs.gold import cached_marts
 from larder.jobs.raw_audit import audit_raw_files
 from larder.operators.frames import top_per_group
 from larder.operators.rules import count_violations, valid_rows
@@ -36,6 +38,12 @@ def test_marts_filter_and_prune_at_the_scan(data):
         assert not re.search("_source_file|Python|SinglePartition|Broadcast|Cartesian", plan)
 
 
+def test_the_user_mart_builds_on_the_cached_reorder_mart(data):
+    sources = {"orders": data.orders, "order_products": data.lines}
+    with cached_marts(gold.MARTS[:2], sources, F.current_timestamp()) as ((users, _), _):
+        assert operators(users, "InMemoryRelation") == 2
+
+
 def test_all_rules_are_counted_in_one_scan(data):
     counts = count_violations(typed_orders(data.text(ORDERS_FILE)), ORDERS.rules)
     assert operators(counts, "Scan parquet") == 1
