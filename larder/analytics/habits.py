@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.functions.orders import usable_gap
 from larder.operators.histograms import FREQUENCY, VALUE, ranked_median, with_ranks
 from larder.plans.baskets import (
     UserSequences,
     basket_pages,
+    is_reorder,
     prior_lines,
     purchases,
     whole_baskets,
@@ -148,6 +150,48 @@ def repurchase_cycles(orders: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def repeat_conversion(orders: DataFrame, lines: DataFrame, horizon: int = 3) -> DataFrame:
+    """Per product: how many of those who tried it bought it again within ``horizon`` baskets.
+
+    Only users with that many baskets after their first purchase count. Otherwise a product would
+    look worse for having been tried lately.
+    """
+    sequences = UserSequences.of(orders)
+    trail = sequences.per_product(sequences.purchases(lines), "basket_no")
+    is_first, tried_in = F.col("purchase_no") == 1, F.coalesce("previous_no", "basket_no")
+    triers = F.count_if(is_first)
+    repeaters = F.count_if(~is_first & (F.col("basket_no") - tried_in <= horizon))
+    return (
+        trail.with_previous(previous_no="basket_no")
+        .rows()
+        .where((F.col("purchase_no") <= 2) & (F.col("user_baskets") - tried_in >= horizon))
+        .groupBy("product_id")
+        .agg(
+            triers.alias("triers"),
+            repeaters.alias("repeaters"),
+            (repeaters / triers).alias("repeat_rate"),
+        )
+    )
+
+
+def reorders_by_gap(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per whole number of days since the previous order: the size and reorder share of orders."""
+    carts = prior_lines(lines).groupBy("order_id")
+    totals = carts.agg(F.count("*").alias("lines"), F.count_if(is_reorder()).alias("reorders"))
+    return (
+        orders.select("order_id", F.floor(usable_gap()).cast("int").alias("gap_days"))
+        .dropna()
+        .join(totals, "order_id")
+        .groupBy("gap_days")
+        .agg(
+            F.count("*").alias("order_count"),
+            F.avg("lines").alias("mean_lines"),
+            (F.sum("reorders") / F.sum("lines")).alias("reorder_share"),
+            F.avg((F.col("reorders") == F.col("lines")).cast("int")).alias("only_reorders_share"),
+        )
+    )
+
+
 @query
 def consecutive_basket_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each basket kept, added and dropped compared with the user's previous one."""
@@ -174,3 +218,17 @@ def product_repurchase_intervals(spark: SparkSession, data_dir: str) -> DataFram
     """Each product's replenishment cycle in days."""
     data = Dataset(spark, data_dir)
     return repurchase_cycles(data.orders, data.lines)
+
+
+@query
+def product_repeat_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which products turn a first purchase into a second within the next three baskets."""
+    data = Dataset(spark, data_dir)
+    return repeat_conversion(data.orders, data.lines)
+
+
+@query
+def reorder_rate_by_order_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How order size and the share of reorders change with the days since the previous order."""
+    data = Dataset(spark, data_dir)
+    return reorders_by_gap(data.orders, data.lines)

@@ -4,19 +4,22 @@ All deliveries run through the same Spark jobs, with ``delivery_id`` in every ke
 partition column of every table. A delivery that fails a gate drops out there, and nothing more is
 written for it.
 
-A refresh can be stopped at any point and started again. Each table, and each gate's verdict, is
-sealed with a fingerprint of the landing once it is completely written. A later run skips what bears
-the seal of its own input and overwrites the rest.
+A refresh can be stopped at any point and started again. Once a table or a gate's verdict is
+completely written, it is sealed with a fingerprint of each delivery's files. A later run skips what
+bears the seal of its own input and overwrites the rest, so it also builds only new and changed
+deliveries.
 """
 
 from __future__ import annotations
 
 import hashlib
 import logging
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass
 from datetime import datetime
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +29,7 @@ from larder.jobs.bronze import rejections
 from larder.jobs.gold import cached_marts, mart_checks
 from larder.jobs.publishing import run_time
 from larder.jobs.raw_audit import audit_report, file_findings
-from larder.operators.frames import list_rows, union_all
+from larder.operators.frames import list_rows, list_values, union_all
 from larder.operators.gates import first_failures, rule_findings
 from larder.operators.rules import TableSpec
 from larder.parallel import map_together
@@ -70,8 +73,8 @@ class Refresh:
         self._landing = landing
         self._lakehouse = lakehouse
         self._stamp = run_time(run_at)
-        self._fingerprint = ""
-        self._live: list[int] = []
+        # The deliveries that have passed every gate so far, with their fingerprints.
+        self._live: dict[int, str] = {}
         self._failures: list[DataFrame] = []
         self.marts: dict[str, DataFrame] = {}
 
@@ -90,7 +93,7 @@ class Refresh:
             raise ValueError(f"Unknown step {last_step!r}; choose from {STEPS}.")
         with closing(self._steps()) as steps:
             for step in steps:
-                log.info("%s done; deliveries still in: %s", step, self._live)
+                log.info("%s done; deliveries still in: %s", step, list(self._live))
                 if step == last_step:
                     return
 
@@ -126,7 +129,9 @@ class Refresh:
         self._gate(silver, "audit_failed", lambda: [check.findings() for check in checks])
         yield "relationship_audit"
 
-        audited = {name: self._only_live(rows) for name, rows in tables.items()}
+        outputs = [_verdicts("gold_failed"), *(mart.spec.name for mart in MARTS)]
+        unbuilt = {delivery for name in outputs for delivery in self._unsealed(gold, name)}
+        audited = {name: _only(unbuilt, rows) for name, rows in tables.items()}
         with cached_marts(MARTS, audited, self._stamp) as marts:
             self._gate(gold, "gold_failed", lambda: [c for m in marts for c in mart_checks(*m)])
             self.marts = self._store(gold, _for_storage(marts))
@@ -135,43 +140,50 @@ class Refresh:
     def _inspect_landing(self) -> DataFrame:
         files = materialize(inspect_files(self._landing))
         checksums = list_rows(files.select(DELIVERY, "file_name", "checksum"))
-        self._fingerprint = hashlib.sha256(repr((__version__, checksums)).encode()).hexdigest()
-        self._live = sorted({file[DELIVERY] for file in checksums})
+        self._live = {
+            delivery: hashlib.sha256(repr((__version__, *its_files)).encode()).hexdigest()
+            for delivery, its_files in groupby(checksums, itemgetter(DELIVERY))
+        }
         self._failures = []
         return files
 
     def _file_checks(self, files: DataFrame) -> list[DataFrame]:
-        reasons = rejections(self._only_live(self._landing), self._only_live(files))
-        return [file_findings(reasons, _PER_DELIVERY)]
+        return [file_findings(rejections(self._landing, files), _PER_DELIVERY)]
 
     def _gate(self, layer: Layer, outcome: str, checks: Callable[[], list[DataFrame]]) -> None:
-        """Store which deliveries fail the checks, and go on without them."""
-        table = f"gates/{outcome}"
-        if layer.is_sealed(table, self._fingerprint):
-            failures = layer.read(table)
-        else:
-            failures = layer.write(table, first_failures(checks(), _PER_DELIVERY))
-            layer.seal(table, self._fingerprint)
-        stopped = {delivery for (delivery,) in list_rows(failures.select(DELIVERY))}
-        self._live = [delivery for delivery in self._live if delivery not in stopped]
+        """Store which deliveries fail the checks, and go on without them.
+
+        The stored failures are replaced as a whole, so earlier ones are checked along with the new.
+        """
+        table = _verdicts(outcome)
+        unchecked = self._unsealed(layer, table)
+        failures = _only(self._live, layer.read(table)) if layer.seals(table) else None
+        if unchecked or failures is None:
+            failed_before = [] if failures is None else list_values(failures, DELIVERY)
+            due = [_only([*unchecked, *failed_before], check) for check in checks()]
+            failures = layer.write(table, first_failures(due, _PER_DELIVERY))
+            layer.seal(table, self._live)
+        for (delivery,) in list_rows(failures.select(DELIVERY)):
+            del self._live[delivery]
         self._failures.append(failures.withColumn("outcome", F.lit(outcome)))
 
     def _store(self, layer: Layer, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Write the tables for the deliveries still in, and return them as read from storage."""
 
         def store(name: str) -> DataFrame:
-            if not layer.is_sealed(name, self._fingerprint):
-                layer.write_deliveries(name, tables[name], self._live)
-                layer.seal(name, self._fingerprint)
-            return self._only_live(layer.read(name, tables[name].schema))
+            unwritten = self._unsealed(layer, name)
+            if unwritten or not layer.location(name).exists():
+                layer.write_deliveries(name, tables[name], unwritten)
+                layer.seal(name, self._live)
+            return _only(self._live, layer.read(name, tables[name].schema))
 
         return dict(zip(tables, map_together(layer.spark, store, tables)))
 
-    def _only_live(self, rows: DataFrame) -> DataFrame:
-        return rows.where(F.col(DELIVERY).isin(self._live))
+    def _unsealed(self, layer: Layer, table: str) -> list[int]:
+        return sorted(delivery for delivery, _ in self._live.items() - layer.seals(table).items())
 
     def _report(self) -> DataFrame:
-        live = F.lit(self._live).cast("array<bigint>")
+        live = F.lit(list(self._live)).cast("array<bigint>")
         finishers = self._landing.sparkSession.range(1).select(F.explode(live).alias(DELIVERY))
         mart_rows = union_all(
             rows.select(DELIVERY, F.lit(name).alias("mart")) for name, rows in self.marts.items()
@@ -184,6 +196,14 @@ class Refresh:
         return complete.unionByName(union_all(self._failures), allowMissingColumns=True)
 
 
+def _verdicts(outcome: str) -> str:
+    return f"gates/{outcome}"
+
+
+def _only(deliveries: Iterable[int], rows: DataFrame) -> DataFrame:
+    return rows.where(F.col(DELIVERY).isin(list(deliveries)))
+
+
 def _row_checks(tables: Sequence[tuple[DataFrame, TableSpec]]) -> list[DataFrame]:
     return [rule_findings(rows, spec.name, spec.rules, _PER_DELIVERY) for rows, spec in tables]
 

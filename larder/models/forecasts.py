@@ -17,8 +17,6 @@ from larder.sources.scratch import materialize
 
 # A user's own mean counts as much as the population's once it rests on this many orders.
 PRIOR_ORDERS = 2
-# An aisle's unexplained demand is half trusted once it was measured on this many target orders.
-PRIOR_TARGETS = 1_000
 
 
 def predict_order_gaps(orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -62,8 +60,8 @@ def forecast_aisle_demand(orders: DataFrame, lines: DataFrame, catalog: DataFram
     """Per aisle: the units in held-out users' train orders, their past rate, and a forecast.
 
     A regression on the other users learns how to weigh a user's long-run and recent rates in an
-    aisle. What it leaves unexplained there, such as first purchases in the aisle, is added per
-    target order, and trusted more the more orders it was measured on.
+    aisle. What it leaves unexplained, mostly first purchases, is pooled over all aisles and shared
+    out by their size. Measured aisle by aisle, it would add more noise than it explains.
     """
     bought = materialize(outcomes(orders, lines))
     targets = bought.groupBy("user_id").agg(F.count_distinct("order_id").alias("targets"))
@@ -85,16 +83,20 @@ def forecast_aisle_demand(orders: DataFrame, lines: DataFrame, catalog: DataFram
     to_serve, learned_from = users.agg(
         *(F.sum(F.when(side, F.col("targets"))) for side in (held_out, ~held_out))
     ).first()
-    per_aisle = examples.groupBy("aisle_id").agg(
-        F.sum(F.when(held_out, F.col("units"))).alias("actual_units"),
-        F.sum(F.when(held_out, F.col("usual"))).alias("baseline_units"),
-        F.sum(F.when(held_out, model.value())).alias("explained"),
-        F.sum(F.when(~held_out, F.col("units") - model.value())).alias("unexplained"),
+    per_aisle = materialize(
+        examples.groupBy("aisle_id").agg(
+            F.sum(F.when(held_out, F.col("units"))).alias("actual_units"),
+            F.sum(F.when(held_out, F.col("usual"))).alias("baseline_units"),
+            F.sum(F.when(held_out, model.value())).alias("explained"),
+            F.sum(F.when(~held_out, F.col("units") - model.value())).alias("unexplained"),
+            F.sum("usual").alias("size"),
+        )
     )
-    carry_over = (to_serve or 0) / ((learned_from or 0) + PRIOR_TARGETS)
-    forecast = F.greatest(F.col("explained") + F.col("unexplained") * carry_over, F.lit(0.0))
+    surplus = per_aisle.agg(F.try_divide(F.sum("unexplained"), F.sum("size"))).first()[0] or 0.0
+    added = F.col("size") * surplus * (to_serve or 0) / (learned_from or 1)
+    forecast = F.greatest(F.col("explained") + added, F.lit(0.0)).alias("forecast_units")
     aisles = catalog.select("aisle_id").distinct().join(per_aisle, "aisle_id", "left").fillna(0)
-    return aisles.withColumn("forecast_units", forecast).drop("explained", "unexplained")
+    return aisles.select("aisle_id", "actual_units", "baseline_units", forecast)
 
 
 def _aisle_rates(orders: DataFrame, lines: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -1,8 +1,13 @@
-"""Exact top matches between two tables of vectors, by blocked matrix multiplication."""
+"""Exact top matches between two tables of vectors, by blocked matrix multiplication.
+
+No score exceeds the product of its two vectors' lengths. So the longest items are scored first, and
+those too short to beat them are never looked at (Teflioudi et al., "LEMP", 2015).
+"""
 
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +19,7 @@ from larder.operators.frames import top_per_group
 from larder.settings import MAX_GROUP_ROWS
 
 _SCORES_AT_ONCE = 2_000_000
+_FIRST_ITEMS_PER_MATCH = 20
 _MATCHES = pa.schema([("id", pa.int64()), ("item", pa.int64()), ("score", pa.float64())])
 
 
@@ -53,19 +59,23 @@ def top_inner_products(seekers: DataFrame, items: DataFrame, count: int) -> Data
 def _best_in_tile(seekers: pa.Table, items: pa.Table, count: int) -> pa.Table:
     if items.num_rows == 0:
         return _MATCHES.empty_table()
-    items = items.sort_by("item")
+    lengths = np.linalg.norm(_matrix(items), axis=1)
+    longest_first = np.lexsort((items["item"].to_numpy(), -lengths))
+    items, lengths = items.take(longest_first), lengths[longest_first]
     item_ids, item_vectors = items["item"].combine_chunks(), _matrix(items)
     keep = min(count, items.num_rows)
+    first = keep * _FIRST_ITEMS_PER_MATCH
     step = max(_SCORES_AT_ONCE // items.num_rows, 1)
 
     found = []
     for start in range(0, seekers.num_rows, step):
         part = seekers.slice(start, step)
-        scores = _matrix(part) @ item_vectors.T
-        excluded = part["excluded"].combine_chunks()
-        columns = pc.index_in(excluded.flatten(), item_ids).fill_null(-1).to_numpy()
-        rows = np.repeat(np.arange(part.num_rows), excluded.value_lengths().to_numpy())
-        scores[rows[columns >= 0], columns[columns >= 0]] = -np.inf
+        scores = _scores(part, item_ids[:first], item_vectors[:first])
+        to_beat = np.partition(scores, -keep, axis=1)[:, -keep]
+        reach = np.linalg.norm(_matrix(part), axis=1)
+        contenders = bisect_left(lengths, True, key=lambda length: (length * reach < to_beat).all())
+        if contenders > first:
+            scores = _scores(part, item_ids[:contenders], item_vectors[:contenders])
 
         best = np.argpartition(scores, -keep, axis=1)[:, -keep:]
         best_scores = np.take_along_axis(scores, best, axis=1)
@@ -76,6 +86,16 @@ def _best_in_tile(seekers: pa.Table, items: pa.Table, count: int) -> pa.Table:
     return pa.Table.from_batches(found, _MATCHES)
 
 
+def _scores(seekers: pa.Table, item_ids: pa.Array, item_vectors: np.ndarray) -> np.ndarray:
+    """A row per seeker and a column per item, with minus infinity where the item is excluded."""
+    scores = _matrix(seekers) @ item_vectors.T
+    excluded = seekers["excluded"].combine_chunks()
+    columns = pc.index_in(excluded.flatten(), item_ids).fill_null(-1).to_numpy()
+    rows = np.repeat(np.arange(seekers.num_rows), excluded.value_lengths().to_numpy())
+    scores[rows[columns >= 0], columns[columns >= 0]] = -np.inf
+    return scores
+
+
 def _matrix(table: pa.Table) -> np.ndarray:
     values = table["vector"].combine_chunks().flatten().to_numpy()
     return values.astype(np.float64).reshape(table.num_rows, -1)

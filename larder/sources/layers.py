@@ -12,7 +12,7 @@ from larder.schemas import DELIVERY
 from larder.sources.scratch import new_folder
 from larder.sources.storage import Location
 
-_SEAL = "_SEAL"
+_SEALS = "_SEALS"
 _AWAITING_ROWS = "_AWAITING_ROWS"
 
 
@@ -59,7 +59,7 @@ class Layer:
 
     def write(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Overwrite a table, schema included, and return it as stored."""
-        self._break_seal(table)
+        self._break_seals(table)
         writer = self._overwriter(rows, overwriteSchema="true", partitionOverwriteMode="static")
         writer.partitionBy(*partition_by).save(self.location(table).path)
         return self.read(table, rows.schema)
@@ -69,7 +69,7 @@ class Layer:
         folder = self.location(table)
         chosen = f"{DELIVERY} IN ({', '.join(map(str, deliveries))})" if deliveries else "false"
         writer = self._overwriter(rows.where(chosen)).partitionBy(DELIVERY)
-        self._break_seal(table)
+        self._break_seals(table, deliveries)
         if self.format == "delta":
             writer.option("replaceWhere", chosen).save(folder.path)
             return
@@ -101,17 +101,24 @@ class Layer:
             raise FileNotFoundError(f"{self.root} doesn't hold all tables of {wanted}.")
         return replace(self, delivery=chosen)
 
-    def seal(self, table: str, fingerprint: str) -> None:
-        """Record that a table was written to its end from the input with this fingerprint."""
-        (self.location(table) / _SEAL).write_text(fingerprint)
+    def seals(self, table: str) -> dict[int, str]:
+        """The deliveries for which a table is whole, each with the fingerprint of its input."""
+        file = self.location(table) / _SEALS
+        *whole_lines, _ = (file.read_text() if file.exists() else "").split("\n")
+        return {int(delivery): fingerprint for delivery, fingerprint in map(str.split, whole_lines)}
 
-    def is_sealed(self, table: str, fingerprint: str) -> bool:
-        """Whether the table has this seal. Any write to a table breaks its seal first."""
-        return (self.location(table) / _SEAL).holds(fingerprint)
+    def seal(self, table: str, fingerprints: Mapping[int, str]) -> None:
+        """Add to a table's ``seals``. A write first breaks the seals of all that it replaces."""
+        self._set_seals(table, {**self.seals(table), **fingerprints})
 
-    def _break_seal(self, table: str) -> None:
-        if (self.location(table) / _SEAL).exists():
-            self.seal(table, "")
+    def _break_seals(self, table: str, deliveries: Sequence[int] | None = None) -> None:
+        if seals := self.seals(table):
+            kept = () if deliveries is None else seals.keys() - deliveries
+            self._set_seals(table, {delivery: seals[delivery] for delivery in kept})
+
+    def _set_seals(self, table: str, seals: Mapping[int, str]) -> None:
+        lines = (f"{delivery} {fingerprint}\n" for delivery, fingerprint in seals.items())
+        (self.location(table) / _SEALS).write_text("".join(lines))
 
     def _overwriter(self, rows: DataFrame, **options: str) -> DataFrameWriter:
         return rows.write.format(self.format).mode("overwrite").options(**options)

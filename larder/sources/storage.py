@@ -74,10 +74,9 @@ class Location:
         finally:
             stream.close()
 
-    def holds(self, text: str) -> bool:
-        """Whether this file exists and holds exactly the text."""
-        expected = text.encode()
-        return self.exists() and self.first_bytes(len(expected) + 1) == expected
+    def read_text(self) -> str:
+        file_system, path = self._resolve()
+        return self.first_bytes(file_system.getFileStatus(path).getLen()).decode()
 
     def write_text(self, text: str = "") -> None:
         file_system, path = self._resolve()

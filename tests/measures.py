@@ -123,6 +123,19 @@ MEASURES = {
                avg(probability - label) AS bias
         FROM ranked
     """,
+    "reorder_model_calibration": """
+        WITH $split,
+        truth AS (
+            SELECT count(*) AS due, count(*) FILTER (list_contains(bought, product_id)) AS hits
+            FROM (SELECT order_id, user_id, list(product_id) AS bought FROM outcomes GROUP BY ALL)
+            JOIN history_pairs USING (user_id)
+            WHERE user_id % 5 = 0
+        )
+        SELECT count(*) FILTER (mean_probability NOT BETWEEN band_start AND band_start + 0.1)
+                   + abs(sum(candidates) - max(due)) + abs(sum(reorders) - max(hits)) AS wrong,
+               sum(candidates * abs(mean_probability - reorder_share)) / max(due) AS mean_gap
+        FROM result, truth
+    """,
     "next_basket_prediction": """
         WITH $split,
         known AS (

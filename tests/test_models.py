@@ -22,11 +22,12 @@ from tests.support import TIGHT_LIMITS, configured, run_side_by_side, tuples
 # What each result must achieve, besides having no plainly wrong row.
 STANDARDS = {
     "aisle_classifier": lambda m: m.accuracy > 0.75,
-    "aisle_demand_forecast": lambda m: m.relative_error < 1.1,
+    "aisle_demand_forecast": lambda m: m.relative_error < 1,
     "latent_recommendations": lambda m: m.hits > 0.9 * m.popularity_hits,
     "next_basket_prediction": lambda m: m.f1 > m.last_basket_f1,
     "next_order_gap_prediction": lambda m: m.relative_error < 0.9,
     "product_embeddings": lambda m: m.companion_similarity > m.mean_similarity + 0.5,
+    "reorder_model_calibration": lambda m: m.mean_gap < 0.02,
     "reorder_prediction": lambda m: m.auc > m.baseline_auc and abs(m.bias) < 0.02,
     "reorder_rate_bootstrap": lambda m: m.errors_from_normal_bounds < 1,
     "similar_users": lambda m: m.reported > 0,

@@ -22,7 +22,7 @@ from larder.operators.minhash import Banding
 from larder.operators.ordered import OrderedGroups
 from larder.operators.sequences import frequent_sequences
 from larder.operators.set_similarity import SimilarSets
-from larder.settings import MAX_EXHAUSTIVE_SETS
+from larder.settings import MAX_EXHAUSTIVE_SETS, MAX_GROUP_ROWS
 from tests.builders import frame
 from tests.support import configured, physical_plan, tuples
 
@@ -166,16 +166,19 @@ def test_pagerank_on_cliques_matches_the_full_matrix(spark, baskets):
     assert dict(tuples(ranked)) == pytest.approx(dict(zip(nodes, scores)), rel=1e-9)
 
 
-def test_top_inner_products_skip_excluded_items(spark):
+@pytest.mark.parametrize("block_rows", [40, 1000])
+def test_top_inner_products_are_exact_and_skip_excluded_items(spark, block_rows):
     generator = np.random.default_rng(3)
-    seekers, items = generator.normal(size=(50, 4)), generator.normal(size=(90, 4))
-    excluded = [range(88), range(90), *(range(n % 7) for n in range(48))]
+    seekers = generator.normal(size=(50, 4))
+    items = generator.normal(size=(190, 4)) * generator.lognormal(sigma=0.3, size=(190, 1))
+    excluded = [range(188), range(190), *(range(n % 7) for n in range(48))]
     rows = [(n, vector, list(excluded[n])) for n, vector in enumerate(seekers.tolist())]
-    best = top_inner_products(
-        spark.createDataFrame(rows, "id long, vector array<double>, excluded array<long>"),
-        as_arrays(spark, items.tolist(), "item long, vector array<double>"),
-        3,
-    )
+    with configured(spark, {MAX_GROUP_ROWS.key: block_rows}):
+        best = top_inner_products(
+            spark.createDataFrame(rows, "id long, vector array<double>, excluded array<long>"),
+            as_arrays(spark, items.tolist(), "item long, vector array<double>"),
+            3,
+        )
     assert tuples(best.select("id", "rank_no", "item")) == [
         (n, rank, item)
         for n, scores in enumerate(seekers @ items.T)

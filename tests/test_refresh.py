@@ -76,7 +76,14 @@ def test_a_restart_keeps_finished_tables_and_redoes_half_written_ones(
     assert tuples(lakehouse.bronze.read("orders").select(LOADED_AT)) == [(at(hours=1),)] * 6
 
 
-def test_a_changed_landing_is_loaded_afresh(spark, lakehouse):
-    Refresh(landing(spark, delivery({PRIOR_FILE: ["2,12,2,0"]})), lakehouse).run_until("silver")
-    Refresh(landing(spark, delivery()), lakehouse).run()
-    assert stored_reorders(lakehouse) == REORDERS
+def test_only_changed_deliveries_are_built_again(spark, lakehouse):
+    sound, orphaned = delivery(), delivery({PRIOR_FILE: ["99,10,1,0"]})
+    longer = delivery({PRIOR_FILE: ["2,12,2,0"]})
+    Refresh(landing(spark, sound, longer, orphaned, orphaned), lakehouse, at(hours=1)).run()
+    report = Refresh(landing(spark, sound, sound, sound, orphaned), lakehouse, at(hours=2)).run()
+
+    outcomes = [outcome for _, outcome in tuples(report.select("delivery_id", "outcome"))]
+    assert outcomes == ["complete", "complete", "complete", "audit_failed"]
+    assert stored_reorders(lakehouse) == sorted(REORDERS * 3)
+    built_at = lakehouse.gold.read("reorder_features").select("delivery_id", LOADED_AT).distinct()
+    assert tuples(built_at) == [(1, at(hours=1)), (2, at(hours=2)), (3, at(hours=2))]

@@ -72,13 +72,14 @@ def test_a_layer_shows_its_latest_complete_delivery(spark, layer):
         bronze.of_delivery(["one", "other"], 11)
 
 
-def test_any_write_breaks_a_seal(spark, layer):
-    silver = layer("silver")
-    silver.write_deliveries("table", by_delivery(spark, (1, "a")), [1])
-    silver.seal("table", "abc")
-    assert silver.is_sealed("table", "abc") and not silver.is_sealed("table", "ab")
-    silver.write_deliveries("table", by_delivery(spark, (2, "b")), [2])
-    assert not silver.is_sealed("table", "abc")
+def test_a_write_breaks_the_seals_of_what_it_replaces(spark, layer):
+    silver, rows = layer("silver"), by_delivery(spark, (1, "a"), (2, "b"))
+    silver.write_deliveries("table", rows, [1, 2])
+    silver.seal("table", {1: "abc", 2: "def"})
+    silver.write_deliveries("table", rows, [2])
+    assert silver.seals("table") == {1: "abc"}
+    silver.write("table", rows)
+    assert silver.seals("table") == {}
 
 
 def test_an_unfinished_snapshot_is_never_seen(spark, tmp_path):
