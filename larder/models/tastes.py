@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.models.split import history
-from larder.operators.frames import as_lookup, list_values
+from larder.operators.frames import as_lookup, in_repeatable_order, list_values
 from larder.operators.inner_products import top_inner_products
 from larder.operators.ordered import number_rows
 from larder.parallel import map_together
 from larder.plans.baskets import department_purchases
 from larder.registry import query
-from larder.settings import shuffle_width
+from larder.settings import task_count
 from larder.sources.dataset import Dataset
 from larder.sources.scratch import cached, materialize
 
@@ -35,21 +35,19 @@ def shopper_types(
         F.sum(F.when(F.col("department_id") == department, F.col("purchases")).otherwise(0)) / total
         for department in departments
     )
-    # The starting centres are drawn by position, so users are put in a repeatable order.
-    users = (
+    users = materialize(
         department_purchases(orders, lines, catalog)
-        .repartition(shuffle_width(orders.sparkSession), "user_id")
         .groupBy("user_id")
         .agg(total.alias("purchase_count"), F.array(*shares).cast("array<double>").alias("profile"))
-        .sortWithinPartitions("user_id")
     )
-    with cached(users):
-        if users.count() > 1:
-            points = users.withColumn("features", array_to_vector(F.col("profile")))
+    user_count = users.count()
+    if user_count > 1:
+        ordered = in_repeatable_order(users, ["user_id"], user_count * len(departments))
+        with cached(ordered.withColumn("features", array_to_vector(F.col("profile")))) as points:
             learner = KMeans(k=clusters, seed=SEED, maxIter=30, predictionCol="cluster_no")
             assigned = materialize(learner.fit(points).transform(points).drop("features"))
-        else:
-            assigned = materialize(users.withColumn("cluster_no", F.lit(0)))
+    else:
+        assigned = users.withColumn("cluster_no", F.lit(0))
 
     mean = F.array(*(F.avg(F.col("profile")[index]) for index in range(len(departments))))
     centres = assigned.groupBy("cluster_no").agg(mean.cast("array<double>").alias("centre"))
@@ -69,7 +67,8 @@ def recommend_new_products(
     """
     spark = orders.sparkSession
     counts = materialize(history(orders, lines).groupBy("user_id", "product_id").count())
-    if counts.isEmpty():
+    rating_count = counts.count()
+    if rating_count == 0:
         return spark.createDataFrame([], "user_id long, rank_no int, product_id long, score double")
 
     # ALS takes 32-bit ids, so users and products are numbered densely.
@@ -83,7 +82,7 @@ def recommend_new_products(
         .select("user", "item", F.log1p("count").alias("rating"))
     )
     learner = ALS(rank=rank, maxIter=6, regParam=ridge, implicitPrefs=True, seed=SEED)
-    model = learner.setNumBlocks(shuffle_width(spark)).fit(ratings)
+    model = learner.setNumBlocks(task_count(spark, rating_count)).fit(ratings)
 
     # A user's own products are distinct, so their list can't outgrow the assortment.
     owned = counts.groupBy("user_id").agg(F.collect_list("product_id").alias("excluded"))

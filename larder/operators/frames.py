@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from larder.settings import MAX_BROADCAST_CELLS
+from larder.settings import MAX_BROADCAST_CELLS, task_count
 from larder.sources.scratch import materialize
 
 MAX_LISTED_ROWS = 100_000
@@ -35,6 +35,15 @@ def top_per_group(
     return rows.withColumn(rank, number).where(F.col(rank) <= count)
 
 
+def in_repeatable_order(rows: DataFrame, key: Sequence[str], cells: int) -> DataFrame:
+    """A table of that many numbers, laid out for a learner that draws its samples by position.
+
+    The partitions follow the table's size, because each costs a task in every iteration.
+    """
+    tasks = task_count(rows.sparkSession, cells)
+    return rows.repartition(tasks, *key).sortWithinPartitions(*key)
+
+
 def as_lookup(rows: DataFrame, at_most: int) -> DataFrame:
     """Prepare a table of numbers with ``at_most`` rows to be joined onto a large, skewed one.
 

@@ -22,7 +22,7 @@ class Setting:
 # These three choose between ways to the same result. None of them drops a row.
 # Rows of one group that a single task may take; larger groups are split.
 MAX_GROUP_ROWS = Setting("spark.larder.maxGroupRows", 100_000)
-# Array elements that one NumPy task is sized for.
+# Array elements that one NumPy or MLlib task is sized for.
 MAX_TASK_CELLS = Setting("spark.larder.maxTaskCells", 16_000_000)
 # Numbers in a counted table up to which it is broadcast; larger tables are shuffled.
 MAX_BROADCAST_CELLS = Setting("spark.larder.maxBroadcastCells", 4_000_000)
@@ -30,11 +30,14 @@ MAX_BROADCAST_CELLS = Setting("spark.larder.maxBroadcastCells", 4_000_000)
 # Sets among which a search for look-alikes is exhaustive; among more it goes by MinHash.
 MAX_EXHAUSTIVE_SETS = Setting("spark.larder.maxExhaustiveSets", 75_000)
 
-# For a session that only this library uses: less time spent building and compiling its many plans.
+# Options for a session that only this library uses.
 SESSION_OPTIONS = {
+    # Less time spent on building and compiling its many plans.
     "spark.python.sql.dataFrameDebugging.enabled": False,
     "spark.sql.artifact.isolation.enabled": False,
     "spark.sql.codegen.cache.maxEntries": 2_000,
+    # A small cached mart is written as a few files, not as one per shuffle partition.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": True,
 }
 
 
@@ -45,5 +48,5 @@ def shuffle_width(spark: SparkSession) -> int:
 
 
 def task_count(spark: SparkSession, cells: float) -> int:
-    """How many NumPy tasks to share this many array elements among; at least one per core."""
+    """How many tasks to share this many array elements among; at least one per core."""
     return max(math.ceil(cells / MAX_TASK_CELLS.get(spark)), spark.sparkContext.defaultParallelism)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -76,10 +77,11 @@ def _shifts(lines: DataFrame) -> DataFrame:
 def _describe_files(spark: SparkSession, files: list[tuple[int, Location]]) -> DataFrame:
     """Per file, its declared rows and whether it has a byte-order mark, which a scan swallows."""
     mark = BYTE_ORDER_MARK.encode()
-    described = spark.createDataFrame(
-        [(delivery, file.name, file.first_bytes(len(mark)) == mark) for delivery, file in files],
-        f"{DELIVERY} bigint, file_name string, has_mark boolean",
-    )
+    facts = [
+        {DELIVERY: number, "file_name": file.name, "has_mark": file.first_bytes(len(mark)) == mark}
+        for number, file in files
+    ]
+    described = spark.createDataFrame(pa.Table.from_pylist(facts))
     manifests = [
         spark.read.options(header=True, enforceSchema=False, mode="FAILFAST")
         .csv(escape_glob(file.path), "file_name string, declared_rows bigint")

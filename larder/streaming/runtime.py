@@ -42,7 +42,10 @@ def text_stream(bronze: Layer, layout: FileLayout, files_per_batch: int | None =
 
 
 def each_batch(rows: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-    """A writer that hands each micro-batch's new or changed rows, and its id, to a function."""
+    """A writer that hands each micro-batch's new or changed rows, and its id, to a function.
+
+    After an aggregation, the function should use the rows once. Each use updates the state anew.
+    """
     return rows.writeStream.outputMode("update").foreachBatch(handle)
 
 

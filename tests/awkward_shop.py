@@ -36,8 +36,8 @@ ODD_NUMBERS = [
 ]
 
 
-def write_awkward_shop(folder: Path) -> None:
-    random = Random(5)
+def write_awkward_shop(folder: Path, seed: int = 5) -> None:
+    random = Random(seed)
     orders, catalog = _orders(random), _catalog(random)
     lines = _lines(random, orders)
     tables = {
