@@ -1,14 +1,8 @@
 """Jaccard similarity joins that look at only a small part of all pairs.
 
-Three filters, none of which can lose a similar pair, come before any comparison of sets:
-
-- With tokens ordered from rare to common, two similar sets must meet on an early token of both
-  (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008).
-- Enough tokens must remain after the one on which they meet (the same paper).
-- Their hashed bitmaps must not differ in too many bits (Sandes et al., "Bitmap Filter", 2017).
-
-The first is the key of an equi-join and the others its condition, so rejected pairs never become
-rows. The sets that hold a common token are spread over cells, which are joined separately.
+With tokens ordered from rare to common, two similar sets must meet on an early token of both. The
+sets that hold a common token are spread over cells, which are worked on separately. Only the pairs
+that meet and then pass the filters of ``set_filters`` are compared in full.
 
 Over a fixed stock of tokens, every token becomes common as the sets grow in number. A search for a
 few partners each then lets the sets meet on MinHash keys instead.
@@ -26,6 +20,7 @@ from pyspark.sql import functions as F
 from larder.functions.rows import as_rows
 from larder.operators.frames import top_per_group
 from larder.operators.minhash import Banding
+from larder.operators.set_filters import bitmap, candidate_pairs
 from larder.settings import MAX_EXHAUSTIVE_SETS, shuffle_width
 from larder.sources.scratch import materialize
 
@@ -56,22 +51,16 @@ class SimilarSets:
         bitmap_words: int = 16,
     ):
         self._threshold = threshold
-        self._words = [f"bits_{index}" for index in range(bitmap_words)]
         members = rows.select(F.col(owner).alias("id"), F.col(token).alias("token"))
         popularity = materialize(members.groupBy("token").agg(F.count("*").alias("holders")))
-        bitmap = (
-            F.expr(f"bit_or(IF(bit DIV 64 = {index}, shiftleft(1L, bit % 64), 0L))").alias(word)
-            for index, word in enumerate(self._words)
-        )
         self._sets = materialize(
             members.join(popularity, "token")
-            .withColumn("bit", F.pmod(F.hash("token"), F.lit(64 * bitmap_words)))
             .repartition(shuffle_width(rows.sparkSession), "id")
             .groupBy("id")
             .agg(
                 F.count("*").alias("size"),
                 F.sort_array(F.collect_list(F.struct("holders", "token"))).alias("tokens"),
-                *bitmap,
+                bitmap("token", bitmap_words).alias("bitmap"),
             )
             .where(F.col("size") >= min_size)
         )
@@ -140,28 +129,16 @@ class SimilarSets:
         cells, is_served = _cell_count(FULL_CELL_SETS), F.col("is_served")
         home = _own_cell(cells) + F.when(_is_crowded() & is_served, cells).otherwise(0)
         visits = cells * F.when(_is_crowded() & ~is_served, 2).otherwise(1)
-        return self._meet(
+        return candidate_pairs(
             larger.withColumn("cell", F.explode(F.sequence(F.lit(0), visits - 1))),
             smaller.withColumn("cell", home),
+            self._threshold,
         )
 
     def _quick_candidates(self, *sides: DataFrame) -> DataFrame:
         place = {"cell": _own_cell(_cell_count(QUICK_CELL_SETS)), "is_served": F.lit(False)}
-        return self._meet(*(side.where(_is_crowded()).withColumns(place) for side in sides))
-
-    def _meet(self, larger: DataFrame, smaller: DataFrame) -> DataFrame:
-        part, whole = self._threshold.numerator, self._threshold.denominator
-        different_bits = " + ".join(f"bit_count(a.{word} ^ b.{word})" for word in self._words)
-        condition = f"""
-            a.token = b.token AND a.cell = b.cell AND NOT (a.is_served AND b.is_served)
-            AND (a.size > b.size OR a.size = b.size AND a.id > b.id)
-            AND least(a.remaining, b.remaining) * {whole + part} >= (a.size + b.size) * {part}
-            AND ({different_bits}) * {whole + part} <= (a.size + b.size) * {whole - part}
-        """
-        width = shuffle_width(larger.sparkSession)
-        larger, smaller = (side.repartition(width, "token", "cell") for side in (larger, smaller))
-        met = larger.alias("a").join(smaller.alias("b").hint("merge"), F.expr(condition))
-        return met.selectExpr("least(a.id, b.id) AS id", "greatest(a.id, b.id) AS other_id")
+        crowded = (side.where(_is_crowded()).withColumns(place) for side in sides)
+        return candidate_pairs(*crowded, self._threshold)
 
     def _verified(self, candidates: DataFrame) -> DataFrame:
         tokens = self._sets.select("id", F.col("tokens.token").alias("tokens"))

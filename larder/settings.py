@@ -28,7 +28,7 @@ MAX_TASK_CELLS = Setting("spark.larder.maxTaskCells", 16_000_000)
 MAX_BROADCAST_CELLS = Setting("spark.larder.maxBroadcastCells", 4_000_000)
 
 # Sets among which a search for look-alikes is exhaustive; among more it goes by MinHash.
-MAX_EXHAUSTIVE_SETS = Setting("spark.larder.maxExhaustiveSets", 75_000)
+MAX_EXHAUSTIVE_SETS = Setting("spark.larder.maxExhaustiveSets", 750_000)
 
 # Options for a session that only this library uses.
 SESSION_OPTIONS = {
