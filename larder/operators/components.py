@@ -11,20 +11,21 @@ from pyspark.sql import functions as F
 
 from larder.functions.rows import as_rows
 from larder.operators.frames import as_lookup
+from larder.operators.partitions import map_partitions
 from larder.sources.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` of a two-column edge table, with the smallest node of its ``component``.
 
-    Every partition first contracts the edges that it holds. Then the large-star and small-star
+    Every partition first joins up what its own edges connect. Then the large-star and small-star
     steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014) alternate. The
     edges never grow in number, and even a long chain needs only about logarithmically many steps.
     A node whose only edge is to itself gives no row.
     """
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low")).distinct()
-    links = materialize(links.mapInArrow(_contract, links.schema))
+    links = materialize(map_partitions(links, _local_stars, *links.columns))
     node_bound = 2 * links.count()
     while not _are_stars(links):
         links = materialize(_large_star(links, node_bound))
@@ -33,19 +34,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return leaves.unionByName(leaves.withColumn("node", F.col("component")).distinct())
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _local_stars(links: pa.Table) -> Iterator[np.ndarray]:
     """Replace a partition's links by one from each node to the lowest that they connect it with."""
-    received = list(batches)
-    if not received:
-        return
-    nodes, ends = np.unique(np.hstack([batch.columns for batch in received]), return_inverse=True)
+    nodes, ends = np.unique([column.to_numpy() for column in links.columns], return_inverse=True)
     ends, root = ends.reshape(2, -1), np.arange(len(nodes))
     while (root[ends[0]] != root[ends[1]]).any():
         np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
         while (root != root[root]).any():
             root = root[root]
     is_leaf = nodes != nodes[root]
-    yield pa.record_batch([nodes[is_leaf], nodes[root[is_leaf]]], names=["high", "low"])
+    yield np.stack([nodes[is_leaf], nodes[root[is_leaf]]])
 
 
 def _lowest_neighbours(links: DataFrame, node_bound: int, name: str) -> DataFrame:

@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,10 +22,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.operators.frames import union_all
+from larder.operators.partitions import map_partitions
 from larder.settings import task_count
 
 _FACTS = ("id", "size", "remaining", "is_served")
-_PAIRS = pa.schema([("id", pa.int64()), ("other_id", pa.int64())])
 # Few enough for their bitmaps to stay in the processor's cache.
 _PAIRS_AT_ONCE = 4_096
 
@@ -49,12 +50,8 @@ def candidate_pairs(larger: DataFrame, smaller: DataFrame, threshold: Fraction)
     )
     numbers = entries.agg(F.sum(F.size("bitmap") + len(_FACTS))).first()[0] or 0
     tasks = task_count(entries.sparkSession, numbers)
-    return (
-        entries.withColumn("task", F.pmod("cell", F.lit(tasks)).cast("int"))
-        .repartitionById(tasks, "task")
-        .groupBy("task")
-        .applyInArrow(lambda rows: _survivors(rows, threshold), "id bigint, other_id bigint")
-    )
+    dealt = entries.repartition(tasks, "cell")
+    return map_partitions(dealt, partial(_survivors, threshold), "id", "other_id")
 
 
 @dataclass(frozen=True)
@@ -76,10 +73,8 @@ class _Side:
         return cls(place[order], words[order].view(np.uint64), *facts)
 
 
-def _survivors(rows: pa.Table, threshold: Fraction) -> pa.Table:
+def _survivors(threshold: Fraction, rows: pa.Table) -> Iterator[np.ndarray]:
     is_larger = rows["is_larger"].to_numpy()
-    if is_larger.all():
-        return _PAIRS.empty_table()
     _, cell = np.unique(rows["cell"].to_numpy(), return_inverse=True)
     place = (cell << 32) + rows["size"].to_numpy()
     larger, smaller = _Side.of(rows, place, is_larger), _Side.of(rows, place, ~is_larger)
@@ -91,26 +86,24 @@ def _survivors(rows: pa.Table, threshold: Fraction) -> pa.Table:
     stops = np.searchsorted(larger.place, smaller.place + growth, side="right")
     each_word = np.ones(larger.bitmap.shape[1], np.float32)
 
-    found = []
     for b, a in _ranges_in_chunks(starts, stops):
+        both = larger.size[a] + smaller.size[b]
         different = np.bitwise_count(larger.bitmap.take(a, axis=0) ^ smaller.bitmap.take(b, axis=0))
-        allowed = (larger.size[a] + smaller.size[b]) * (whole - 2 * part) // whole
-        found.append(np.compress(different @ each_word <= allowed, [a, b], axis=1))
-
-    a, b = np.hstack(found)
-    is_ordered = (larger.size[a] > smaller.size[b]) | (larger.id[a] > smaller.id[b])
-    has_room = larger.remaining[a] * whole >= (larger.size[a] + smaller.size[b]) * part
-    is_wanted = is_ordered & has_room & ~(larger.is_served[a] & smaller.is_served[b])
-    one, other = larger.id[a[is_wanted]], smaller.id[b[is_wanted]]
-    return pa.table([np.minimum(one, other), np.maximum(one, other)], schema=_PAIRS)
+        close = np.flatnonzero(different @ each_word <= both * (whole - 2 * part) // whole)
+        a, b, both = a[close], b[close], both[close]
+        is_ordered = (larger.size[a] > smaller.size[b]) | (larger.id[a] > smaller.id[b])
+        has_room = larger.remaining[a] * whole >= both * part
+        is_wanted = is_ordered & has_room & ~(larger.is_served[a] & smaller.is_served[b])
+        if is_wanted.any():
+            yield np.sort([larger.id[a[is_wanted]], smaller.id[b[is_wanted]]], axis=0)
 
 
 def _ranges_in_chunks(starts: np.ndarray, stops: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
     """The number of each range beside every index within it, a few ranges at a time."""
     lengths = np.maximum(stops - starts, 0)
     before = np.cumsum(lengths) - lengths
-    bounds = np.flatnonzero(np.diff(before // _PAIRS_AT_ONCE)) + 1
-    for ranges in np.split(np.arange(len(starts)), bounds):
+    firsts = np.flatnonzero(np.diff(before // _PAIRS_AT_ONCE, prepend=-1))
+    for ranges in np.split(np.arange(len(starts)), firsts)[1:]:
         numbers = np.repeat(ranges, lengths[ranges])
         shifts = starts[ranges] - before[ranges] + before[ranges[0]]
         yield numbers, np.arange(len(numbers)) + np.repeat(shifts, lengths[ranges])

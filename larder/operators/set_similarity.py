@@ -67,8 +67,8 @@ class SimilarSets:
 
     def pairs(self) -> DataFrame:
         """Every similar pair once: ``id`` below ``other_id``, and their ``similarity``."""
-        nobody = self._sets.withColumn("is_served", F.lit(False))
-        return self._verified(self._all_candidates(*self._token_entries(nobody)))
+        unserved = self._sets.withColumn("is_served", F.lit(False))
+        return self._verified(self._all_candidates(*self._token_entries(unserved)))
 
     def partners(self, count: int) -> DataFrame:
         """For each set, ``count`` similar ones, or all if it has fewer.
