@@ -128,14 +128,14 @@ class Commands:
         merge, layouts, initial = MERGES[self.options.name]
         bronze = self._text(layouts)
         text = (read_text_table(bronze, layout) for layout in layouts)
-        merged = merge(self._snapshots(), *text, self._typed().read(initial.name))
+        merged = merge(self._snapshots(self.options.name), *text, self._typed().read(initial.name))
         log.info("The new snapshot has %d rows", merged.count())
         return True
 
     def increment(self) -> bool:
         """Add the orders and lines of one typed load to the kept reorder features, once."""
         orders, lines, _ = self._history()
-        mart = apply_increment(self._snapshots(), self.options.id, orders, lines)
+        mart = apply_increment(self._snapshots("reorder_features"), self.options.id, orders, lines)
         log.info("The mart has %d rows", mart.count())
         return True
 
@@ -190,8 +190,9 @@ class Commands:
             raise FileNotFoundError(f"This call needs --{folder}.")
         return Layer(self.spark, root, self.options.format)
 
-    def _snapshots(self) -> Snapshots:
-        return Snapshots(self.spark, self.options.target, self.options.format)
+    def _snapshots(self, series: str) -> Snapshots:
+        folder = self._layer("target").location("snapshots") / series
+        return Snapshots(self.spark, folder.path, self.options.format)
 
     def _text(self, layouts: Sequence[FileLayout]) -> Layer:
         tables = [layout.table_name for layout in layouts]
@@ -215,6 +216,7 @@ def build_parser() -> ArgumentParser:
         *folders: str,
         optional: Sequence[str] = (),
         switch: str | None = None,
+        one_delivery: bool = False,
     ) -> ArgumentParser:
         name = run.__name__.replace("_", "-")
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
@@ -226,27 +228,24 @@ def build_parser() -> ArgumentParser:
             command.add_argument(f"--{folder}", default=default, required=needed, help=about)
         if switch:
             command.add_argument(f"--{switch}", action="store_true", help=SWITCHES[switch])
+        if one_delivery:
+            command.add_argument("--delivery", type=int, help="the one to read, if not the latest")
         command.add_argument("--format", default="parquet", help="parquet, orc or delta")
         return command
 
     add(Commands.audit_raw, "landing", switch="skip-row-counts")
     add(Commands.bronze, "landing", "bronze", switch="strict")
+    add(Commands.silver, "bronze", "silver", switch="strict", one_delivery=True)
+    add(Commands.audit_silver, "silver", switch="strict", one_delivery=True)
+    add(Commands.gold, "silver", "gold", switch="strict", one_delivery=True)
     add(Commands.refresh, "landing", "bronze", "silver", "gold")
-    merge = add(Commands.merge, "bronze", "silver", "target")
+    merge = add(Commands.merge, "bronze", "silver", "target", one_delivery=True)
     merge.add_argument("name", choices=MERGES)
-    increment = add(Commands.increment, "silver", "target")
+    increment = add(Commands.increment, "silver", "target", one_delivery=True)
     increment.add_argument("--id", required=True, help="a name for the load, to apply it only once")
-    for command in (
-        merge,
-        increment,
-        add(Commands.silver, "bronze", "silver", switch="strict"),
-        add(Commands.audit_silver, "silver", switch="strict"),
-        add(Commands.gold, "silver", "gold", switch="strict"),
-        add(Commands.export, "silver", "target"),
-        add(Commands.train, "silver", "models"),
-        add(Commands.score, "silver", "models", "target"),
-    ):
-        command.add_argument("--delivery", type=int, help="the one to read; by default the latest")
+    add(Commands.export, "silver", "target", one_delivery=True)
+    add(Commands.train, "silver", "models", one_delivery=True)
+    add(Commands.score, "silver", "models", "target", one_delivery=True)
     stream = add(Commands.stream, "bronze", "target", optional=["silver"])
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--every", help='keep running, with a batch each "1 minute" or so')

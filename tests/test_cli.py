@@ -1,5 +1,8 @@
 """The command line, from CSV files on disk to stored tables."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from larder.cli import main
@@ -26,9 +29,9 @@ def test_the_jobs_chain_from_files_to_marts_and_beyond(root, layer, capsys):
     products = layer("gold").read("product_performance").select("product_name", "total_orders")
     assert tuples(products) == [("Oat Milk", 2), ('Rolls, 6 "Mini"', 3), ("Rye Bread", 1)]
 
-    for call in ("export", "train", "score", "stream sales", "merge orders"):
+    for call in ("export", "train", "score", "stream sales", "merge orders", "merge baskets"):
         assert main(call.split()) == 0
-    assert main(["increment", "--id", "first", "--target", str(root / "features")]) == 0
+    assert main(["increment", "--id", "first"]) == 0
     assert main(["query", "silver_source_counts", "--data", str(root)]) == 0
     target = layer("target")
     assert target.read("fact_orders").count() == 6
@@ -67,6 +70,8 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     assert main(["list"]) == 0
     listed = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())
     assert list(listed) == list(named_queries())
+    catalogue = (Path(__file__).parents[1] / "QUERIES.md").read_text("utf-8")
+    assert dict(re.findall(r"\| `(\w+)` \| (.+) \|", catalogue)) == listed
 
 
 def test_a_missing_folder_is_a_usage_error(monkeypatch):
