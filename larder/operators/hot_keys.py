@@ -16,7 +16,7 @@ from larder.sources.scratch import materialize
 
 # How many times over a join may repeat a key's rows in a single task.
 MAX_FAN_OUT = 16
-_SALTS_PER_TASK = 8
+_GRID_WIDTH = 16
 
 
 def oversized_groups(
@@ -52,20 +52,34 @@ def reunite(ordinary: DataFrame, large: DataFrame | None) -> DataFrame:
     return ordinary if large is None else ordinary.unionByName(materialize(large))
 
 
-def fan_out_join(few: DataFrame, many: DataFrame, key: str, spread_by: str) -> DataFrame:
+def fan_out_join(few: DataFrame, many: DataFrame, key: str, row_id: str) -> DataFrame:
     """An inner join in which a key usually has one row in ``few``, but may have any number.
 
     Adaptive execution goes by the size of a join's inputs, so it overlooks a key whose output is
-    huge. Such a key's rows in ``many`` are salted by the column ``spread_by``.
+    huge. Such a key's output is cut into a grid, with a salt on each side. ``row_id`` tells a key's
+    rows in ``many`` apart.
     """
-    crowded = oversized_groups(few, [key], MAX_FAN_OUT)
-    ordinary, large = separate(few, crowded)
+    ordinary, large = separate(few, oversized_groups(few, [key], MAX_FAN_OUT))
     if large is not None:
-        width = shuffle_width(few.sparkSession)
-        salts = width * _SALTS_PER_TASK
-        salt = F.pmod(F.hash(spread_by), F.lit(salts))
-        salted = separate(many, crowded)[1].withColumn("_salt", salt)
-        copied = large.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-        left, right = (side.repartition(width, key, "_salt") for side in (copied, salted))
-        large = left.join(right.hint("merge"), [key, "_salt"]).drop("_salt")
+        large = _grid_join(large, many, key, row_id)
     return reunite(ordinary.join(many, key), large)
+
+
+def _grid_join(few: DataFrame, many: DataFrame, key: str, row_id: str) -> DataFrame:
+    width = shuffle_width(few.sparkSession)
+    grids = materialize(few.groupBy(key).agg(F.ceil(F.sqrt(F.count("*"))).alias("_height")))
+    extents = {"_down": F.col("_height"), "_across": F.lit(_GRID_WIDTH)}
+
+    def salted(rows: DataFrame, identity: Sequence[str], own: str, other: str) -> DataFrame:
+        return (
+            rows.join(grids, key)
+            .withColumn(own, F.pmod(F.xxhash64(*identity), extents[own]))
+            .repartition(width, *identity)
+            .withColumn(other, F.explode(F.sequence(F.lit(0).cast("bigint"), extents[other] - 1)))
+            .repartition(width, key, *extents)
+            .drop("_height")
+        )
+
+    left = salted(few, few.columns, "_down", "_across")
+    right = salted(many, [key, row_id], "_across", "_down")
+    return left.join(right.hint("merge"), [key, *extents]).drop(*extents)

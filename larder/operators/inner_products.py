@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from larder.operators.frames import top_per_group
-from larder.settings import MAX_GROUP_ROWS
+from larder.settings import MAX_GROUP_ROWS, shuffle_width
 
 _SCORES_AT_ONCE = 2_000_000
 _FIRST_ITEMS_PER_MATCH = 20
@@ -45,6 +45,7 @@ def top_inner_products(seekers: DataFrame, items: DataFrame, count: int) -> Data
 
     seeker_block = F.pmod(F.hash("id"), F.lit(seeker_blocks))
     item_block = F.pmod(F.hash("item"), F.lit(item_blocks))
+    items = items.repartition(min(shuffle_width(spark), tiles), "item")
     matches = (
         tiled(seekers, seeker_block * item_blocks, 1, item_blocks)
         .cogroup(tiled(items, item_block, item_blocks, seeker_blocks))

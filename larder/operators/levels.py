@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.operators.frames import union_all
+from larder.settings import shuffle_width
 from larder.sources.scratch import materialize
 
 # A pattern's ``items``, the ``next_items`` that extend it in a block, and their owner ``counts``.
@@ -35,15 +36,16 @@ def grow_patterns(
     ``singles`` holds each frequent ``item`` with its ``count``. ``count_extensions`` gets the
     ``rows`` of one block's owners and the patterns of the last level, and returns ``EXTENSIONS``.
     """
+    width = min(shuffle_width(rows.sparkSession), blocks)
     dealt = rows.withColumn("block", F.pmod(F.hash("owner"), F.lit(blocks)))
     every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block")
     schema = ", ".join(f"{name} array<bigint>" for name in EXTENSIONS.names)
 
     levels = [singles.select(F.array("item").alias("items"), "count")]
     while len(levels) < max_length and not levels[-1].isEmpty():
+        copies = levels[-1].repartition(width, "items").select("items", every_block)
         owners, patterns = (
-            side.repartitionById(blocks, "block").groupBy("block")
-            for side in (dealt, levels[-1].select("items", every_block))
+            side.repartitionById(blocks, "block").groupBy("block") for side in (dealt, copies)
         )
         longer = (
             owners.cogroup(patterns)

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from larder.operators import frames, set_similarity
+from larder.operators import cooccurrence, frames, set_similarity
 from larder.operators.cliques import clique_pagerank
 from larder.operators.components import connected_components
 from larder.operators.cooccurrence import Cooccurrence
@@ -74,7 +74,7 @@ def test_a_join_that_multiplies_one_key_spreads_it_over_all_tasks(spark):
     few = frame(spark, [(1, 0), (3, 0), *((2, n) for n in range(30))], key="int", left="int")
     many = frame(spark, [(key, n) for key in (1, 2) for n in range(60)], key="int", right="int")
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
-        joined = fan_out_join(few, many, "key", spread_by="right")
+        joined = fan_out_join(few, many, "key", row_id="right")
         assert tuples(joined) == tuples(few.join(many, "key"))
         task_rows = [rows for _, rows in tuples(joined.groupBy(F.spark_partition_id()).count())]
     assert max(task_rows) < sum(task_rows) / 2
@@ -89,7 +89,9 @@ def test_medians_from_histograms_are_exact(spark, random):
     assert tuples(medians) == [(key, statistics.median(values)) for key, values in groups.items()]
 
 
-def test_cooccurrence_matches_counting_every_pair(spark, baskets):
+@pytest.mark.parametrize("listed_items", [2, 100])
+def test_cooccurrence_matches_counting_every_pair(spark, baskets, monkeypatch, listed_items):
+    monkeypatch.setattr(cooccurrence, "MAX_LISTED_ITEMS", listed_items)
     together = Cooccurrence(as_arrays(spark, baskets, "id long, items array<long>"), "id", "items")
     counts = Counter(pair for basket in baskets for pair in permutations(basket, 2))
     ranked = {item: [] for item in set().union(*baskets)}
