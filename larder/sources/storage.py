@@ -36,6 +36,12 @@ class Location:
     def parent(self) -> Location:
         return Location(self.spark, self.path.rstrip("/").rpartition("/")[0])
 
+    @property
+    def uri(self) -> str:
+        """The absolute address with its scheme, as libraries other than Spark need it."""
+        file_system, path = self._resolve()
+        return file_system.makeQualified(path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         file_system, path = self._resolve()
         return file_system.exists(path)
