@@ -44,7 +44,7 @@ def permuted_prefixes(text: np.ndarray, order: np.ndarray) -> tuple[np.ndarray,
     neighbours[order] = np.roll(order, 1)
     preceding, starts = np.roll(text, 1), np.arange(len(text), dtype=np.int32)
     compared = starts[preceding != preceding[neighbours]]
-    ends = np.zeros_like(order)
+    ends = starts.copy()
     ends[compared] = compared + _common_prefixes(text, compared, neighbours[compared])
     return neighbours, np.maximum.accumulate(ends) - starts
 
