@@ -28,7 +28,9 @@ from larder.llm.tables import spare_name, stage
 from larder.operators.frames import top_per_group
 from larder.settings import shuffle_width
 
-_CUTS = "owner binary, start int, length int, anchor bigint, piece binary, copies bigint"
+_CUTS = """
+    owner binary, start int, length int, anchor bigint, piece binary, copies bigint, uses bigint
+"""
 _SPANS = "array<struct<start: int, end: int>>"
 _WINDOWS_AT_ONCE = 1 << 15
 _MAX_PIECE_WINDOWS = 512
@@ -73,7 +75,7 @@ class RepeatedPassages:
     def _covered(self, texts: DataFrame) -> DataFrame:
         """Ranges ``start`` to ``end`` that together cover each ``owner``'s repeated windows."""
         cuts = stage(texts.mapInArrow(self._cut_batches, _CUTS))
-        uses = cuts.groupBy("anchor").agg(F.sum("copies").alias("uses"))
+        uses = cuts.groupBy("anchor").agg(F.sum("uses").alias("uses"))
         repeated = stage(uses.where("uses > 1").select("anchor"))
         suspects = stage(cuts.join(repeated.hint("shuffle_hash"), "anchor", "left_semi"))
         pieces = stage(_distinct_pieces(suspects, texts))
@@ -131,7 +133,7 @@ class RepeatedPassages:
             stretches = range(0, len(data) - self.min_bytes + 1, _WINDOWS_AT_ONCE)
             if not stretches:
                 continue
-            starts, ends, anchors = np.hstack([self._cut(data, fits, first) for first in stretches])
+            starts, ends, anchors, uses = np.hstack([self._cut(data, fits, at) for at in stretches])
             view, rows = memoryview(data), np.searchsorted(bounds, starts, "right") - 1
             pieces = (view[start:end] for start, end in zip(starts.tolist(), ends.tolist()))
             columns = {
@@ -141,21 +143,27 @@ class RepeatedPassages:
                 "anchor": anchors,
                 "piece": pa.array(map(xxhash.xxh3_128_digest, pieces), pa.binary()),
                 "copies": batch["copies"].take(rows),
+                "uses": batch["copies"].to_numpy()[rows] * uses,
             }
             yield pa.record_batch(columns)
 
     def _cut(self, data: np.ndarray, fits: np.ndarray, first: int) -> np.ndarray:
-        """Starts, ends and anchors of the pieces among the windows of one stretch of bytes."""
+        """Starts, ends, anchors and uses of the pieces among the windows of one stretch of bytes.
+
+        A piece that repeats itself uses its anchor more than once.
+        """
         stretch = data[first : first + _WINDOWS_AT_ONCE + self.min_bytes - 1]
-        anchors = _anchors(stretch, min(self.anchor_bytes, self.min_bytes), self.min_bytes)
+        anchors, arrivals = _anchors(stretch, min(self.anchor_bytes, self.min_bytes), self.min_bytes)
         fits = fits[first : first + len(anchors)]
         changes = np.flatnonzero((anchors[1:] != anchors[:-1]) | (fits[1:] != fits[:-1])) + 1
         starts, ends = np.append(0, changes), np.append(changes, len(anchors))
         # A periodic text keeps its anchor throughout, and is cut at regular intervals.
         parts = -((starts - ends) // _MAX_PIECE_WINDOWS) * fits[starts]
         starts = np.repeat(starts, parts) + runs(0 * parts, parts) * _MAX_PIECE_WINDOWS
-        ends = np.minimum(np.repeat(ends, parts), starts + _MAX_PIECE_WINDOWS) + self.min_bytes - 1
-        return np.stack([first + starts, first + ends, anchors[starts].view(np.int64)])
+        ends = np.minimum(np.repeat(ends, parts), starts + _MAX_PIECE_WINDOWS)
+        uses = 1 + arrivals.searchsorted(ends) - arrivals.searchsorted(starts, "right")
+        byte_ends = first + ends + self.min_bytes - 1
+        return np.stack([first + starts, byte_ends, anchors[starts].view(np.int64), uses])
 
 
 def _fits(lengths: np.ndarray, width: int) -> np.ndarray:
@@ -165,16 +173,19 @@ def _fits(lengths: np.ndarray, width: int) -> np.ndarray:
     return np.repeat(np.tile([True, False], len(lengths)), sizes)
 
 
-def _anchors(data: np.ndarray, anchor_bytes: int, window_bytes: int) -> np.ndarray:
-    """For each window, the smallest hash of a substring. Hashes and minima grow by doubling."""
+def _anchors(data: np.ndarray, anchor_bytes: int, window_bytes: int) -> tuple[np.ndarray, ...]:
+    """For each window, the smallest hash of a substring; and the windows that end in theirs.
+
+    Hashes and minima both grow by doubling.
+    """
     hashes = data + GOLDEN
     for shift in _doublings(anchor_bytes):
         front = hashes[:-shift] * GOLDEN
         hashes = (front ^ (front >> 29)) + hashes[shift:]
-    hashes = mix(hashes)
+    minima = hashes = mix(hashes)
     for shift in _doublings(window_bytes - anchor_bytes + 1):
-        hashes = np.minimum(hashes[:-shift], hashes[shift:])
-    return hashes
+        minima = np.minimum(minima[:-shift], minima[shift:])
+    return minima, np.flatnonzero(hashes[window_bytes - anchor_bytes :] == minima)
 
 
 def _doublings(width: int) -> Iterator[int]:
@@ -227,7 +238,9 @@ def _cut_out(contents: pa.Array, spans: pa.Array) -> pa.Array:
     rows = owners(bounds_of(pc.list_value_length(spans).fill_null(0).to_numpy()))
     # One free place after each text keeps its last run from touching the next text's first.
     origins = bounds + np.arange(len(bounds))
-    starts, ends = (np.sort(origins[rows] + field.to_numpy()) for field in spans.flatten().flatten())
+    starts, ends = (
+        np.sort(origins[rows] + spans.flatten().field(name).to_numpy()) for name in ("start", "end")
+    )
     is_edge = np.ones(len(starts) + 1, bool)
     is_edge[1:-1] = starts[1:] > ends[:-1]
     rows = rows[is_edge[:-1]]
