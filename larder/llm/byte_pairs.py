@@ -21,12 +21,13 @@ from pyspark.sql import functions as F
 from larder.llm.arrays import as_lists, flat, flat_bytes
 from larder.llm.lexicon import LEXICON_SLICE_BYTES, LEXICON_WORDS, frequent_words, look_up
 from larder.llm.tables import literal
-from larder.llm.texts import map_texts
+from larder.llm.texts import stream_texts
 from larder.llm.word_boundaries import split_for_merging
 
 # The fold takes quadratic time. Longer words get the same merges from a heap.
 MAX_FOLDED_BYTES = 256
-_NO_MERGE = 2**31 - 1
+# Stands for the rank of a pair that doesn't merge, and for the token beyond either end of a word.
+_NONE = 2**31 - 1
 
 
 class BytePairs:
@@ -37,7 +38,9 @@ class BytePairs:
             raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes.")
         self.ranks = dict(ranks)
         self.size = max(ranks.values()) + 1
-        self._buckets = self._merge_buckets()
+        # Wherever a token arises, it does so from the two that its own bytes are last merged from.
+        parts = ((merge_by_heap(token, ranks, fewest=2), rank) for token, rank in ranks.items())
+        self._merges = {tuple(pair): rank for pair, rank in parts if len(pair) == 2}
 
     @classmethod
     def load(cls, path: str) -> BytePairs:
@@ -61,7 +64,7 @@ class BytePairs:
         (entries,) = pa.concat_tables([folded, tokens]).combine_chunks().to_batches()
         shared = docs.sparkSession.sparkContext.broadcast((entries, ranks))
 
-        runs = map_texts(
+        runs = stream_texts(
             "text",
             lambda texts: _alternating_runs(texts, *shared.value),
             "array<array<int>>",
@@ -80,63 +83,58 @@ class BytePairs:
         return F.array_join(F.transform(ids, lambda token: F.get(table, token)), "").cast("binary")
 
     def merged(self, byte_values: Column) -> Column:
-        """The ids of a non-empty word: its lowest-ranked pair is merged until none has a rank."""
-        byte_ids = literal([self.ranks[bytes([byte])] for byte in range(256)], "array<int>")
+        """The ids of a non-empty word: its lowest-ranked pair is merged until none has a rank.
 
-        # ``ranks`` has that of each token's merge with the next, null where it is yet to be looked
-        # up. The whole array is null once the word is finished.
-        def state(ids: Column, ranks: Column) -> Column:
-            return F.struct(ids, ranks).cast("struct<ids: array<int>, ranks: array<int>>")
-
-        def unknown(count: Column) -> Column:
-            return F.array_repeat(F.lit(None).cast("int"), count)
+        The word is an array of numbers, each the rank of a token's merge with the next and then the
+        token. Its minimum is thus the next merge, after which only two ranks need looking up.
+        """
+        byte_ids = [self.ranks[bytes([byte])] for byte in range(256)]
+        bytes_only = frozenset(byte_ids).issuperset
+        first_merges = {pair: rank for pair, rank in self._merges.items() if bytes_only(pair)}
+        edge = F.array(F.lit(_NONE << 32 | _NONE))
+
+        def merge_at(word: Column, at: Column) -> Column:
+            token = _high(F.element_at(word, at))
+            before, after = (_low(F.element_at(word, at + offset)) for offset in (-1, 2))
+            pairs = F.array(_packed(before, token), _packed(token, after))
+            ranked = F.transform(pairs, lambda pair: _ranked(pair, self._merges))
+            return F.concat(F.slice(word, 1, at - 2), ranked, F.slice(word, at + 2, F.size(word)))
 
-        def merge_at(ids: Column, ranks: Column, at: Column) -> Column:
-            def spliced(array: Column, kept: Column, middle: Column) -> Column:
-                return F.concat(F.slice(array, 1, kept), middle, F.slice(array, at + 2, F.size(ids)))
+        def step(word: Column, _: Column) -> Column:
+            best_at = F.array_position(word, F.array_min(word)).cast("int")
+            is_done = _high(F.array_min(word)) == _NONE
+            return F.when(is_done, word).otherwise(_let(best_at, lambda at: merge_at(word, at)))
 
-            best, touched = F.element_at(ranks, at), F.least(at, F.lit(2))
-            new_ranks = spliced(ranks, at - touched, unknown(touched))
-            shorter = state(spliced(ids, at - 1, F.array(best)), new_ranks)
-            return F.when(best < _NO_MERGE, shorter).otherwise(state(ids, F.lit(None)))
+        def fold(ids: Column) -> Column:
+            pairs = F.transform(ids, lambda x, n: _packed(x, F.nvl(F.get(ids, n + 1), F.lit(_NONE))))
+            start = F.concat(edge, F.transform(pairs, lambda pair: _ranked(pair, first_merges)), edge)
+            return F.aggregate(ids, start, step, lambda word: F.slice(word, 2, F.size(word) - 2))
 
-        def step(word: Column, _: Column) -> Column:
-            ids = word["ids"]
+        table = literal(byte_ids, "array<bigint>")
+        done = _let(F.transform(byte_values, lambda byte: F.get(table, byte)), fold)
+        return F.transform(done, lambda entry: _low(entry).cast("int"))
 
-            def rank(known: Column, n: Column) -> Column:
-                return F.coalesce(known, self._rank(F.get(ids, n), F.get(ids, n + 1)))
 
-            def merge_best(ranks: Column) -> Column:
-                best_at = F.array_position(ranks, F.array_min(ranks)).cast("int")
-                return _let(best_at, lambda at: merge_at(ids, ranks, at))
+def _packed(high: Column, low: Column) -> Column:
+    return F.shiftleft(high, 32).bitwiseOR(low)
 
-            next_word = _let(F.transform(word["ranks"], rank), merge_best)
-            return F.when(word["ranks"].isNull(), word).otherwise(next_word)
 
-        def fold(values: Column) -> Column:
-            ids = F.transform(values, lambda byte: F.get(byte_ids, byte))
-            return F.aggregate(values, state(ids, unknown(F.size(values))), step)["ids"]
+def _high(packed: Column) -> Column:
+    return F.shiftright(packed, 32)
 
-        return _let(byte_values, fold)
 
-    def _rank(self, left: Column, right: Column) -> Column:
-        buckets = literal(self._buckets, "array<map<string, int>>").cast("array<map<bigint, int>>")
-        pair = left.cast("bigint") * self.size + right
-        bucket = F.get(buckets, (pair % len(self._buckets)).cast("int"))
-        return F.coalesce(F.try_element_at(bucket, pair), F.lit(_NO_MERGE))
+def _low(packed: Column) -> Column:
+    return packed.bitwiseAND(2**32 - 1)
 
-    def _merge_buckets(self) -> list[dict[int, int]]:
-        """The rank of each pair of ids that merges, in many small maps: Spark scans a map's keys.
 
-        Wherever a token arises, it does so from the two that its own bytes are last merged from.
-        """
-        buckets = [{} for _ in range(self.size * 5 // 8 | 1)]
-        for token, rank in self.ranks.items():
-            parts = merge_by_heap(token, self.ranks, fewest=2)
-            if len(parts) == 2:
-                pair = parts[0] * self.size + parts[1]
-                buckets[pair % len(buckets)][pair] = rank
-        return buckets
+def _ranked(pair: Column, merges: Mapping[tuple[int, int], int]) -> Column:
+    """A pair's rank and first token. Spark scans a map's keys, so there are many small maps."""
+    buckets = [{} for _ in range(len(merges) * 5 // 8 | 1)]
+    for (left, right), rank in merges.items():
+        buckets[(left << 32 | right) % len(buckets)][left << 32 | right] = rank
+    maps = literal(buckets, "array<map<string, bigint>>").cast("array<map<bigint, bigint>>")
+    rank = F.try_element_at(F.get(maps, (pair % len(buckets)).cast("int")), pair)
+    return _packed(F.coalesce(rank, F.lit(_NONE)), _high(pair))
 
 
 def merge_by_heap(word: bytes, ranks: Mapping[bytes, int], fewest: int = 1) -> list[int]:

@@ -23,7 +23,7 @@ from larder.settings import task_count
 LEXICON_WORDS = 1_000_000
 MAX_WORD_BYTES = 32
 # Larger slices repeat more of their words.
-LEXICON_SLICE_BYTES = 16 << 20
+LEXICON_SLICE_BYTES = 9 << 20
 
 
 def frequent_words(docs: DataFrame, split: Callable[[pa.Array], Words], limit: int) -> DataFrame:

@@ -17,6 +17,9 @@ from larder.llm.arrays import bounds_of
 
 SLICE_BYTES = 4 << 20
 
+# Gets a slice of texts, and returns a value for each.
+Work = Callable[[pa.Array], pa.Array]
+
 
 def text_or_empty(text: Column | str) -> Column:
     """The text as valid UTF-8. Null becomes empty, and a broken sequence becomes U+FFFD."""
@@ -27,20 +30,29 @@ def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.Array
     """Consecutive whole texts, ``slice_bytes`` and at most one text more at a time."""
     starts = bounds_of(pc.binary_length(texts).to_numpy())[:-1]
     cuts = np.flatnonzero(np.diff(starts // slice_bytes)) + 1
-    return (texts[start:end] for start, end in pairwise([0, *cuts.tolist(), len(texts)]))
+    for start, end in pairwise([0, *cuts.tolist(), len(texts)]):
+        yield texts[start:end]
+        # Arrow and NumPy have separate pools, and would each hold on to their own peak.
+        pa.default_memory_pool().release_unused()
 
 
-def map_texts(
-    text: Column | str,
-    work: Callable[[pa.Array], pa.Array],
-    result_type: str,
-    slice_bytes: int = SLICE_BYTES,
-) -> Column:
-    """A column computed by ``work``, which gets a slice of texts and returns a value for each."""
+def map_texts(text: Column | str, work: Work, result_type: str) -> Column:
+    """A column computed by ``work``. Several such columns share one Python worker."""
 
     @F.arrow_udf(result_type)
     def per_text(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([work(part) for part in slices(texts, slice_bytes)])
+        return pa.concat_arrays([work(part) for part in slices(texts)])
+
+    return per_text(text_or_empty(text))
+
+
+def stream_texts(text: Column | str, work: Work, result_type: str, slice_bytes: int) -> Column:
+    """``map_texts`` for values that are larger than their texts: each slice's leave at once."""
+
+    @F.arrow_udf(result_type)
+    def per_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield from map(work, slices(texts, slice_bytes))
 
     return per_text(text_or_empty(text))
 
@@ -71,4 +83,4 @@ def split_at_spaces(texts: pa.Array) -> Words:
     is_word = pc.binary_length(words).to_numpy() > 0
     bounds = bounds_of(parts.value_lengths().to_numpy())
     empty_before = np.searchsorted(np.flatnonzero(~is_word), bounds)
-    return Words.of(words.filter(is_word), bounds - empty_before)
+    return Words.of(words if is_word.all() else words.filter(is_word), bounds - empty_before)

@@ -8,6 +8,7 @@ executors and repeated tasks can't leave a store half-written.
 from __future__ import annotations
 
 import io
+import os
 import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -25,7 +26,7 @@ from larder.llm.arrays import as_binary, bounds_of, flat, runs
 from larder.llm.lexicon import LEXICON_SLICE_BYTES, LEXICON_WORDS, frequent_words, look_up
 from larder.llm.seekable import FrameReader, FrameWriter
 from larder.llm.tables import cut_points, range_number
-from larder.llm.texts import map_texts, slices, split_at_spaces
+from larder.llm.texts import map_texts, slices, split_at_spaces, stream_texts
 from larder.settings import shuffle_width
 from larder.sources.storage import Location
 
@@ -68,6 +69,8 @@ def tokenize(
     shared = context.broadcast(tokenizer)
 
     def encode(texts: pa.Array) -> pa.Array:
+        # A task has one core, so the library's own threads would only compete with other tasks.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         parts = (part.to_pylist() for part in slices(texts.cast(pa.string()), _ENCODING_BYTES))
         encoded = (shared.value.encode_batch_fast(part, add_special_tokens=False) for part in parts)
         lists = [pa.array([one.ids for one in part], pa.list_(pa.int32())) for part in encoded]
@@ -91,7 +94,7 @@ def tokenize(
         ended = np.insert(values.astype(f"<u{id_bytes}"), bounds[1:], end_id)
         return as_binary(ended, bounds + np.arange(len(bounds)))
 
-    packed = map_texts("text", pack, "binary", LEXICON_SLICE_BYTES).alias("ids")
+    packed = stream_texts("text", pack, "binary", LEXICON_SLICE_BYTES).alias("ids")
     return PackedTokens(docs.select(F.col("doc_id").cast("bigint"), packed), id_bytes)
 
 
