@@ -12,26 +12,36 @@ from pyspark.sql import functions as F
 from larder.functions.rows import as_rows
 from larder.operators.frames import as_lookup
 from larder.operators.partitions import map_partitions
+from larder.settings import MAX_TASK_CELLS
 from larder.sources.scratch import materialize
 
+_CELLS_PER_NODE = 8
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` of a two-column edge table, with the smallest node of its ``component``.
 
-    Every partition first joins up what its own edges connect. Then the large-star and small-star
-    steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014) alternate. The
-    edges never grow in number, and even a long chain needs only about logarithmically many steps.
     A node whose only edge is to itself gives no row.
     """
-    ends = edges.columns
-    links = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low")).distinct()
-    links = materialize(map_partitions(links, _local_stars, *links.columns))
-    node_bound = 2 * links.count()
-    while not _are_stars(links):
+    leaves = contract_to_stars(materialize(edges.distinct())).toDF("node", "component")
+    return leaves.unionByName(leaves.withColumn("node", F.col("component")).distinct())
+
+
+def contract_to_stars(edges: DataFrame) -> DataFrame:
+    """From stored edges, a stored link from each ``high`` node to its component's ``low``est.
+
+    Tasks of bounded size first join up what their own edges connect. Then the large-star and
+    small-star steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014)
+    alternate. The edges never grow in number, and even a long chain needs only about
+    logarithmically many steps.
+    """
+    node_bound = 2 * edges.count()
+    tasks = node_bound * _CELLS_PER_NODE // MAX_TASK_CELLS.get(edges.sparkSession) + 1
+    links = materialize(map_partitions(edges.repartition(tasks), _local_stars, "high", "low"))
+    while tasks > 1 and not _are_stars(links):
         links = materialize(_large_star(links, node_bound))
         links = materialize(_small_star(links, node_bound))
-    leaves = links.select(F.col("high").alias("node"), F.col("low").alias("component"))
-    return leaves.unionByName(leaves.withColumn("node", F.col("component")).distinct())
+    return links
 
 
 def _local_stars(links: pa.Table) -> Iterator[np.ndarray]:
