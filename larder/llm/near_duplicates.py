@@ -25,13 +25,13 @@ from larder.llm.set_sketch import REGISTER, estimate_similarity, sketch
 from larder.llm.shingles import SHINGLE_WORDS, shingle_hashes, shingle_set
 from larder.llm.tables import spare_name, stage
 from larder.llm.texts import map_texts, text_or_empty
-from larder.operators.components import connected_components
+from larder.operators.components import contract_to_stars
 from larder.operators.frames import top_per_group
 
 # Standard errors by which an estimate may fall short of the threshold and still be confirmed.
 _ESTIMATE_MARGIN = 5
 # Each further pass over the open buckets takes this many times as many pivots.
-_PIVOT_GROWTH = 16
+_PIVOT_GROWTH = 32
 
 
 @dataclass(frozen=True)
@@ -64,10 +64,9 @@ class NearDuplicates:
         sketches = stage(sketched.select("doc_id", "set.*"))
         linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
         originals = stage(top_per_group(linkable, ["digest"], ["doc_id"], 1).drop("rank_no"))
-        copies = linkable.join(originals.select("digest", F.col("doc_id").alias("low")), "digest")
-        copies = copies.select("low", F.col("doc_id").alias("high")).where("low < high")
-        links = copies.unionByName(self._links(docs, originals))
-        return _with_groups(sketches, links).select(
+        copies = linkable.join(originals.select("digest", F.col("doc_id").alias("pivot")), "digest")
+        copies = copies.select("doc_id", "pivot").where("doc_id != pivot")
+        return _with_groups(sketches, self._stars(docs, originals, copies)).select(
             "doc_id",
             "n_shingles",
             F.col("group").alias("component_id"),
@@ -82,65 +81,71 @@ class NearDuplicates:
         kept = once.join(dropped, once["doc_id"] == dropped["doc_id"], "left_anti")
         return kept.union(docs.where(~has_id))
 
-    def _links(self, docs: DataFrame, originals: DataFrame) -> DataFrame:
-        """Enough confirmed pairs ``low``, ``high`` to connect whatever any bucket's pairs would."""
+    def _stars(self, docs: DataFrame, originals: DataFrame, copies: DataFrame) -> DataFrame:
+        """Each linked document with the smallest id of its group."""
         members = stage(self._shared_buckets(originals))
         texts = docs.select("doc_id", text_or_empty("text").alias("text"))
         suspects = originals.join(members.select("doc_id").distinct(), "doc_id")
         suspects = stage(suspects.hint("shuffle_hash").join(texts, "doc_id").distinct())
 
-        members = members.where(F.col("doc_id") != F.col("low"))
-        pairs = members.select("low", F.col("doc_id").alias("high"))
-        links = stage(self._confirm(pairs, suspects))
-        members = _open_buckets(members.drop("low"), links)
-        if members.isEmpty():
-            return links
+        members = members.where("doc_id != pivot")
+        stars = contract_to_stars(stage(copies.union(self._confirm(members, suspects))))
+        members = _open_buckets(_with_groups(members.drop("pivot"), stars))
+        if members is not None:
+            members = stage(members.join(self._prospects(members, suspects), "doc_id"))
 
-        members = _open_buckets(members.join(self._prospects(members, suspects), "doc_id"))
         pivot_count = 1
-        while not members.isEmpty():
+        while members is not None:
             pivot_count *= _PIVOT_GROWTH
             pivots = stage(_choose_pivots(members, pivot_count))
-            found = stage(self._confirm(_pairs_with_pivots(members, pivots), suspects))
-            links = links.unionByName(found)
-            members = members.join(pivots, ["bucket", "doc_id"], "left_anti")
-            members = _open_buckets(members, None if found.isEmpty() else links)
-        return links
+            others = members.join(pivots, ["bucket", "doc_id"], "left_anti")
+            found = stage(self._confirm(_pairs_with_pivots(pivots, others), suspects))
+            stars = contract_to_stars(stars.union(found))
+            members = _open_buckets(_with_groups(others, stars))
+        return stars
 
     def _shared_buckets(self, originals: DataFrame) -> DataFrame:
-        """The ``doc_id`` of each member of a ``bucket`` that has several, and the ``low``est."""
+        """The ``doc_id`` of each member of a ``bucket`` that has several; the smallest is ``pivot``."""
         width = self.band_registers * REGISTER.itemsize
         keys = F.transform(
             F.sequence(F.lit(0), F.lit(self.bands - 1)),
             lambda band: F.xxhash64(band, F.substring("registers", band * width + 1, width)),
         )
         members = originals.select("doc_id", F.explode(keys).alias("bucket"))
-        ends = members.groupBy("bucket").agg(
-            F.min("doc_id").alias("low"), F.max("doc_id").alias("high")
+        buckets = members.groupBy("bucket").agg(
+            F.min("doc_id").alias("pivot"), F.count("*").alias("members")
         )
-        shared = stage(ends.where("low < high").drop("high"))
+        shared = stage(buckets.where("members > 1").drop("members"))
         return members.join(shared.hint("shuffle_hash"), "bucket")
 
     def _confirm(self, pairs: DataFrame, suspects: DataFrame) -> DataFrame:
-        """The pairs that are links. Texts are fetched only where the sketches allow for one."""
-        threshold = self.min_percent / 100
-        margin = _ESTIMATE_MARGIN * math.sqrt(threshold * (1 - threshold) / self.registers)
-
-        @F.arrow_udf("double")
-        def estimate(one: pa.Array, size: pa.Array, other: pa.Array, other_size: pa.Array) -> pa.Array:
-            rows = (flat_bytes(r)[0].view(REGISTER).reshape(-1, self.registers) for r in (one, other))
-            return pa.array(estimate_similarity(*rows, size.to_numpy(), other_size.to_numpy()))
+        """The pairs of ``doc_id`` and ``pivot`` that are links.
 
-        @F.arrow_udf("boolean")
-        def is_link(texts: pa.Array, others: pa.Array) -> pa.Array:
-            shingles = lru_cache(4)(lambda text: shingle_set(text.encode(), self.shingle_words))
-            sets = ((shingles(a.as_py()), shingles(b.as_py())) for a, b in zip(texts, others))
-            return pa.array([self._are_similar(a, b) for a, b in sets], pa.bool_())
+        Pivots are joined last. A popular one's rows are large by then, so Spark splits them.
+        """
+        described = suspects.select("doc_id", F.struct("registers", "n_shingles", "text"))
+        is_link = F.arrow_udf(lambda ones, others: self._are_links(ones, others), "boolean")
+        return (
+            pairs.select("doc_id", "pivot")
+            .distinct()
+            .join(described.toDF("doc_id", "one"), "doc_id")
+            .join(described.toDF("pivot", "other"), "pivot")
+            .where(is_link("one", "other"))
+            .select("doc_id", "pivot")
+        )
 
-        sketched, columns = _with_both(pairs.distinct(), suspects, "registers", "n_shingles")
-        likely = sketched.where(estimate(*columns) >= threshold - margin).select("low", "high")
-        written, columns = _with_both(likely, suspects, "text")
-        return written.where(is_link(*columns)).select("low", "high")
+    def _are_links(self, *sides: pa.StructArray) -> pa.Array:
+        """Only the pairs whose sketches allow for a link have their texts compared."""
+        threshold = self.min_percent / 100
+        margin = _ESTIMATE_MARGIN * math.sqrt(threshold * (1 - threshold) / self.registers)
+        registers = (flat_bytes(side.field("registers"))[0].view(REGISTER) for side in sides)
+        sizes = (side.field("n_shingles").to_numpy() for side in sides)
+        estimates = estimate_similarity(*(r.reshape(-1, self.registers) for r in registers), *sizes)
+        verdicts, texts = estimates >= threshold - margin, [side.field("text") for side in sides]
+        shingles = lru_cache(4)(lambda text: shingle_set(text.encode(), self.shingle_words))
+        for row in np.flatnonzero(verdicts).tolist():
+            verdicts[row] = self._are_similar(*(shingles(side[row].as_py()) for side in texts))
+        return pa.array(verdicts)
 
     def _are_similar(self, one: set, other: set) -> bool:
         shared = len(one & other)
@@ -190,34 +195,25 @@ class NearDuplicates:
         return pa.record_batch(columns).to_struct_array()
 
 
-def _with_both(pairs: DataFrame, docs: DataFrame, *names: str) -> tuple[DataFrame, list[str]]:
-    """The pairs with these columns of both their documents, and the names that those now have."""
-    added = []
-    for end in ("low", "high"):
-        renamed = [f"{end}_{name}" for name in names]
-        pairs = pairs.join(docs.select("doc_id", *names).toDF(end, *renamed), end)
-        added += renamed
-    return pairs, added
-
-
-def _with_groups(rows: DataFrame, links: DataFrame) -> DataFrame:
-    """Set ``group`` to the smallest id that the links connect with the row's ``doc_id``."""
-    components = stage(connected_components(links).toDF("doc_id", "component"))
-    grouped = rows.join(components, "doc_id", "left")
-    return grouped.withColumn("group", F.coalesce("component", "doc_id")).drop("component")
+def _with_groups(rows: DataFrame, stars: DataFrame) -> DataFrame:
+    """Set ``group`` to the smallest id that is so far connected with the row's ``doc_id``."""
+    grouped = rows.join(stars.toDF("doc_id", "smallest"), "doc_id", "left")
+    return grouped.withColumn("group", F.coalesce("smallest", "doc_id")).drop("smallest")
 
 
-def _open_buckets(members: DataFrame, links: DataFrame | None = None) -> DataFrame:
-    """The members of buckets that span several groups, regrouped by ``links`` if there are new ones.
+def _open_buckets(members: DataFrame) -> DataFrame | None:
+    """The members of buckets that span several groups, if there are any.
 
     ``is_main`` marks those of their bucket's largest group.
     """
-    members = stage(members if links is None else _with_groups(members, links))
-    largest = F.max_by("group", F.struct("count", "group")).alias("main")
+    members = stage(members)
+    largest = F.max_by("group", "count").alias("main")
     buckets = members.groupBy("bucket", "group").count().groupBy("bucket")
     buckets = stage(buckets.agg(largest, F.count("*").alias("groups")).where("groups > 1"))
+    if buckets.isEmpty():
+        return None
     members = members.join(buckets.drop("groups"), "bucket")
-    return members.withColumn("is_main", F.col("group") == F.col("main")).drop("main")
+    return stage(members.withColumn("is_main", F.col("group") == F.col("main")).drop("main"))
 
 
 def _choose_pivots(members: DataFrame, count: int) -> DataFrame:
@@ -226,16 +222,17 @@ def _choose_pivots(members: DataFrame, count: int) -> DataFrame:
     The former draw stragglers into the group. The latter leave until only that group remains.
     """
     typical_first = [(F.col("max_size") / F.col("size")).desc(), "doc_id"]
-    return top_per_group(members, ["bucket", "is_main"], typical_first, count)
+    return top_per_group(members, ["bucket", "is_main"], typical_first, count).drop("rank_no")
 
 
-def _pairs_with_pivots(members: DataFrame, pivots: DataFrame) -> DataFrame:
+def _pairs_with_pivots(pivots: DataFrame, others: DataFrame) -> DataFrame:
     """Each pivot with the members of its bucket that it isn't connected with and might link to."""
-    ends = "member.doc_id", "chosen.doc_id"
+    members = pivots.withColumn("is_pivot", F.lit(True))
+    members = members.unionByName(others.withColumn("is_pivot", F.lit(False)))
     return (
         members.alias("member")
         .join(pivots.alias("chosen"), "bucket")
-        .where("member.group != chosen.group")
+        .where("member.group != chosen.group AND (NOT is_pivot OR member.doc_id > chosen.doc_id)")
         .where("member.size <= chosen.max_size AND chosen.size <= member.max_size")
-        .select(F.least(*ends).alias("low"), F.greatest(*ends).alias("high"))
+        .select("member.doc_id", F.col("chosen.doc_id").alias("pivot"))
     )
