@@ -1,6 +1,6 @@
 """NumPy helpers for hashes and for lists of unequal length.
 
-Such lists are kept as one flat array with ``bounds``: list i is ``values[bounds[i]:bounds[i + 1]]``.
+Such lists are one flat array with ``bounds``: list i is ``values[bounds[i]:bounds[i + 1]]``.
 """
 
 from __future__ import annotations

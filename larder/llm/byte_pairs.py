@@ -61,8 +61,8 @@ class BytePairs:
         folded = frequent.select("word", self.merged(byte_values).alias("ids")).toArrow()
         # A word that is a token itself is that token, even if no merges lead to it.
         tokens = pa.table([list(ranks), [[rank] for rank in ranks.values()]], schema=folded.schema)
-        (entries,) = pa.concat_tables([folded, tokens]).combine_chunks().to_batches()
-        shared = docs.sparkSession.sparkContext.broadcast((entries, ranks))
+        lexicon = pa.concat_tables([folded, tokens])
+        shared = docs.sparkSession.sparkContext.broadcast((lexicon, ranks))
 
         runs = stream_texts(
             "text",
@@ -74,7 +74,7 @@ class BytePairs:
         return docs.withColumn(column, F.flatten(done))
 
     def decode(self, ids: Column | str) -> Column:
-        """The bytes that the ids stand for. Unknown ids add nothing, and a null array gives null."""
+        """The bytes that the ids stand for. Unknown ids add nothing, and null gives null."""
         pieces = [""] * self.size
         for token, rank in self.ranks.items():
             pieces[rank] = base64.b64encode(token).decode()
@@ -106,8 +106,11 @@ class BytePairs:
             return F.when(is_done, word).otherwise(_let(best_at, lambda at: merge_at(word, at)))
 
         def fold(ids: Column) -> Column:
-            pairs = F.transform(ids, lambda x, n: _packed(x, F.nvl(F.get(ids, n + 1), F.lit(_NONE))))
-            start = F.concat(edge, F.transform(pairs, lambda pair: _ranked(pair, first_merges)), edge)
+            def with_next(token: Column, place: Column) -> Column:
+                return _packed(token, F.coalesce(F.get(ids, place + 1), F.lit(_NONE)))
+
+            ranked = F.transform(F.transform(ids, with_next), lambda p: _ranked(p, first_merges))
+            start = F.concat(edge, ranked, edge)
             return F.aggregate(ids, start, step, lambda word: F.slice(word, 2, F.size(word) - 2))
 
         table = literal(byte_ids, "array<bigint>")
@@ -167,9 +170,7 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _alternating_runs(
-    texts: pa.Array, lexicon: pa.RecordBatch, ranks: Mapping[bytes, int]
-) -> pa.Array:
+def _alternating_runs(texts: pa.Array, lexicon: pa.Table, ranks: Mapping[bytes, int]) -> pa.Array:
     """Per text: finished ids, the bytes of a word to fold, finished ids, and so on."""
     words = split_for_merging(texts)
     entries, is_missing = look_up(words.vocabulary, lexicon, lambda rare: _unmerged(rare, ranks))

@@ -52,7 +52,8 @@ class Fingerprinter:
             shifted = (F.shiftrightunsigned(one.bitwiseXOR(other), n) for n in range(self.bits))
             return F.bit_count(reduce(lambda a, b: a.bitwiseOR(b), shifted).bitwiseAND(lowest_bits))
 
-        differing = F.aggregate(F.zip_with(left, right, differing_bins), F.lit(0), lambda a, b: a + b)
+        counts = F.zip_with(left, right, differing_bins)
+        differing = F.aggregate(counts, F.lit(0), lambda total, count: total + count)
         expected_if_disjoint = self.bins * (1 - 0.5**self.bits)
         return F.greatest(1 - differing / expected_if_disjoint, F.lit(0.0))
 

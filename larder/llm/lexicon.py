@@ -1,7 +1,7 @@
 """The token ids of a corpus's frequent words, worked out once and shared with all tasks.
 
 Joining every occurrence of a word with its ids would shuffle many times the corpus. A lexicon of
-bounded size covers nearly all occurrences without a shuffle. It is only a cache: the remaining words
+bounded size covers nearly all occurrences without a shuffle. It is only a cache: the other words
 are encoded where they occur, with the same result.
 """
 
@@ -51,7 +51,7 @@ def frequent_words(docs: DataFrame, split: Callable[[pa.Array], Words], limit: i
 
 
 def look_up(
-    vocabulary: pa.Array, lexicon: pa.RecordBatch, otherwise: Callable[[pa.Array], pa.Array]
+    vocabulary: pa.Array, lexicon: pa.Table, otherwise: Callable[[pa.Array], pa.Array]
 ) -> tuple[pa.Array, np.ndarray]:
     """The ``ids`` of each word, from ``otherwise`` if the lexicon lacks it, and where it does.
 
@@ -63,6 +63,6 @@ def look_up(
     np.maximum.at(entries, places[used], np.arange(len(used)))
     is_missing = entries < 0
     entries[is_missing] = len(used) + np.arange(is_missing.sum())
-    known = lexicon["ids"].take(used).cast(pa.list_(pa.int32()))
+    known = lexicon["ids"].filter(places >= 0).cast(pa.list_(pa.int32())).combine_chunks()
     ids = pa.concat_arrays([known, otherwise(vocabulary.filter(is_missing))])
     return ids.take(entries), is_missing

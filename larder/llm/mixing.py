@@ -1,6 +1,6 @@
 """Mixing sources to target weights, in DataFrame operations only.
 
-A source's target is met by whole passes over it and one partial pass. The partial pass is a weighted
+A source's target is met by whole passes over it and one partial pass. That is a weighted
 sample without replacement (Efraimidis and Spirakis, 2006): each document draws an exponential key,
 divided by its quality, and the smallest keys are taken until the budget is spent.
 
@@ -54,7 +54,7 @@ def word_count(text: Column | str) -> Column:
 
 
 def word_variety(text: Column | str) -> Column:
-    """A simple quality in 0 to 1: Herdan's ratio, low for repetitive texts whatever their length."""
+    """A simple quality in 0 to 1: Herdan's ratio, low for repetitive texts of any length."""
     words = _words(text)
     return F.log(F.size(F.array_distinct(words)) + 2) / F.log(F.size(words) + 2)
 
@@ -83,7 +83,8 @@ class Mixture:
         drawn = self._draw(docs)
         planned = _with_quota(drawn, self._quotas(drawn), "quota")
         copies = _copies(F.col("key"), F.col("quota")).alias("copies")
-        return planned.select("doc_id", "source", "size", "quota.source_size", "quota.target", copies)
+        quota = "quota.source_size", "quota.target"
+        return planned.select("doc_id", "source", "size", *quota, copies)
 
     def apply(self, docs: DataFrame) -> DataFrame:
         """The mixed corpus: each row, with all its columns, as often as the plan takes it."""
@@ -137,7 +138,7 @@ class Mixture:
         weight = F.greatest(F.col("weight").cast("double"), F.lit(0.0))
         cap = (F.col("source_size") * self.max_epochs).cast("double")
         sources = stage(self.weighting(sources).withColumns({"weight": weight, "cap": cap}))
-        size, all_weight = (x or 0 for x in sources.agg(F.sum("source_size"), F.sum("weight")).first())
+        size, all_weight = sources.agg(F.sum("source_size"), F.sum("weight")).fillna(0).first()
         weighted = sources.where("weight > 0").withColumn("full_at", F.col("cap") / F.col("weight"))
         summed = running_totals(
             weighted, [], ["full_at", "source"], caps=F.col("cap"), weights=F.col("weight")

@@ -17,7 +17,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm.arrays import as_binary, as_lists, each_list, flat_bytes
@@ -105,7 +105,7 @@ class NearDuplicates:
         return stars
 
     def _shared_buckets(self, originals: DataFrame) -> DataFrame:
-        """The ``doc_id`` of each member of a ``bucket`` that has several; the smallest is ``pivot``."""
+        """Each ``doc_id`` in a ``bucket`` of several, with the smallest as their ``pivot``."""
         width = self.band_registers * REGISTER.itemsize
         keys = F.transform(
             F.sequence(F.lit(0), F.lit(self.bands - 1)),

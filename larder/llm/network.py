@@ -1,4 +1,4 @@
-"""A two-layer network for yes-or-no labels, calibrated by temperature scaling (Guo et al., 2017)."""
+"""A two-layer network for binary labels, calibrated by temperature scaling (Guo et al., 2017)."""
 
 from __future__ import annotations
 
@@ -56,7 +56,9 @@ class Network:
         hidden = np.maximum((features - self.centre) @ self.hidden_weights + self.hidden_bias, 0)
         return hidden, hidden @ self.output_weights + self.output_bias
 
-    def _descend(self, features: np.ndarray, labels: np.ndarray, random: np.random.Generator) -> None:
+    def _descend(
+        self, features: np.ndarray, labels: np.ndarray, random: np.random.Generator
+    ) -> None:
         """Minimise the penalised log loss in place, with Adam and a rate that falls to zero."""
         weights = self.hidden_weights, self.hidden_bias, self.output_weights, self.output_bias
         moments = [(np.zeros_like(weight), np.zeros_like(weight)) for weight in weights]

@@ -1,7 +1,7 @@
 """Finding and masking personal data and credentials by anchor expansion.
 
 One Aho-Corasick pass finds the few places where such data can be: at-signs, plus signs, digits, URL
-schemes and cue words. A small parser then expands each anchor to the item's boundaries and checks it.
+schemes and cue words. A small parser expands each anchor to the item's boundaries and checks it.
 Plain prose has no anchors and costs only the pass. Nothing is shuffled.
 """
 
@@ -39,7 +39,7 @@ _IBAN_COUNTRIES = "AT BE CH CZ DE DK ES FI FR GB GR IE IT LU NL NO PL PT SE".spl
 
 @dataclass(frozen=True)
 class Kind:
-    """A kind of item. Its candidates are the leftmost that don't overlap; invalid ones are dropped."""
+    """A kind of item. Its candidates are the leftmost that don't overlap, less the invalid."""
 
     name: str
     anchors: Sequence[str]
@@ -187,7 +187,7 @@ class Scanner:
         return [(self._kinds[number].name, start, end) for start, number, end in sorted(found)]
 
     def mask(self, text: str) -> str:
-        """The text with ``[KIND]`` for each item. Items that overlap become one, of the first kind."""
+        """The text with ``[KIND]`` for each item. Overlapping items are masked as the first."""
         parts, done = [], 0
         for kind, start, end in self.spans(text):
             if start >= done:

@@ -81,7 +81,7 @@ class QualityClassifier:
         spark.createDataFrame(pa.table(columns)).write.parquet(path)
 
     def score(self, text: Column | str) -> Column:
-        """The probability of label 1. Null, empty and blank texts get that of a text of no words."""
+        """The probability of label 1. Null, empty and blank texts all get the same."""
 
         def probabilities(texts: pa.Array) -> pa.Array:
             return pa.array(self.network.probabilities(pooled(texts, self.contexts.value)))

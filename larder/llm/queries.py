@@ -32,7 +32,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, counts and a digest of its contact data, and the spans of all that was found."""
+    """Per document, counts and a digest of its contact data, and the spans of all findings."""
 
     def of_kinds(*names: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*names))
@@ -52,7 +52,9 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stored_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def stored_tokens(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Write all documents to a new token store, and report each as it is read back."""
     vocabulary = tokenizer_file("word_bpe_49k.json", tokenizer_dir)
     tokens = tokenize(read_table(spark, data_dir), vocabulary, end_id=2, by_word=True)

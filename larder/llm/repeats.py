@@ -106,7 +106,7 @@ class RepeatedPassages:
         )
 
     def _search_shard(self, shard: pa.RecordBatch) -> pa.RecordBatch:
-        """A window is repeated if a neighbour in the suffix array shares it, or its piece recurs."""
+        """A window repeats if a neighbour in the suffix array shares it, or its piece recurs."""
         data, bounds = flat_bytes(shard["bytes"])
         # Symbol 1 ends each piece, and 0 the shard.
         text = np.append(np.insert(data + np.uint16(2), bounds[1:], 1), np.uint16(0))
@@ -153,7 +153,8 @@ class RepeatedPassages:
         A piece that repeats itself uses its anchor more than once.
         """
         stretch = data[first : first + _WINDOWS_AT_ONCE + self.min_bytes - 1]
-        anchors, arrivals = _anchors(stretch, min(self.anchor_bytes, self.min_bytes), self.min_bytes)
+        anchor_bytes = min(self.anchor_bytes, self.min_bytes)
+        anchors, arrivals = _anchors(stretch, anchor_bytes, self.min_bytes)
         fits = fits[first : first + len(anchors)]
         changes = np.flatnonzero((anchors[1:] != anchors[:-1]) | (fits[1:] != fits[:-1])) + 1
         starts, ends = np.append(0, changes), np.append(changes, len(anchors))

@@ -18,7 +18,7 @@ import zstandard
 
 from larder.llm.arrays import bounds_of
 
-# The magic numbers and the checksum flag of the seekable format. The ids use a free skippable magic.
+# The seekable format's magic numbers and checksum flag. The ids use a free skippable magic.
 _IDS_MAGIC, _TABLE_MAGIC, _FOOTER_MAGIC = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 _HAS_CHECKSUMS = 0x80
 _HEADER, _ENTRY, _FOOTER = "<II", "<III", "<IBI"

@@ -80,16 +80,15 @@ def tokenize(
     if by_word:
         frequent = frequent_words(docs, split_at_spaces, lexicon_words)
         ids = map_texts(F.col("word").cast("string"), encode, "array<int>")
-        entries = frequent.select("word", ids.alias("ids")).toArrow()
-        columns = [column.combine_chunks() for column in entries.columns]
-        lexicon = context.broadcast(pa.record_batch(columns, names=entries.column_names))
+        lexicon = context.broadcast(frequent.select("word", ids.alias("ids")).toArrow())
 
     def pack(texts: pa.Array) -> pa.Array:
         if lexicon is None:
             values, bounds = flat(encode(texts))
         else:
             words = split_at_spaces(texts)
-            values, starts = flat(look_up(words.vocabulary, lexicon.value, encode)[0].take(words.ids))
+            word_ids, _ = look_up(words.vocabulary, lexicon.value, encode)
+            values, starts = flat(word_ids.take(words.ids))
             bounds = starts[words.bounds]
         ended = np.insert(values.astype(f"<u{id_bytes}"), bounds[1:], end_id)
         return as_binary(ended, bounds + np.arange(len(bounds)))

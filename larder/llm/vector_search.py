@@ -79,7 +79,8 @@ def top_inner_products(
     floor = F.coalesce(F.col("floor").cast("double"), F.lit(-math.inf))
     hopeful = _in_reach(queries.join(floors, "vec_id", "left").withColumn("floor", floor), blocks)
     rest = search.run(hopeful, tiles.where("block > 0"))
-    return best(rest.unionByName(opening.drop("rank"))).select("query_id", "rank", "vec_id", "score")
+    ranked = best(rest.unionByName(opening.drop("rank")))
+    return ranked.select("query_id", "rank", "vec_id", "score")
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -195,7 +196,9 @@ class _BlockSearch:
         return np.stack([queries.ids[best[0]], best[1], best[2]])
 
 
-def _exact_products(left: _Block, rows: np.ndarray, right: _Block, columns: np.ndarray) -> np.ndarray:
+def _exact_products(
+    left: _Block, rows: np.ndarray, right: _Block, columns: np.ndarray
+) -> np.ndarray:
     scores = np.empty(len(rows), np.int64)
     step = _CELLS_AT_ONCE // left.vectors.shape[1] + 1
     for part in (slice(first, first + step) for first in range(0, len(rows), step)):

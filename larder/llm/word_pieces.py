@@ -25,7 +25,7 @@ _CONTINUATION_MARK, _START_MARK = "##", "▁"
 
 
 class WordPieces:
-    """Cuts a word into the longest of the ``first`` pieces, then again and again of the ``later``."""
+    """Cuts off a word the longest of the ``first`` pieces, then each time of the ``later``."""
 
     def __init__(self, first: Iterable[str], later: Iterable[str]) -> None:
         self._children: list[dict[str, int]] = [{}, {}]

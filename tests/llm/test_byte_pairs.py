@@ -25,7 +25,8 @@ def vocabulary():
 
 
 def library_encoder(ranks):
-    encoding = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    parts = {"pat_str": SPLIT_PATTERN, "mergeable_ranks": ranks, "special_tokens": {}}
+    encoding = tiktoken.Encoding("test", **parts)
     return lambda text: encoding.encode_ordinary(text or "")
 
 

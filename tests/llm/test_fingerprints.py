@@ -11,7 +11,8 @@ from tests.support import physical_plan, tuples
 
 
 def likenesses(spark, scheme, pairs):
-    rows = frame(spark, [(n, *pair) for n, pair in enumerate(pairs)], n="int", a="string", b="string")
+    numbered = [(n, *pair) for n, pair in enumerate(pairs)]
+    rows = frame(spark, numbered, n="int", a="string", b="string")
     printed = rows.withColumns({name: scheme.fingerprint(name) for name in "ab"})
     return np.array([value for _, value in tuples(printed.select("n", scheme.likeness("a", "b")))])
 

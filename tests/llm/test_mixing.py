@@ -38,7 +38,7 @@ def targets_by_resharing(sizes):
 
 def test_each_source_comes_within_half_a_document_of_its_target(spark, tmp_path, monkeypatch):
     plans = []
-    monkeypatch.setattr(mixing, "stage", lambda rows: plans.append(physical_plan(rows)) or stage(rows))
+    monkeypatch.setattr(mixing, "stage", lambda t: plans.append(physical_plan(t)) or stage(t))
     counts = {"web": 300, "Books": 40, "code": 3, "é": 25, "🙂": 60, "\uff5e": 12, None: 30, "": 9}
     sources = [*Counter(counts).elements(), *["odd"] * len(ODD_TEXTS), "void"]
     texts = [*(prose(5 + n % 20, n) for n in range(sum(counts.values()))), *ODD_TEXTS, None]

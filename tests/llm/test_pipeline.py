@@ -1,4 +1,4 @@
-"""The stages of the corpus pipeline, one after another. The planted texts are made up for the tests."""
+"""The stages of the corpus pipeline, in turn. The planted texts are made up for the tests."""
 
 from collections import Counter
 
@@ -7,7 +7,13 @@ import pyarrow as pa
 import corpus_pipeline
 from larder.llm.corpus import read_table
 from larder.llm.tables import stage
-from tests.llm.corpora import document_table, documents, texts_in, with_clashing_columns, write_tables
+from tests.llm.corpora import (
+    document_table,
+    documents,
+    texts_in,
+    with_clashing_columns,
+    write_tables,
+)
 
 
 def test_every_stage_acts_on_what_the_one_before_kept(spark, corpus):
@@ -21,14 +27,17 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, corpus):
         9003: personal,
         9004: "%%% ".join(words[1::2]),
     }
-    added = documents(spark, [*planted.values(), original, original], [*planted, 9001, None], [None] * 6)
+    ids = [*planted, 9001, None]
+    added = documents(spark, [*planted.values(), original, original], ids, [None] * len(ids))
     docs = with_clashing_columns(read_table(spark, corpus).unionByName(added))
     columns, outputs = docs.columns, []
     for _, step in corpus_pipeline.STAGES:
         assert docs.columns == columns
         docs = stage(step(spark, docs, corpus))
         outputs.append(docs.collect())
-    accepted, distinct, masked, mixed, encoded = (Counter(r.doc_id for r in rows) for rows in outputs)
+    accepted, distinct, masked, mixed, encoded = (
+        Counter(row.doc_id for row in rows) for rows in outputs
+    )
 
     assert [accepted[doc_id] for doc_id in planted] == [2, 1, 1, 0]
     assert sum(accepted[label.doc_id] for label in good) >= 0.95 * len(good)

@@ -70,5 +70,6 @@ def test_odd_rows_are_scored_alike_by_a_saved_model(spark, tmp_path):
 
 
 def test_without_labels_every_text_is_undecided(spark):
-    docs, labels = documents(spark, ["some words", None]), frame(spark, [], doc_id="int", quality="int")
+    docs = documents(spark, ["some words", None])
+    labels = frame(spark, [], doc_id="int", quality="int")
     assert tuples(docs.select(QualityClassifier.fit(docs, labels).score("text"))) == [(0.5,)] * 2

@@ -52,7 +52,7 @@ def test_the_query_removes_what_counting_all_windows_does(spark, corpus):
     sizes = [len((text or "").encode()) for text in texts.values()]
     assert tuples(repeated_passage_removal(spark, corpus)) == [
         (doc_id, size, size - len(kept), len(runs), sha256(kept))
-        for doc_id, size, (runs, kept) in zip(texts, sizes, removal_by_counting(texts.values(), 400))
+        for doc_id, size, (runs, kept) in zip(texts, sizes, expected)
     ]
 
 

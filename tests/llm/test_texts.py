@@ -31,7 +31,8 @@ def test_hashed_shingles_overlap_as_the_shingles_do(texts, width):
     exact = [shingles_of(text, width) for text in texts]
     hashed = [set(part) for part in each_list(*shingle_hashes(pa.array(texts, pa.string()), width))]
     for sets in (hashed, [shingle_set(text.encode(), width) for text in texts]):
-        assert [len(a & b) for a in sets for b in sets] == [len(a & b) for a in exact for b in exact]
+        overlaps = [len(one & other) for one in sets for other in sets]
+        assert overlaps == [len(one & other) for one in exact for other in exact]
 
 
 def test_slices_hold_whole_texts_and_lose_none():
@@ -42,7 +43,8 @@ def test_slices_hold_whole_texts_and_lose_none():
 
 def test_broken_utf8_reaches_python_repaired(spark):
     broken = F.lit(b"a\xffb").cast("string")
-    assert tuples(spark.range(1).select(map_texts(broken, lambda t: t, "string"))) == [("a\ufffdb",)]
+    received = map_texts(broken, lambda texts: texts, "string")
+    assert tuples(spark.range(1).select(received)) == [("a�b",)]
 
 
 def test_ranges_are_even_and_found_by_binary_search(spark):

@@ -33,18 +33,20 @@ def test_many_blocks_with_ties_and_odd_vectors(spark):
     random = np.random.default_rng(4)
     spread = random.normal(size=(300, 6)) * [40, 20, 9, 3, 1, 1] * random.lognormal(size=(300, 1))
     odd = [[0] * 6, [], [5], [0, 0, 0, 0, 0, 2**40], [0, 0, 0, 0, 1, 2**41]]
-    usable = list(enumerate([*odd, *spread.astype(int).tolist(), *[[90, 90, 0, 0, 0, 0]] * 150], -3))
+    copies = [[90, 90, 0, 0, 0, 0]] * 150
+    usable = list(enumerate([*odd, *spread.astype(int).tolist(), *copies], -3))
     usable.append(usable[77])
     unusable = [(None, [9] * 6), (900, None), (901, [9000, None])]
     asking = usable[:5] + usable[6:-1:3]
-    queries, vectors = (spark.createDataFrame(rows + unusable, VECTORS) for rows in (asking, usable))
-    assert tuples(top_inner_products(queries, vectors, 3)) == list(top_by_scoring_all(asking, usable, 3))
+    tables = (spark.createDataFrame(rows + unusable, VECTORS) for rows in (asking, usable))
+    assert tuples(top_inner_products(*tables, 3)) == list(top_by_scoring_all(asking, usable, 3))
 
 
 @pytest.mark.parametrize("rows", [[], [(1, [1, 2]), (2, [-3, -1])]])
 def test_fewer_candidates_than_asked_for_are_all_returned(spark, rows):
     vectors = spark.createDataFrame(rows, VECTORS)
-    assert tuples(top_inner_products(vectors, vectors, 5)) == list(top_by_scoring_all(rows, rows, 5))
+    found = tuples(top_inner_products(vectors, vectors, 5))
+    assert found == list(top_by_scoring_all(rows, rows, 5))
 
 
 def test_the_bounds_spare_nearly_all_exact_products(monkeypatch):
@@ -53,7 +55,7 @@ def test_the_bounds_spare_nearly_all_exact_products(monkeypatch):
     lengths = np.linalg.norm(matrix, axis=1)
     block = pa.table({"vec_id": range(4000), "vector": matrix.tolist(), "length": lengths})
     monkeypatch.setattr(
-        vector_search, "_exact_products", lambda *pairs: taken.append(len(pairs[1])) or exact(*pairs)
+        vector_search, "_exact_products", lambda *args: taken.append(len(args[1])) or exact(*args)
     )
     search = vector_search._BlockSearch(np.eye(16)[:, :8], 5, skip_own=True)
     (found,) = search._search(block[:50].append_column("floor", [[-math.inf] * 50]), block)
