@@ -26,7 +26,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep each group's smallest id, once. Rows without words or without an id belong to no group."""
+    """Keep each group's smallest id, once. Rows without words or without an id are in no group."""
     return NearDuplicates().drop(docs)
 
 
