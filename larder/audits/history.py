@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.functions.times import DAY_SECONDS, period_number
+from larder.jobs.gold import UNIQUE_KEY
 from larder.operators.frames import union_all
 from larder.operators.keys import KEY_ROWS, key_counts
 from larder.operators.rules import count_violations
@@ -134,12 +135,18 @@ def mart_differences(orders: DataFrame, lines: DataFrame, catalog: DataFrame) ->
 
 
 def mart_rule_breaks(silver: Layer) -> DataFrame:
-    """Per mart and rule: the rows that would break it, and those that break no earlier rule."""
+    """Per mart and rule: the rows that would break it, and those that break no earlier rule.
+
+    The rules are in the gold job's order: nulls, then the key, then value ranges.
+    """
     sources = {spec.name: silver.read(spec.name) for spec in HISTORY_TABLES}
 
     def breaks(mart: Mart) -> DataFrame:
-        rows = mart.of(sources).withColumn(LOADED_AT, F.current_timestamp())
-        counts = count_violations(rows, mart.spec.rules)
+        is_repeated = F.count("*").over(Window.partitionBy(*mart.spec.key)) > 1
+        added = {LOADED_AT: F.current_timestamp(), UNIQUE_KEY.broken_when: is_repeated}
+        no_nulls, *ranges = mart.spec.rules
+        rows = mart.of(sources).withColumns(added)
+        counts = count_violations(rows, [no_nulls, UNIQUE_KEY, *ranges])
         return counts.select(F.lit(mart.spec.name).alias("mart"), "*")
 
     return union_all(map(breaks, MARTS))

@@ -12,17 +12,21 @@ from larder.operators.gates import SAMPLE_ROWS
 from larder.operators.keys import KEY_ROWS, flag_orphans, key_counts
 from larder.operators.rules import FAILED_RULES, count_violations, invalid_rows
 from larder.plans.silver import (
+    CATALOG,
     LINES,
     ORDERS,
     PRIOR_LINES,
     SOURCE_TEXT,
     TRAIN_LINES,
     combined_lines,
+    product_catalog,
     typed,
     typed_orders,
 )
 from larder.registry import query
 from larder.schemas import (
+    AISLES_FILE,
+    DEPARTMENTS_FILE,
     GAP_CAP_DAYS,
     LINE_COLUMNS,
     LOADED_AT,
@@ -55,6 +59,14 @@ def sample_line_violations(lines: DataFrame) -> DataFrame:
     return samples.join(totals, rule).select(*rule, "sample_no", "bad_rows", *LINE_COLUMNS)
 
 
+def catalog_rule_breaks(catalog: DataFrame) -> DataFrame:
+    """``count_violations`` of a joined catalog, with the one column that each rule is about."""
+    columns = F.lit([column for rule in CATALOG.rules for column, _ in rule.blames])
+    column = F.element_at(columns, F.col("rule_no")).alias("column_name")
+    counts = count_violations(catalog, CATALOG.rules)
+    return counts.select("rule_no", "rule_name", column, "bad_rows", "first_failures")
+
+
 def repeated_line_keys(lines: DataFrame) -> DataFrame:
     """Each key with several lines. One version means harmless copies, more mean a conflict."""
     return (
@@ -127,6 +139,13 @@ def rule_violation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@query
+def catalog_violation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of the load's joined product catalog break each rule, column by column."""
+    text = map(Dataset(spark, data_dir).text, (PRODUCTS_FILE, AISLES_FILE, DEPARTMENTS_FILE))
+    return catalog_rule_breaks(product_catalog(*text))
+
+
 @query
 def violation_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to five example lines for each line rule that the load breaks."""

@@ -22,6 +22,7 @@ from larder.schemas import (
     FileLayout,
 )
 from larder.sources.dataset import Dataset
+from larder.sources.landing import LandingFolder
 
 CAST_OUTCOMES = ("null_values", "not_numeric", "overflowed", "truncated", "exact_values")
 
@@ -106,7 +107,11 @@ def _cast_outcome(name: str) -> Column:
 @query
 def csv_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered lines with too few or too many fields, for the sender to repair."""
-    return malformed_lines(Dataset(spark, data_dir).landing)
+    landing = Dataset(spark, data_dir).landing
+    found = malformed_lines(landing.lines())
+    if isinstance(landing, LandingFolder):
+        return malformed_lines(landing.numbered_lines(found))
+    return found
 
 
 @query

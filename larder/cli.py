@@ -19,8 +19,10 @@ from larder.jobs.bronze import ingest_bronze
 from larder.jobs.gold import run_gold
 from larder.jobs.incremental import apply_increment
 from larder.jobs.merges import merge_baskets, track_products, upsert_orders
-from larder.jobs.raw_audit import audit_raw_files
+from larder.jobs.nightly import apply_load
+from larder.jobs.raw_audit import audit_raw_files, uncounted_deliveries, warn_of_uncounted
 from larder.jobs.refresh import COMPLETE, Lakehouse, Refresh
+from larder.jobs.scheduled import read_manifest, run_scheduled_load
 from larder.jobs.silver import audit_silver, read_text_table, run_silver
 from larder.jobs.warehouse import MANIFEST, export_star_schema
 from larder.models.reorder import reorder_examples, score_reorders, train_reorder_model
@@ -36,9 +38,10 @@ from larder.schemas import (
     TRAIN_FILE,
     FileLayout,
 )
-from larder.settings import SESSION_OPTIONS
-from larder.sources.landing import read_landing
-from larder.sources.layers import Layer
+from larder.settings import SESSION_OPTIONS, session_defaults
+from larder.sources.dataset import DELIVERY_SETTING
+from larder.sources.landing import Landing, read_landing
+from larder.sources.layers import DeliveryChoiceError, Layer
 from larder.sources.scratch import materialize, temporary_scratch
 from larder.sources.snapshots import Snapshots
 from larder.streaming import marts as mart_streams
@@ -54,6 +57,7 @@ FOLDERS = {
     "bronze": "the text tables",
     "silver": "the typed tables",
     "gold": "the marts",
+    "warehouse": "the published marts and their manifest",
     "models": "the saved models",
     "data": "the input tables, or a root with landing, bronze and silver folders",
     "target": "the tables that this job keeps",
@@ -91,7 +95,9 @@ class Commands:
 
     def audit_raw(self) -> bool:
         """Check that each delivery has its files, headers and declared row counts."""
-        report = audit_raw_files(self._landing(), check_row_counts=not self.options.skip_row_counts)
+        counted = not self.options.skip_row_counts
+        report = materialize(audit_raw_files(self._landing(), check_row_counts=counted))
+        warn_of_uncounted(uncounted_deliveries(report))
         return _show(report, failed=F.col("status") != OK)
 
     def bronze(self) -> bool:
@@ -109,8 +115,8 @@ class Commands:
 
     def audit_silver(self) -> bool:
         """Check the keys and foreign keys of the stored typed tables."""
-        report = audit_silver(self._typed(self.options.delivery), strict=self.options.strict)
-        return _show(report, failed=~F.col("passed"))
+        silver = self._typed(self.options.delivery, released=False)
+        return _show(audit_silver(silver, strict=self.options.strict), failed=~F.col("passed"))
 
     def gold(self) -> bool:
         """Build, check and store the five marts."""
@@ -119,16 +125,29 @@ class Commands:
 
     def refresh(self) -> bool:
         """Take every delivery from its files to the marts. Run it again to resume after a stop."""
-        lakehouse = Lakehouse(*map(self._layer, ("bronze", "silver", "gold")))
-        report = Refresh(self._landing(), lakehouse).run()
+        report = Refresh(self._landing(), self._lakehouse()).run()
         return _show(report, failed=F.col("outcome") != COMPLETE)
 
+    def load_warehouse(self) -> bool:
+        """Refresh, then publish the marts of all deliveries that passed and reconcile them."""
+        warehouse = self._layer("warehouse")
+        report = run_scheduled_load(self._landing(), self._lakehouse(), warehouse)
+        _show(read_manifest(warehouse))
+        return _show(report, failed=F.col("outcome") != COMPLETE)
+
+    def nightly(self) -> bool:
+        """Merge one delivery into the kept tables, rebuild the marts and publish what changed."""
+        load, initial = self._text(REQUIRED_FILES), self._typed(self.options.base_delivery)
+        series = (self._snapshots("nightly", folder) for folder in ("silver", "gold"))
+        return _show(apply_load(load, initial, *series).groupBy("mart", "change_type").count())
+
     def merge(self) -> bool:
         """Merge one delivery into the next snapshot of the orders, baskets or product versions."""
         merge, layouts, initial = MERGES[self.options.name]
         bronze = self._text(layouts)
         text = (read_text_table(bronze, layout) for layout in layouts)
-        merged = merge(self._snapshots(self.options.name), *text, self._typed().read(initial.name))
+        base = self._typed(self.options.base_delivery).read(initial.name)
+        merged = merge(self._snapshots(self.options.name), *text, base)
         log.info("The new snapshot has %d rows", merged.count())
         return True
 
@@ -147,12 +166,12 @@ class Commands:
         """Feed the text tables through a streaming job, from where it last stopped."""
         build, layouts = STREAMS[self.options.name]
         if build is mart_streams.track_product_sales:
-            build = partial(build, catalog=self._typed().read(CATALOG.name))
+            catalog = self._typed(self.options.base_delivery).read(CATALOG.name)
+            build = partial(build, catalog=catalog)
         streams = (text_stream(self._layer("bronze"), layout) for layout in layouts)
         job = build(*streams, target=self._layer("target"))
         if self.options.every:
-            job.start(self.options.every)
-            self.spark.streams.awaitAnyTermination()
+            job.keep_running(self.options.every)
         else:
             log.info("Caught up; the result has %d rows", job.catch_up().count())
         return True
@@ -174,15 +193,19 @@ class Commands:
 
     def query(self) -> bool:
         """Run a named query, and store its result in --target or show its first rows."""
-        name = self.options.name
-        result = named_queries()[name](self.spark, self.options.data)
+        name, delivery = self.options.name, self.options.delivery
+        with session_defaults(self.spark, {} if delivery is None else {DELIVERY_SETTING: delivery}):
+            result = named_queries()[name](self.spark, self.options.data)
         if self.options.target is None:
             return _show(result)
         log.info("%s: %d rows written", name, self._layer("target").write(name, result).count())
         return True
 
-    def _landing(self) -> DataFrame:
-        return read_landing(self.spark, self.options.landing)
+    def _landing(self) -> Landing:
+        return read_landing(self.spark, self.options.landing, dict(self.options.expect))
+
+    def _lakehouse(self) -> Lakehouse:
+        return Lakehouse(*map(self._layer, ("bronze", "silver", "gold")))
 
     def _layer(self, folder: str) -> Layer:
         root = getattr(self.options, folder)
@@ -190,16 +213,17 @@ class Commands:
             raise FileNotFoundError(f"This call needs --{folder}.")
         return Layer(self.spark, root, self.options.format)
 
-    def _snapshots(self, series: str) -> Snapshots:
-        folder = self._layer("target").location("snapshots") / series
+    def _snapshots(self, series: str, within: str = "target") -> Snapshots:
+        folder = self._layer(within).location("snapshots") / series
         return Snapshots(self.spark, folder.path, self.options.format)
 
     def _text(self, layouts: Sequence[FileLayout]) -> Layer:
         tables = [layout.table_name for layout in layouts]
         return self._layer("bronze").of_delivery(tables, self.options.delivery)
 
-    def _typed(self, delivery: int | None = None) -> Layer:
-        return self._layer("silver").of_delivery([spec.name for spec in HISTORY_TABLES], delivery)
+    def _typed(self, delivery: int | None, released: bool = True) -> Layer:
+        tables = [spec.name for spec in HISTORY_TABLES]
+        return self._layer("silver").of_delivery(tables, delivery, released=released)
 
     def _history(self) -> list[DataFrame]:
         silver = self._typed(self.options.delivery)
@@ -217,6 +241,7 @@ def build_parser() -> ArgumentParser:
         optional: Sequence[str] = (),
         switch: str | None = None,
         one_delivery: bool = False,
+        base_delivery: bool = False,
     ) -> ArgumentParser:
         name = run.__name__.replace("_", "-")
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
@@ -229,7 +254,14 @@ def build_parser() -> ArgumentParser:
         if switch:
             command.add_argument(f"--{switch}", action="store_true", help=SWITCHES[switch])
         if one_delivery:
-            command.add_argument("--delivery", type=int, help="the one to read, if not the latest")
+            command.add_argument("--delivery", type=int, help="the one to read, among several")
+        if base_delivery:
+            about = "the silver delivery to build on, if there are several"
+            command.add_argument("--base-delivery", type=int, help=about)
+        if "landing" in folders:
+            about = "the rows of a file whose sender declares none; may be repeated"
+            repeated = {"action": "append", "default": [], "metavar": "FILE=ROWS"}
+            command.add_argument("--expect", type=_expected_rows, help=about, **repeated)
         command.add_argument("--format", default="parquet", help="parquet, orc or delta")
         return command
 
@@ -239,17 +271,19 @@ def build_parser() -> ArgumentParser:
     add(Commands.audit_silver, "silver", switch="strict", one_delivery=True)
     add(Commands.gold, "silver", "gold", switch="strict", one_delivery=True)
     add(Commands.refresh, "landing", "bronze", "silver", "gold")
-    merge = add(Commands.merge, "bronze", "silver", "target", one_delivery=True)
+    add(Commands.load_warehouse, "landing", "bronze", "silver", "gold", "warehouse")
+    add(Commands.nightly, "bronze", "silver", "gold", one_delivery=True, base_delivery=True)
+    merge = add(Commands.merge, "bronze", "silver", "target", one_delivery=True, base_delivery=True)
     merge.add_argument("name", choices=MERGES)
     increment = add(Commands.increment, "silver", "target", one_delivery=True)
     increment.add_argument("--id", required=True, help="a name for the load, to apply it only once")
     add(Commands.export, "silver", "target", one_delivery=True)
     add(Commands.train, "silver", "models", one_delivery=True)
     add(Commands.score, "silver", "models", "target", one_delivery=True)
-    stream = add(Commands.stream, "bronze", "target", optional=["silver"])
+    stream = add(Commands.stream, "bronze", "target", optional=["silver"], base_delivery=True)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--every", help='keep running, with a batch each "1 minute" or so')
-    query = add(Commands.query, "data", optional=["target"])
+    query = add(Commands.query, "data", optional=["target"], one_delivery=True)
     query.add_argument("name", choices=named_queries(), metavar="NAME", help="see 'larder list'")
     commands.add_parser("list", help="List the named queries.")
     return parser
@@ -273,11 +307,18 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except DataQualityError as error:
         log.error("%s", error)
         return 1
-    except FileNotFoundError as error:
+    except (FileNotFoundError, DeliveryChoiceError) as error:
         log.error("%s", error)
         return 2
 
 
+def _expected_rows(option: str) -> tuple[str, int]:
+    name, _, rows = option.partition("=")
+    if name not in (layout.file_name for layout in REQUIRED_FILES):
+        raise ValueError(f"{name} is not a required file.")
+    return name, int(rows)
+
+
 def _show(report: DataFrame, failed: Column | None = None) -> bool:
     """Print a report's first rows, and tell whether none of its rows has ``failed``."""
     if failed is None:

@@ -2,30 +2,27 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from larder import __version__
 from larder.jobs.publishing import run_time
 from larder.jobs.raw_audit import file_findings
 from larder.operators.frames import list_rows, top_per_group, union_all
 from larder.operators.gates import SAMPLE_ROWS, enforce
 from larder.parallel import together
-from larder.plans.bronze import (
-    FILE_KEY,
-    LOADED,
-    MISSING_FILE,
-    bronze_table,
-    inspect_files,
-    rejected_lines,
-)
+from larder.plans.bronze import LOADED, MISSING_FILE, bronze_table, inspect_files, rejected_lines
 from larder.registry import query
 from larder.schemas import (
+    DELIVERY,
+    FILE_KEY,
     LOADED_AT,
     ORDERS_FILE,
     PRIOR_FILE,
@@ -35,12 +32,14 @@ from larder.schemas import (
     FileLayout,
 )
 from larder.sources.dataset import Dataset
-from larder.sources.layers import Layer
+from larder.sources.landing import Landing, as_landing
+from larder.sources.layers import Layer, only_deliveries
 from larder.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
 REJECTED_LINES = "rejected_lines"
+INSPECTED_FILES = "inspected_files"
 
 
 @dataclass(frozen=True)
@@ -52,39 +51,104 @@ class Ingestion:
     rejected_lines: DataFrame
 
 
+@dataclass(frozen=True)
+class Inspection:
+    """A landing with the stored ``inspect_files`` of some layouts, and those rows by delivery."""
+
+    landing: Landing
+    layouts: Sequence[FileLayout]
+    files: DataFrame
+    deliveries: Mapping[int, Mapping[str, Row]]
+
+    @classmethod
+    def of(
+        cls, landing: Landing, bronze: Layer, layouts: Sequence[FileLayout] = REQUIRED_FILES
+    ) -> Inspection:
+        """Inspect the files. The findings on a landing folder are kept in the bronze layer.
+
+        A later run then scans only the deliveries in which a file's size or time has changed.
+        """
+        versions = landing.versions()
+        if versions is None:
+            files = materialize(inspect_files(landing.lines(), layouts))
+        else:
+            versions = {number: fingerprint(layouts, text) for number, text in versions.items()}
+            files = _inspect_changed(landing, versions, bronze, layouts)
+        facts = F.struct("checksum", "declared_rows", "audit_status", "load_status")
+        by_name = F.map_from_entries(F.collect_list(F.struct("file_name", facts)))
+        listed = list_rows(files.groupBy(DELIVERY).agg(by_name), [DELIVERY])
+        return cls(landing, layouts, files, dict(listed))
+
+    def rejected_lines(self, deliveries: Sequence[int]) -> DataFrame:
+        """The lines that got these deliveries' rejected files their status."""
+        files = only_deliveries(deliveries, self.files)
+        return _rejected_lines(self.landing.only(deliveries), files, self.layouts)
+
+    def rejections(self, deliveries: Sequence[int]) -> DataFrame:
+        """Every reason why a file of these deliveries isn't loaded: bad lines, or its absence."""
+        statuses = self.files.select(*FILE_KEY, F.col("load_status").alias("status"))
+        missing = only_deliveries(deliveries, statuses).where(F.col("status") == MISSING_FILE)
+        return self.rejected_lines(deliveries).unionByName(missing, allowMissingColumns=True)
+
+    def with_rejected_files(self) -> list[int]:
+        return [
+            delivery
+            for delivery, files in self.deliveries.items()
+            if any(file.load_status != LOADED for file in files.values())
+        ]
+
+    def load(
+        self, layout: FileLayout, deliveries: Sequence[int], bronze: Layer, stamp: Column
+    ) -> DataFrame:
+        """Store these deliveries' loadable files of a layout, and return its whole text table.
+
+        A file whose content is stored already is left alone, so streams don't meet it as new.
+        """
+        files = {delivery: self.deliveries[delivery][layout.file_name] for delivery in deliveries}
+        loadable = {n: str(f.checksum) for n, f in files.items() if f.load_status == LOADED}
+        table = layout.table_name
+        due = sorted(delivery for delivery, _ in loadable.items() - bronze.seals(table).items())
+        records = bronze_table(self.landing.lines(), self.files, layout, stamp)
+        if due or not bronze.location(table).exists():
+            log.info("%s: loading deliveries %s", table, due)
+            bronze.write_deliveries(table, records, due)
+            bronze.seal(table, loadable)
+        return bronze.read(table, records.schema)
+
+
+def fingerprint(*facts: object) -> str:
+    """A short text that changes with any of these facts, and with the library's version."""
+    return hashlib.sha256(repr((__version__, *facts)).encode()).hexdigest()
+
+
 def ingest_bronze(
-    landing: DataFrame,
+    landing: Landing | DataFrame,
     bronze: Layer,
     layouts: Sequence[FileLayout] = REQUIRED_FILES,
     *,
     strict: bool = False,
     loaded_at: datetime | None = None,
 ) -> Ingestion:
-    """Check every file, then overwrite its delivery's partition of its bronze table.
+    """Check every file, then overwrite its delivery's partition of its table, if it has changed.
 
     One bad line rejects its file and no other. Nothing is written for a rejected file, and up to
     five of its bad lines go to the layer's quarantine. In strict mode any rejected or missing file
-    raises before anything is written.
+    raises before any table is written.
     """
-    files = materialize(inspect_files(landing, layouts))
-    if strict:
-        enforce([file_findings(rejections(landing, files, layouts))])
-    stamp = run_time(loaded_at)
-    is_loaded = F.col("load_status") == LOADED
-    accepted = list_rows(files.where(is_loaded).select(*FILE_KEY))
-
-    def load(layout: FileLayout) -> DataFrame:
-        deliveries = [delivery for delivery, name in accepted if name == layout.file_name]
-        log.info("%s: loading deliveries %s", layout.table_name, deliveries)
-        records = bronze_table(landing, files, layout, stamp)
-        bronze.write_deliveries(layout.table_name, records, deliveries)
-        return bronze.read(layout.table_name, records.schema)
+    inspection, stamp = Inspection.of(as_landing(landing), bronze, layouts), run_time(loaded_at)
+    faulty = inspection.with_rejected_files()
+    if strict and faulty:
+        enforce([file_findings(inspection.rejections(faulty))])
 
     def keep_examples() -> DataFrame:
-        return bronze.quarantine.write(REJECTED_LINES, rejection_examples(landing, files, layouts))
+        examples = _first_few(inspection.rejected_lines(faulty))
+        return bronze.quarantine.write(REJECTED_LINES, examples)
 
-    examples, *tables = together(bronze.spark, keep_examples, *(partial(load, x) for x in layouts))
-    report = files.select(
+    deliveries = list(inspection.deliveries)
+    loads = (partial(inspection.load, layout, deliveries, bronze, stamp) for layout in layouts)
+    examples, *tables = together(bronze.spark, keep_examples, *loads)
+    is_loaded = F.col("load_status") == LOADED
+    report = inspection.files.select(
         *FILE_KEY,
         "table_name",
         F.col("load_status").alias("status"),
@@ -93,21 +157,26 @@ def ingest_bronze(
     return Ingestion(report, dict(zip((x.table_name for x in layouts), tables)), examples)
 
 
-def rejection_examples(
-    landing: DataFrame, files: DataFrame, layouts: Sequence[FileLayout] = REQUIRED_FILES
+def _inspect_changed(
+    landing: Landing, versions: Mapping[int, str], bronze: Layer, layouts: Sequence[FileLayout]
 ) -> DataFrame:
-    """The first few bad lines of each of the rejected ``files``, numbered in ``sample_no``."""
-    bad = rejected_lines(landing, files, layouts)
-    return top_per_group(bad, FILE_KEY, ["line_no"], SAMPLE_ROWS, "sample_no")
+    known = [number for number, _ in versions.items() & bronze.seals(INSPECTED_FILES).items()]
+    parts = [only_deliveries(known, bronze.read(INSPECTED_FILES))] if known else []
+    if known and len(known) == len(versions):
+        return parts[0]
+    parts.append(inspect_files(landing.only(versions.keys() - known).lines(), layouts))
+    files = bronze.write(INSPECTED_FILES, union_all(parts))
+    bronze.seal(INSPECTED_FILES, versions)
+    return files
 
 
-def rejections(
-    landing: DataFrame, files: DataFrame, layouts: Sequence[FileLayout] = REQUIRED_FILES
-) -> DataFrame:
-    """Every reason why one of the ``files`` isn't loaded: its bad lines, or its absence."""
-    statuses = files.select(*FILE_KEY, F.col("load_status").alias("status"))
-    missing = statuses.where(F.col("status") == MISSING_FILE)
-    return rejected_lines(landing, files, layouts).unionByName(missing, allowMissingColumns=True)
+def _rejected_lines(landing: Landing, files: DataFrame, layouts: Sequence[FileLayout]) -> DataFrame:
+    rejected = files.where(F.col("load_status") != LOADED)
+    return rejected_lines(landing.numbered_lines(rejected), rejected, layouts)
+
+
+def _first_few(bad_lines: DataFrame) -> DataFrame:
+    return top_per_group(bad_lines, FILE_KEY, ["line_no"], SAMPLE_ROWS, "sample_no")
 
 
 @query
@@ -138,11 +207,12 @@ def bronze_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five lines that got each rejected file its status, to send back to the sender."""
     landing = Dataset(spark, data_dir).landing
-    return rejection_examples(landing, materialize(inspect_files(landing)))
+    files = materialize(inspect_files(landing.lines()))
+    return _first_few(_rejected_lines(landing, files, REQUIRED_FILES))
 
 
 def _load_files(spark: SparkSession, data_dir: str, *layouts: FileLayout) -> DataFrame:
     wanted = F.col("file_name").isin([layout.file_name for layout in layouts])
-    landing = Dataset(spark, data_dir).landing.where(wanted)
+    landing = Dataset(spark, data_dir).landing.lines().where(wanted)
     ingestion = ingest_bronze(landing, Layer.scratch(spark, "bronze"), layouts)
     return union_all(ingestion.tables.values()).drop(LOADED_AT)

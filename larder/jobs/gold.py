@@ -8,6 +8,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from larder.jobs.publishing import Published, choose, publish, publish_checked, row_counts, run_time
 from larder.operators.gates import check_columns, enforce, findings, rule_findings
@@ -16,7 +17,7 @@ from larder.operators.rules import Rule, TableSpec
 from larder.parallel import map_together
 from larder.plans import gold as marts
 from larder.registry import query
-from larder.schemas import LOADED_AT, scope_of
+from larder.schemas import LOADED_AT, ddl, scope_of
 from larder.sources.dataset import Dataset
 from larder.sources.layers import Layer
 from larder.sources.scratch import cached
@@ -28,7 +29,14 @@ UNIQUE_KEY = Rule("unique_key", _KEY_IS_REPEATED)
 def run_gold(
     silver: Layer, gold: Layer, *, strict: bool = False, built_at: datetime | None = None
 ) -> DataFrame:
-    """Build all five marts, and report each one's rows and how many of them are invalid."""
+    """Build all five marts, and report each one's rows and how many of them are invalid.
+
+    The tables of one delivery replace only that delivery's marts. Those are not released for the
+    warehouse, which takes only what a refresh has passed.
+    """
+    gold = gold.for_delivery(silver.delivery)
+    if silver.delivery is not None:
+        gold.withdraw([silver.delivery])
     tables = build_gold(silver, gold, strict=strict, built_at=built_at).values()
     for table in tables:
         table.log_preview()
@@ -55,7 +63,7 @@ def build_gold(
     """
     chosen = choose(marts.MARTS, names)
     needed = {spec.name for mart in chosen for spec in mart.sources}
-    sources = {name: silver.read(name) for name in needed}
+    sources = dict(zip(needed, map_together(silver.spark, silver.read, needed)))
 
     def store(mart: tuple[DataFrame, TableSpec]) -> Published:
         return publish_mart(*mart, gold, strict=strict)
@@ -69,14 +77,21 @@ def build_gold(
 def cached_marts(
     chosen: Sequence[marts.Mart], sources: Mapping[str, DataFrame], stamp: Column
 ) -> Iterator[list[tuple[DataFrame, TableSpec]]]:
-    """Each mart's stamped rows, which are computed only once for all checks and writes of a block.
+    """Each mart's stamped rows, computed only once for all checks and writes of a block."""
+
+    def declare(mart: marts.Mart) -> tuple[DataFrame, TableSpec]:
+        rows = caches.enter_context(cached(mart.of(sources)))
+        return rows.withColumn(LOADED_AT, stamp), mart.spec
 
-    The caches are declared last to first. The user mart then finds the reorder mart, whose rows it
-    counts, among them, and the lines are joined with their orders once instead of twice.
-    """
     with ExitStack() as caches:
-        built = [(caches.enter_context(cached(m.of(sources))), m.spec) for m in reversed(chosen)]
-        yield [(rows.withColumn(LOADED_AT, stamp), spec) for rows, spec in reversed(built)]
+        yield [declare(mart) for mart in chosen]
+
+
+def whole_mart(gold: Layer, spec: TableSpec) -> DataFrame:
+    """All rows of a stored mart, the quarantined ones too, without the build time."""
+    schema = StructType.fromDDL(ddl(spec.columns))
+    valid, invalid = (layer.read(spec.name, schema) for layer in (gold, gold.quarantine))
+    return valid.unionByName(invalid).drop(LOADED_AT)
 
 
 def publish_mart(rows: DataFrame, spec: TableSpec, gold: Layer, *, strict: bool) -> Published:
@@ -95,10 +110,11 @@ def mart_checks(rows: DataFrame, spec: TableSpec) -> list[DataFrame]:
     """A mart's checks in order: nulls, then the key, then value ranges."""
     scope = scope_of(rows)
     no_nulls, *ranges = spec.rules
+    hidden = [LOADED_AT]
     return [
-        rule_findings(rows, spec.name, [no_nulls], scope),
+        rule_findings(rows, spec.name, [no_nulls], scope, hidden),
         findings(duplicate_keys(rows, [*scope, *spec.key]), spec.name, UNIQUE_KEY.name, scope),
-        rule_findings(rows, spec.name, ranges, scope),
+        rule_findings(rows, spec.name, ranges, scope, hidden),
     ]
 
 
@@ -111,35 +127,35 @@ def gold_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def gold_user_behavior(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's order count, basket size, reorder rate and timing habits."""
-    return _whole_mart(spark, data_dir, marts.USER_BEHAVIOR)
+    return _build(spark, data_dir, marts.USER_BEHAVIOR)
 
 
 @query
 def gold_reorder_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often, how early in the cart and how recently each user bought each product."""
-    return _whole_mart(spark, data_dir, marts.REORDER_FEATURES)
+    return _build(spark, data_dir, marts.REORDER_FEATURES)
 
 
 @query
 def gold_product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sold product's lines, orders, reorder rate and cart position."""
-    return _whole_mart(spark, data_dir, marts.PRODUCT_PERFORMANCE)
+    return _build(spark, data_dir, marts.PRODUCT_PERFORMANCE)
 
 
 @query
 def gold_retention_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's number of past orders and retention segment."""
-    return _whole_mart(spark, data_dir, marts.RETENTION_METRICS)
+    return _build(spark, data_dir, marts.RETENTION_METRICS)
 
 
 @query
 def gold_temporal_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of orders per day of week and hour of day."""
-    return _whole_mart(spark, data_dir, marts.TEMPORAL_VOLUME)
+    return _build(spark, data_dir, marts.TEMPORAL_VOLUME)
 
 
-def _whole_mart(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
+def _build(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     """Store one mart in a new layer, and return all its rows, the quarantined ones too."""
     silver, gold = Dataset(spark, data_dir).silver, Layer.scratch(spark, "gold")
-    mart = build_gold(silver, gold, [spec.name])[spec.name]
-    return mart.rows.unionByName(mart.quarantined.select(*spec.columns)).drop(LOADED_AT)
+    build_gold(silver, gold, [spec.name])
+    return whole_mart(gold, spec)

@@ -1,4 +1,8 @@
-"""Keeping the reorder features current from newly loaded rows, without rereading earlier lines."""
+"""Keeping the reorder features current from newly loaded rows.
+
+Only what an increment touches is joined and summed. Its keys are counted, and broadcast if they are
+few, so the earlier orders and the mart are filtered where they lie and pass through no shuffle.
+"""
 
 from __future__ import annotations
 
@@ -6,54 +10,97 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.times import utc_month
-from larder.parallel import together
+from larder.operators.frames import key_set, top_per_group
+from larder.parallel import map_together
 from larder.plans.baskets import prior_lines
-from larder.plans.gold import REORDER_FEATURES, reorder_totals, with_reorder_ratios
-from larder.plans.merges import CHANGE_TYPE, add_reorder_totals
+from larder.plans.gold import REORDER_FEATURES, USER_PRODUCT, reorder_totals, with_reorder_ratios
+from larder.plans.merges import CHANGE_TYPE, add_reorder_totals, with_change_type
 from larder.registry import query
 from larder.schemas import LINE_COLUMNS, LOADED_AT
 from larder.sources.dataset import Dataset
+from larder.sources.scratch import materialize
 from larder.sources.snapshots import Snapshots
 
-# Besides the mart, a snapshot holds its own increment's orders and the lines still without one.
+# Besides the mart, a snapshot holds its own increment's orders and lines, and all lines that are
+# still without an order.
 NEW_ORDERS = "new_orders"
+NEW_LINES = "new_lines"
 WAITING_LINES = "waiting_lines"
 
+_ORDER_FACTS = ("order_id", "user_id", "order_number")
+
 
 def apply_increment(
     snapshots: Snapshots, increment_id: str, orders: DataFrame, lines: DataFrame
 ) -> DataFrame:
     """Add newly loaded orders and lines to the stored mart, and return the mart.
 
-    A line counts once both it and its order have arrived, in whichever order. The mart and the
-    waiting lines are committed together under ``increment_id``, and an id that was committed before
-    is not applied again.
+    A line counts once both it and its order have arrived, in whichever order. Of a resent order,
+    the version loaded last counts, for its earlier lines too. All tables are committed together
+    under ``increment_id``, and an id that was committed before is not applied again.
     """
     if not snapshots.has_label(increment_id):
-        _commit(snapshots, increment_id, orders, lines)
+        number = len(snapshots.committed())
+        orders = _latest(orders.select(*_ORDER_FACTS, LOADED_AT, F.lit(number).alias("load_no")))
+        lines = prior_lines(lines).select(*LINE_COLUMNS, "source_set")
+        with snapshots.next(increment_id) as snapshot:
+            orders = snapshot.write(NEW_ORDERS, orders)
+            totals, waiting = _update(snapshots, orders, lines) if number else _start(orders, lines)
+            mart = with_reorder_ratios(totals)
+            tables = {REORDER_FEATURES.name: mart, WAITING_LINES: waiting, NEW_LINES: lines}
+            map_together(snapshots.spark, lambda table: snapshot.write(*table), tables.items())
     mart = snapshots.latest().read(REORDER_FEATURES.name)
     return mart.select(*(c for c in REORDER_FEATURES.columns if c != LOADED_AT), CHANGE_TYPE)
 
 
-def _commit(snapshots: Snapshots, increment_id: str, orders: DataFrame, lines: DataFrame) -> None:
-    new_orders = known_orders = orders.select("order_id", "user_id", "order_number")
-    open_lines = prior_lines(lines).select(*LINE_COLUMNS, "source_set")
-    previous = snapshots.latest()
-    if previous:
-        known_orders = new_orders.unionByName(snapshots.read_all(NEW_ORDERS))
-        open_lines = open_lines.unionByName(previous.read(WAITING_LINES))
-
-    added = reorder_totals(known_orders, open_lines)
-    stored = previous.read(REORDER_FEATURES.name) if previous else added.limit(0)
-    mart = with_reorder_ratios(add_reorder_totals(stored, added))
-    waiting = open_lines.join(known_orders, "order_id", "left_anti")
-    with snapshots.next(increment_id) as snapshot:
-        together(
-            snapshots.spark,
-            lambda: snapshot.write(REORDER_FEATURES.name, mart),
-            lambda: snapshot.write(WAITING_LINES, waiting),
-            lambda: snapshot.write(NEW_ORDERS, new_orders),
-        )
+def _start(orders: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The totals and the waiting lines after a first increment."""
+    totals = reorder_totals(orders, lines).withColumn(CHANGE_TYPE, F.lit("inserted"))
+    return totals, lines.join(orders, "order_id", "left_anti")
+
+
+def _update(
+    snapshots: Snapshots, orders: DataFrame, lines: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The totals and the waiting lines after a later increment."""
+    previous, history = snapshots.latest(), snapshots.read_all(NEW_ORDERS)
+    open_lines = lines.unionByName(previous.read(WAITING_LINES))
+    order_ids = key_set(orders.select("order_id").union(open_lines.select("order_id")))
+    earlier = materialize(_latest(history.join(order_ids, "order_id", "left_semi")))
+    current = materialize(_latest(earlier.unionByName(orders)))
+    added = materialize(reorder_totals(current, open_lines))
+    stored = previous.read(REORDER_FEATURES.name).select(*added.columns)
+
+    keys = key_set(added.select(*USER_PRODUCT))
+    before, untouched = (stored.join(keys, keys.columns, how) for how in ("left_semi", "left_anti"))
+    totals = with_change_type(add_reorder_totals(before, added), before)
+    totals = totals.unionByName(untouched.withColumn(CHANGE_TYPE, F.lit("unchanged")))
+
+    # A greatest order number can't be taken back, so the users of amended orders are summed anew.
+    users = key_set(_users_of_amended_orders(earlier, current))
+    if not users.isEmpty():
+        all_lines = snapshots.read_all(NEW_LINES).unionByName(lines)
+        restated = _totals_of(users, history.unionByName(orders), all_lines)
+        restated = with_change_type(restated, stored.join(users, "user_id", "left_semi"))
+        totals = totals.join(users, "user_id", "left_anti").unionByName(restated)
+    return totals, open_lines.join(current, "order_id", "left_anti")
+
+
+def _latest(versions: DataFrame) -> DataFrame:
+    newest_first = [F.desc(name) for name in (LOADED_AT, "load_no", "user_id", "order_number")]
+    return top_per_group(versions, ["order_id"], newest_first, 1).drop("rank_no")
+
+
+def _users_of_amended_orders(earlier: DataFrame, current: DataFrame) -> DataFrame:
+    both = earlier.alias("was").join(current.alias("now"), "order_id")
+    amended = both.where("was.user_id != now.user_id OR was.order_number != now.order_number")
+    return amended.selectExpr("explode(array(was.user_id, now.user_id)) AS user_id")
+
+
+def _totals_of(users: DataFrame, versions: DataFrame, lines: DataFrame) -> DataFrame:
+    ever_theirs = key_set(versions.join(users, "user_id", "left_semi").select("order_id"))
+    orders, lines = (rows.join(ever_theirs, "order_id", "left_semi") for rows in (versions, lines))
+    return reorder_totals(_latest(orders).join(users, "user_id", "left_semi"), lines)
 
 
 @query

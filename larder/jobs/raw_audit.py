@@ -2,28 +2,41 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.operators.frames import list_values
 from larder.operators.gates import enforce, findings
-from larder.plans.bronze import FILE_KEY, OK, inspect_files
+from larder.plans.bronze import OK, inspect_files
 from larder.registry import query
-from larder.schemas import REQUIRED_FILES
+from larder.schemas import DELIVERY, FILE_KEY, REQUIRED_FILES
 from larder.sources.dataset import Dataset
+from larder.sources.landing import Landing, as_landing
 from larder.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 
 def audit_raw_files(
-    landing: DataFrame, *, check_row_counts: bool = True, strict: bool = False
+    landing: Landing | DataFrame, *, check_row_counts: bool = True, strict: bool = False
 ) -> DataFrame:
-    """The status of each delivery's required files. Strict mode raises unless all are ok."""
-    if not check_row_counts:
-        landing = landing.withColumn("declared_rows", F.lit(None).cast("bigint"))
-    report = audit_report(inspect_files(landing))
+    """The status of each delivery's required files. Strict mode raises unless all are ok.
+
+    Without row counts, only the first line of each file is read, and both counts are null.
+    """
+    landing = as_landing(landing)
+    if check_row_counts:
+        report = audit_report(inspect_files(landing.lines()))
+    else:
+        unknown = F.lit(None).cast("bigint")
+        files = inspect_files(landing.headers().withColumn("declared_rows", unknown))
+        report = audit_report(files).withColumn("observed_rows", unknown)
     if strict:
         report = materialize(report)
+        warn_of_uncounted(uncounted_deliveries(report))
         enforce([file_findings(report.where(F.col("status") != OK))])
     return report
 
@@ -34,6 +47,17 @@ def audit_report(files: DataFrame) -> DataFrame:
     return files.select(*FILE_KEY, "declared_rows", "observed_rows", status)
 
 
+def uncounted_deliveries(report: DataFrame) -> list[int]:
+    """The deliveries with a file that passed the audit without a row count to hold it against."""
+    return list_values(report.where(f"status = '{OK}' AND declared_rows IS NULL"), DELIVERY)
+
+
+def warn_of_uncounted(deliveries: Sequence[int]) -> None:
+    """Without a count, a file that was cut off at a line end looks whole."""
+    if deliveries:
+        log.warning("No row count was checked for some files of the deliveries %s", deliveries)
+
+
 def file_findings(offenders: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Rows with a ``file_name`` and a ``status`` as a check, in the order of the required files."""
     names = F.lit([layout.file_name for layout in REQUIRED_FILES])

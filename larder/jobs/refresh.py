@@ -7,41 +7,48 @@ written for it.
 A refresh can be stopped at any point and started again. Once a table or a gate's verdict is
 completely written, it is sealed with a fingerprint of each delivery's files. A later run skips what
 bears the seal of its own input and overwrites the rest, so it also builds only new and changed
-deliveries.
+deliveries. Other jobs see a delivery's silver and gold tables only once it has passed their gates.
 """
 
 from __future__ import annotations
 
-import hashlib
 import logging
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass
 from datetime import datetime
-from itertools import groupby
-from operator import itemgetter
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from larder import __version__
-from larder.jobs.bronze import rejections
+from larder.jobs.bronze import Inspection, fingerprint
 from larder.jobs.gold import cached_marts, mart_checks
 from larder.jobs.publishing import run_time
-from larder.jobs.raw_audit import audit_report, file_findings
-from larder.operators.frames import list_rows, list_values, union_all
+from larder.jobs.raw_audit import audit_report, file_findings, warn_of_uncounted
+from larder.jobs.silver import parsed_once
+from larder.operators.frames import list_rows, union_all
 from larder.operators.gates import first_failures, rule_findings
 from larder.operators.rules import TableSpec
 from larder.parallel import map_together
-from larder.plans.bronze import OK, bronze_table, inspect_files
+from larder.plans.bronze import OK
 from larder.plans.gold import MARTS, REORDER_FEATURES
-from larder.plans.relationships import key_checks
-from larder.plans.silver import HISTORY_TABLES, LINE_SOURCES, LINES, SILVER_TABLES, combine_sources
+from larder.plans.relationships import key_findings, relationship_report
+from larder.plans.silver import (
+    HISTORY_TABLES,
+    LINE_SOURCES,
+    LINES,
+    SILVER_TABLES,
+    SOURCE_TEXT,
+    combine_sources,
+)
 from larder.registry import query
 from larder.schemas import DELIVERY, LOADED_AT, REQUIRED_FILES
 from larder.sources.dataset import Dataset
-from larder.sources.layers import Layer
-from larder.sources.scratch import materialize, new_folder
+from larder.sources.landing import Landing, as_landing
+from larder.sources.layers import Layer, delivery_table, only_deliveries
+from larder.sources.scratch import new_folder
 
 log = logging.getLogger(__name__)
 
@@ -50,6 +57,10 @@ STEPS = ("raw_audit", "bronze", "silver_orders", "silver", "relationship_audit",
 COMPLETE = "complete"
 
 _PER_DELIVERY = [DELIVERY]
+_FAILURES = f"""
+    {DELIVERY} bigint, table_name string, rule_name string, column_name string,
+    violations bigint, samples array<string>
+"""
 
 
 @dataclass(frozen=True)
@@ -69,8 +80,11 @@ class Lakehouse:
 class Refresh:
     """One run over a landing and a lakehouse."""
 
-    def __init__(self, landing: DataFrame, lakehouse: Lakehouse, run_at: datetime | None = None):
-        self._landing = landing
+    def __init__(
+        self, landing: Landing | DataFrame, lakehouse: Lakehouse, run_at: datetime | None = None
+    ):
+        self._spark = lakehouse.bronze.spark
+        self._landing = as_landing(landing)
         self._lakehouse = lakehouse
         self._stamp = run_time(run_at)
         # The deliveries that have passed every gate so far, with their fingerprints.
@@ -81,8 +95,7 @@ class Refresh:
     def run(self) -> DataFrame:
         """Run to the end and return one row per delivery.
 
-        A complete delivery has the row counts of its marts. A failed one has the gate, table and
-        rule at which it stopped, and up to five sample rows as JSON.
+        A complete delivery has the row counts of its marts. A failed one has its ``failures``.
         """
         self.run_until(STEPS[-1])
         return self._report()
@@ -97,72 +110,77 @@ class Refresh:
                 if step == last_step:
                     return
 
+    def failures(self) -> DataFrame:
+        """Per stopped delivery: gate, table, rule and column, its violations and five samples."""
+        return union_all(self._failures)
+
     def _steps(self) -> Iterator[str]:
         bronze, silver, gold = self._lakehouse.bronze, self._lakehouse.silver, self._lakehouse.gold
 
-        files = self._inspect_landing()
-        broken_promises = audit_report(files).where(F.col("status") != OK)
-        self._gate(bronze, "raw_failed", lambda: [file_findings(broken_promises, _PER_DELIVERY)])
+        inspection = Inspection.of(self._landing, bronze)
+        self._admit(inspection)
+        self._gate(bronze, "raw_failed", partial(_promise_checks, inspection))
         yield "raw_audit"
 
-        self._gate(bronze, "bronze_failed", lambda: self._file_checks(files))
-        records = {
-            layout.table_name: bronze_table(self._landing, files, layout, self._stamp)
-            for layout in REQUIRED_FILES
-        }
-        text = self._store(bronze, records)
+        self._gate(bronze, "bronze_failed", partial(_file_checks, inspection))
+        live = list(self._live)
+        load = partial(inspection.load, deliveries=live, bronze=bronze, stamp=self._stamp)
+        text = map_together(self._spark, load, REQUIRED_FILES)
         yield "bronze"
 
-        typed = [
-            (table.build(*(text[layout.table_name] for layout in table.sources)), table.spec)
-            for table in SILVER_TABLES
-        ]
-        self._gate(silver, "silver_failed", lambda: _row_checks(typed))
-        tables = self._store(silver, _for_storage(typed[:1]))
-        yield "silver_orders"
-        tables |= self._store(silver, _for_storage(typed[1:]))
-        lines = combine_sources(*(tables[spec.name] for spec in LINE_SOURCES))
-        tables |= self._store(silver, {LINES.name: lines})
+        untyped = self._unfinished(silver, "silver_failed", [table.spec for table in SILVER_TABLES])
+        text = {x: only_deliveries(untyped, rows) for x, rows in zip(REQUIRED_FILES, text)}
+        with parsed_once(SILVER_TABLES, text) as typed:
+            self._gate(silver, "silver_failed", lambda _: _row_checks(typed))
+            tables = self._store(silver, _for_storage(typed[:1]))
+            yield "silver_orders"
+            rest = _for_storage(typed[1:])
+            rest[LINES.name] = combine_sources(*(rest[spec.name] for spec in LINE_SOURCES))
+            tables |= self._store(silver, rest)
         yield "silver"
 
-        checks = key_checks(*(tables[spec.name] for spec in HISTORY_TABLES))
-        self._gate(silver, "audit_failed", lambda: [check.findings() for check in checks])
+        self._gate(silver, "audit_failed", partial(_key_checks, tables))
+        silver.release(self._live)
         yield "relationship_audit"
 
-        outputs = [_verdicts("gold_failed"), *(mart.spec.name for mart in MARTS)]
-        unbuilt = {delivery for name in outputs for delivery in self._unsealed(gold, name)}
-        audited = {name: _only(unbuilt, rows) for name, rows in tables.items()}
+        unbuilt = self._unfinished(gold, "gold_failed", [mart.spec for mart in MARTS])
+        audited = {name: only_deliveries(unbuilt, rows) for name, rows in tables.items()}
         with cached_marts(MARTS, audited, self._stamp) as marts:
-            self._gate(gold, "gold_failed", lambda: [c for m in marts for c in mart_checks(*m)])
+            self._gate(gold, "gold_failed", lambda _: [c for m in marts for c in mart_checks(*m)])
             self.marts = self._store(gold, _for_storage(marts))
+        gold.release(self._live)
         yield "gold"
 
-    def _inspect_landing(self) -> DataFrame:
-        files = materialize(inspect_files(self._landing))
-        checksums = list_rows(files.select(DELIVERY, "file_name", "checksum"))
-        self._live = {
-            delivery: hashlib.sha256(repr((__version__, *its_files)).encode()).hexdigest()
-            for delivery, its_files in groupby(checksums, itemgetter(DELIVERY))
-        }
-        self._failures = []
-        return files
-
-    def _file_checks(self, files: DataFrame) -> list[DataFrame]:
-        return [file_findings(rejections(self._landing, files), _PER_DELIVERY)]
-
-    def _gate(self, layer: Layer, outcome: str, checks: Callable[[], list[DataFrame]]) -> None:
+    def _admit(self, inspection: Inspection) -> None:
+        """Start with all deliveries. One that has changed is withdrawn until it passes again."""
+        self._live, self._failures, uncounted = {}, [], []
+        for delivery, files in inspection.deliveries.items():
+            self._live[delivery] = fingerprint(sorted(files.items()))
+            if any(f.audit_status == OK and f.declared_rows is None for f in files.values()):
+                uncounted.append(delivery)
+        warn_of_uncounted(uncounted)
+        for layer in (self._lakehouse.gold, self._lakehouse.silver):
+            changed = self._live.items() - layer.released().items()
+            layer.withdraw([delivery for delivery, _ in changed])
+
+    def _gate(
+        self, layer: Layer, outcome: str, checks: Callable[[list[int]], list[DataFrame]]
+    ) -> None:
         """Store which deliveries fail the checks, and go on without them.
 
-        The stored failures are replaced as a whole, so earlier ones are checked along with the new.
+        ``checks`` gets the deliveries that have no verdict yet. The others keep theirs.
         """
-        table = _verdicts(outcome)
-        unchecked = self._unsealed(layer, table)
-        failures = _only(self._live, layer.read(table)) if layer.seals(table) else None
-        if unchecked or failures is None:
-            failed_before = [] if failures is None else list_values(failures, DELIVERY)
-            due = [_only([*unchecked, *failed_before], check) for check in checks()]
-            failures = layer.write(table, first_failures(due, _PER_DELIVERY))
-            layer.seal(table, self._live)
+        table, schema = _verdicts(outcome), StructType.fromDDL(_FAILURES)
+        unchecked, judged = self._unsealed(layer, table), layer.seals(table)
+        none = delivery_table(self._spark, []).to(schema).limit(0)
+        failures = layer.read(table, schema) if judged else none
+        if unchecked:
+            failures = only_deliveries(judged.keys() - unchecked, failures)
+            if due := [only_deliveries(unchecked, check) for check in checks(unchecked)]:
+                failures = failures.unionByName(first_failures(due, _PER_DELIVERY))
+            failures = layer.write(table, failures)
+            layer.seal(table, judged | self._live)
+        failures = only_deliveries(self._live, failures)
         for (delivery,) in list_rows(failures.select(DELIVERY)):
             del self._live[delivery]
         self._failures.append(failures.withColumn("outcome", F.lit(outcome)))
@@ -175,37 +193,55 @@ class Refresh:
             if unwritten or not layer.location(name).exists():
                 layer.write_deliveries(name, tables[name], unwritten)
                 layer.seal(name, self._live)
-            return _only(self._live, layer.read(name, tables[name].schema))
+            return only_deliveries(self._live, layer.read(name, tables[name].schema))
 
-        return dict(zip(tables, map_together(layer.spark, store, tables)))
+        return dict(zip(tables, map_together(self._spark, store, tables)))
 
     def _unsealed(self, layer: Layer, table: str) -> list[int]:
         return sorted(delivery for delivery, _ in self._live.items() - layer.seals(table).items())
 
+    def _unfinished(self, layer: Layer, outcome: str, specs: Sequence[TableSpec]) -> set[int]:
+        """The deliveries that still lack a gate's verdict or one of the tables behind it."""
+        outputs = [_verdicts(outcome), *(spec.name for spec in specs)]
+        return {delivery for name in outputs for delivery in self._unsealed(layer, name)}
+
     def _report(self) -> DataFrame:
-        live = F.lit(list(self._live)).cast("array<bigint>")
-        finishers = self._landing.sparkSession.range(1).select(F.explode(live).alias(DELIVERY))
         mart_rows = union_all(
             rows.select(DELIVERY, F.lit(name).alias("mart")) for name, rows in self.marts.items()
         )
         complete = (
-            mart_rows.unionByName(finishers, allowMissingColumns=True)
+            mart_rows.unionByName(delivery_table(self._spark, self._live), allowMissingColumns=True)
             .groupBy(DELIVERY, F.lit(COMPLETE).alias("outcome"))
             .agg(*(F.count_if(F.col("mart") == name).alias(f"{name}_rows") for name in self.marts))
         )
-        return complete.unionByName(union_all(self._failures), allowMissingColumns=True)
+        return complete.unionByName(self.failures(), allowMissingColumns=True)
 
 
 def _verdicts(outcome: str) -> str:
     return f"gates/{outcome}"
 
 
-def _only(deliveries: Iterable[int], rows: DataFrame) -> DataFrame:
-    return rows.where(F.col(DELIVERY).isin(list(deliveries)))
+def _promise_checks(inspection: Inspection, deliveries: Sequence[int]) -> list[DataFrame]:
+    report = audit_report(only_deliveries(deliveries, inspection.files))
+    return [file_findings(report.where(F.col("status") != OK), _PER_DELIVERY)]
+
+
+def _file_checks(inspection: Inspection, deliveries: Sequence[int]) -> list[DataFrame]:
+    faulty = sorted(set(deliveries).intersection(inspection.with_rejected_files()))
+    return [file_findings(inspection.rejections(faulty), _PER_DELIVERY)] if faulty else []
 
 
 def _row_checks(tables: Sequence[tuple[DataFrame, TableSpec]]) -> list[DataFrame]:
-    return [rule_findings(rows, spec.name, spec.rules, _PER_DELIVERY) for rows, spec in tables]
+    hidden = (LOADED_AT, SOURCE_TEXT)
+    return [rule_findings(rows, x.name, x.rules, _PER_DELIVERY, hidden) for rows, x in tables]
+
+
+def _key_checks(tables: Mapping[str, DataFrame], deliveries: Sequence[int]) -> list[DataFrame]:
+    """One pass tells which checks fail. Only their offenders are then looked up."""
+    history = [only_deliveries(deliveries, tables[spec.name]) for spec in HISTORY_TABLES]
+    failing = relationship_report(*history).where("NOT passed").groupBy(DELIVERY)
+    first = dict(list_rows(failing.agg(F.min_by("check_name", "check_no"))))
+    return key_findings([only_deliveries(first, rows) for rows in history], set(first.values()))
 
 
 def _for_storage(tables: Sequence[tuple[DataFrame, TableSpec]]) -> dict[str, DataFrame]:
@@ -221,7 +257,26 @@ def lakehouse_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take each delivery through all gates to its marts, and report how far it came."""
     lakehouse = Lakehouse.under(spark, new_folder(spark, "lakehouse"))
     report = Refresh(Dataset(spark, data_dir).landing, lakehouse).run()
-    return report.drop("table_name", "rule_name", "samples")
+    return report.select(DELIVERY, "outcome", *(f"{mart.spec.name}_rows" for mart in MARTS))
+
+
+@query
+def refresh_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each delivery that the refresh stops: the gate, table and rule, with sample rows."""
+    lakehouse = Lakehouse.under(spark, new_folder(spark, "lakehouse"))
+    refresh = Refresh(Dataset(spark, data_dir).landing, lakehouse)
+    refresh.run_until("gold")
+    # The raw gate judges whole files, so it has no rows to show. The bronze gate shows plain lines.
+    is_raw, is_bronze = (F.col("outcome") == name for name in ("raw_failed", "bronze_failed"))
+    lines = F.transform("samples", lambda line: F.from_json(line, "line_text string")["line_text"])
+    samples = F.when(is_raw, F.array()).when(is_bronze, lines).otherwise(F.col("samples"))
+    tables = {layout.file_name: layout.table_name for layout in REQUIRED_FILES}
+    return (
+        refresh.failures()
+        .replace(tables, subset="table_name")
+        .withColumns({"violations": F.when(~is_raw, F.col("violations")), "samples": samples})
+        .select(DELIVERY, "outcome", *StructType.fromDDL(_FAILURES).names[1:])
+    )
 
 
 @query

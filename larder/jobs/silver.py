@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.jobs.publishing import Published, choose, publish, publish_checked, row_counts, store
-from larder.operators.frames import union_all
+from larder.operators.frames import list_values
 from larder.operators.gates import check_columns, enforce, rule_findings
-from larder.operators.keys import KEY_ROWS, flag_orphans, key_counts
-from larder.operators.rules import FAILED_RULES, invalid_rows, valid_rows
+from larder.operators.keys import KEY_ROWS
+from larder.operators.rules import FAILED_RULES, TableSpec, invalid_rows, valid_rows
 from larder.parallel import map_together
-from larder.plans.relationships import key_checks, relationship_report
+from larder.plans.relationships import audited_keys, key_findings, relationship_report
 from larder.plans.silver import (
     CATALOG,
     HISTORY_TABLES,
@@ -23,24 +24,34 @@ from larder.plans.silver import (
     ORDERS,
     SILVER_TABLES,
     SOURCE_TEXT,
+    SilverTable,
     combine_sources,
     combined_lines,
     source_counts,
+    text_only_where_invalid,
     typed_orders,
 )
 from larder.registry import query
 from larder.schemas import LOADED_AT, ORDERS_FILE, PRIOR_FILE, SOURCE_SETS, TRAIN_FILE, FileLayout
 from larder.sources.dataset import Dataset
 from larder.sources.layers import Layer
+from larder.sources.scratch import cached, materialize
 
 log = logging.getLogger(__name__)
 
+# This job's seal matches no delivery's fingerprint, so a refresh never takes its tables on trust.
+_SEAL = "silver-job"
+
 
 def run_silver(bronze: Layer, silver: Layer, *, strict: bool = False) -> DataFrame:
     """Build all five tables, then read them back and count repeated keys and orphan lines.
 
     In strict mode a broken row rule raises before any write, and a broken key after the writes.
+
+    The text of one delivery replaces only that delivery. It is released to the jobs downstream
+    unless an order or product id repeats, which would multiply their rows.
     """
+    silver, delivery = silver.for_delivery(bronze.delivery), bronze.delivery
     tables = build_silver(bronze, silver, strict=strict)
     tables[CATALOG.name].log_preview()
     if log.isEnabledFor(logging.INFO):
@@ -48,7 +59,15 @@ def run_silver(bronze: Layer, silver: Layer, *, strict: bool = False) -> DataFra
         log.info("%s: lines per source %s", LINES.name, dict(sorted(counts)))
     if strict:
         audit_silver(silver, strict=True)
-    return row_counts(tables.values()).join(_key_faults(tables), "table_name", "left").fillna(0)
+    report = row_counts(tables.values()).join(_key_faults(tables), "table_name", "left").fillna(0)
+    if delivery is not None:
+        report = materialize(report)
+        parents = report.where(F.col("table_name").isin(ORDERS.name, CATALOG.name))
+        if parents.where("duplicate_keys > 0").isEmpty():
+            silver.release({delivery: _SEAL})
+        else:
+            log.warning("Delivery %d is not released: order or product ids repeat", delivery)
+    return report
 
 
 def build_silver(
@@ -63,32 +82,54 @@ def build_silver(
     with_lines = names is None or LINES.name in names
     if names and with_lines:
         names = {*names, *(spec.name for spec in LINE_SOURCES)} - {LINES.name}
-    built = [
-        (table.build(*(read_text_table(bronze, layout) for layout in table.sources)), table.spec)
-        for table in choose(SILVER_TABLES, names)
-    ]
-    for rows, spec in built:
-        check_columns(rows.drop(SOURCE_TEXT), spec.columns, spec.name)
-    if strict:
-        enforce([rule_findings(rows, spec.name, spec.rules) for rows, spec in built])
+    chosen = choose(SILVER_TABLES, names)
+    layouts = [layout for table in chosen for layout in table.sources]
+    read = map_together(bronze.spark, lambda layout: read_text_table(bronze, layout), layouts)
+    with parsed_once(chosen, dict(zip(layouts, read))) as built:
+        for rows, spec in built:
+            check_columns(rows.drop(SOURCE_TEXT), spec.columns, spec.name)
+        if strict:
+            enforce([rule_findings(rows, spec.name, spec.rules) for rows, spec in built])
+        if silver.delivery is not None:
+            silver.withdraw([silver.delivery])
+        write = publish_checked if strict else publish
+        published = map_together(silver.spark, lambda table: write(*table, silver), built)
 
-    write = publish_checked if strict else publish
-    published = map_together(silver.spark, lambda table: write(*table, silver), built)
     tables = {table.spec.name: table for table in published}
     if with_lines:
         prior, train = (tables[spec.name] for spec in LINE_SOURCES)
         valid = combine_sources(prior.rows, train.rows)
         invalid = combine_sources(prior.quarantined, train.quarantined)
         tables[LINES.name] = store(valid, invalid, LINES, silver)
+    if silver.delivery is not None:
+        for name in tables:
+            silver.seal(name, {silver.delivery: _SEAL})
     return tables
 
 
+@contextmanager
+def parsed_once(
+    chosen: Sequence[SilverTable], text: Mapping[FileLayout, DataFrame]
+) -> Iterator[list[tuple[DataFrame, TableSpec]]]:
+    """Each table's typed rows, which are parsed only once for all checks and writes of a block."""
+
+    def parse(table: SilverTable) -> tuple[DataFrame, TableSpec]:
+        rows = table.build(*(text[layout] for layout in table.sources))
+        return caches.enter_context(cached(text_only_where_invalid(rows, table.spec))), table.spec
+
+    with ExitStack() as caches:
+        yield [parse(table) for table in chosen]
+
+
 def audit_silver(silver: Layer, *, strict: bool = False) -> DataFrame:
     """Check the stored tables' keys and foreign keys. Strict mode raises on the first failure."""
-    checks = key_checks(*(silver.read(spec.name) for spec in HISTORY_TABLES))
+    tables = [silver.read(spec.name) for spec in HISTORY_TABLES]
+    report = relationship_report(*tables)
     if strict:
-        enforce([check.findings() for check in checks])
-    return relationship_report(checks)
+        report = materialize(report)
+        if failed := list_values(report.where("NOT passed"), "check_name"):
+            enforce(key_findings(tables, failed))
+    return report
 
 
 def read_text_table(bronze: Layer, layout: FileLayout) -> DataFrame:
@@ -103,22 +144,19 @@ def _key_faults(tables: Mapping[str, Published]) -> DataFrame:
 
     One pass over the combined lines serves all three line tables.
     """
-    orders, lines, catalog = (tables[spec.name].rows for spec in HISTORY_TABLES)
-    line_keys = flag_orphans(key_counts(lines, LINES.key), catalog, CATALOG.key, "no_product")
-    line_keys = flag_orphans(line_keys, orders, ORDERS.key, "no_order")
-    holders = F.array(F.lit(LINES.name), F.concat_ws("_", F.lit(LINES.name), "source_set"))
-    keys = [
-        line_keys.select(F.explode(holders), KEY_ROWS, F.expr("no_order OR no_product")),
-        key_counts(orders, ORDERS.key).select(F.lit(ORDERS.name), KEY_ROWS, F.lit(False)),
-        key_counts(catalog, CATALOG.key).select(F.lit(CATALOG.name), KEY_ROWS, F.lit(False)),
-    ]
+    keys = audited_keys(*(tables[spec.name].rows for spec in HISTORY_TABLES))
+    holders = F.array(F.col("table_name"), F.concat_ws("_", "table_name", "source_set"))
+    is_orphan = F.col("orphan_orders") | F.col("orphan_products")
+    faults = {
+        "duplicate_keys": F.count_if(F.col(KEY_ROWS) > 1),
+        "orphan_rows": F.sum(F.when(is_orphan, F.col(KEY_ROWS))),
+    }
     return (
-        union_all(part.toDF("table_name", "rows", "is_orphan") for part in keys)
+        keys.groupBy("table_name", "source_set")
+        .agg(*(count.alias(name) for name, count in faults.items()))
+        .withColumn("table_name", F.explode(F.array_distinct(holders)))
         .groupBy("table_name")
-        .agg(
-            F.count_if(F.col("rows") > 1).alias("duplicate_keys"),
-            F.sum(F.when(F.col("is_orphan"), F.col("rows"))).alias("orphan_rows"),
-        )
+        .agg(*(F.sum(name).alias(name) for name in faults))
     )
 
 
@@ -157,7 +195,7 @@ def silver_product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def silver_relationship_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count repeated keys and orphan lines in the typed history."""
-    return audit_silver(Dataset(spark, data_dir).silver)
+    return audit_silver(Dataset(spark, data_dir).unaudited_silver)
 
 
 @query

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.text import distinct_words
+from larder.operators.look_alikes import LookAlikes
 from larder.operators.set_similarity import SimilarSets
 from larder.plans.baskets import user_products
 from larder.registry import query
@@ -36,9 +37,9 @@ def lookalike_users(
     count: int = 5,
     min_products: int = 5,
 ) -> DataFrame:
-    """For each user, ``count`` others who share that part of their products, or all there are."""
+    """For each user, up to ``count`` others who share that part of their products."""
     bought = materialize(user_products(orders, lines))
-    users = SimilarSets(bought, "user_id", "product_id", threshold, min_size=min_products)
+    users = LookAlikes(bought, "user_id", "product_id", threshold, min_size=min_products)
     return users.partners(count).toDF("user_id", "similar_user_id", "similarity")
 
 

@@ -58,16 +58,25 @@ def broadcast_if_small(stored: DataFrame, at_most: int) -> DataFrame:
     return F.broadcast(stored) if _is_small(stored, at_most) else stored
 
 
+def key_set(keys: DataFrame) -> DataFrame:
+    """The distinct rows of some number columns, stored, to filter a large table with.
+
+    They are counted and broadcast if they are few, so that the large table isn't shuffled.
+    """
+    stored = materialize(keys.distinct())
+    return broadcast_if_small(stored, stored.count())
+
+
 def _is_small(rows: DataFrame, at_most: int) -> bool:
     return at_most * len(rows.columns) <= MAX_BROADCAST_CELLS.get(rows.sparkSession)
 
 
-def list_rows(rows: DataFrame) -> list[Row]:
+def list_rows(rows: DataFrame, order_by: Sequence[str] = ()) -> list[Row]:
     """The sorted rows of a table that names files, folders or model dimensions.
 
     Such lists are short by nature. A long one is a sign of broken data and raises an error.
     """
-    found = rows.orderBy(*rows.columns).limit(MAX_LISTED_ROWS + 1).collect()
+    found = rows.orderBy(*order_by or rows.columns).limit(MAX_LISTED_ROWS + 1).collect()
     if len(found) > MAX_LISTED_ROWS:
         raise ValueError(f"There are more than {MAX_LISTED_ROWS} values of {rows.columns}.")
     return found

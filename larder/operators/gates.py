@@ -1,8 +1,8 @@
 """Gates: ordered checks that stop a job, or one delivery of it, at the first failure.
 
-Every check is a DataFrame of *findings*: one row per offender, with the table and rule it belongs
-to and the offender itself as JSON. A gate evaluates all its checks in a single Spark job. ``scope``
-names the columns, if any, whose values pass or fail separately.
+Every check is a DataFrame of *findings*: one row per offender, with the table, rule and column it
+belongs to and the offender itself as JSON. A gate evaluates all its checks in a single Spark job.
+``scope`` names the columns, if any, whose values pass or fail separately.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.operators.frames import top_per_group, union_all
-from larder.operators.rules import Rule, first_failed_rule, is_valid
+from larder.operators.rules import Rule, blamed_column, first_failed_rule, is_valid
 
 SAMPLE_ROWS = 5
 
@@ -22,13 +22,19 @@ _CHECK_ORDER = ("check_no", "rule_no")
 
 
 class DataQualityError(ValueError):
-    """Data broke a rule. ``samples`` shows up to five offenders."""
+    """Data broke a rule, in ``column`` if it names one. ``samples`` has up to five offenders."""
 
-    def __init__(self, table: str, rule: str, samples: Sequence[Mapping[str, object]]):
-        super().__init__(f"{table} breaks the rule '{rule}', for example: {list(samples)}")
-        self.table = table
-        self.rule = rule
-        self.samples = list(samples)
+    def __init__(
+        self,
+        table: str,
+        rule: str,
+        samples: Sequence[Mapping[str, object]],
+        column: str | None = None,
+    ):
+        self.table, self.rule, self.column = table, rule, column
+        self.samples = list(samples[:SAMPLE_ROWS])
+        where = f" in the column {column}" if column else ""
+        super().__init__(f"{table} breaks the rule '{rule}'{where}, for example: {self.samples}")
 
 
 def check_columns(rows: DataFrame, expected: Mapping[str, str], table: str) -> None:
@@ -44,46 +50,68 @@ def findings(
     rule: str | Column,
     scope: Sequence[str] = (),
     rule_no: int | Column = 1,
+    blamed: Column | None = None,
+    hidden: Sequence[str] = (),
 ) -> DataFrame:
-    """A check that reports every one of these rows."""
-    shown = F.struct(*(name for name in offenders.columns if name not in scope))
+    """A check that reports every one of these rows, without their ``hidden`` columns."""
+    shown = F.struct(*(name for name in offenders.columns if name not in (*scope, *hidden)))
     return offenders.select(
         *scope,
         F.lit(rule_no).alias("rule_no"),
         F.lit(table).alias("table_name"),
         F.lit(rule).alias("rule_name"),
+        F.lit(blamed).cast("struct<place: int, name: string>").alias("blamed"),
         F.to_json(shown, {"ignoreNullFields": "false", "timeZone": "UTC"}).alias("sample"),
     )
 
 
 def rule_findings(
-    rows: DataFrame, table: str, rules: Sequence[Rule], scope: Sequence[str] = ()
+    rows: DataFrame,
+    table: str,
+    rules: Sequence[Rule],
+    scope: Sequence[str] = (),
+    hidden: Sequence[str] = (),
 ) -> DataFrame:
     """A check of all rules in one scan. A row is reported under the first rule it breaks."""
-    rule_no = first_failed_rule(rules)
+    rule_no, offenders = first_failed_rule(rules), rows.where(~is_valid(rules))
     name = F.element_at(F.lit([rule.name for rule in rules]), rule_no)
-    return findings(rows.where(~is_valid(rules)), table, name, scope, rule_no)
+    return findings(offenders, table, name, scope, rule_no, blamed_column(rules), hidden)
 
 
 def first_failures(checks: Sequence[DataFrame], scope: Sequence[str]) -> DataFrame:
-    """One row per value of the scope that fails: its first broken rule, with samples."""
-    earliest = top_per_group(_in_order(checks), scope, [*_CHECK_ORDER, "sample"], SAMPLE_ROWS)
-    place = F.rank().over(Window.partitionBy(*scope).orderBy(*_CHECK_ORDER))
-    return (
-        earliest.withColumn("place", place)
-        .where(F.col("place") == 1)
-        .groupBy(*scope, "table_name", "rule_name")
-        .agg(F.sort_array(F.collect_list("sample")).alias("samples"))
+    """One row per value of the scope that fails: its first broken rule, with a count and samples.
+
+    Offenders are first counted and cut down by the partition they were found in, so a table that is
+    bad throughout is neither scanned twice nor sent to one task.
+    """
+    rule = [*scope, *_CHECK_ORDER, "table_name", "rule_name"]
+    part = Window.partitionBy(*rule, "part")
+    leading = (
+        _in_order(checks)
+        .withColumn("part", F.spark_partition_id())
+        .withColumn("place", F.row_number().over(part.orderBy("blamed", "sample")))
+        .withColumn("found", F.count("*").over(part))
+        .where(F.col("place") <= SAMPLE_ROWS)
+    )
+    samples = F.sort_array(F.collect_list(F.struct("blamed", "sample")))["sample"]
+    broken = leading.repartition(*scope).groupBy(*rule)
+    broken = broken.agg(
+        F.min("blamed")["name"].alias("column_name"),
+        F.sum(F.when(F.col("place") == 1, F.col("found"))).alias("violations"),
+        F.slice(samples, 1, SAMPLE_ROWS).alias("samples"),
     )
+    return top_per_group(broken, scope, _CHECK_ORDER, 1).drop("rank_no", *_CHECK_ORDER)
 
 
 def enforce(checks: Sequence[DataFrame]) -> None:
     """Raise a ``DataQualityError`` for the first broken rule of the first failing check."""
-    found = _in_order(checks).orderBy(*_CHECK_ORDER, "sample").limit(SAMPLE_ROWS).collect()
+    found = _in_order(checks).orderBy(*_CHECK_ORDER, "blamed", "sample").take(SAMPLE_ROWS)
     if found:
-        broken = (found[0].table_name, found[0].rule_name)
-        samples = [row.sample for row in found if (row.table_name, row.rule_name) == broken]
-        raise DataQualityError(*broken, [json.loads(sample) for sample in samples])
+        first = found[0]
+        alike = (row for row in found if all(row[name] == first[name] for name in _CHECK_ORDER))
+        samples = [json.loads(row.sample) for row in alike]
+        column = first.blamed.name if first.blamed else None
+        raise DataQualityError(first.table_name, first.rule_name, samples, column)
 
 
 def _in_order(checks: Sequence[DataFrame]) -> DataFrame:

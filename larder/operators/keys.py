@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from larder.sources.scratch import materialize
 
 KEY_ROWS = "_key_rows"
-IS_ORPHAN = "_is_orphan"
 
 
 def key_counts(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -23,24 +22,13 @@ def duplicate_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return key_counts(rows, key).where(F.col(KEY_ROWS) > 1)
 
 
-def foreign_keys(children: DataFrame, parents: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The children's ``key_counts``, with ``IS_ORPHAN`` true where no parent has the key.
-
-    Null matches nothing. Children are counted first, so a hot key enters the join as one row. It is
-    an outer join because Spark would move an anti join ahead of the count.
-    """
-    return _flag_missing(key_counts(children, key), parents.select(*key).distinct(), IS_ORPHAN)
-
-
-def orphan_keys(children: DataFrame, parents: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The children's keys that no parent has, with their number of rows."""
-    return foreign_keys(children, parents, key).where(IS_ORPHAN).drop(IS_ORPHAN)
-
-
 def flag_orphans(
     children: DataFrame, parents: DataFrame, key: Sequence[str], flag: str
 ) -> DataFrame:
-    """Every child once, with a column that tells whether its parent is missing."""
+    """Every child once, with a column that tells whether its parent is missing.
+
+    Null matches nothing.
+    """
     return _flag_missing(children, materialize(parents.select(*key).distinct()), flag)
 
 

@@ -19,10 +19,14 @@ FAILED_RULES = "failed_rules"
 
 @dataclass(frozen=True)
 class Rule:
-    """A named condition that no row may meet."""
+    """A named condition that no row may meet.
+
+    A rule whose name doesn't tell the column lists in ``blames`` when each column is at fault.
+    """
 
     name: str
     broken_when: str
+    blames: tuple[tuple[str, str], ...] = ()
 
     @property
     def is_broken(self) -> Column:
@@ -42,7 +46,13 @@ class TableSpec:
 
 def required(columns: Iterable[str]) -> Rule:
     """None of the columns is null."""
-    return Rule("required", " OR ".join(f"{column} IS NULL" for column in columns))
+    blames = tuple((column, f"{column} IS NULL") for column in columns)
+    return Rule("required", " OR ".join(condition for _, condition in blames), blames)
+
+
+def positive_id(column: str) -> Rule:
+    """The identifier is 1 or more."""
+    return Rule("positive_id", f"{column} < 1", ((column, f"{column} < 1"),))
 
 
 def one_of(column: str, values: Iterable[str | int]) -> Rule:
@@ -67,12 +77,25 @@ def is_valid(rules: Sequence[Rule]) -> Column:
 
 def failed_rules(rules: Sequence[Rule]) -> Column:
     """The names of all rules that a row breaks, in checking order."""
-    return F.array_compact(F.array(*(F.when(rule.is_broken, rule.name) for rule in rules)))
+    names = ", ".join(f"IF({rule.broken_when}, '{rule.name}', NULL)" for rule in rules)
+    return F.expr(f"array_distinct(array_compact(array({names})))")
 
 
 def first_failed_rule(rules: Sequence[Rule]) -> Column:
     """The number, from 1, of the first rule that a row breaks; null for a valid row."""
-    return F.coalesce(*(F.when(rule.is_broken, number) for number, rule in enumerate(rules, 1)))
+    cases = (f"WHEN {rule.broken_when} THEN {number}" for number, rule in enumerate(rules, 1))
+    return F.expr(f"CASE {' '.join(cases)} END")
+
+
+def blamed_column(rules: Sequence[Rule]) -> Column:
+    """The first column that a row's first broken rule blames, as its place in the rule and name."""
+    cases = []
+    for rule in rules:
+        for place, (column, condition) in enumerate(rule.blames):
+            cases.append(f"WHEN {condition} THEN struct({place}, '{column}')")
+        if not rule.blames:
+            cases.append(f"WHEN {rule.broken_when} THEN NULL")
+    return F.expr(f"CASE {' '.join(cases)} END")
 
 
 def valid_rows(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:

@@ -3,39 +3,25 @@
 With tokens ordered from rare to common, two similar sets must meet on an early token of both. The
 sets that hold a common token are spread over cells, which are worked on separately. Only the pairs
 that meet and then pass the filters of ``set_filters`` are compared in full.
-
-Over a fixed stock of tokens, every token becomes common as the sets grow in number. A search for a
-few partners each then lets the sets meet on MinHash keys instead.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from fractions import Fraction
-from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.rows import as_rows
-from larder.operators.frames import top_per_group
-from larder.operators.minhash import Banding
 from larder.operators.set_filters import bitmap, candidate_pairs
-from larder.settings import MAX_EXHAUSTIVE_SETS, shuffle_width
+from larder.settings import shuffle_width
 from larder.sources.scratch import materialize
 
-# Sets per cell when all holders of a token must meet, and when any few partners will do.
-FULL_CELL_SETS = 2_000
-QUICK_CELL_SETS = 32
-# The holders beyond which a token takes part in the quick pass.
-CROWDED_SETS = 500
-
-# From sets to the rows on which they meet: as the larger set of a pair, and as the smaller.
-Entries = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
+CELL_SETS = 2_000
 
 
 class SimilarSets:
-    """Finds sets whose similarity reaches ``threshold``, given distinct rows of owner and token.
+    """Finds short sets whose similarity reaches ``threshold``, from rows of owner and token.
 
     ``bitmap_words`` only affects speed. The bitmaps work best with five or more bits per token.
     """
@@ -47,7 +33,6 @@ class SimilarSets:
         token: str,
         threshold: Fraction,
         *,
-        min_size: int = 1,
         bitmap_words: int = 16,
     ):
         self._threshold = threshold
@@ -62,43 +47,15 @@ class SimilarSets:
                 F.sort_array(F.collect_list(F.struct("holders", "token"))).alias("tokens"),
                 bitmap("token", bitmap_words).alias("bitmap"),
             )
-            .where(F.col("size") >= min_size)
         )
 
     def pairs(self) -> DataFrame:
         """Every similar pair once: ``id`` below ``other_id``, and their ``similarity``."""
-        unserved = self._sets.withColumn("is_served", F.lit(False))
-        return self._verified(self._all_candidates(*self._token_entries(unserved)))
-
-    def partners(self, count: int) -> DataFrame:
-        """For each set, ``count`` similar ones, or all if it has fewer.
-
-        Among many near copies, all pairs would be similar. A quick pass over small cells of the
-        crowded tokens finds such sets their partners, and only the rest get the full search.
-
-        Beyond ``MAX_EXHAUSTIVE_SETS``, about one in fifty of the pairs right at the threshold is
-        missed, and fewer above it. Reported similarities are always exact.
-        """
-        sets, entries = self._search_space()
-        quick = materialize(self._best(self._quick_candidates(*entries(sets)), count))
-        served = quick.where(F.col("rank_no") == count).select("id", F.lit(True).alias("is_served"))
-        marked = sets.join(served, "id", "left").fillna({"is_served": False})
-        searched = self._best(self._all_candidates(*entries(marked)), count)
-        return (
-            searched.join(served, "id", "left_anti")
-            .unionByName(quick.join(served, "id", "left_semi"))
-            .drop("rank_no")
-        )
-
-    def _search_space(self) -> tuple[DataFrame, Entries]:
-        set_count = self._sets.count()
-        if set_count <= MAX_EXHAUSTIVE_SETS.get(self._sets.sparkSession):
-            return self._sets, self._token_entries
-        keys = Banding.for_search(set_count, float(self._threshold)).keys(F.col("tokens.token"))
-        keyed = materialize(self._sets.withColumn("tokens", keys))
-        buckets = keyed.select(F.explode("tokens").alias("token")).groupBy("token")
-        crowded = buckets.agg(F.count("*").alias("holders")).where(_is_crowded())
-        return keyed, partial(self._band_entries, crowded=materialize(crowded))
+        larger, smaller = self._token_entries(self._sets.withColumn("is_served", F.lit(False)))
+        cells = F.ceil(F.col("holders") / CELL_SETS)
+        visiting = larger.withColumn("cell", F.explode(F.sequence(F.lit(0), cells - 1)))
+        at_home = smaller.withColumn("cell", F.pmod(F.xxhash64("id", "token"), cells))
+        return self._verified(candidate_pairs(visiting, at_home, self._threshold))
 
     def _token_entries(self, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
         """One row per set and token that could be the first it shares with a similar set."""
@@ -114,32 +71,6 @@ class SimilarSets:
         )
         return larger, smaller
 
-    def _band_entries(self, sets: DataFrame, crowded: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """One row per set and band. Only crowded keys need to know their holders."""
-        entries = (
-            sets.select("*", F.explode("tokens").alias("token"), F.col("size").alias("remaining"))
-            .drop("tokens")
-            .join(crowded, "token", "left")
-            .fillna({"holders": 1})
-        )
-        return entries, entries
-
-    def _all_candidates(self, larger: DataFrame, smaller: DataFrame) -> DataFrame:
-        """Served sets have cells of their own in a crowded token, which other served sets skip."""
-        cells, is_served = _cell_count(FULL_CELL_SETS), F.col("is_served")
-        home = _own_cell(cells) + F.when(_is_crowded() & is_served, cells).otherwise(0)
-        visits = cells * F.when(_is_crowded() & ~is_served, 2).otherwise(1)
-        return candidate_pairs(
-            larger.withColumn("cell", F.explode(F.sequence(F.lit(0), visits - 1))),
-            smaller.withColumn("cell", home),
-            self._threshold,
-        )
-
-    def _quick_candidates(self, *sides: DataFrame) -> DataFrame:
-        place = {"cell": _own_cell(_cell_count(QUICK_CELL_SETS)), "is_served": F.lit(False)}
-        crowded = (side.where(_is_crowded()).withColumns(place) for side in sides)
-        return candidate_pairs(*crowded, self._threshold)
-
     def _verified(self, candidates: DataFrame) -> DataFrame:
         tokens = self._sets.select("id", F.col("tokens.token").alias("tokens"))
         shared = F.col("shared").cast("bigint")
@@ -152,21 +83,3 @@ class SimilarSets:
             .where(shared * self._threshold.denominator >= either * self._threshold.numerator)
             .select("id", "other_id", (shared / either).alias("similarity"))
         )
-
-    def _best(self, candidates: DataFrame, count: int) -> DataFrame:
-        one, other = F.col("id"), F.col("other_id")
-        both_ways = as_rows([{"id": one, "other_id": other}, {"id": other, "other_id": one}])
-        similar = self._verified(candidates).select(both_ways, "similarity")
-        return top_per_group(similar, ["id"], [F.desc("similarity"), "other_id"], count)
-
-
-def _is_crowded() -> Column:
-    return F.col("holders") > CROWDED_SETS
-
-
-def _cell_count(sets_per_cell: int) -> Column:
-    return F.ceil(F.col("holders") / sets_per_cell)
-
-
-def _own_cell(cells: Column) -> Column:
-    return F.pmod(F.xxhash64("id", "token"), cells)

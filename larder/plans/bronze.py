@@ -20,11 +20,9 @@ from larder.functions.csv import (
     without_byte_order_mark,
 )
 from larder.functions.numbers import NUMBER_PATTERN
-from larder.schemas import DELIVERY, LOADED_AT, REQUIRED_FILES, SOURCE_FILE, FileLayout
+from larder.schemas import DELIVERY, FILE_KEY, LOADED_AT, REQUIRED_FILES, SOURCE_FILE, FileLayout
 from larder.sources.scratch import materialize
 
-FILE_KEY = [DELIVERY, "file_name"]
-
 OK = "ok"
 LOADED = "loaded"
 MISSING_FILE = "missing_file"
@@ -59,7 +57,7 @@ def inspect_files(landing: DataFrame, layouts: Sequence[FileLayout] = REQUIRED_F
             .when(F.expr("declared_rows != observed_rows"), WRONG_ROW_COUNT)
             .otherwise(OK),
             "load_status": by_header.when(F.expr("last_malformed > header_no"), MALFORMED)
-            .when(F.expr("last_not_numeric > header_no"), NOT_NUMERIC)
+            .when(F.expr("last_not_numeric > header_no OR headers > 1"), NOT_NUMERIC)
             .otherwise(LOADED),
         }
     )
@@ -114,7 +112,7 @@ def _file_facts(landing: DataFrame, layouts: Sequence[FileLayout]) -> DataFrame:
     the number of the last faulty line tells afterwards whether any real record was at fault.
     """
     line_no, text, fault = F.col("line_no"), F.col("line_text"), F.col("fault")
-    unmarked = without_byte_order_mark(text)
+    unmarked, line_hash = without_byte_order_mark(text), F.xxhash64(line_no, text)
 
     def names_columns(layout: FileLayout) -> Column:
         return text.contains(layout.columns[0]) & unmarked.rlike(record_pattern(layout.columns))
@@ -128,7 +126,9 @@ def _file_facts(landing: DataFrame, layouts: Sequence[FileLayout]) -> DataFrame:
         (F.count_if(~is_blank(text)) - 1).alias("record_count"),
         F.max(F.when(fault == MALFORMED, line_no)).alias("last_malformed"),
         F.max(F.when(fault == NOT_NUMERIC, line_no)).alias("last_not_numeric"),
-        F.bit_xor(F.xxhash64(line_no, text, "declared_rows")).alias("checksum"),
+        F.count_if(line_no == 1).alias("headers"),
+        # Equal lines cancel out in the first part, but not in the second.
+        F.xxhash64(F.bit_xor(line_hash), F.sum(F.pmod(line_hash, F.lit(2**20)))).alias("checksum"),
     )
     return _with_faults(landing, layouts).groupBy(*FILE_KEY).agg(facts.alias("facts"))
 

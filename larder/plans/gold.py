@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 
 from larder.functions.orders import SEGMENT_STARTS, is_weekend, retention_segment
 from larder.operators.rules import Rule, TableSpec, one_of, positive, required, within
-from larder.plans.baskets import cart_totals, prior_lines
+from larder.plans.baskets import prior_lines
 from larder.plans.silver import CATALOG, LINES, ORDERS
 from larder.schemas import (
     AUDIT_COLUMNS,
     EVAL_SETS,
     GAP_CAP_DAYS,
     LOADED_AT,
+    NUMERIC_TYPES,
     scope_of,
     typed_columns,
 )
@@ -69,27 +70,31 @@ USER_BEHAVIOR = _mart_spec(
 def user_behavior(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Per user: volume, reorder rate and timing habits over their orders with prior lines.
 
-    Lines are summed per order first, so that an order weighs the same in the timing means whatever
-    its size. The orders' own ``eval_set`` plays no part.
+    The lines meet their orders once, and are then summed both per order and per product. An order
+    thus weighs the same in the timing means whatever its size. Its own ``eval_set`` plays no part.
     """
     order, user = [*scope_of(orders), "order_id"], [*scope_of(orders), "user_id"]
+    per_order = [*user, "order_id", "days_since_prior_order", *TIME_SLOT]
+    size, repeats = (F.when(F.isnotnull("order_id"), F.col(name)) for name in ("size", "repeats"))
     habits = (
-        orders.join(cart_totals(lines), order)
+        prior_lines(lines)
+        .join(orders, order)
+        .groupingSets([per_order, [*user, "product_id"]], *per_order, "product_id")
+        .agg(F.count("*").alias("size"), F.sum("reordered").alias("repeats"))
         .groupBy(*user)
         .agg(
-            F.count("*").alias("total_orders"),
-            F.sum("size").alias("total_products"),
-            F.avg("size").alias("avg_basket_size"),
-            (F.sum("repeats") / F.sum("size")).alias("reorder_rate"),
+            F.count("order_id").alias("total_orders"),
+            F.sum(size).alias("total_products"),
+            F.count("product_id").alias("unique_products"),
+            F.avg(size).alias("avg_basket_size"),
+            (F.sum(repeats) / F.sum(size)).alias("reorder_rate"),
             F.avg("days_since_prior_order").alias("avg_days_between_orders"),
             F.avg("order_dow").alias("avg_order_dow"),
             F.avg("order_hour_of_day").alias("avg_order_hour"),
             F.avg(is_weekend().cast("int")).alias("weekend_order_ratio"),
         )
     )
-    products = reorder_features(orders, lines).groupBy(*user)
-    variety = products.agg(F.count("*").alias("unique_products"))
-    return _as_mart(habits.join(variety, user), USER_BEHAVIOR)
+    return _as_mart(habits, USER_BEHAVIOR)
 
 
 REORDER_FEATURES = _mart_spec(
@@ -211,6 +216,12 @@ def temporal_volume(orders: DataFrame) -> DataFrame:
     return slots.agg(F.count("*").alias("order_count"))
 
 
+def measures_of(spec: TableSpec) -> list[str]:
+    """A mart's columns that can be summed, its main count first."""
+    numbers = (name for name, kind in spec.columns.items() if kind in NUMERIC_TYPES)
+    return [name for name in numbers if name not in spec.key and not name.endswith("_id")]
+
+
 def _as_mart(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """The mart's columns in order, but for the build time, which the job adds."""
     return rows.select(*scope_of(rows), *(name for name in spec.columns if name != LOADED_AT))

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larder.operators.frames import top_per_group
 from larder.operators.hot_keys import oversized_groups
 from larder.operators.keys import flag_orphans
 from larder.operators.ordered import OrderedGroups
-from larder.plans.gold import USER_PRODUCT
+from larder.operators.rules import TableSpec
+from larder.plans.gold import USER_PRODUCT, measures_of
 from larder.schemas import LINE_COLUMNS, LOADED_AT, ORDER_COLUMNS, SOURCE_FILE
 from larder.sources.scratch import materialize
 
@@ -17,6 +19,8 @@ ORIGIN = "origin"
 PRODUCT_STATE = ("product_name", "aisle_id", "department_id")
 
 _ORDER_VALUES = ORDER_COLUMNS[1:]
+# Means that differ by no more than this were only summed in another order.
+_SAME_MEAN = 1e-9
 
 
 def merge_orders(stored: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -60,6 +64,13 @@ def replace_baskets(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     return kept.unionByName(winners.select(*columns, origin.alias(ORIGIN)))
 
 
+def merge_catalog(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """One row per product, the latest loaded winning; of those loaded together, the greatest."""
+    best_first = [F.desc(name) for name in (LOADED_AT, *PRODUCT_STATE, "aisle", "department")]
+    both = stored.unionByName(incoming.select(*stored.columns))
+    return top_per_group(both, ["product_id"], [*best_first, SOURCE_FILE], 1).drop("rank_no")
+
+
 def product_observations(products: DataFrame) -> DataFrame:
     """One state per product and load time. Of several, the greatest counts."""
     state = F.max(F.struct(*PRODUCT_STATE)).alias("state")
@@ -97,16 +108,45 @@ def version_history(observations: DataFrame) -> DataFrame:
 
 
 def add_reorder_totals(stored: DataFrame, increment: DataFrame) -> DataFrame:
-    """The sum of two ``reorder_totals`` tables, with what the increment did to each row."""
-    is_new = F.col("is_new")
-    both = (
-        stored.select(*increment.columns)
-        .withColumn("is_new", F.lit(False))
-        .unionByName(increment.withColumn("is_new", F.lit(True)))
-    )
-    change = F.when(F.bool_and(is_new), "inserted").when(F.bool_or(is_new), "updated")
+    """The sum of two ``reorder_totals`` tables."""
+    both = stored.unionByName(increment)
     return both.groupBy(*USER_PRODUCT).agg(
         *(F.sum(n).alias(n) for n in ("times_ordered", "times_reordered", "cart_position_sum")),
         F.max("last_order_number").alias("last_order_number"),
-        change.otherwise("unchanged").alias(CHANGE_TYPE),
+    )
+
+
+def with_change_type(totals: DataFrame, before: DataFrame) -> DataFrame:
+    """``reorder_totals`` with whether each row is new, or differs from what it was ``before``."""
+    values = F.struct(*totals.drop(*USER_PRODUCT).columns)
+    old = before.select(*USER_PRODUCT, values.alias("old"))
+    change = F.when(F.isnull("old"), "inserted").when(F.col("old") != values, "updated")
+    compared = totals.join(old, list(USER_PRODUCT), "left")
+    return compared.withColumn(CHANGE_TYPE, change.otherwise("unchanged")).drop("old")
+
+
+def mart_changes(before: DataFrame, after: DataFrame, spec: TableSpec) -> DataFrame:
+    """Each key whose row differs between two states of a mart, with its new values as JSON."""
+    values = [name for name in after.columns if name not in spec.key]
+
+    def is_same(name: str) -> str:
+        is_equal = f"old.{name} <=> new.{name}"
+        is_close = f"(abs(old.{name} - new.{name}) <= {_SAME_MEAN}) IS TRUE"
+        return f"({is_equal} OR {is_close})" if spec.columns[name] == "double" else is_equal
+
+    old = before.select(*spec.key, F.struct(*values).alias("old"))
+    new = after.select(*spec.key, F.struct(*values).alias("new"))
+    change = F.when(F.isnull("old"), "inserted").when(F.isnull("new"), "deleted")
+    count = measures_of(spec)[0]
+    return (
+        old.join(new, list(spec.key), "full")
+        .where(f"NOT ({' AND '.join(map(is_same, values))})")
+        .select(
+            F.lit(spec.name).alias("mart"),
+            F.array(*spec.key).cast("array<bigint>").alias("mart_key"),
+            change.otherwise("updated").alias(CHANGE_TYPE),
+            F.col("old")[count].alias("old_count"),
+            F.col("new")[count].alias("new_count"),
+            F.to_json("new", {"ignoreNullFields": "false"}).alias("new_values"),
+        )
     )

@@ -2,79 +2,99 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larder.functions.rows import as_rows
 from larder.operators.frames import union_all
 from larder.operators.gates import findings
-from larder.operators.keys import (
-    IS_ORPHAN,
-    KEY_ROWS,
-    duplicate_keys,
-    foreign_keys,
-    key_counts,
-    orphan_keys,
-)
-from larder.plans.silver import CATALOG, LINES, ORDERS
-from larder.schemas import scope_of
+from larder.operators.keys import KEY_ROWS, duplicate_keys, flag_orphans, key_counts
+from larder.operators.rules import TableSpec
+from larder.plans.silver import CATALOG, HISTORY_TABLES, LINES, ORDERS
+from larder.schemas import LOADED_AT, scope_of
 
 
 @dataclass(frozen=True)
 class KeyCheck:
-    """A key of ``rows`` must be found in ``parents``, or without those, be unique."""
+    """Each row of a table must find its ``parent``, or without one, have a key of its own."""
 
     name: str
-    table: str
-    rows: DataFrame
-    key: tuple[str, ...]
-    parents: DataFrame | None = None
-
-    def findings(self) -> DataFrame:
-        """The offending keys, each with its number of rows, for a gate."""
-        if self.parents is None:
-            offenders = duplicate_keys(self.rows, self._scoped_key)
-        else:
-            offenders = orphan_keys(self.rows, self.parents, self._scoped_key)
-        return findings(offenders, self.table, self.name, scope_of(self.rows))
-
-    def tally(self) -> DataFrame:
-        """One row: the rows checked, and the repeated keys or the rows without a parent."""
-        if self.parents is None:
-            keys = key_counts(self.rows, self._scoped_key)
-            violations = F.count_if(F.col(KEY_ROWS) > 1)
-        else:
-            keys = foreign_keys(self.rows, self.parents, self._scoped_key)
-            violations = F.sum(F.when(F.col(IS_ORPHAN), F.col(KEY_ROWS)))
-        totals = keys.agg(F.sum(KEY_ROWS).alias("rows_checked"), violations.alias("violations"))
-        return totals.fillna(0)
-
-    @property
-    def _scoped_key(self) -> list[str]:
-        return [*scope_of(self.rows), *self.key]
-
-
-def key_checks(orders: DataFrame, lines: DataFrame, catalog: DataFrame) -> list[KeyCheck]:
-    """The five checks, in the order in which they are reported."""
-    return [
-        KeyCheck("duplicate_orders", ORDERS.name, orders, ORDERS.key),
-        KeyCheck("duplicate_products", CATALOG.name, catalog, CATALOG.key),
-        KeyCheck("duplicate_lines", LINES.name, lines, LINES.key),
-        KeyCheck("orphan_orders", LINES.name, lines, ORDERS.key, parents=orders),
-        KeyCheck("orphan_products", LINES.name, lines, CATALOG.key, parents=catalog),
-    ]
+    table: TableSpec
+    parent: TableSpec | None = None
 
 
-def relationship_report(checks: list[KeyCheck]) -> DataFrame:
-    """One row per check, with the rows it looked at and the violations it found."""
+# In the order in which they are reported.
+KEY_CHECKS = (
+    KeyCheck("duplicate_orders", ORDERS),
+    KeyCheck("duplicate_products", CATALOG),
+    KeyCheck("duplicate_lines", LINES),
+    KeyCheck("orphan_orders", LINES, parent=ORDERS),
+    KeyCheck("orphan_products", LINES, parent=CATALOG),
+)
+
+
+def audited_keys(orders: DataFrame, lines: DataFrame, catalog: DataFrame) -> DataFrame:
+    """One row per key of the three tables, with its rows and which of its parents are missing.
+
+    The lines are read once. Their keys are counted first, so a hot one enters the joins as one row.
+    """
+    scope = scope_of(lines)
+    line_keys = key_counts(lines, [*scope, *LINES.key])
+    line_keys = flag_orphans(line_keys, catalog, [*scope, *CATALOG.key], "orphan_products")
+    line_keys = flag_orphans(line_keys, orders, [*scope, *ORDERS.key], "orphan_orders")
+    parentless = {"source_set": None, "orphan_orders": False, "orphan_products": False}
+    fillers = {name: F.lit(value) for name, value in parentless.items()}
+    keys = {
+        LINES.name: line_keys,
+        ORDERS.name: key_counts(orders, [*scope, *ORDERS.key]).withColumns(fillers),
+        CATALOG.name: key_counts(catalog, [*scope, *CATALOG.key]).withColumns(fillers),
+    }
     return union_all(
-        check.tally().select(
-            F.lit(number).alias("check_no"),
-            F.lit(check.name).alias("check_name"),
-            "rows_checked",
-            "violations",
-            (F.col("violations") == 0).alias("passed"),
-        )
-        for number, check in enumerate(checks, 1)
+        rows.select(*scope, F.lit(name).alias("table_name"), KEY_ROWS, *parentless)
+        for name, rows in keys.items()
     )
+
+
+def relationship_report(orders: DataFrame, lines: DataFrame, catalog: DataFrame) -> DataFrame:
+    """One row per check, with the rows it looked at and the repeated keys or orphans it found."""
+    totals, records = [], []
+    for number, check in enumerate(KEY_CHECKS, 1):
+        own_rows = f"IF(table_name = '{check.table.name}', {KEY_ROWS}, 0)"
+        faults = f"IF({check.name}, {KEY_ROWS}, 0)" if check.parent else f"IF({own_rows} > 1, 1, 0)"
+        totals += [
+            F.expr(f"coalesce(sum({own_rows}), 0) AS rows_{number}"),
+            F.expr(f"coalesce(sum({faults}), 0) AS faults_{number}"),
+        ]
+        records.append(
+            {
+                "check_no": number,
+                "check_name": check.name,
+                "rows_checked": F.col(f"rows_{number}"),
+                "violations": F.col(f"faults_{number}"),
+                "passed": F.col(f"faults_{number}") == 0,
+            }
+        )
+    scope = scope_of(lines)
+    tallies = audited_keys(orders, lines, catalog).groupBy(*scope).agg(*totals)
+    return tallies.select(*scope, as_rows(records))
+
+
+def key_findings(tables: Sequence[DataFrame], names: Collection[str]) -> list[DataFrame]:
+    """For a gate, the repeated keys or whole orphan lines of the checks with these names."""
+    rows = {spec.name: table for spec, table in zip(HISTORY_TABLES, tables)}
+    scope, hidden = scope_of(tables[0]), (KEY_ROWS, LOADED_AT)
+
+    def offenders(check: KeyCheck) -> DataFrame:
+        own = rows[check.table.name]
+        if check.parent is None:
+            return duplicate_keys(own, [*scope, *check.table.key])
+        return own.join(rows[check.parent.name], [*scope, *check.parent.key], "left_anti")
+
+    return [
+        findings(offenders(check), check.table.name, check.name, scope, hidden=hidden)
+        for check in KEY_CHECKS
+        if check.name in names
+    ]

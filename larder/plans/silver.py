@@ -14,7 +14,16 @@ from pyspark.sql import functions as F
 
 from larder.functions.numbers import parse_number
 from larder.functions.rows import as_rows
-from larder.operators.rules import Rule, TableSpec, one_of, positive, required, within
+from larder.operators.rules import (
+    Rule,
+    TableSpec,
+    is_valid,
+    one_of,
+    positive,
+    positive_id,
+    required,
+    within,
+)
 from larder.schemas import (
     AISLES_FILE,
     AUDIT_COLUMNS,
@@ -75,12 +84,12 @@ LINES = TableSpec(
 _CATALOG_COLUMNS = typed_columns(
     "product_id", "product_name", "aisle_id", "aisle", "department_id", "department", *AUDIT_COLUMNS
 )
-PRODUCT_ID_RULES = tuple(positive(name) for name in PRODUCTS_FILE.numeric_columns)
+PRODUCT_ID_RULES = tuple(map(positive_id, PRODUCTS_FILE.numeric_columns))
 CATALOG = TableSpec(
     name="product_catalog",
     columns=_CATALOG_COLUMNS,
     key=("product_id",),
-    rules=(required(_CATALOG_COLUMNS), *PRODUCT_ID_RULES),
+    rules=(*(required([name]) for name in _CATALOG_COLUMNS), *PRODUCT_ID_RULES),
 )
 # The tables that marts, audits and models read.
 HISTORY_TABLES = (ORDERS, LINES, CATALOG)
@@ -104,6 +113,11 @@ def typed(text: DataFrame, layout: FileLayout) -> DataFrame:
     )
 
 
+def text_only_where_invalid(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Typed rows as they are worth caching: only a quarantine needs ``SOURCE_TEXT``."""
+    return rows.withColumn(SOURCE_TEXT, F.when(~is_valid(spec.rules), F.col(SOURCE_TEXT)))
+
+
 def typed_orders(orders: DataFrame) -> DataFrame:
     """Every text order, typed and not yet checked."""
     return typed(orders, ORDERS_FILE)

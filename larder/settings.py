@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -27,9 +29,6 @@ MAX_TASK_CELLS = Setting("spark.larder.maxTaskCells", 16_000_000)
 # Numbers in a counted table up to which it is broadcast; larger tables are shuffled.
 MAX_BROADCAST_CELLS = Setting("spark.larder.maxBroadcastCells", 4_000_000)
 
-# Sets among which a search for look-alikes is exhaustive; among more it goes by MinHash.
-MAX_EXHAUSTIVE_SETS = Setting("spark.larder.maxExhaustiveSets", 750_000)
-
 # Options for a session that only this library uses.
 SESSION_OPTIONS = {
     # Less time spent on building and compiling its many plans.
@@ -41,6 +40,19 @@ SESSION_OPTIONS = {
 }
 
 
+@contextmanager
+def session_defaults(spark: SparkSession, defaults: Mapping[str, object]) -> Iterator[None]:
+    """Fill in the options that the session leaves unset, for the length of a block."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, str(defaults[key]))
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of partitions for an explicit shuffle: as configured, else one per core."""
     configured = spark.conf.get("spark.sql.shuffle.partitions", None) or ""

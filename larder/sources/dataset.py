@@ -9,10 +9,12 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.schemas import REQUIRED_FILES, FileLayout
-from larder.sources.landing import read_landing
+from larder.sources.landing import Landing, read_landing
 from larder.sources.layers import Layer
 from larder.sources.storage import Location
 
+DELIVERY_SETTING = "spark.larder.delivery"
+
 _TEXT_TABLES = {file.table_name: f"raw_{file.table_name}.parquet" for file in REQUIRED_FILES}
 _TYPED_TABLES = {
     "orders": "order_history.parquet",
@@ -30,14 +32,15 @@ class Dataset:
     - The typed history: a ``silver`` layer, or ``order_history.parquet``,
       ``order_products.parquet`` and ``product_catalog.parquet``.
 
-    Layers are read in the session's default format, and show their latest complete delivery.
+    Layers are read in the session's default format. Where one holds several usable deliveries, the
+    session's ``spark.larder.delivery`` must name the one to read.
     """
 
     spark: SparkSession
     folder: str
 
     @cached_property
-    def landing(self) -> DataFrame:
+    def landing(self) -> Landing:
         files = Location(self.spark, self.folder) / "landing"
         found = files if files.exists() else files.parent / "landing_lines.parquet"
         return read_landing(self.spark, found.path)
@@ -48,6 +51,11 @@ class Dataset:
 
     @cached_property
     def silver(self) -> Layer:
+        return self._layer("silver", _TYPED_TABLES, released=True)
+
+    @cached_property
+    def unaudited_silver(self) -> Layer:
+        """``silver`` for audits, which may also look at a delivery that failed its gate."""
         return self._layer("silver", _TYPED_TABLES)
 
     def text(self, layout: FileLayout) -> DataFrame:
@@ -66,9 +74,10 @@ class Dataset:
     def catalog(self) -> DataFrame:
         return self.silver.read("product_catalog")
 
-    def _layer(self, name: str, tables: Mapping[str, str]) -> Layer:
+    def _layer(self, name: str, tables: Mapping[str, str], released: bool = False) -> Layer:
         root = Location(self.spark, self.folder) / name
         if not root.exists():
             return Layer(self.spark, self.folder, locations=tables)
-        table_format = self.spark.conf.get("spark.sql.sources.default")
-        return Layer(self.spark, root.path, table_format).of_delivery(tables)
+        layer = Layer(self.spark, root.path, self.spark.conf.get("spark.sql.sources.default"))
+        named = self.spark.conf.get(DELIVERY_SETTING, None)
+        return layer.of_delivery(tables, int(named) if named else None, released=released)

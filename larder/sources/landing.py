@@ -1,96 +1,238 @@
-"""Delivered CSV files as a table of text lines, the form in which the jobs check and load them."""
+"""Delivered CSV files as tables of text lines, the form in which the jobs check and load them."""
 
 from __future__ import annotations
 
+import csv
+import re
+from collections import defaultdict
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import cached_property
+
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.functions.csv import BYTE_ORDER_MARK
-from larder.operators.frames import union_all
-from larder.schemas import DELIVERY
+from larder.operators.frames import list_rows, union_all
+from larder.operators.gates import DataQualityError
+from larder.schemas import DELIVERY, FILE_KEY
 from larder.sources.layers import delivery_folders
 from larder.sources.scratch import materialize
 from larder.sources.storage import Location, escape_glob
 
-LANDING_COLUMNS = (DELIVERY, "file_name", "line_no", "line_text", "declared_rows")
 # An optional file of a delivery with the header "file_name,declared_rows": the sender's row counts.
 MANIFEST_FILE = "manifest.csv"
 
-_FILE = [DELIVERY, "file_name"]
+_LINES = pa.schema(
+    {
+        DELIVERY: pa.int64(),
+        "file_name": pa.string(),
+        "line_no": pa.int64(),
+        "line_text": pa.string(),
+        "declared_rows": pa.int64(),
+    }
+)
+# A first line is read up to this length. A longer one is no required file's header anyway.
+_HEADER_BYTES = 1 << 16
+# Stands in for the files of an empty delivery folder, so that the delivery is reported.
+_NO_FILE = ""
+
+
+@dataclass(frozen=True)
+class LandingTable:
+    """Deliveries that come as one table of numbered lines."""
+
+    rows: DataFrame
+
+    def lines(self) -> DataFrame:
+        return self.rows
+
+    def headers(self) -> DataFrame:
+        return self.rows
+
+    def numbered_lines(self, files: DataFrame | None = None) -> DataFrame:
+        return self.rows
+
+    def versions(self) -> None:
+        return None
+
+    def only(self, deliveries: Collection[int]) -> LandingTable:
+        return LandingTable(self.rows.where(F.col(DELIVERY).isin(list(deliveries))))
+
+
+@dataclass(frozen=True)
+class DeliveredFile:
+    """What is known of a file without scanning it. One without any line has no ``location``."""
+
+    delivery: int
+    name: str
+    location: Location | None = None
+    version: str = ""
+    header: bytes = b""
+    declared_rows: int | None = None
+
+
+@dataclass(frozen=True)
+class LandingFolder:
+    """Deliveries that come as CSV files. An empty file reads as one with an empty header."""
+
+    root: Location
+    files: Sequence[DeliveredFile]
+    is_divided: bool
+
+    def lines(self) -> DataFrame:
+        """Every line, straight from the files. ``line_no`` is 1 for the header's text, else 2."""
+        return self._lines
+
+    def headers(self) -> DataFrame:
+        """At least each file's first line. No file is scanned for it."""
+        return self._header_rows(self.files)
+
+    def numbered_lines(self, files: DataFrame | None = None) -> DataFrame:
+        """The lines of at least these files, or of all, with their true numbers.
+
+        Numbering takes a copy of the files, so it is meant for those that have faults to show.
+        """
+        wanted = None if files is None else set(list_rows(files.select(*FILE_KEY).distinct()))
+        chosen = [f for f in self.files if wanted is None or (f.delivery, f.name) in wanted]
+        empty = self._header_rows([file for file in chosen if not file.location])
+        scanned = [file for file in chosen if file.location]
+        return empty.unionByName(self._numbered(scanned)) if scanned else empty
+
+    def versions(self) -> dict[int, str]:
+        """Per delivery, a text that changes whenever one of its files or row counts does."""
+        facts = defaultdict(list)
+        for file in self.files:
+            facts[file.delivery].append(f"{file.name} {file.version} {file.declared_rows}")
+        return {delivery: "; ".join(own) for delivery, own in facts.items()}
+
+    def only(self, deliveries: Collection[int]) -> LandingFolder:
+        return replace(self, files=[file for file in self.files if file.delivery in deliveries])
+
+    @cached_property
+    def _lines(self) -> DataFrame:
+        alike = defaultdict(list)
+        for file in self.files:
+            if file.location:
+                alike[file.name, file.header].append(file)
+        empty = self._header_rows([file for file in self.files if not file.location])
+        return union_all([empty, *map(self._unnumbered, alike.values())])
+
+    def _header_rows(self, files: Sequence[DeliveredFile]) -> DataFrame:
+        rows = (
+            (file.delivery, file.name, 1, file.header.decode(errors="replace"), file.declared_rows)
+            for file in files
+        )
+        table = pa.Table.from_pylist([dict(zip(_LINES.names, row)) for row in rows], _LINES)
+        return self.root.spark.createDataFrame(table)
+
+    def _scan(self, files: Sequence[DeliveredFile], *more: Column) -> DataFrame:
+        """The ``value`` of each line of some files of one name. A scan drops a byte-order mark."""
+        paths = [escape_glob(file.location.path) for file in files]
+        return self.root.spark.read.load(paths, format="text", basePath=self.root.path).select(
+            (F.col(DELIVERY) if self.is_divided else F.lit(1)).cast("bigint").alias(DELIVERY),
+            F.lit(files[0].name).alias("file_name"),
+            "value",
+            *more,
+        )
+
+    def _unnumbered(self, files: Sequence[DeliveredFile]) -> DataFrame:
+        header = files[0].header
+        is_header = F.col("value") == _as_text(header.removeprefix(BYTE_ORDER_MARK.encode()))
+        counts = ",".join(f"{file.delivery}:{file.declared_rows}" for file in files)
+        declared = F.str_to_map(F.lit(counts))[F.col(DELIVERY).cast("string")].try_cast("bigint")
+        return self._scan(files).select(
+            *FILE_KEY,
+            F.when(is_header, 1).otherwise(2).cast("bigint").alias("line_no"),
+            F.when(is_header, _as_text(header)).otherwise(F.col("value")).alias("line_text"),
+            F.when(is_header, declared).alias("declared_rows"),
+        )
+
+    def _numbered(self, files: Sequence[DeliveredFile]) -> DataFrame:
+        split = F.col("_metadata.file_block_start").alias("split")
+        row_id = F.monotonically_increasing_id().alias("row_id")
+        by_name = ([f for f in files if f.name == name] for name in sorted({f.name for f in files}))
+        # The row ids are written down, because they hold only for one way of splitting the files.
+        lines = materialize(union_all(self._scan(alike, split, row_id) for alike in by_name))
+        splits = materialize(_shifts(lines).join(self._header_rows(files), FILE_KEY))
+        line_no = F.col("row_id") + F.col("shift")
+        return lines.join(splits, [*FILE_KEY, "split"]).select(
+            *FILE_KEY,
+            line_no.alias("line_no"),
+            F.when(line_no == 1, F.col("line_text")).otherwise(F.col("value")).alias("line_text"),
+            F.when(line_no == 1, F.col("declared_rows")).alias("declared_rows"),
+        )
+
+
+Landing = LandingTable | LandingFolder
 
 
-def read_landing(spark: SparkSession, location: str) -> DataFrame:
-    """One row per physical line at a landing location, which is one of:
+def as_landing(source: Landing | DataFrame) -> Landing:
+    """Lets a job take a plain table of numbered lines too."""
+    return LandingTable(source) if isinstance(source, DataFrame) else source
+
+
+def read_landing(
+    spark: SparkSession, location: str, expected_rows: Mapping[str, int] | None = None
+) -> Landing:
+    """The deliveries at a landing location, which is one of:
 
     - a folder of CSV files, read as delivery 1;
     - a folder with one ``delivery_id=<number>`` folder of CSV files per delivery;
-    - a Parquet table, named ``*.parquet``, that already has ``LANDING_COLUMNS``.
+    - a Parquet table, named ``*.parquet``, of ``delivery_id``, ``file_name``, ``line_no``,
+      ``line_text`` and, on header lines, ``declared_rows``.
+
+    ``expected_rows`` gives row counts by file name, for the files whose sender declares none.
     """
-    root = Location(spark, location)
+    root, expected_rows = Location(spark, location), expected_rows or {}
     if root.name.endswith(".parquet"):
-        return spark.read.parquet(location).select(*LANDING_COLUMNS)
+        expected = (F.when(F.col("file_name") == name, n) for name, n in expected_rows.items())
+        rows = spark.read.parquet(location).select(*_LINES.names)
+        declared = F.coalesce("declared_rows", *expected)
+        return LandingTable(rows.withColumn("declared_rows", declared))
+    if not root.exists():
+        raise FileNotFoundError(f"There is no landing folder {location}.")
     folders = delivery_folders(root)
-    files = [
-        (delivery, entry)
-        for delivery, folder in (folders or {1: root}).items()
-        for entry in folder.glob("[^_.]*")
-        if entry.is_file()
-    ]
-    if not files:
-        raise FileNotFoundError(f"No delivered files in {location}")
-
-    def scan(name: str) -> DataFrame:
-        paths = [escape_glob(file.path) for _, file in files if file.name == name]
-        return spark.read.load(paths, format="text", basePath=location).select(
-            (F.col(DELIVERY) if folders else F.lit(1)).cast("bigint").alias(DELIVERY),
-            F.lit(name).alias("file_name"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("row_id"),
-            "value",
-        )
+    listed = (_list_files(*delivery, expected_rows) for delivery in (folders or {1: root}).items())
+    return LandingFolder(root, [file for files in listed for file in files], bool(folders))
 
-    # The row ids are written down, because they hold only for one way of splitting the files.
-    lines = materialize(union_all(map(scan, sorted({file.name for _, file in files}))))
-    splits = materialize(_shifts(lines).join(_describe_files(spark, files), _FILE))
-    line_no, text = F.col("row_id") + F.col("shift"), F.col("value")
-    marked = F.when((line_no == 1) & F.col("has_mark"), F.concat(F.lit(BYTE_ORDER_MARK), text))
-    return lines.join(splits, [*_FILE, "split"]).select(
-        *_FILE,
-        line_no.alias("line_no"),
-        marked.otherwise(text).alias("line_text"),
-        F.when(line_no == 1, F.col("declared_rows")).alias("declared_rows"),
-    )
+
+def _list_files(
+    delivery: int, folder: Location, expected: Mapping[str, int]
+) -> list[DeliveredFile]:
+    counts = {**expected, **_read_manifest(folder / MANIFEST_FILE)}
+
+    def describe(file: Location) -> DeliveredFile:
+        version, start = file.version(), file.first_bytes(_HEADER_BYTES)
+        location = file if start.removeprefix(BYTE_ORDER_MARK.encode()) else None
+        header = re.split(b"[\r\n]", start, maxsplit=1)[0]
+        return DeliveredFile(delivery, file.name, location, version, header, counts.get(file.name))
+
+    found = [describe(entry) for entry in folder.glob("[^_.]*") if entry.is_file()]
+    return found or [DeliveredFile(delivery, _NO_FILE)]
+
+
+def _read_manifest(file: Location) -> dict[str, int]:
+    text = file.read_text().removeprefix(BYTE_ORDER_MARK) if file.exists() else ""
+    entries = list(csv.DictReader(text.splitlines()))
+    try:
+        return {e["file_name"]: int(e["declared_rows"]) for e in entries if e["declared_rows"]}
+    except (KeyError, ValueError) as error:
+        raise DataQualityError(file.path, "readable", entries) from error
+
+
+def _as_text(content: bytes) -> Column:
+    return F.lit(content).cast("string")
 
 
 def _shifts(lines: DataFrame) -> DataFrame:
     """Per split of a file, what turns its consecutive row ids into line numbers, without a sort."""
-    earlier = Window.partitionBy(*_FILE).orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy(*FILE_KEY).orderBy("split")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     lines_before = F.coalesce(F.sum("line_count").over(earlier), F.lit(0))
     return (
-        lines.groupBy(*_FILE, "split")
+        lines.groupBy(*FILE_KEY, "split")
         .agg(F.count("*").alias("line_count"), F.min("row_id").alias("first_id"))
-        .select(*_FILE, "split", (lines_before + 1 - F.col("first_id")).alias("shift"))
+        .select(*FILE_KEY, "split", (lines_before + 1 - F.col("first_id")).alias("shift"))
     )
-
-
-def _describe_files(spark: SparkSession, files: list[tuple[int, Location]]) -> DataFrame:
-    """Per file, its declared rows and whether it has a byte-order mark, which a scan swallows."""
-    mark = BYTE_ORDER_MARK.encode()
-    facts = [
-        {DELIVERY: number, "file_name": file.name, "has_mark": file.first_bytes(len(mark)) == mark}
-        for number, file in files
-    ]
-    described = spark.createDataFrame(pa.Table.from_pylist(facts))
-    manifests = [
-        spark.read.options(header=True, enforceSchema=False, mode="FAILFAST")
-        .csv(escape_glob(file.path), "file_name string, declared_rows bigint")
-        .withColumn(DELIVERY, F.lit(delivery).cast("bigint"))
-        for delivery, file in files
-        if file.name == MANIFEST_FILE
-    ]
-    if not manifests:
-        return described.withColumn("declared_rows", F.lit(None).cast("bigint"))
-    entries = union_all(manifests)
-    declared = entries.groupBy(*_FILE).agg(F.max("declared_rows").alias("declared_rows"))
-    return described.join(declared, _FILE, "left")

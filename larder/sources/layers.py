@@ -1,11 +1,17 @@
-"""A layer is a folder of tables, addressed by path."""
+"""A layer is a folder of tables, addressed by path.
+
+A table may be divided into deliveries. It is *sealed* for a delivery once that is wholly written,
+and the layer *releases* a delivery once all its tables are sealed and have passed their gates.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+import time
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from larder.schemas import DELIVERY
@@ -14,6 +20,14 @@ from larder.sources.storage import Location
 
 _SEALS = "_SEALS"
 _AWAITING_ROWS = "_AWAITING_ROWS"
+# The seals under this name are those of the whole layer.
+_RELEASES = "_released"
+# Overwritten tables are kept here, and left to the storage's retention policy.
+_EARLIER_VERSIONS = "_versions"
+
+
+class DeliveryChoiceError(ValueError):
+    """A call doesn't say which delivery it means, or names one that can't be used."""
 
 
 def delivery_folders(folder: Location) -> dict[int, Location]:
@@ -21,11 +35,26 @@ def delivery_folders(folder: Location) -> dict[int, Location]:
     return {int(entry.name.partition("=")[2]): entry for entry in folder.glob(f"{DELIVERY}=*")}
 
 
+def only_deliveries(deliveries: Collection[int], rows: DataFrame) -> DataFrame:
+    """The rows of these deliveries. The files of the others are not read."""
+    return rows.where(_is_among(deliveries))
+
+
+def delivery_table(spark: SparkSession, deliveries: Collection[int]) -> DataFrame:
+    """One row for each of these deliveries."""
+    listed = f"CAST(array({', '.join(map(str, deliveries))}) AS array<bigint>)"
+    return spark.range(1, numPartitions=1).selectExpr(f"explode({listed}) AS {DELIVERY}")
+
+
+def _is_among(deliveries: Collection[int]) -> str:
+    return f"{DELIVERY} IN ({', '.join(map(str, deliveries))})" if deliveries else "false"
+
+
 @dataclass(frozen=True)
 class Layer:
     """The tables under ``root``. Each lies in the folder of its name, or as ``locations`` says.
 
-    With a ``delivery``, reads show only that delivery's rows, without its id column.
+    With a ``delivery``, reads and writes concern only that delivery's rows, without its id column.
     """
 
     spark: SparkSession
@@ -42,7 +71,7 @@ class Layer:
     @property
     def quarantine(self) -> Layer:
         """Where the rows refused by this layer's tables are kept, under the same names."""
-        return Layer(self.spark, self.location("quarantine").path, self.format)
+        return replace(self, root=self.location("quarantine").path, locations={})
 
     def location(self, table: str) -> Location:
         return Location(self.spark, self.root) / self.locations.get(table, table)
@@ -57,17 +86,36 @@ class Layer:
             rows = rows.where(rows[DELIVERY] == self.delivery).drop(DELIVERY)
         return rows if schema is None else rows.selectExpr(*schema.names)
 
-    def write(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Overwrite a table, schema included, and return it as stored."""
-        self._break_seals(table)
-        writer = self._overwriter(rows, overwriteSchema="true", partitionOverwriteMode="static")
-        writer.partitionBy(*partition_by).save(self.location(table).path)
+    def write(self, table: str, rows: DataFrame) -> DataFrame:
+        """Overwrite a table, schema included, and return it as stored.
+
+        If the write fails, the earlier table stays as it was.
+        """
+        if self.delivery is not None:
+            rows = rows.withColumn(DELIVERY, F.lit(self.delivery).cast("bigint"))
+            self.write_deliveries(table, rows, [self.delivery])
+            return self.read(table, rows.drop(DELIVERY).schema)
+        folder = self.location(table)
+        is_stored = folder.exists()
+        if is_stored and DELIVERY not in rows.columns and self.deliveries(table):
+            raise DeliveryChoiceError(f"This would replace all deliveries in {folder.path}.")
+        writer = self._overwriter(rows, overwriteSchema="true")
+        if is_stored and self.format != "delta":
+            versions = self.location(_EARLIER_VERSIONS) / table
+            with versions.temporary_child() as beside:
+                writer.save((beside / "table").path)
+                folder.rename(versions / f"until-{time.time_ns()}")
+                (beside / "table").rename(folder)
+        else:
+            self._break_seals(table)
+            writer.save(folder.path)
         return self.read(table, rows.schema)
 
     def write_deliveries(self, table: str, rows: DataFrame, deliveries: Sequence[int]) -> None:
         """Overwrite what a table holds for these deliveries, and leave the others untouched."""
-        folder = self.location(table)
-        chosen = f"{DELIVERY} IN ({', '.join(map(str, deliveries))})" if deliveries else "false"
+        folder, chosen = self.location(table), _is_among(deliveries)
+        if folder.glob("part-*"):
+            raise DeliveryChoiceError(f"{folder.path} is not divided into deliveries.")
         writer = self._overwriter(rows.where(chosen)).partitionBy(DELIVERY)
         self._break_seals(table, deliveries)
         if self.format == "delta":
@@ -86,20 +134,43 @@ class Layer:
             no_rows = self._overwriter(rows.drop(DELIVERY).limit(0))
             no_rows.save((folder / f"{DELIVERY}={delivery}").path)
 
-    def of_delivery(self, tables: Iterable[str], delivery: int | None = None) -> Layer:
-        """A view of one delivery that all these tables hold; by default the one numbered highest.
+    def deliveries(self, table: str) -> set[int]:
+        """The deliveries of which a table holds anything, whole or not."""
+        return set(delivery_folders(self.location(table)))
+
+    def of_delivery(
+        self, tables: Iterable[str], delivery: int | None = None, *, released: bool = False
+    ) -> Layer:
+        """A view of one delivery for which these tables are sealed, and ``released`` if asked.
 
-        Tables that aren't divided into deliveries are shown as they are, unless one is asked for.
+        It needs naming unless there is just one. Tables that aren't divided into deliveries are
+        shown as they are, unless one is asked for.
         """
-        held = [set(delivery_folders(self.location(table))) for table in tables]
-        if delivery is None and not any(held):
+        tables = list(tables)
+        if delivery is None and not any(map(self.deliveries, tables)):
             return self
-        complete = set.intersection(*held)
-        chosen = max(complete, default=None) if delivery is None else delivery
-        if chosen not in complete:
-            wanted = "a delivery" if delivery is None else f"delivery {delivery}"
-            raise FileNotFoundError(f"{self.root} doesn't hold all tables of {wanted}.")
-        return replace(self, delivery=chosen)
+        needed = [*tables, _RELEASES] if released else tables
+        usable = sorted(set.intersection(*(set(self.seals(table)) for table in needed)))
+        if delivery in usable or (delivery is None and len(usable) == 1):
+            return self.for_delivery(usable[0] if delivery is None else delivery)
+        state = "are whole and have passed their gates" if released else "are whole"
+        problem = "Name a delivery" if delivery is None else f"Can't use delivery {delivery}"
+        raise DeliveryChoiceError(f"{problem}. In {self.root}, these {state}: {usable or 'none'}.")
+
+    def for_delivery(self, delivery: int | None) -> Layer:
+        """The view to write one delivery through, or with None, whole tables."""
+        return replace(self, delivery=delivery)
+
+    def released(self) -> dict[int, str]:
+        """The deliveries that have passed this layer's gates, each with its fingerprint."""
+        return self.seals(_RELEASES)
+
+    def release(self, fingerprints: Mapping[int, str]) -> None:
+        self.seal(_RELEASES, fingerprints)
+
+    def withdraw(self, deliveries: Sequence[int]) -> None:
+        """Take back releases, before the deliveries are written or checked anew."""
+        self._break_seals(_RELEASES, deliveries)
 
     def seals(self, table: str) -> dict[int, str]:
         """The deliveries for which a table is whole, each with the fingerprint of its input."""
@@ -109,11 +180,14 @@ class Layer:
 
     def seal(self, table: str, fingerprints: Mapping[int, str]) -> None:
         """Add to a table's ``seals``. A write first breaks the seals of all that it replaces."""
-        self._set_seals(table, {**self.seals(table), **fingerprints})
+        seals = self.seals(table)
+        if fingerprints.items() - seals.items():
+            self._set_seals(table, {**seals, **fingerprints})
 
     def _break_seals(self, table: str, deliveries: Sequence[int] | None = None) -> None:
-        if seals := self.seals(table):
-            kept = () if deliveries is None else seals.keys() - deliveries
+        seals = self.seals(table)
+        kept = () if deliveries is None else seals.keys() - deliveries
+        if len(kept) < len(seals):
             self._set_seals(table, {delivery: seals[delivery] for delivery in kept})
 
     def _set_seals(self, table: str, seals: Mapping[int, str]) -> None:

@@ -50,10 +50,22 @@ class Location:
         file_system, path = self._resolve()
         return file_system.isFile(path)
 
+    def version(self) -> str:
+        """The file's size and the time of its last change."""
+        file_system, path = self._resolve()
+        status = file_system.getFileStatus(path)
+        return f"{status.getLen()}@{status.getModificationTime()}"
+
     def make_folder(self) -> None:
         file_system, path = self._resolve()
         file_system.mkdirs(path)
 
+    def rename(self, target: Location) -> None:
+        """Move this file or folder to a path that is still free, within a folder that exists."""
+        file_system, path = self._resolve()
+        if target.exists() or not file_system.rename(path, target._resolve()[1]):
+            raise OSError(f"{self.path} could not be renamed to {target.path}.")
+
     @contextmanager
     def temporary_child(self) -> Iterator[Location]:
         """A folder that is made within this one for the length of a block, and then removed."""

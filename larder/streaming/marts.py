@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from larder.functions.orders import retention_segment
-from larder.functions.rows import as_rows
 from larder.functions.times import utc_hour
 from larder.operators.frames import top_per_group
 from larder.operators.rules import TableSpec, is_valid, valid_rows
@@ -26,7 +28,6 @@ from larder.registry import query
 from larder.schemas import LOADED_AT, ORDERS_FILE, PRIOR_FILE, TRAIN_FILE, ddl
 from larder.sources.dataset import Dataset
 from larder.sources.layers import Layer
-from larder.sources.scratch import cached
 from larder.streaming.runtime import StreamJob, each_batch, first_sightings, stream_load
 from larder.streaming.sinks import KeyedTable
 
@@ -37,6 +38,8 @@ TREND_PERIOD = "24 hours"
 TREND_STEP = "6 hours"
 TREND_PLACES = 10
 _RANKING_SCHEMA = "period_start timestamp, rank_no int, product_id bigint, line_count bigint"
+# An order's version. Of two, the greater in this order of fields counts.
+_VERSION = {"loaded_at": "bigint", "is_prior": "bigint", "user_id": "bigint"}
 
 
 def track_volume(text: DataFrame, target: Layer) -> StreamJob:
@@ -57,36 +60,48 @@ def track_retention(text: DataFrame, target: Layer) -> StreamJob:
     """Keep each user's prior orders and segment current, as orders arrive and are corrected.
 
     An order's version with the latest load time counts; then prior wins, then the greater user.
-    When a batch brings a better version, the stored one is taken off its user and the new put on.
+    That version and each user's total are kept in Spark's state store, so a batch touches only its
+    own orders and their users.
     """
-    version = F.struct(LOADED_AT, (F.col("eval_set") == "prior").alias("is_prior"), "user_id")
-    valid = valid_rows(typed_orders(text), ORDERS.rules)
-    orders = valid.select("order_id", version.alias("version"))
-    versions = KeyedTable(target.location("order_versions"), orders.schema, ORDERS.key)
-    mart = _mart_table(target, RETENTION_METRICS)
-    moves = as_rows(
-        {"counted": F.col(name), "total_orders": change}
-        for name, change in (("version", 1), ("replaced", -1))
+    is_prior = (F.col("eval_set") == "prior").cast("bigint")
+    versions = (
+        valid_rows(typed_orders(text), ORDERS.rules)
+        .select("order_id", F.unix_micros(LOADED_AT), is_prior, "user_id")
+        .toDF("order_id", *_VERSION)
     )
-
-    def apply_versions(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.groupBy("order_id").agg(F.max("version").alias("version"))) as best:
-            stored = versions.read(batch_id, best.select("order_id")).toDF("order_id", "replaced")
-            compared = best.join(stored, "order_id", "left")
-            with cached(compared.where("replaced IS NULL OR version > replaced")) as changed:
-                versions.upsert(changed, batch_id)
-                counted = changed.select(moves).where("counted.is_prior")
-                update_users(counted.select("counted.user_id", "total_orders"), batch_id)
-
-    def update_users(changes: DataFrame, batch_id: int) -> None:
-        users, total = mart.added_to(changes, "total_orders", batch_id), F.col("total_orders")
-        segmented = users.withColumn("retention_segment", retention_segment(total))
-        mart.upsert(segmented, batch_id, remove=total == 0)
-
-    writer = each_batch(orders, apply_versions)
+    moves, total = "user_id bigint, change bigint", F.sum("change")
+    users = (
+        versions.mapInPandas(_best_versions, versions.schema)
+        .groupBy("order_id")
+        .applyInPandasWithState(_move, moves, ddl(_VERSION), "append", GroupStateTimeout.NoTimeout)
+        .groupBy("user_id")
+        .agg(total.alias("total_orders"), retention_segment(total).alias("retention_segment"))
+    )
+    mart = _mart_table(target, RETENTION_METRICS)
+    writer = each_batch(users, partial(mart.upsert, remove=F.col("total_orders") == 0))
     return StreamJob(target, {RETENTION_METRICS.name: writer}, mart.read)
 
 
+def _best_versions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Combine an order's versions before the shuffle, so that a hot one floods no task."""
+    for rows in batches:
+        yield rows.sort_values(list(_VERSION)).drop_duplicates("order_id", keep="last")
+
+
+def _move(
+    key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """If an order has a better version now, take the stored one off its user and put that on."""
+    best = max(tuple(row[1:]) for rows in arrivals for row in rows.to_numpy().tolist())
+    stored = tuple(state.get) if state.exists else None
+    if stored is None or best > stored:
+        state.update(best)
+        changes = [(best, 1), (stored, -1)] if stored else [(best, 1)]
+        moves = [(user_id, sign) for (_, is_prior, user_id), sign in changes if is_prior]
+        if moves:
+            yield pd.DataFrame(moves, columns=["user_id", "change"])
+
+
 def track_product_sales(text: DataFrame, catalog: DataFrame, target: Layer) -> StreamJob:
     """Keep running figures per product. One that the catalog lacks keeps its row, without names."""
     sales = (

@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from threading import Lock
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from larder.schemas import FileLayout, ddl
-from larder.settings import shuffle_width
+from larder.operators.frames import list_values
+from larder.operators.gates import DataQualityError
+from larder.schemas import DELIVERY, FileLayout, ddl
+from larder.settings import session_defaults, shuffle_width
 from larder.sources.dataset import Dataset
 from larder.sources.layers import Layer
-from larder.sources.storage import escape_glob
+from larder.sources.storage import Location, escape_glob
 
 # State is never evicted, so it belongs on disk rather than on the heap. The session's own choices
 # come first.
@@ -25,7 +27,10 @@ _STATE_STORE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # This check guards against a watermark dropping rows between two stateful steps. There is none.
+    "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
 }
+_WATCH_SECONDS = 30
 _STARTING = Lock()
 
 
@@ -38,7 +43,10 @@ def text_stream(bronze: Layer, layout: FileLayout, files_per_batch: int | None =
     if table.is_file():
         # A file stream takes a folder or a pattern, so a single file is given as a pattern.
         return reader.load(f"{escape_glob(table.parent.path)}/{{{escape_glob(table.name)}}}")
-    return reader.load(table.path)
+    rows = reader.load(table.path)
+    if bronze.delivery is not None:
+        rows = rows.where(F.col(DELIVERY) == bronze.delivery)
+    return rows.select(*layout.bronze_columns)
 
 
 def each_batch(rows: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
@@ -65,7 +73,8 @@ class StreamJob:
     """Named streaming writers, upstream first, and how to read what they have stored.
 
     Progress is saved in ``target``, beside the tables. A job that is built again over the same
-    target resumes where it stopped.
+    target resumes where it stopped. A stream can't take rows back, so it refuses to go on once a
+    delivery that it has read is replaced, and must then be run into a new target.
     """
 
     target: Layer
@@ -74,21 +83,47 @@ class StreamJob:
 
     def catch_up(self) -> DataFrame:
         """Process all that has arrived, stop, and return the stored result."""
+        self._refuse_replaced_input()
         for name in self.writers:
             self._start(name, availableNow=True).awaitTermination()
         return self.result()
 
     def start(self, interval: str) -> list[StreamingQuery]:
         """Keep running in the background, with a batch at each interval, such as "1 minute"."""
+        self._refuse_replaced_input()
         return [self._start(name, processingTime=interval) for name in self.writers]
 
+    def keep_running(self, interval: str) -> None:
+        """``start``, and wait until a stream ends or a delivery is replaced under it."""
+        running = self.start(interval)
+        try:
+            while not any(stream.awaitTermination(_WATCH_SECONDS) for stream in running):
+                self._refuse_replaced_input()
+        finally:
+            for stream in running:
+                stream.stop()
+
+    def _refuse_replaced_input(self) -> None:
+        """Raise if a delivery no longer has a file that Spark's progress log lists as read."""
+        spark, logs = self.target.spark, self.target.location("progress").glob("*/sources/*")
+        if not logs:
+            return
+        read = spark.read.json([escape_glob(log.path) for log in logs], "path string")
+        delivery = F.regexp_substr("path", F.lit(f".*/{DELIVERY}=[^/]*/")).alias("delivery")
+        one_each = read.groupBy(delivery).agg(F.min("path").alias("path")).dropna()
+        files = (Location(spark, unquote(path)) for path in list_values(one_each, "path"))
+        gone = [{"folder": f.parent.path} for f in files if f.parent.exists() and not f.exists()]
+        if gone:
+            raise DataQualityError(f"The input of {self.target.root}", "never_replaced", gone)
+
     def _start(self, name: str, **trigger: bool | str) -> StreamingQuery:
         progress = self.target.location("progress") / name
         writer = self.writers[name].option("checkpointLocation", progress.path).trigger(**trigger)
         # Streams can't coalesce their partitions as they run, and each one costs a state store.
         spark = self.target.spark
         width = {"spark.sql.shuffle.partitions": str(shuffle_width(spark))}
-        with _STARTING, _defaults(spark, _STATE_STORE_DEFAULTS | width):
+        # A stream copies the session's options when it starts.
+        with _STARTING, session_defaults(spark, _STATE_STORE_DEFAULTS | width):
             return writer.start()
 
 
@@ -96,16 +131,3 @@ def stream_load(data: Dataset, job: Callable[..., StreamJob], *layouts: FileLayo
     """Feed a data set's text tables through a job with a new target, and return its result."""
     streams = (text_stream(data.bronze, layout) for layout in layouts)
     return job(*streams, target=Layer.scratch(data.spark, "stream")).catch_up()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Fill in unset options for a block. A stream copies the session's options when it starts."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

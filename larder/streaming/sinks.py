@@ -75,24 +75,14 @@ class KeyedTable(_BatchFolders):
             merged = self._newest(changes.unionByName(self._load(earlier, self._stored_schema)))
             self._commit(merged.where(~F.col(_REMOVED)), batch_id, "whole")
 
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The table, or its state ``before`` a batch, which is what that batch must build on.
-
-        ``matching`` holds some of the key columns and keeps only the rows with those values.
-        """
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table, or its state ``before`` a batch, which is what that batch must build on."""
         folders = self._current_folders(before)
         rows = self._load(folders, self._stored_schema)
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
         if len(folders) > 1:
             rows = self._newest(rows)
         return rows.where(~F.col(_REMOVED)).select(*self.schema.names)
 
-    def added_to(self, increments: DataFrame, column: str, batch_id: int) -> DataFrame:
-        """Per key of a batch's ``increments``, their sum of a column plus the stored value."""
-        stored = self.read(batch_id, increments.select(*self.key)).select(*increments.columns)
-        return increments.unionByName(stored).groupBy(*self.key).agg(F.sum(column).alias(column))
-
     @property
     def _stored_schema(self) -> StructType:
         return StructType(list(self.schema)).add(_REMOVED, "boolean").add(_BATCH, "long")

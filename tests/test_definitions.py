@@ -10,7 +10,7 @@ from tests.measures import MEASURES
 from tests.support import TIGHT_LIMITS, assert_same_rows, configured, run_side_by_side, run_sql
 
 DEFINED = {name: function for name, function in named_queries().items() if defining_sql(function)}
-JUDGED_ON_PLANTED_DATA = {"reorder_model_tuning", "user_uplift_scores"}
+JUDGED_ON_PLANTED_DATA = {"refresh_failure_report", "reorder_model_tuning", "user_uplift_scores"}
 
 
 @pytest.fixture(scope="module")

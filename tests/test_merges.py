@@ -2,14 +2,17 @@
 
 import pytest
 
+from larder.jobs.gold import whole_mart
 from larder.jobs.incremental import apply_increment
 from larder.jobs.merges import current_table, merge_baskets, track_products, upsert_orders
+from larder.jobs.nightly import MART_CHANGES, apply_load
 from larder.jobs.warehouse import export_star_schema
+from larder.plans.gold import REORDER_FEATURES, reorder_features
 from larder.plans.silver import CATALOG, LINES, ORDERS
 from larder.schemas import ORDERS_FILE, PRIOR_FILE, PRODUCTS_FILE, TRAIN_FILE
 from larder.sources.layers import Layer
 from larder.sources.snapshots import Snapshots
-from tests.builders import at, text_rows, typed_rows
+from tests.builders import at, fill_bronze, text_rows, typed_rows
 from tests.support import tuples
 
 
@@ -110,6 +113,47 @@ def test_a_line_counts_once_whenever_its_order_arrives(spark, snapshots):
     assert apply("may", [], []) == [(10, 2, "unchanged"), (11, 1, "unchanged")]
 
 
+def test_increments_with_resent_orders_equal_a_full_rebuild(spark, snapshots):
+    first, second = lines(spark, (1, 10), (2, 10), (3, 11)), lines(spark, (1, 12))
+    apply_increment(snapshots, "first", orders(spark, 1, 2, 3), first)
+    unchanged, moved = (1, 7, "prior", 1, 0, 8, 1.0), (2, 8, "prior", 5, 0, 8, 1.0)
+    outdated = (3, 9, "prior", 3, 0, 8, 1.0, at(days=-1))
+    resent = typed_rows(spark, ORDERS, unchanged, unchanged, moved, outdated)
+    mart = apply_increment(snapshots, "second", resent, second)
+    current = orders(spark, 3).union(typed_rows(spark, ORDERS, unchanged, moved))
+    rebuilt = reorder_features(current, first.union(second))
+    assert tuples(mart.drop("change_type")) == tuples(rebuilt)
+    assert [row[-1] for row in tuples(mart)] == ["updated", "unchanged", "inserted", "inserted"]
+
+
+def test_the_nightly_job_applies_a_load_once_despite_a_stop(spark, layer, tmp_path, monkeypatch):
+    initial, load = layer("initial"), fill_bronze(layer("load"), {PRIOR_FILE: ["1,12,0,0"]})
+    initial.write(ORDERS.name, orders(spark, 1))
+    initial.write(LINES.name, lines(spark, (1, 10), (1, 13)))
+    initial.write(CATALOG.name, typed_rows(spark, CATALOG))
+    silver, gold = (Snapshots(spark, str(tmp_path / name)) for name in ("silver", "gold"))
+
+    def stop_at_the_changes(target, table, rows, write=Layer.write):
+        if table == MART_CHANGES:
+            raise InterruptedError
+        return write(target, table, rows)
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(Layer, "write", stop_at_the_changes)
+        apply_load(load, initial, silver, gold)
+    assert whole_mart(gold.latest(), REORDER_FEATURES).count() == 2
+
+    changes = apply_load(load, initial, silver, gold)
+    changes = changes.where("mart = 'reorder_features' AND mart_key[0] = 7")
+    assert [row[1:5] for row in tuples(changes)] == [
+        ([7, 10], "updated", 1, 2),
+        ([7, 11], "inserted", None, 1),
+        ([7, 13], "deleted", 1, None),
+    ]
+    assert silver.latest().read(LINES.name).count() == 7
+    assert silver.latest().quarantine.read(LINES.name).count() == 1
+
+
 def test_a_rerun_replaces_the_export_and_its_manifest(spark, layer):
     catalog = typed_rows(spark, CATALOG, (10, "Tea", 1, "tea", 1, "drinks"))
     export = layer("export")

@@ -3,14 +3,14 @@
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
-from larder.jobs.gold import cached_marts
 from larder.jobs.raw_audit import audit_raw_files
+from larder.jobs.silver import parsed_once
 from larder.operators.frames import top_per_group
-from larder.operators.rules import count_violations, valid_rows
+from larder.operators.rules import count_violations, invalid_rows, valid_rows
 from larder.plans import gold
-from larder.plans.silver import ORDERS, typed_orders
+from larder.plans.relationships import relationship_report
+from larder.plans.silver import ORDERS, SILVER_TABLES, typed_orders
 from larder.schemas import ORDERS_FILE
 from larder.sources.dataset import Dataset
 from tests.support import physical_plan
@@ -38,10 +38,20 @@ def test_marts_filter_and_prune_at_the_scan(data):
         assert not re.search("_source_file|Python|SinglePartition|Broadcast|Cartesian", plan)
 
 
-def test_the_user_mart_builds_on_the_cached_reorder_mart(data):
-    sources = {"orders": data.orders, "order_products": data.lines}
-    with cached_marts(gold.MARTS[:2], sources, F.current_timestamp()) as ((users, _), _):
-        assert operators(users, "InMemoryRelation") == 2
+def test_the_user_mart_joins_lines_and_orders_once(data):
+    users = gold.user_behavior(data.orders, data.lines)
+    assert (operators(users, "Scan parquet"), operators(users, r"\w+Join")) == (2, 1)
+
+
+def test_the_relationship_audit_reads_the_lines_once(data):
+    plan = physical_plan(relationship_report(data.orders, data.lines, data.catalog))
+    assert plan.count("order_products.parquet") == 1
+
+
+def test_a_silver_table_and_its_quarantine_share_one_parse(data):
+    with parsed_once(SILVER_TABLES[:1], {ORDERS_FILE: data.text(ORDERS_FILE)}) as ((rows, spec),):
+        for part in (valid_rows, invalid_rows):
+            assert operators(part(rows, spec.rules), "InMemoryTableScan") == 1
 
 
 def test_all_rules_are_counted_in_one_scan(data):

@@ -11,7 +11,7 @@ from larder.operators.gates import (
     first_failures,
     rule_findings,
 )
-from larder.operators.keys import duplicate_keys, flag_duplicates, flag_orphans, orphan_keys
+from larder.operators.keys import duplicate_keys, flag_duplicates, flag_orphans
 from larder.operators.rules import (
     count_violations,
     failed_rules,
@@ -59,7 +59,8 @@ RULE_CASES = {
         (1, "", 1, "milk", 1, "dairy"),
         [
             ({"aisle": None}, ["required"]),
-            *(({name: 0}, [name]) for name in ("product_id", "aisle_id", "department_id")),
+            ({"aisle": None, "department": None}, ["required"]),
+            *(({n: 0}, ["positive_id"]) for n in ("product_id", "aisle_id", "department_id")),
         ],
     ),
     "users": (
@@ -161,6 +162,16 @@ def test_each_scope_fails_at_its_own_first_rule(readings):
     assert tuples(found) == [(1, "low", 1), (2, "high", 2), (3, "required", 1)]
 
 
+def test_a_failure_counts_all_offenders_and_names_the_first_null_column(spark):
+    values = [*[(1, 1, None)] * 9, (1, None, 1), (1, 1, 1)]
+    rows = frame(spark, values, batch="int", low="int", high="int")
+    rules = [required(["low", "high"])]
+    (failure,) = first_failures([rule_findings(rows, "t", rules, ["batch"])], ["batch"]).collect()
+    assert (failure.column_name, failure.violations, len(failure.samples)) == ("low", 10, 5)
+    with pytest.raises(DataQualityError, match="'required' in the column low"):
+        enforce([rule_findings(rows, "t", rules)])
+
+
 @pytest.mark.parametrize(
     "expected",
     [
@@ -179,7 +190,6 @@ def test_null_keys_repeat_each_other_but_have_no_parent(spark):
     rows = frame(spark, zip([None, None, 1, 1, 2]), count="int")
     parents = frame(spark, zip([None, 1, 1]), count="int")
     assert tuples(duplicate_keys(rows, ["count"])) == [(None, 2), (1, 2)]
-    assert tuples(orphan_keys(rows, parents, ["count"])) == [(None, 2), (2, 1)]
     repeated = flag_duplicates(rows, ["count"], "flag")
     orphaned = flag_orphans(rows, parents, ["count"], "flag")
     assert [flag for _, flag in tuples(repeated)] == [True, True, True, True, False]

@@ -2,12 +2,13 @@
 
 import json
 
+import pyarrow.parquet as pq
 import pytest
 
-from larder.jobs.refresh import Lakehouse, Refresh
-from larder.schemas import LOADED_AT, ORDERS_FILE, PRIOR_FILE
+from larder.jobs.refresh import Lakehouse, Refresh, refresh_failure_report
+from larder.schemas import LOADED_AT, ORDERS_FILE, PRIOR_FILE, PRODUCTS_FILE, TRAIN_FILE
 from larder.sources.layers import Layer
-from tests.builders import at, delivery, landing
+from tests.builders import at, delivery, landing, landing_table
 from tests.support import tuples
 
 REORDERS = [
@@ -54,6 +55,28 @@ def test_each_delivery_stops_at_its_own_gate(spark, lakehouse, tmp_path):
     assert tables_written == [0, 0, 6, 11, 11, 16]
 
 
+def test_the_failure_report_names_rule_and_column_and_shows_the_rows(spark, tmp_path):
+    lines = landing_table(
+        delivery() | {"order_products__train.csv": ["id"], "aisles.csv": ["id"]},
+        delivery({PRIOR_FILE: ['1,"12', "1,x,1,0"]}),
+        delivery({ORDERS_FILE: ["9,9,soon,1,2,8,", *["9,9,test,1,,8,"] * 6, "9,,test,1,2,8,"]}),
+        delivery({PRODUCTS_FILE: ["0,Tea,1,1", "13,Jam,1,9"]}),
+        delivery({TRAIN_FILE: ["3,99,2,0"]}),
+    )
+    pq.write_table(lines, tmp_path / "landing_lines.parquet")
+    report = tuples(refresh_failure_report(spark, str(tmp_path)))
+    assert [(*row[1:-1], len(row[-1])) for row in report] == [
+        ("raw_failed", "order_products_train", "wrong_header", None, None, 0),
+        ("bronze_failed", "order_products_prior", "malformed", None, 1, 1),
+        ("silver_failed", "orders", "required", "user_id", 7, 5),
+        ("silver_failed", "product_catalog", "required", "department", 1, 1),
+        ("audit_failed", "order_products", "orphan_products", None, 1, 1),
+    ]
+    assert report[1][-1] == ['1,"12']
+    orphan = json.loads(report[4][-1][0])
+    assert list(orphan.values()) == [3, 99, 2, 0, "train", "order_products__train.csv"]
+
+
 def test_a_restart_keeps_finished_tables_and_redoes_half_written_ones(
     spark, lakehouse, monkeypatch
 ):

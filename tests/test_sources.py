@@ -6,7 +6,7 @@ import pytest
 
 from larder.functions.csv import BYTE_ORDER_MARK
 from larder.sources.landing import read_landing
-from larder.sources.layers import Layer
+from larder.sources.layers import DeliveryChoiceError, Layer
 from larder.sources.scratch import CHECKPOINT_SETTING, materialize, shared_folder, temporary_scratch
 from larder.sources.snapshots import Snapshots
 from larder.sources.storage import Location
@@ -22,7 +22,7 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     lines = [f"{number},{'x' * (number % 9)}" if number % 50 else "" for number in range(1, 400)]
     folder = write_files(tmp_path / "landing", {"a.csv": lines, "b c+d.csv": lines[:3]})
     with configured(spark, {"spark.sql.files.maxPartitionBytes": 500}):
-        found = tuples(read_landing(spark, folder))
+        found = tuples(read_landing(spark, folder).numbered_lines())
     assert found == [
         (1, name, number, line, None)
         for name, count in (("a.csv", len(lines)), ("b c+d.csv", 3))
@@ -34,17 +34,36 @@ def test_deliveries_keep_their_marks_and_declared_counts(spark, tmp_path):
     manifest = ["file_name,declared_rows", "a.csv,9"]
     write_files(tmp_path / "delivery_id=3", {"a.csv": ["id", "1"], "manifest.csv": manifest})
     write_files(tmp_path / "delivery_id=12", {"a.csv": [f"{BYTE_ORDER_MARK}id\r", "2\r"]})
-    assert tuples(read_landing(spark, str(tmp_path)).where("file_name = 'a.csv'")) == [
-        (3, "a.csv", 1, "id", 9),
-        (3, "a.csv", 2, "1", None),
-        (12, "a.csv", 1, f"{BYTE_ORDER_MARK}id", None),
-        (12, "a.csv", 2, "2", None),
-    ]
+    landing = read_landing(spark, str(tmp_path), expected_rows={"a.csv": 4})
+    for lines in (landing.lines(), landing.numbered_lines()):
+        assert tuples(lines.where("file_name = 'a.csv'")) == [
+            (3, "a.csv", 1, "id", 9),
+            (3, "a.csv", 2, "1", None),
+            (12, "a.csv", 1, f"{BYTE_ORDER_MARK}id", 4),
+            (12, "a.csv", 2, "2", None),
+        ]
 
 
-def test_a_landing_without_files_is_an_error(spark, tmp_path):
+def test_a_missing_landing_folder_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
-        read_landing(spark, str(tmp_path))
+        read_landing(spark, str(tmp_path / "nowhere"))
+
+
+@pytest.mark.parametrize("delivery", [None, 1])
+def test_a_write_that_fails_in_a_task_leaves_the_old_table(spark, layer, delivery):
+    gold = layer("gold").for_delivery(delivery)
+    gold.write("table", spark.range(2))
+    with pytest.raises(Exception, match="lost"):
+        gold.write("table", spark.range(9).selectExpr("IF(id < 8, id, raise_error('lost')) AS id"))
+    assert tuples(gold.read("table")) == [(0,), (1,)]
+
+
+def test_divided_and_undivided_tables_never_replace_each_other(spark, layer):
+    whole, one = layer("gold"), layer("gold").for_delivery(1)
+    for name, (first, second) in {"divided": (one, whole), "undivided": (whole, one)}.items():
+        first.write(name, spark.range(1))
+        with pytest.raises(DeliveryChoiceError):
+            second.write(name, spark.range(2))
 
 
 @pytest.mark.parametrize("table_format", ["parquet", "orc"])
@@ -62,14 +81,16 @@ def test_only_the_named_deliveries_are_replaced(spark, layer):
     assert tuples(bronze.read("table").select("delivery_id", "value")) == [(1, "a"), (2, "new")]
 
 
-def test_a_layer_shows_its_latest_complete_delivery(spark, layer):
-    bronze, rows = layer("bronze"), by_delivery(spark, (2, "a"), (10, "b"), (11, "c"))
-    bronze.write_deliveries("one", rows, [2, 10, 11])
-    bronze.write_deliveries("other", rows, [2, 10])
-    assert tuples(bronze.of_delivery(["one", "other"]).read("one")) == [("b",)]
-    assert tuples(bronze.of_delivery(["one", "other"], 2).read("one")) == [("a",)]
-    with pytest.raises(FileNotFoundError, match="delivery 11"):
-        bronze.of_delivery(["one", "other"], 11)
+def test_a_layer_shows_only_whole_deliveries_and_never_picks_one_of_several(spark, layer):
+    silver, rows = layer("silver"), by_delivery(spark, (2, "a"), (10, "b"), (11, "c"))
+    silver.write_deliveries("table", rows, [2, 10, 11])
+    silver.seal("table", {2: "abc", 10: "def"})
+    silver.release({2: "abc"})
+    assert tuples(silver.of_delivery(["table"], released=True).read("table")) == [("a",)]
+    assert tuples(silver.of_delivery(["table"], 10).read("table")) == [("b",)]
+    for delivery, released in ((None, False), (11, False), (10, True)):
+        with pytest.raises(DeliveryChoiceError):
+            silver.of_delivery(["table"], delivery, released=released)
 
 
 def test_a_write_breaks_the_seals_of_what_it_replaces(spark, layer):

@@ -10,13 +10,16 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from larder.cli import STREAMS
+from larder.jobs.bronze import ingest_bronze
+from larder.operators.gates import DataQualityError
+from larder.parallel import map_together
 from larder.registry import defining_sql
-from larder.schemas import ORDERS_FILE
+from larder.schemas import ORDERS_FILE, PRIOR_FILE
 from larder.sources.dataset import Dataset
 from larder.streaming import marts, runtime, silver
-from larder.streaming.runtime import text_stream
+from larder.streaming.runtime import StreamJob, text_stream
 from larder.streaming.sinks import AppendTable, KeyedTable
-from tests.builders import frame, text_table
+from tests.builders import at, delivery, frame, landing, text_table
 from tests.support import assert_matches_sql, tuples
 
 QUERIES = {
@@ -48,6 +51,12 @@ def each_batch_then_crash(rows, handle):
     return runtime.each_batch(rows, crash)
 
 
+def crash_between_sinks(job, name, start=StreamJob._start, **trigger):
+    if name == "quarantine":
+        raise InterruptedError
+    return start(job, name, **trigger)
+
+
 @pytest.mark.parametrize("name", STREAMS)
 def test_stream_survives_disorder_and_restarts(spark, awkward_shop, layer, monkeypatch, name):
     (build, layouts), bronze = STREAMS[name], layer("bronze")
@@ -64,7 +73,9 @@ def test_stream_survives_disorder_and_restarts(spark, awkward_shop, layer, monke
 
     run_wave(0)
     if name == "orders":
-        run_wave(1)
+        with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+            patched.setattr(StreamJob, "_start", crash_between_sinks)
+            run_wave(1)
     else:
         with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
             patched.setattr(marts, "each_batch", each_batch_then_crash)
@@ -73,6 +84,33 @@ def test_stream_survives_disorder_and_restarts(spark, awkward_shop, layer, monke
     assert_matches_sql(run_wave(2), defining_sql(QUERIES[name]), awkward_shop)
 
 
+def test_bronze_reruns_double_no_stream_and_a_replaced_delivery_is_refused(
+    spark, awkward_shop, layer, tmp_path
+):
+    bronze, catalog = layer("bronze"), Dataset(spark, awkward_shop).catalog
+    first = delivery()
+    second = delivery({ORDERS_FILE: ["9,9,prior,1,2,8,"], PRIOR_FILE: ["9,10,0,0"]})
+
+    def catch_up(name):
+        build, layouts = STREAMS[name]
+        extra = {"catalog": catalog} if name == "sales" else {}
+        streams = (text_stream(bronze, layout) for layout in layouts)
+        return build(*streams, target=layer(name), **extra).catch_up()
+
+    for hours, landed in enumerate([[first], [first, second]]):
+        tables = ingest_bronze(landing(spark, *landed), bronze, loaded_at=at(hours=hours)).tables
+        results = map_together(spark, catch_up, STREAMS)
+    for name, rows in tables.items():
+        pq.write_table(rows.drop("delivery_id").toArrow(), tmp_path / f"raw_{name}.parquet")
+    pq.write_table(catalog.toArrow(), tmp_path / "product_catalog.parquet")
+    for name, result in zip(STREAMS, results):
+        assert_matches_sql(result, defining_sql(QUERIES[name]), tmp_path)
+
+    ingest_bronze(landing(spark, second, second), bronze, [PRIOR_FILE])
+    with pytest.raises(DataQualityError, match="never_replaced.*delivery_id=1"):
+        catch_up("sales")
+
+
 def test_a_stream_can_keep_running_in_the_background(layer):
     bronze = layer("bronze")
     deliver(bronze, ORDERS_FILE, text_table(ORDERS_FILE, "1,7,prior,1,0,8,"), "first")
