@@ -1,10 +1,8 @@
 """The Poisson bootstrap: resampling with replacement in which each unit draws its own weights.
 
-No unit needs to know about the others, so all replicates are summed in one aggregation. Units are
-first hashed into buckets, which are as independent as the units and are drawn in their place. That
-makes the cost of the replicates the same for any amount of data (Chamandy et al., "Estimating
-Uncertainty for Massive Data Streams", 2012). Weights are hashes, so reruns and retried tasks draw
-the same ones.
+No unit needs to know about the others, so all replicates are summed in one aggregation. Each task
+sends on only a row per group and replicate. Weights are hashes of the unit, so reruns and retried
+tasks draw the same ones.
 """
 
 from __future__ import annotations
@@ -20,8 +18,6 @@ from larder.settings import shuffle_width
 
 # The chance of a greater weight is below the resolution of a 32-bit hash.
 _MAX_WEIGHT = 12
-# With this many buckets, bucketing changes an interval's width by about 1.5% at random.
-BUCKETS = 2_048
 
 
 def ratio_intervals(
@@ -40,11 +36,9 @@ def ratio_intervals(
     replicate = F.col("replicate")
     is_observed = replicate == 0
     weighted = (
-        units.groupBy(*keys, F.pmod(F.xxhash64(unit), F.lit(BUCKETS)).alias("bucket"))
-        .agg(F.count("*").alias("units"), *(F.sum(n).alias(n) for n in (numerator, denominator)))
-        .repartition(shuffle_width(units.sparkSession), *keys, "bucket")
+        units.repartition(shuffle_width(units.sparkSession), *keys, unit)
         .withColumn("replicate", F.explode(F.sequence(F.lit(0), F.lit(replicates))))
-        .withColumn("draw", F.shiftrightunsigned(F.xxhash64("bucket", replicate), 32))
+        .withColumn("draw", F.shiftrightunsigned(F.xxhash64(unit, replicate), 32))
         .withColumn("weight", F.when(is_observed, 1).otherwise(_poisson_weight(F.col("draw"))))
     )
     above, below = (F.sum(F.col(name) * F.col("weight")) for name in (numerator, denominator))
@@ -52,7 +46,7 @@ def ratio_intervals(
     bounds = F.percentile(F.when(~is_observed, F.col("ratio")), [tail, 1 - tail])
     return (
         weighted.groupBy(*keys, replicate)
-        .agg(F.sum("units").alias("units"), F.try_divide(above, below).alias("ratio"))
+        .agg(F.count("*").alias("units"), F.try_divide(above, below).alias("ratio"))
         .groupBy(*keys)
         .agg(
             F.max("units").alias("units"),
