@@ -13,15 +13,15 @@ from larder.plans.baskets import (
     is_reorder,
     prior_lines,
     purchases,
-    whole_baskets,
     with_shelf,
 )
 from larder.registry import query
+from larder.settings import shuffle_width
 from larder.sources.dataset import Dataset
 from larder.sources.scratch import materialize
 
 MIN_SWITCHING_USERS = 2
-# A step that drops more products than this is cut into slices, which are paired separately.
+# More dropped products of one aisle than this are cut into slices, which are paired separately.
 DROPS_PER_SLICE = 64
 
 
@@ -70,26 +70,21 @@ def basket_overlaps(orders: DataFrame, lines: DataFrame) -> DataFrame:
 def aisle_switches(orders: DataFrame, lines: DataFrame, catalog: DataFrame) -> DataFrame:
     """Pairs of products in one aisle where several users dropped the first and added the second.
 
-    Only catalog products take part, so the catalog bounds a basket and it needs just one page.
+    Each aisle of a basket is a page here, so products of different aisles never meet.
     """
-    pages = whole_baskets(with_shelf(prior_lines(lines), catalog)).withColumn("page", F.lit(0))
+    shelves = with_shelf(prior_lines(lines), catalog).groupBy("order_id", "aisle_id")
+    pages = shelves.agg(F.collect_set("product_id")).toDF("order_id", "page", "products")
     slice_starts = F.sequence(F.lit(1), F.size("dropped"), F.lit(DROPS_PER_SLICE))
-    slices = materialize(
+    has_switch = (F.size("dropped") > 0) & (F.size("added") > 0)
+    return (
         basket_steps(UserSequences.of(orders).baskets(lines), pages)
         .where("earlier IS NOT NULL AND later IS NOT NULL")
-        .withColumn("start", F.explode(F.when(F.size("dropped") > 0, slice_starts)))
+        .withColumnRenamed("page", "aisle_id")
+        .withColumn("start", F.explode(F.when(has_switch, slice_starts)))
         .withColumn("dropped", F.slice("dropped", F.col("start"), DROPS_PER_SLICE))
-        .select("user_id", "step", "start", "dropped", "added")
-    )
-    place = ["user_id", "step", "start", "aisle_id"]
-
-    def changes(products: str, name: str) -> DataFrame:
-        shelved = with_shelf(slices.withColumn("product_id", F.explode(products)), catalog)
-        return shelved.select(*place, F.col("product_id").alias(name))
-
-    return (
-        changes("dropped", "from_product_id")
-        .join(changes("added", "to_product_id").hint("merge"), place)
+        .repartition(shuffle_width(orders.sparkSession), "user_id", "step", "aisle_id", "start")
+        .withColumn("from_product_id", F.explode("dropped"))
+        .withColumn("to_product_id", F.explode("added"))
         .groupBy("from_product_id", "to_product_id", "aisle_id")
         .agg(F.count("*").alias("switch_count"), F.count_distinct("user_id").alias("user_count"))
         .where(F.col("user_count") >= MIN_SWITCHING_USERS)

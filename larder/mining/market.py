@@ -10,13 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.operators.cooccurrence import Cooccurrence
-from larder.plans.baskets import (
-    basket_counts,
-    basket_pages,
-    basket_sizes,
-    page_items,
-    whole_baskets,
-)
+from larder.plans.baskets import basket_counts, basket_pages, basket_sizes
 from larder.sources.scratch import materialize
 
 
@@ -45,13 +39,12 @@ class Market:
 
         No set of products is more frequent than its members, so no frequent set is lost.
         """
-        frequent = self.product_counts.where(F.col("basket_count") >= min_baskets)
-        items = page_items(self.pages).join(frequent, "product_id", "left_semi")
-        return materialize(whole_baskets(items).where(F.size("products") > 1))
+        return materialize(self._frequent(min_baskets, "order_id").where(F.size("products") > 1))
 
     def cooccurrence(self, min_baskets: int) -> Cooccurrence:
         """Pair counts among the products that are in that many baskets."""
-        return Cooccurrence(self.frequent_baskets(min_baskets), "order_id", "products")
+        pages = materialize(self._frequent(min_baskets, "order_id", "page"))
+        return Cooccurrence(pages, "order_id", "products")
 
     def frequent_pairs(self, min_baskets: int) -> DataFrame:
         """Each ``product_a`` below ``product_b`` with at least that many ``pair_baskets``.
@@ -65,3 +58,9 @@ class Market:
             .join(self.product_counts.toDF("product_a", "baskets_a"), "product_a")
             .join(self.product_counts.toDF("product_b", "baskets_b"), "product_b")
         )
+
+    def _frequent(self, min_baskets: int, *keys: str) -> DataFrame:
+        frequent = self.product_counts.where(F.col("basket_count") >= min_baskets)
+        items = self.pages.select(*keys, F.explode("products").alias("product_id"))
+        kept = items.join(frequent, "product_id", "left_semi")
+        return kept.groupBy(*keys).agg(F.collect_list("product_id").alias("products"))

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from larder.mining.market import Market, support_threshold
 from larder.operators.cooccurrence import Cooccurrence
 from larder.operators.frames import top_per_group
-from larder.plans.baskets import basket_sizes, prior_lines, whole_baskets
+from larder.operators.hot_keys import oversized_groups, reunite, separate
+from larder.plans.baskets import basket_pages, basket_sizes
 from larder.registry import query
 from larder.settings import shuffle_width
 from larder.sources.dataset import Dataset
@@ -61,7 +62,7 @@ def also_bought(
     has in the same aggregation that scores them, without a second join.
     """
     buyers = orders.select("order_id", "user_id")
-    baskets = materialize(whole_baskets(prior_lines(lines)).join(buyers, "order_id"))
+    baskets = materialize(basket_pages(lines).join(buyers, "order_id"))
     vote = F.expr("struct(partner, shared, false AS is_own)")
     own = F.expr("struct(item AS partner, 0L AS shared, true AS is_own)")
     ballots = materialize(
@@ -70,18 +71,23 @@ def also_bought(
         .groupBy("item")
         .agg(F.array_append(F.collect_list(vote), own).alias("votes"))
     )
-    # A user has one row per distinct product here, so their votes can be added up in one task.
-    owned = baskets.select("user_id", F.explode("products").alias("item")).distinct()
-    candidates = (
-        owned.repartition(shuffle_width(orders.sparkSession), "user_id")
-        .join(ballots, "item")
-        .select("user_id", F.inline("votes"))
-        .groupBy("user_id", F.col("partner").alias("product_id"))
-        .agg(F.sum("shared").alias("score"), F.bool_or("is_own").alias("is_own"))
-        .where(~F.col("is_own"))
-    )
-    best = top_per_group(candidates, ["user_id"], [F.desc("score"), "product_id"], count)
-    return best.select("user_id", "rank_no", "product_id", "score")
+
+    def best(owned: DataFrame) -> DataFrame:
+        candidates = (
+            owned.join(ballots, "item")
+            .select("user_id", F.inline("votes"))
+            .groupBy("user_id", F.col("partner").alias("product_id"))
+            .agg(F.sum("shared").alias("score"), F.bool_or("is_own").alias("is_own"))
+            .where(~F.col("is_own"))
+        )
+        ranked = top_per_group(candidates, ["user_id"], [F.desc("score"), "product_id"], count)
+        return ranked.select("user_id", "rank_no", "product_id", "score")
+
+    # An ordinary user's votes are added up in one task, so they need no shuffle. A busy one's do.
+    bought = baskets.select("user_id", F.explode("products").alias("item"))
+    ordinary, busy = separate(bought, oversized_groups(bought, ["user_id"]))
+    ordinary = ordinary.repartition(shuffle_width(orders.sparkSession), "user_id")
+    return reunite(best(ordinary.distinct()), None if busy is None else best(busy.distinct()))
 
 
 @query

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from larder.functions.text import distinct_words
 from larder.models.split import is_held_out
 from larder.operators.cliques import CliqueGraph
-from larder.plans.baskets import basket_counts, prior_lines, whole_baskets
+from larder.plans.baskets import basket_counts, basket_pages, whole_baskets
 from larder.registry import query
 from larder.sources.dataset import Dataset
 from larder.sources.scratch import materialize
@@ -61,14 +61,18 @@ def embed_products(
     in Chen et al., "Fast and Accurate Network Embeddings via Very Sparse Random Projection" (2019).
     Each basket counts the same whatever its size, and popular partners are damped.
     """
-    baskets = materialize(whole_baskets(prior_lines(lines)))
+    pages = materialize(basket_pages(lines))
     axes = [f"axis_{index}" for index in range(dimensions)]
     hashes = (f"hash(product_id, {index}) / {2**31} AS {axis}" for index, axis in enumerate(axes))
-    start = basket_counts(baskets).selectExpr("product_id AS node", "basket_count", *hashes)
+    start = basket_counts(pages).selectExpr("product_id AS node", "basket_count", *hashes)
     vectors = materialize(_unit_length(start, axes))
 
     weight = F.try_divide(F.lit(1), F.size("products") - 1)
-    with CliqueGraph.of(baskets.select("products", weight).toDF("members", "weight")) as graph:
+    baskets, wide = whole_baskets(pages)
+    cliques = baskets.select("products", weight).toDF("members", "weight")
+    if wide is not None:
+        wide = wide.toDF("clique", "node", "size").withColumn("weight", 1 / (F.col("size") - 1))
+    with CliqueGraph.of(cliques, wide) as graph:
         for _ in range(steps):
             damped = (f"{axis} / sqrt(strength) AS {axis}" for axis in axes)
             received = graph.exchange(vectors.join(graph.nodes, "node").selectExpr("node", *damped))

@@ -84,13 +84,12 @@ def recommend_new_products(
     learner = ALS(rank=rank, maxIter=6, regParam=ridge, implicitPrefs=True, seed=SEED)
     model = learner.setNumBlocks(task_count(spark, rating_count)).fit(ratings)
 
-    # A user's own products are distinct, so their list can't outgrow the assortment.
-    owned = counts.groupBy("user_id").agg(F.collect_list("product_id").alias("excluded"))
-    tastes = model.userFactors.join(users, "id").join(owned, "user_id")
+    tastes = model.userFactors.join(users, "id")
     traits = model.itemFactors.join(products, "id")
     best = top_inner_products(
-        materialize(tastes.selectExpr("user_id AS id", "features AS vector", "excluded")),
+        materialize(tastes.selectExpr("user_id AS id", "features AS vector")),
         materialize(traits.selectExpr("product_id AS item", "features AS vector")),
+        counts.selectExpr("user_id AS id", "product_id AS item"),
         count,
     )
     return best.selectExpr("id AS user_id", "rank_no", "item AS product_id", "score")

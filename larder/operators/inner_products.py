@@ -23,12 +23,14 @@ _FIRST_ITEMS_PER_MATCH = 20
 _MATCHES = pa.schema([("id", pa.int64()), ("item", pa.int64()), ("score", pa.float64())])
 
 
-def top_inner_products(seekers: DataFrame, items: DataFrame, count: int) -> DataFrame:
+def top_inner_products(
+    seekers: DataFrame, items: DataFrame, excluded: DataFrame, count: int
+) -> DataFrame:
     """For each seeker's ``id``, the ``count`` ``item``s of highest ``score``, with ``rank_no``.
 
-    Both are stored tables with a ``vector``. Seekers also list their ``excluded`` items. Each task
-    gets one block of each table and keeps only its best few per seeker, so neither table has to fit
-    anywhere whole and the other scores never become rows.
+    Both are stored tables with a ``vector``. ``excluded`` has the pairs of ``id`` and ``item`` to
+    skip. Each task gets one block of each table with its exclusions, and keeps its best few per
+    seeker. So nothing has to fit anywhere whole, and the other scores never become rows.
     """
     spark = seekers.sparkSession
     block_rows = MAX_GROUP_ROWS.get(spark)
@@ -39,16 +41,23 @@ def top_inner_products(seekers: DataFrame, items: DataFrame, count: int) -> Data
     )
     tiles = seeker_blocks * item_blocks
 
-    def tiled(rows: DataFrame, first: Column, step: int, copies: int) -> GroupedData:
+    def tiled(rows: DataFrame, first: Column, step: int, copies: int) -> DataFrame:
         tile = F.explode(F.sequence(first, first + step * (copies - 1), F.lit(step)))
-        return rows.withColumn("tile", tile).repartitionById(tiles, "tile").groupBy("tile")
+        return rows.withColumn("tile", tile)
+
+    def by_tile(rows: DataFrame) -> GroupedData:
+        return rows.repartitionById(tiles, "tile").groupBy("tile")
 
     seeker_block = F.pmod(F.hash("id"), F.lit(seeker_blocks))
     item_block = F.pmod(F.hash("item"), F.lit(item_blocks))
     items = items.repartition(min(shuffle_width(spark), tiles), "item")
+    skipped = excluded.groupBy("id", (seeker_block * item_blocks + item_block).alias("tile"))
+    seekers = tiled(seekers, seeker_block * item_blocks, 1, item_blocks)
+    skipped = skipped.agg(F.collect_set("item").alias("excluded"))
+    seekers = seekers.join(skipped, ["id", "tile"], "left")
     matches = (
-        tiled(seekers, seeker_block * item_blocks, 1, item_blocks)
-        .cogroup(tiled(items, item_block, item_blocks, seeker_blocks))
+        by_tile(seekers)
+        .cogroup(by_tile(tiled(items, item_block, item_blocks, seeker_blocks)))
         .applyInArrow(
             lambda left, right: _best_in_tile(left, right, count),
             "id bigint, item bigint, score double",
@@ -92,7 +101,7 @@ def _scores(seekers: pa.Table, item_ids: pa.Array, item_vectors: np.ndarray) ->
     scores = _matrix(seekers) @ item_vectors.T
     excluded = seekers["excluded"].combine_chunks()
     columns = pc.index_in(excluded.flatten(), item_ids).fill_null(-1).to_numpy()
-    rows = np.repeat(np.arange(seekers.num_rows), excluded.value_lengths().to_numpy())
+    rows = np.repeat(np.arange(seekers.num_rows), excluded.value_lengths().fill_null(0).to_numpy())
     scores[rows[columns >= 0], columns[columns >= 0]] = -np.inf
     return scores
 

@@ -3,7 +3,10 @@
 This is count distribution (Agrawal and Shafer, "Parallel Mining of Association Rules", 1996).
 Owners are hashed into blocks of a set size. A task counts the candidates within its block and emits
 only those counts. So an owner's combinations never become rows, a popular item burdens all tasks
-alike, and more data means more blocks, not larger ones.
+alike, and more data means more blocks, not larger ones. The blocks are dealt once for all levels.
+
+Every block gets all frequent patterns of the last level. With a threshold that is a share of the
+owners, their number follows that share and not the size of the data.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from pyspark.sql import functions as F
 
 from larder.operators.frames import union_all
 from larder.settings import shuffle_width
-from larder.sources.scratch import materialize
+from larder.sources.scratch import cached, materialize
 
 # A pattern's ``items``, the ``next_items`` that extend it in a block, and their owner ``counts``.
 EXTENSIONS = pa.schema((name, pa.list_(pa.int64())) for name in ("items", "next_items", "counts"))
@@ -42,17 +45,16 @@ def grow_patterns(
     schema = ", ".join(f"{name} array<bigint>" for name in EXTENSIONS.names)
 
     levels = [singles.select(F.array("item").alias("items"), "count")]
-    while len(levels) < max_length and not levels[-1].isEmpty():
-        copies = levels[-1].repartition(width, "items").select("items", every_block)
-        owners, patterns = (
-            side.repartitionById(blocks, "block").groupBy("block") for side in (dealt, copies)
-        )
-        longer = (
-            owners.cogroup(patterns)
-            .applyInArrow(count_extensions, schema)
-            .select("items", F.inline(F.arrays_zip("next_items", "counts")))
-            .groupBy(F.array_append("items", F.col("next_items")).alias("items"))
-            .agg(F.sum("counts").alias("count"))
-        )
-        levels.append(materialize(longer.where(F.col("count") >= min_count)))
+    with cached(dealt.repartitionById(blocks, "block")) as owners:
+        while len(levels) < max_length and not levels[-1].isEmpty():
+            copies = levels[-1].repartition(width, "items").select("items", every_block)
+            longer = (
+                owners.groupBy("block")
+                .cogroup(copies.repartitionById(blocks, "block").groupBy("block"))
+                .applyInArrow(count_extensions, schema)
+                .select("items", F.inline(F.arrays_zip("next_items", "counts")))
+                .groupBy(F.array_append("items", F.col("next_items")).alias("items"))
+                .agg(F.sum("counts").alias("count"))
+            )
+            levels.append(materialize(longer.where(F.col("count") >= min_count)))
     return union_all(levels)

@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.orders import usable_gap
-from larder.operators.hot_keys import oversized_groups
+from larder.operators.hot_keys import oversized_groups, separate
 from larder.operators.ordered import OrderedGroups, with_group_values
 from larder.schemas import scope_of
+from larder.sources.scratch import materialize
 
 # The order of a user's orders. The id settles repeated order numbers.
 ORDER_SEQUENCE = ("order_number", "order_id")
@@ -57,12 +58,18 @@ def basket_counts(pages: DataFrame) -> DataFrame:
     return page_items(pages).groupBy("product_id").agg(F.count("*").alias("basket_count"))
 
 
-def whole_baskets(items: DataFrame) -> DataFrame:
-    """Each order's distinct ``products`` in one array, for the methods that relate them all.
+def whole_baskets(pages: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """From stored ``basket_pages``, for the methods that relate all products of a basket:
 
-    Repeats are combined before the shuffle, and the array can't outgrow the assortment.
+    the ordinary baskets with all their ``products`` in one array, and those too wide for that, if
+    any, as rows of ``order_id``, ``product_id`` and ``basket_size``.
     """
-    return items.groupBy("order_id").agg(F.collect_set("product_id").alias("products"))
+    ordinary, wide = separate(pages, oversized_groups(page_items(pages), ["order_id"]))
+    products = F.flatten(F.collect_list("products")).alias("products")
+    if wide is not None:
+        sized = page_items(wide).join(materialize(basket_sizes(wide)), "order_id")
+        wide = materialize(sized.select("order_id", "product_id", "basket_size"))
+    return materialize(ordinary.groupBy("order_id").agg(products)), wide
 
 
 def basket_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:

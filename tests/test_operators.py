@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from larder.operators import cooccurrence, frames, set_similarity
+from larder.operators import cooccurrence, frames, look_alikes, set_similarity
 from larder.operators.cliques import clique_pagerank
 from larder.operators.components import connected_components
 from larder.operators.cooccurrence import Cooccurrence
@@ -18,11 +18,11 @@ from larder.operators.histograms import ranked_median, with_ranks
 from larder.operators.hot_keys import fan_out_join, oversized_groups
 from larder.operators.inner_products import top_inner_products
 from larder.operators.itemsets import frequent_sets
-from larder.operators.minhash import Banding
+from larder.operators.look_alikes import LookAlikes
 from larder.operators.ordered import OrderedGroups
 from larder.operators.sequences import frequent_sequences
 from larder.operators.set_similarity import SimilarSets
-from larder.settings import MAX_EXHAUSTIVE_SETS, MAX_GROUP_ROWS
+from larder.settings import MAX_GROUP_ROWS, MAX_TASK_CELLS
 from tests.builders import frame
 from tests.support import configured, physical_plan, tuples
 
@@ -145,7 +145,7 @@ def test_frequent_sequences_match_enumeration_even_for_thinned_owners(spark, ran
 def test_components_follow_long_chains_across_partitions(spark, random):
     chain, star = random.sample(range(-50, 200), 60), range(300, 340)
     edges = [*zip(chain, chain[1:]), *((320, leaf) for leaf in star), (501, 500), (600, 600)]
-    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+    with configured(spark, {MAX_TASK_CELLS.key: 500}):
         found = connected_components(frame(spark, edges * 2, one="bigint", other="bigint"))
     groups = (chain, star, (500, 501))
     assert tuples(found) == sorted((node, min(group)) for group in groups for node in group)
@@ -174,11 +174,12 @@ def test_top_inner_products_are_exact_and_skip_excluded_items(spark, block_rows)
     seekers = generator.normal(size=(50, 4))
     items = generator.normal(size=(190, 4)) * generator.lognormal(sigma=0.3, size=(190, 1))
     excluded = [range(188), range(190), *(range(n % 7) for n in range(48))]
-    rows = [(n, vector, list(excluded[n])) for n, vector in enumerate(seekers.tolist())]
+    pairs = [(n, item) for n, skipped in enumerate(excluded) for item in skipped]
     with configured(spark, {MAX_GROUP_ROWS.key: block_rows}):
         best = top_inner_products(
-            spark.createDataFrame(rows, "id long, vector array<double>, excluded array<long>"),
+            as_arrays(spark, seekers.tolist(), "id long, vector array<double>"),
             as_arrays(spark, items.tolist(), "item long, vector array<double>"),
+            frame(spark, pairs, id="bigint", item="bigint"),
             3,
         )
     assert tuples(best.select("id", "rank_no", "item")) == [
@@ -190,11 +191,9 @@ def test_top_inner_products_are_exact_and_skip_excluded_items(spark, block_rows)
 
 class TestSimilarSets:
     @pytest.fixture
-    def search(self, spark, baskets, monkeypatch):
-        for name, sets in {"FULL_CELL_SETS": 15, "CROWDED_SETS": 20, "QUICK_CELL_SETS": 6}.items():
-            monkeypatch.setattr(set_similarity, name, sets)
+    def members(self, spark, baskets):
         rows = [(owner, token) for owner, basket in enumerate(baskets) for token in basket]
-        return SimilarSets(frame(spark, rows, id="int", token="bigint"), "id", "token", QUARTER)
+        return frame(spark, rows, id="int", token="bigint"), "id", "token"
 
     @pytest.fixture
     def similar(self, baskets):
@@ -204,18 +203,17 @@ class TestSimilarSets:
             if len(a & b) >= len(a | b) * QUARTER
         }
 
-    def test_no_pair_is_missed(self, search, similar):
-        assert tuples(search.pairs()) == sorted(pair for pair in similar if pair[0] < pair[1])
-
-    def test_each_set_gets_its_full_number_of_true_partners(self, search, similar):
-        found = tuples(search.partners(4))
-        assert len(set(found) & similar) == len(found)
-        assert Counter(pair[0] for pair in found) == self.due(similar, 4)
+    def test_no_pair_is_missed(self, members, similar, monkeypatch):
+        monkeypatch.setattr(set_similarity, "CELL_SETS", 15)
+        found = tuples(SimilarSets(*members, QUARTER).pairs())
+        assert found == sorted(pair for pair in similar if pair[0] < pair[1])
 
-    def test_minhash_finds_nearly_all_partners(self, spark, search, similar):
-        with configured(spark, {MAX_EXHAUSTIVE_SETS.key: 0}):
-            found = tuples(search.partners(4))
+    def test_minhash_finds_nearly_all_partners_among_copies(self, members, similar, monkeypatch):
+        for name, sets in {"FULL_CELL_SETS": 15, "QUICK_CELL_SETS": 3, "PAGE_BITS": 4}.items():
+            monkeypatch.setattr(look_alikes, name, sets)
+        found = tuples(LookAlikes(*members, QUARTER).partners(4))
         assert len(set(found) & similar) == len(found) >= 0.95 * self.due(similar, 4).total()
+        assert Counter(pair[0] for pair in found) <= self.due(similar, 4)
 
     @staticmethod
     def due(similar, count):
@@ -223,13 +221,6 @@ class TestSimilarSets:
         return Counter({owner: min(number, count) for owner, number in partners.items()})
 
 
-@pytest.mark.parametrize("set_count, hashes", [(10, 2), (10**5, 2), (10**6, 3), (10**7, 4)])
-def test_bands_lengthen_with_the_data_and_keep_their_recall(set_count, hashes):
-    banding = Banding.for_search(set_count, 0.25)
-    assert banding.hashes == hashes
-    assert 0.98 <= 1 - (1 - 0.25**hashes) ** banding.bands < 0.985
-
-
 def test_only_a_table_within_the_limit_is_broadcast(spark):
     def is_broadcast(rows):
         joined = spark.range(1000).join(frames.as_lookup(spark.range(rows), rows), "id")
