@@ -49,8 +49,14 @@ def assert_matches_sql(rows: DataFrame, sql: str, data_dir: str | Path) -> None:
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows, in any order and up to floating-point error."""
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
-    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} != {expected.num_rows} rows"
-    for got, wanted in zip(tuples(actual), tuples(expected)):
+    assert_rows(actual, tuples(expected))
+
+
+def assert_rows(actual: pa.Table, expected: list[tuple]) -> None:
+    """These sorted rows, up to floating-point error."""
+    assert actual.num_rows == len(expected), f"{actual.num_rows} != {len(expected)} rows"
+    for got, wanted in zip(tuples(actual), expected):
+        assert len(got) == len(wanted), f"{got} != {wanted}"
         assert got == wanted or all(map(_is_close, got, wanted)), f"{got} != {wanted}"
 
 

@@ -11,7 +11,7 @@ from larder.models.linear import LinearModel, fit_logistic
 from larder.models.products import propose_aisles
 from larder.models.reorder import MODEL_FILE, reorder_examples, train_reorder_model
 from larder.models.split import is_held_out
-from larder.models.tuning import Candidate, compare_reorder_models
+from larder.models.tuning import CANDIDATES, Candidate, compare_reorder_models, reorder_model_tuning
 from larder.models.uplift import department_trials, fit_uplift, user_uplift_scores
 from larder.plans.silver import CATALOG, LINES, ORDERS
 from larder.sources.dataset import Dataset
@@ -112,6 +112,19 @@ def test_cross_validation_ranks_a_stump_below_a_full_model(spark, small_shop):
     assert sum(best.importances) == pytest.approx(1)
 
 
+def test_the_named_comparison_ranks_all_its_candidates(spark, small_shop):
+    report = reorder_model_tuning(spark, small_shop).collect()
+    assert [row.rank_no for row in report] == list(range(1, len(CANDIDATES) + 1))
+    assert report[0].mean_auc >= report[-1].mean_auc > 0.6
+    assert [bool(row.features) for row in report] == [row.is_best for row in report]
+
+
+def test_a_stump_owes_everything_to_one_feature(spark, small_shop):
+    data, stump = Dataset(spark, small_shop), Candidate(DecisionTreeClassifier, {"maxDepth": 1})
+    (best,) = compare_reorder_models(data.orders, data.lines, data.catalog, [stump]).collect()
+    assert best.importances[:2] == [1.0, 0.0]
+
+
 def test_a_planted_uplift_is_found_despite_confounding(spark):
     generator, count = np.random.default_rng(2), 6_000
     taste, wealth, noise = generator.normal(size=(3, count))
