@@ -5,7 +5,8 @@ equal windows have equal anchors. Texts are cut into pieces, each the run of win
 anchor, and the pieces are sharded by anchor. All occurrences of a window then meet in one shard,
 whose suffix array puts them side by side. The result is that of one suffix array over everything.
 
-Hashes travel first. Bytes follow only for anchors that occur twice, and once for equal pieces.
+Hashes travel first, and equal pieces are counted before any bytes move. An anchor needs a shard if
+it occurs twice and one of its pieces only once: a piece that recurs is repeated throughout.
 Pieces whose anchor is too common for one shard are cut again with longer substrings, at last with
 whole windows, of which no two different ones share an anchor.
 """
@@ -78,17 +79,22 @@ class RepeatedPassages:
         uses = cuts.groupBy("anchor").agg(F.sum("uses").alias("uses"))
         repeated = stage(uses.where("uses > 1").select("anchor"))
         suspects = stage(cuts.join(repeated.hint("shuffle_hash"), "anchor", "left_semi"))
-        pieces = stage(_distinct_pieces(suspects, texts))
+        place = F.min(F.struct("owner", "start", "length", "anchor")).alias("place")
+        distinct = suspects.groupBy("piece").agg(place, F.sum("copies").alias("copies"))
+        distinct = stage(distinct.select("piece", "copies", "place.*"))
+        anchors = distinct.groupBy("anchor").agg(
+            F.sum("length").alias("load"), F.min("copies").alias("fewest")
+        )
+        contested = stage(anchors.where("fewest = 1"))
+        pieces = stage(_with_bytes(distinct.join(contested, "anchor"), texts))
 
-        loads = pieces.groupBy("anchor").agg(F.sum("length").alias("load"))
-        crowded = stage(loads.where(F.col("load") > self.shard_bytes).select("anchor"))
-        if self.anchor_bytes >= self.min_bytes or crowded.isEmpty():
-            within = self._search(pieces)
-        else:
+        is_crowded = (F.col("load") > self.shard_bytes) & (self.anchor_bytes < self.min_bytes)
+        whole = distinct.where("copies > 1").select("piece", F.lit(0), "length")
+        within = whole.union(self._search(pieces.where(~is_crowded)))
+        if not contested.where(is_crowded).isEmpty():
             finer = replace(self, anchor_bytes=self.anchor_bytes * _ANCHOR_GROWTH)
-            again = pieces.join(crowded, "anchor", "left_semi").select("owner", "bytes", "copies")
-            within = self._search(pieces.join(crowded, "anchor", "left_anti"))
-            within = within.unionByName(finer._covered(again))
+            crowded = pieces.where(is_crowded).select("owner", "bytes", "copies")
+            within = within.union(finer._covered(crowded))
         return suspects.join(stage(within.toDF("piece", "first", "last")), "piece").select(
             "owner",
             (F.col("start") + F.col("first")).alias("start"),
@@ -106,7 +112,7 @@ class RepeatedPassages:
         )
 
     def _search_shard(self, shard: pa.RecordBatch) -> pa.RecordBatch:
-        """A window repeats if a neighbour in the suffix array shares it, or its piece recurs."""
+        """In the pieces that occur once, the windows that a neighbouring suffix shares."""
         data, bounds = flat_bytes(shard["bytes"])
         # Symbol 1 ends each piece, and 0 the shard.
         text = np.append(np.insert(data + np.uint16(2), bounds[1:], 1), np.uint16(0))
@@ -114,7 +120,7 @@ class RepeatedPassages:
         neighbours, shared = permuted_prefixes(text, suffix_array(text))
         is_repeated = shared >= self.min_bytes
         is_repeated[neighbours[is_repeated]] = True
-        is_repeated[:-1] |= np.repeat(shard["copies"].to_numpy() > 1, np.diff(starts))
+        is_repeated[:-1] &= np.repeat(shard["copies"].to_numpy() == 1, np.diff(starts))
         is_repeated[:-1] &= _fits(np.diff(starts), self.min_bytes + 1)
 
         first, end = np.flatnonzero(np.diff(is_repeated, prepend=False)).reshape(-1, 2).T
@@ -196,21 +202,15 @@ def _doublings(width: int) -> Iterator[int]:
         covered *= 2
 
 
-def _distinct_pieces(cuts: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each piece once, as an ``owner`` in its own right, with its ``bytes`` and ``copies``."""
-    place = F.min(F.struct("owner", "start", "length", "anchor")).alias("place")
-    wanted = (
-        cuts.groupBy("piece")
-        .agg(place, F.sum("copies").alias("copies"))
-        .select("piece", "copies", "place.*")
-        .groupBy("owner")
-        .agg(F.collect_list(F.struct("piece", "copies", "start", "length", "anchor")).alias("cuts"))
-    )
+def _with_bytes(pieces: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each piece as an ``owner`` in its own right, with the ``bytes`` that it has in its text."""
+    facts = ("copies", "length", "anchor", "load")
+    cuts = F.collect_list(F.struct("piece", "start", *facts)).alias("cuts")
+    wanted = pieces.groupBy("owner").agg(cuts)
 
     def piece(cut: Column) -> Column:
         content = F.substring("bytes", cut["start"] + 1, cut["length"]).alias("bytes")
-        facts = (cut[name].alias(name) for name in ("copies", "length", "anchor"))
-        return F.struct(cut["piece"].alias("owner"), content, *facts)
+        return F.struct(cut["piece"].alias("owner"), content, *(cut[n].alias(n) for n in facts))
 
     sources = top_per_group(texts.drop("copies"), ["owner"], ["owner"], 1)
     return sources.join(wanted, "owner").select(F.inline(F.transform("cuts", piece)))

@@ -13,6 +13,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from larder.llm.arrays import bounds_of
 
 _UNFILLED = -1
+_SHORT_SUBSTRING = 6
 _SYMBOLS_AT_ONCE = 1 << 20
 
 
@@ -51,9 +52,11 @@ def permuted_prefixes(text: np.ndarray, order: np.ndarray) -> tuple[np.ndarray,
 
 def _classify(text: np.ndarray) -> np.ndarray:
     """Whether each suffix is smaller than the next. A run of one symbol goes by what follows it."""
-    run_ends = np.flatnonzero(text[:-1] != text[1:])
-    rises = (text[:-1] < text[1:])[run_ends]
-    return np.append(np.repeat(rises, np.diff(run_ends, prepend=-1)), True)
+    is_smaller = np.append(text[:-1] < text[1:], True)
+    is_tied = text[:-1] == text[1:]
+    starts, ends = np.flatnonzero(np.diff(is_tied, prepend=False)).reshape(-1, 2).T
+    is_smaller[:-1][is_tied] = np.repeat(is_smaller[ends], ends - starts)
+    return is_smaller
 
 
 class _Inducer:
@@ -97,11 +100,20 @@ def _scan(order: np.ndarray, symbol_before: np.ndarray, free: np.ndarray) -> Non
         symbols = symbol_before.take(block)
         (useful,) = symbols.nonzero()
         if len(useful):
-            useful = useful[_stable_order(symbols[useful])]
-            symbols = symbols[useful].astype(np.intp)
-            slots = free[symbols] + np.arange(len(symbols)) - _run_starts(symbols)
-            order[slots] = block[useful] - 1
-            np.maximum.at(free, symbols, slots + 1)
+            useful = useful.take(_stable_order(symbols.take(useful)))
+            _append(order, free, symbols.take(useful), block.take(useful) - 1)
+
+
+def _append(order: np.ndarray, free: np.ndarray, symbols: np.ndarray, suffixes: np.ndarray) -> None:
+    """Put suffixes, sorted by their first symbol, into the next slots of their buckets."""
+    is_edge = np.empty(len(symbols) + 1, bool)
+    is_edge[0] = is_edge[-1] = True
+    np.not_equal(symbols[1:], symbols[:-1], out=is_edge[1:-1])
+    (edges,) = is_edge.nonzero()
+    buckets, counts = symbols.take(edges[:-1]).astype(np.intp), edges[1:] - edges[:-1]
+    heads = free.take(buckets)
+    order[(heads - edges[:-1]).repeat(counts) + np.arange(len(symbols))] = suffixes
+    free[buckets] = heads + counts
 
 
 def _stable_order(symbols: np.ndarray) -> np.ndarray:
@@ -113,28 +125,26 @@ def _stable_order(symbols: np.ndarray) -> np.ndarray:
     return packed & 0xFFFFFFFF
 
 
-def _run_starts(values: np.ndarray) -> np.ndarray:
-    starts = np.arange(len(values))
-    starts[1:] *= values[1:] != values[:-1]
-    return np.maximum.accumulate(starts)
-
-
 def _name_substrings(text: np.ndarray, leftmost: np.ndarray, ascending: np.ndarray) -> np.ndarray:
     """The shorter text in which each substring between leftmost-smaller suffixes is its rank."""
     starts, lengths = leftmost[ascending], np.diff(leftmost, append=leftmost[-1])[ascending]
     is_new = lengths[1:] != lengths[:-1]
-    (undecided,), offset = np.nonzero(~is_new), 0
-    while len(undecided):
-        differs = text[starts[undecided] + offset] != text[starts[undecided + 1] + offset]
-        is_new[undecided[differs]] = True
-        undecided, offset = undecided[~differs & (lengths[undecided] > offset)], offset + 1
+    # Most substrings are this short, and are told apart without keeping track of which are left.
+    for offset in range(_SHORT_SUBSTRING):
+        symbols = text.take(starts + offset, mode="clip")
+        is_new |= (symbols[1:] != symbols[:-1]) & (lengths[1:] >= offset)
+    long = np.flatnonzero(~is_new & (lengths[1:] >= _SHORT_SUBSTRING))
+    shared = _common_prefixes(text, starts[long], starts[long + 1], enough=lengths[long] + 1)
+    is_new[long] = shared <= lengths[long]
     names = np.zeros(len(leftmost), np.uint16 if is_new.sum() < 1 << 16 else np.uint32)
     names[ascending[1:]] = is_new.cumsum()
     return names
 
 
-def _common_prefixes(text: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """How many symbols each pair of different suffixes shares, 16 at a time."""
+def _common_prefixes(
+    text: np.ndarray, left: np.ndarray, right: np.ndarray, enough: np.ndarray | None = None
+) -> np.ndarray:
+    """How many symbols each pair of different suffixes shares, counted at least to ``enough``."""
     width = 16
     windows = sliding_window_view(np.pad(text, (0, width)), width)
     lengths = np.zeros(len(left), np.int32)
@@ -143,6 +153,9 @@ def _common_prefixes(text: np.ndarray, left: np.ndarray, right: np.ndarray) -> n
         while len(going):
             differs = windows[left[going] + offset] != windows[right[going] + offset]
             first = differs.argmax(axis=1)
-            lengths[going] = offset + first
-            going, offset = going[(first == 0) & ~differs[:, 0]], offset + width
+            is_equal = (first == 0) & ~differs[:, 0]
+            lengths[going] = offset + first + width * is_equal
+            going, offset = going[is_equal], offset + width
+            if enough is not None:
+                going = going[enough[going] > offset]
     return lengths

@@ -50,6 +50,7 @@ def test_a_text_with_very_many_different_substrings_is_sorted():
 def test_the_query_removes_what_counting_all_windows_does(spark, corpus):
     texts = texts_in(corpus)
     sizes = [len((text or "").encode()) for text in texts.values()]
+    expected = removal_by_counting(texts.values(), 400)
     assert tuples(repeated_passage_removal(spark, corpus)) == [
         (doc_id, size, size - len(kept), len(runs), sha256(kept))
         for doc_id, size, (runs, kept) in zip(texts, sizes, expected)
