@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import Future
 from contextlib import closing
 from dataclasses import dataclass
 from datetime import datetime
@@ -28,10 +29,10 @@ from larder.jobs.gold import cached_marts, mart_checks
 from larder.jobs.publishing import run_time
 from larder.jobs.raw_audit import audit_report, file_findings, warn_of_uncounted
 from larder.jobs.silver import parsed_once
-from larder.operators.frames import list_rows, union_all
+from larder.operators.frames import list_rows, list_values, union_all
 from larder.operators.gates import first_failures, rule_findings
 from larder.operators.rules import TableSpec
-from larder.parallel import map_together
+from larder.parallel import background, map_together
 from larder.plans.bronze import OK
 from larder.plans.gold import MARTS, REORDER_FEATURES
 from larder.plans.relationships import key_findings, relationship_report
@@ -77,6 +78,14 @@ class Lakehouse:
         return cls(*(Layer(spark, f"{root}/{n}", format) for n in ("bronze", "silver", "gold")))
 
 
+@dataclass(frozen=True)
+class _Checks:
+    """A gate's findings on some deliveries, and those that fail if that is known beforehand."""
+
+    findings: Callable[[], list[DataFrame]]
+    failing: list[int] | None = None
+
+
 class Refresh:
     """One run over a landing and a lakehouse."""
 
@@ -89,7 +98,7 @@ class Refresh:
         self._stamp = run_time(run_at)
         # The deliveries that have passed every gate so far, with their fingerprints.
         self._live: dict[int, str] = {}
-        self._failures: list[DataFrame] = []
+        self._failures: list[Future[DataFrame]] = []
         self.marts: dict[str, DataFrame] = {}
 
     def run(self) -> DataFrame:
@@ -104,7 +113,7 @@ class Refresh:
         """Run through one of ``STEPS`` and stop there."""
         if last_step not in STEPS:
             raise ValueError(f"Unknown step {last_step!r}; choose from {STEPS}.")
-        with closing(self._steps()) as steps:
+        with background(self._spark) as self._start, closing(self._steps()) as steps:
             for step in steps:
                 log.info("%s done; deliveries still in: %s", step, list(self._live))
                 if step == last_step:
@@ -112,7 +121,7 @@ class Refresh:
 
     def failures(self) -> DataFrame:
         """Per stopped delivery: gate, table, rule and column, its violations and five samples."""
-        return union_all(self._failures)
+        return union_all(stored.result() for stored in self._failures)
 
     def _steps(self) -> Iterator[str]:
         bronze, silver, gold = self._lakehouse.bronze, self._lakehouse.silver, self._lakehouse.gold
@@ -132,11 +141,11 @@ class Refresh:
         text = {x: only_deliveries(untyped, rows) for x, rows in zip(REQUIRED_FILES, text)}
         with parsed_once(SILVER_TABLES, text) as typed:
             self._gate(silver, "silver_failed", lambda _: _row_checks(typed))
-            tables = self._store(silver, _for_storage(typed[:1]))
+            orders = self._start(partial(self._store, silver, _for_storage(typed[:1])))
             yield "silver_orders"
             rest = _for_storage(typed[1:])
             rest[LINES.name] = combine_sources(*(rest[spec.name] for spec in LINE_SOURCES))
-            tables |= self._store(silver, rest)
+            tables = self._store(silver, rest) | orders.result()
         yield "silver"
 
         self._gate(silver, "audit_failed", partial(_key_checks, tables))
@@ -146,7 +155,7 @@ class Refresh:
         unbuilt = self._unfinished(gold, "gold_failed", [mart.spec for mart in MARTS])
         audited = {name: only_deliveries(unbuilt, rows) for name, rows in tables.items()}
         with cached_marts(MARTS, audited, self._stamp) as marts:
-            self._gate(gold, "gold_failed", lambda _: [c for m in marts for c in mart_checks(*m)])
+            self._gate(gold, "gold_failed", lambda _: _mart_checks(marts))
             self.marts = self._store(gold, _for_storage(marts))
         gold.release(self._live)
         yield "gold"
@@ -163,27 +172,35 @@ class Refresh:
             changed = self._live.items() - layer.released().items()
             layer.withdraw([delivery for delivery, _ in changed])
 
-    def _gate(
-        self, layer: Layer, outcome: str, checks: Callable[[list[int]], list[DataFrame]]
-    ) -> None:
+    def _gate(self, layer: Layer, outcome: str, check: Callable[[list[int]], _Checks]) -> None:
         """Store which deliveries fail the checks, and go on without them.
 
-        ``checks`` gets the deliveries that have no verdict yet. The others keep theirs.
+        ``check`` gets the deliveries that have no verdict yet. The others keep theirs. Where it is
+        known beforehand which fail, the run goes on while their samples are gathered.
         """
-        table, schema = _verdicts(outcome), StructType.fromDDL(_FAILURES)
+        table, schema, entrants = _verdicts(outcome), StructType.fromDDL(_FAILURES), {**self._live}
         unchecked, judged = self._unsealed(layer, table), layer.seals(table)
-        none = delivery_table(self._spark, []).to(schema).limit(0)
-        failures = layer.read(table, schema) if judged else none
-        if unchecked:
-            failures = only_deliveries(judged.keys() - unchecked, failures)
-            if due := [only_deliveries(unchecked, check) for check in checks(unchecked)]:
+        earlier = layer.read(table, schema) if judged else self._spark.range(0).to(schema)
+        earlier = only_deliveries(judged.keys() - unchecked, earlier)
+        checks = check(unchecked) if unchecked else _Checks(list)
+
+        def store() -> DataFrame:
+            failures = earlier
+            if checks.failing != [] and (found := checks.findings()):
+                due = [only_deliveries(unchecked, findings) for findings in found]
                 failures = failures.unionByName(first_failures(due, _PER_DELIVERY))
-            failures = layer.write(table, failures)
-            layer.seal(table, judged | self._live)
-        failures = only_deliveries(self._live, failures)
-        for (delivery,) in list_rows(failures.select(DELIVERY)):
-            del self._live[delivery]
-        self._failures.append(failures.withColumn("outcome", F.lit(outcome)))
+            if unchecked:
+                failures = layer.write(table, failures)
+                layer.seal(table, judged | entrants)
+            return only_deliveries(entrants, failures).withColumn("outcome", F.lit(outcome))
+
+        failed_before = list_values(earlier, DELIVERY) if judged else []
+        self._failures.append(self._start(store))
+        failing = checks.failing or []
+        if unchecked and checks.failing is None:
+            failing = [row[0] for row in list_rows(self._failures[-1].result().select(DELIVERY))]
+        stopped = {*failed_before, *failing}
+        self._live = {number: seal for number, seal in entrants.items() if number not in stopped}
 
     def _store(self, layer: Layer, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Write the tables for the deliveries still in, and return them as read from storage."""
@@ -221,27 +238,34 @@ def _verdicts(outcome: str) -> str:
     return f"gates/{outcome}"
 
 
-def _promise_checks(inspection: Inspection, deliveries: Sequence[int]) -> list[DataFrame]:
-    report = audit_report(only_deliveries(deliveries, inspection.files))
-    return [file_findings(report.where(F.col("status") != OK), _PER_DELIVERY)]
+def _promise_checks(inspection: Inspection, deliveries: Sequence[int]) -> _Checks:
+    files = inspection.deliveries
+    failing = [n for n in deliveries if any(f.audit_status != OK for f in files[n].values())]
+    broken = audit_report(inspection.files).where(F.col("status") != OK)
+    return _Checks(lambda: [file_findings(broken, _PER_DELIVERY)], failing)
 
 
-def _file_checks(inspection: Inspection, deliveries: Sequence[int]) -> list[DataFrame]:
-    faulty = sorted(set(deliveries).intersection(inspection.with_rejected_files()))
-    return [file_findings(inspection.rejections(faulty), _PER_DELIVERY)] if faulty else []
+def _file_checks(inspection: Inspection, deliveries: Sequence[int]) -> _Checks:
+    failing = sorted(set(deliveries).intersection(inspection.with_rejected_files()))
+    return _Checks(lambda: [file_findings(inspection.rejections(failing), _PER_DELIVERY)], failing)
 
 
-def _row_checks(tables: Sequence[tuple[DataFrame, TableSpec]]) -> list[DataFrame]:
-    hidden = (LOADED_AT, SOURCE_TEXT)
-    return [rule_findings(rows, x.name, x.rules, _PER_DELIVERY, hidden) for rows, x in tables]
+def _row_checks(tables: Sequence[tuple[DataFrame, TableSpec]]) -> _Checks:
+    check = partial(rule_findings, scope=_PER_DELIVERY, hidden=(LOADED_AT, SOURCE_TEXT))
+    return _Checks(lambda: [check(rows, spec.name, spec.rules) for rows, spec in tables])
 
 
-def _key_checks(tables: Mapping[str, DataFrame], deliveries: Sequence[int]) -> list[DataFrame]:
+def _key_checks(tables: Mapping[str, DataFrame], deliveries: Sequence[int]) -> _Checks:
     """One pass tells which checks fail. Only their offenders are then looked up."""
     history = [only_deliveries(deliveries, tables[spec.name]) for spec in HISTORY_TABLES]
-    failing = relationship_report(*history).where("NOT passed").groupBy(DELIVERY)
-    first = dict(list_rows(failing.agg(F.min_by("check_name", "check_no"))))
-    return key_findings([only_deliveries(first, rows) for rows in history], set(first.values()))
+    failed = relationship_report(*history).where("NOT passed").groupBy(DELIVERY)
+    first = dict(list_rows(failed.agg(F.min_by("check_name", "check_no"))))
+    faulty = [only_deliveries(first, rows) for rows in history]
+    return _Checks(lambda: key_findings(faulty, set(first.values())), list(first))
+
+
+def _mart_checks(marts: Sequence[tuple[DataFrame, TableSpec]]) -> _Checks:
+    return _Checks(lambda: [check for mart in marts for check in mart_checks(*mart)])
 
 
 def _for_storage(tables: Sequence[tuple[DataFrame, TableSpec]]) -> dict[str, DataFrame]:

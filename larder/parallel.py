@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -15,15 +17,30 @@ Result = TypeVar("Result")
 MAX_CONCURRENT_ACTIONS = 8
 
 
-def map_together(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
-    """Apply ``action`` to all items at once, under the caller's job group and scheduler pool.
+@contextmanager
+def background(spark: SparkSession) -> Iterator[Callable[[Callable[[], Result]], Future[Result]]]:
+    """Gives a function that starts an action, under the caller's job group and scheduler pool.
 
-    Every action has ended when this returns or raises.
+    The block ends when all its actions have, and raises the first of their errors.
     """
+    started = []
+
+    def start(action: Callable[[], Result]) -> Future[Result]:
+        started.append(pool.submit(inheritable_thread_target(spark)(action)))
+        return started[-1]
+
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        yield start
+    for future in started:
+        future.result()
+
+
+def map_together(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """Apply ``action`` to all items at once. Every action has ended when this returns or raises."""
+    with background(spark) as start:
+        futures = [start(partial(action, item)) for item in items]
     return [future.result() for future in futures]
 
 

@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.rows import as_rows
-from larder.operators.frames import union_all
 from larder.operators.gates import findings
-from larder.operators.keys import KEY_ROWS, duplicate_keys, flag_orphans, key_counts
+from larder.operators.keys import KEY_ROWS, duplicate_keys, key_counts
 from larder.operators.rules import TableSpec
 from larder.plans.silver import CATALOG, HISTORY_TABLES, LINES, ORDERS
 from larder.schemas import LOADED_AT, scope_of
@@ -36,37 +35,38 @@ KEY_CHECKS = (
 )
 
 
-def audited_keys(orders: DataFrame, lines: DataFrame, catalog: DataFrame) -> DataFrame:
-    """One row per key of the three tables, with its rows and which of its parents are missing.
+def relationship_report(orders: DataFrame, lines: DataFrame, catalog: DataFrame) -> DataFrame:
+    """One row per check, with the rows it looked at and the repeated keys or orphans it found.
 
-    The lines are read once. Their keys are counted first, so a hot one enters the joins as one row.
+    Each table is read once, and nothing is joined: an id's own rows and the lines that refer to it
+    are added up in one aggregation, so a hot id is combined before the shuffle.
     """
     scope = scope_of(lines)
-    line_keys = key_counts(lines, [*scope, *LINES.key])
-    line_keys = flag_orphans(line_keys, catalog, [*scope, *CATALOG.key], "orphan_products")
-    line_keys = flag_orphans(line_keys, orders, [*scope, *ORDERS.key], "orphan_orders")
-    parentless = {"source_set": None, "orphan_orders": False, "orphan_products": False}
-    fillers = {name: F.lit(value) for name, value in parentless.items()}
-    keys = {
-        LINES.name: line_keys,
-        ORDERS.name: key_counts(orders, [*scope, *ORDERS.key]).withColumns(fillers),
-        CATALOG.name: key_counts(catalog, [*scope, *CATALOG.key]).withColumns(fillers),
-    }
-    return union_all(
-        rows.select(*scope, F.lit(name).alias("table_name"), KEY_ROWS, *parentless)
-        for name, rows in keys.items()
-    )
 
+    def mention(parent: TableSpec, own: int, referring: str = "0", repeated: str = "0") -> str:
+        counts = f"{own} AS own, bigint({referring}) AS referring, int({repeated}) AS repeated"
+        return f"struct({parent is ORDERS} AS is_order, {parent.key[0]} AS id, {counts})"
 
-def relationship_report(orders: DataFrame, lines: DataFrame, catalog: DataFrame) -> DataFrame:
-    """One row per check, with the rows it looked at and the repeated keys or orphans it found."""
+    def mentions(rows: DataFrame, *structs: str) -> DataFrame:
+        return rows.selectExpr(*scope, f"inline(array({', '.join(structs)}))")
+
+    of_lines = mention(ORDERS, 0, KEY_ROWS, f"{KEY_ROWS} > 1"), mention(CATALOG, 0, KEY_ROWS)
+    ids = (
+        mentions(key_counts(lines, [*scope, *LINES.key]), *of_lines)
+        .union(mentions(orders, mention(ORDERS, 1)))
+        .union(mentions(catalog, mention(CATALOG, 1)))
+        .groupBy(*scope, "is_order", "id")
+        .agg(*(F.sum(name).alias(name) for name in ("own", "referring", "repeated")))
+    )
     totals, records = [], []
     for number, check in enumerate(KEY_CHECKS, 1):
-        own_rows = f"IF(table_name = '{check.table.name}', {KEY_ROWS}, 0)"
-        faults = f"IF({check.name}, {KEY_ROWS}, 0)" if check.parent else f"IF({own_rows} > 1, 1, 0)"
+        among = f"FILTER (WHERE is_order = {CATALOG not in (check.table, check.parent)})"
+        rows = "referring" if check.table is LINES else "own"
+        repeats = "repeated" if check.table is LINES else "int(own > 1)"
+        faults = "IF(own = 0, referring, 0)" if check.parent else repeats
         totals += [
-            F.expr(f"coalesce(sum({own_rows}), 0) AS rows_{number}"),
-            F.expr(f"coalesce(sum({faults}), 0) AS faults_{number}"),
+            F.expr(f"coalesce(sum({rows}) {among}, 0) AS rows_{number}"),
+            F.expr(f"coalesce(sum({faults}) {among}, 0) AS faults_{number}"),
         ]
         records.append(
             {
@@ -77,9 +77,7 @@ def relationship_report(orders: DataFrame, lines: DataFrame, catalog: DataFrame)
                 "passed": F.col(f"faults_{number}") == 0,
             }
         )
-    scope = scope_of(lines)
-    tallies = audited_keys(orders, lines, catalog).groupBy(*scope).agg(*totals)
-    return tallies.select(*scope, as_rows(records))
+    return ids.groupBy(*scope).agg(*totals).select(*scope, as_rows(records))
 
 
 def key_findings(tables: Sequence[DataFrame], names: Collection[str]) -> list[DataFrame]:
