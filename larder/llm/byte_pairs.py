@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm.arrays import as_lists, flat, flat_bytes
-from larder.llm.lexicon import LEXICON_SLICE_BYTES, LEXICON_WORDS, frequent_words, look_up
+from larder.llm.lexicon import LEXICON_WORDS, frequent_words, look_up
 from larder.llm.tables import literal
 from larder.llm.texts import stream_texts
 from larder.llm.word_boundaries import split_for_merging
@@ -65,10 +65,7 @@ class BytePairs:
         shared = docs.sparkSession.sparkContext.broadcast((lexicon, ranks))
 
         runs = stream_texts(
-            "text",
-            lambda texts: _alternating_runs(texts, *shared.value),
-            "array<array<int>>",
-            LEXICON_SLICE_BYTES,
+            "text", lambda texts: _alternating_runs(texts, *shared.value), "array<array<int>>"
         )
         done = F.transform(runs, lambda run, n: F.when(n % 2 == 0, run).otherwise(self.merged(run)))
         return docs.withColumn(column, F.flatten(done))

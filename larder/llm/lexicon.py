@@ -16,14 +16,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.llm.tables import stage
-from larder.llm.texts import Words, slices, text_or_empty
+from larder.llm.texts import LARGE_SLICE_BYTES, Words, slices, text_or_empty
 from larder.settings import task_count
 
 # A lexicon has at most this many words of at most this length: 170 MB at worst, 35 MB for prose.
 LEXICON_WORDS = 1_000_000
 MAX_WORD_BYTES = 32
-# Larger slices repeat more of their words.
-LEXICON_SLICE_BYTES = 9 << 20
 
 
 def frequent_words(docs: DataFrame, split: Callable[[pa.Array], Words], limit: int) -> DataFrame:
@@ -31,7 +29,7 @@ def frequent_words(docs: DataFrame, split: Callable[[pa.Array], Words], limit: i
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for words in map(split, slices(batch[0], LEXICON_SLICE_BYTES)):
+            for words in map(split, slices(batch[0], LARGE_SLICE_BYTES)):
                 uses = np.bincount(words.ids, minlength=len(words.vocabulary))
                 yield pa.record_batch({"word": words.vocabulary, "uses": uses})
 

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from larder.llm.arrays import bounds_of
 
 SLICE_BYTES = 4 << 20
+# For work that is done once per distinct word, since a larger slice repeats more of its words.
+LARGE_SLICE_BYTES = 9 << 20
 
 # Gets a slice of texts, and returns a value for each.
 Work = Callable[[pa.Array], pa.Array]
@@ -46,13 +48,13 @@ def map_texts(text: Column | str, work: Work, result_type: str) -> Column:
     return per_text(text_or_empty(text))
 
 
-def stream_texts(text: Column | str, work: Work, result_type: str, slice_bytes: int) -> Column:
-    """``map_texts`` for values that are larger than their texts: each slice's leave at once."""
+def stream_texts(text: Column | str, work: Work, result_type: str) -> Column:
+    """``map_texts`` for token ids: slices are large, and each one's values leave at once."""
 
     @F.arrow_udf(result_type)
     def per_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield from map(work, slices(texts, slice_bytes))
+            yield from map(work, slices(texts, LARGE_SLICE_BYTES))
 
     return per_text(text_or_empty(text))
 

@@ -8,7 +8,6 @@ executors and repeated tasks can't leave a store half-written.
 from __future__ import annotations
 
 import io
-import os
 import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -22,11 +21,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from larder.llm.arrays import as_binary, bounds_of, flat, runs
-from larder.llm.lexicon import LEXICON_SLICE_BYTES, LEXICON_WORDS, frequent_words, look_up
+from larder.llm.arrays import as_binary, bounds_of, runs
+from larder.llm.encoders import TextEncoder, WordEncoder
 from larder.llm.seekable import FrameReader, FrameWriter
 from larder.llm.tables import cut_points, range_number
-from larder.llm.texts import map_texts, slices, split_at_spaces, stream_texts
+from larder.llm.texts import stream_texts
 from larder.settings import shuffle_width
 from larder.sources.storage import Location
 
@@ -37,8 +36,6 @@ _SHARDS = (
 _DOCUMENTS = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
 _BUFFER_BYTES = 1 << 20
 _BATCH_BYTES = 4 << 20
-# A tokenizer's encodings take far more memory than their texts.
-_ENCODING_BYTES = 64 << 10
 
 
 @dataclass(frozen=True)
@@ -50,50 +47,22 @@ class PackedTokens:
 
 
 def tokenize(
-    docs: DataFrame,
-    tokenizer_file: str,
-    end_id: int,
-    by_word: bool = False,
-    lexicon_words: int = LEXICON_WORDS,
+    docs: DataFrame, tokenizer_file: str, end_id: int, by_word: bool = False
 ) -> PackedTokens:
     """Each row's ids followed by ``end_id``, which is all that a null or empty text has.
 
-    ``by_word`` encodes each distinct word once, not each occurrence. It is several times faster,
-    but right only for a tokenizer that splits at white space and drops it.
+    ``by_word`` chooses the faster ``WordEncoder``, which not every tokenizer allows.
     """
     tokenizer = Tokenizer.from_file(tokenizer_file)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
+    encoder = WordEncoder(tokenizer) if by_word else TextEncoder(tokenizer)
     id_bytes = 2 if max(end_id, *tokenizer.get_vocab().values()) < 1 << 16 else 4
-    context = docs.sparkSession.sparkContext
-    shared = context.broadcast(tokenizer)
-
-    def encode(texts: pa.Array) -> pa.Array:
-        # A task has one core, so the library's own threads would only compete with other tasks.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        parts = (part.to_pylist() for part in slices(texts.cast(pa.string()), _ENCODING_BYTES))
-        encoded = (shared.value.encode_batch_fast(part, add_special_tokens=False) for part in parts)
-        lists = [pa.array([one.ids for one in part], pa.list_(pa.int32())) for part in encoded]
-        return pa.concat_arrays(lists)
-
-    lexicon = None
-    if by_word:
-        frequent = frequent_words(docs, split_at_spaces, lexicon_words)
-        ids = map_texts(F.col("word").cast("string"), encode, "array<int>")
-        lexicon = context.broadcast(frequent.select("word", ids.alias("ids")).toArrow())
 
     def pack(texts: pa.Array) -> pa.Array:
-        if lexicon is None:
-            values, bounds = flat(encode(texts))
-        else:
-            words = split_at_spaces(texts)
-            word_ids, _ = look_up(words.vocabulary, lexicon.value, encode)
-            values, starts = flat(word_ids.take(words.ids))
-            bounds = starts[words.bounds]
+        values, bounds = encoder.encode(texts)
         ended = np.insert(values.astype(f"<u{id_bytes}"), bounds[1:], end_id)
         return as_binary(ended, bounds + np.arange(len(bounds)))
 
-    packed = stream_texts("text", pack, "binary", LEXICON_SLICE_BYTES).alias("ids")
+    packed = stream_texts("text", pack, "binary").alias("ids")
     return PackedTokens(docs.select(F.col("doc_id").cast("bigint"), packed), id_bytes)
 
 

@@ -1,15 +1,20 @@
 """Seekable files and token stores, by exact round trips."""
 
 import io
+import string
 import zlib
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import zstandard
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from larder.llm.corpus import tokenizer_file
+from larder.llm.encoders import TextEncoder, WordEncoder
 from larder.llm.queries import stored_tokens
 from larder.llm.seekable import CorruptFile, FrameReader, FrameWriter
 from larder.llm.token_store import TokenStore, tokenize
@@ -18,6 +23,13 @@ from tests.llm.corpora import ODD_TEXTS, documents, prose, texts_in, with_clashi
 from tests.support import tuples
 
 CONTENTS = [(None, b"no id"), (-4, b""), (7, b"seven" * 900), (7, b"again")]
+FRAGMENTS = [*string.punctuation, *"sJÉßÿİ7× \n\u00a0\u030c", "the", "LL", "<|endoftext|>"]
+
+
+@pytest.fixture(scope="module")
+def encoders():
+    tokenizer = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
+    return WordEncoder(tokenizer), TextEncoder(tokenizer)
 
 
 @pytest.fixture
@@ -59,6 +71,19 @@ def test_damage_is_found_and_affects_only_its_own_frame(seekable):
             FrameReader(io.BytesIO(seekable[:length]))
 
 
+@settings(deadline=None, database=None, max_examples=500)
+@given(texts=st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=8).map("a".join), max_size=5))
+def test_encoding_by_words_gives_the_ids_of_whole_texts(encoders, texts):
+    texts = pa.array([*texts, " ".join(f"Été{mark}{mark}." for mark in FRAGMENTS)])
+    by_words, by_texts = ([part.tolist() for part in e.encode(texts)] for e in encoders)
+    assert by_words == by_texts
+
+
+def test_a_tokenizer_that_keeps_white_space_is_not_applied_by_words():
+    with pytest.raises(ValueError, match="word by word"):
+        WordEncoder(Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json")))
+
+
 def test_the_query_reads_back_what_the_tokenizer_gives_whole_texts(spark, corpus):
     rows = expected_rows("word_bpe_49k.json", texts_in(corpus).items(), 2)
     assert tuples(stored_tokens(spark, corpus)) == [(*row[:3], zlib.crc32(row[3])) for row in rows]
@@ -72,7 +97,7 @@ def test_odd_rows_are_stored_in_order_and_found_by_id(spark, tmp_path, vocabular
     texts = [*ODD_TEXTS, prose(90), prose(90), prose(40, 1)]
     ids = [None, -5, 0, 1, 2, 3, 8, 20, 20, 2**62]
     docs = with_clashing_columns(documents(spark, texts[::-1], ids[::-1]))
-    tokens = tokenize(docs, tokenizer_file(vocabulary), end_id, by_word, lexicon_words=3)
+    tokens = tokenize(docs, tokenizer_file(vocabulary), end_id, by_word)
     store = TokenStore(spark, str(tmp_path / "a store")).write(tokens, shards=4)
     # What a task attempt on a lost executor would leave behind.
     (tmp_path / "a store" / "shard-000001-lost.zst").write_bytes(b"half a frame")
