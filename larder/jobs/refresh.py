@@ -137,7 +137,8 @@ class Refresh:
         text = map_together(self._spark, load, REQUIRED_FILES)
         yield "bronze"
 
-        untyped = self._unfinished(silver, "silver_failed", [table.spec for table in SILVER_TABLES])
+        specs = [*(table.spec for table in SILVER_TABLES), LINES]
+        untyped = self._unfinished(silver, "silver_failed", specs)
         text = {x: only_deliveries(untyped, rows) for x, rows in zip(REQUIRED_FILES, text)}
         with parsed_once(SILVER_TABLES, text) as typed:
             self._gate(silver, "silver_failed", lambda _: _row_checks(typed))
@@ -178,23 +179,22 @@ class Refresh:
         ``check`` gets the deliveries that have no verdict yet. The others keep theirs. Where it is
         known beforehand which fail, the run goes on while their samples are gathered.
         """
-        table, schema, entrants = _verdicts(outcome), StructType.fromDDL(_FAILURES), {**self._live}
-        unchecked, judged = self._unsealed(layer, table), layer.seals(table)
-        earlier = layer.read(table, schema) if judged else self._spark.range(0).to(schema)
-        earlier = only_deliveries(judged.keys() - unchecked, earlier)
+        table, entrants = _verdicts(outcome), self._live
+        unchecked = self._unsealed(layer, table)
         checks = check(unchecked) if unchecked else _Checks(list)
 
         def store() -> DataFrame:
-            failures = earlier
+            failures = self._earlier_failures(layer, table, unchecked)
             if checks.failing != [] and (found := checks.findings()):
                 due = [only_deliveries(unchecked, findings) for findings in found]
                 failures = failures.unionByName(first_failures(due, _PER_DELIVERY))
             if unchecked:
+                judged = layer.seals(table) | entrants
                 failures = layer.write(table, failures)
-                layer.seal(table, judged | entrants)
+                layer.seal(table, judged)
             return only_deliveries(entrants, failures).withColumn("outcome", F.lit(outcome))
 
-        failed_before = list_values(earlier, DELIVERY) if judged else []
+        failed_before = self._failed_before(layer, table)
         self._failures.append(self._start(store))
         failing = checks.failing or []
         if unchecked and checks.failing is None:
@@ -202,6 +202,18 @@ class Refresh:
         stopped = {*failed_before, *failing}
         self._live = {number: seal for number, seal in entrants.items() if number not in stopped}
 
+    def _earlier_failures(self, layer: Layer, table: str, changed: Sequence[int]) -> DataFrame:
+        schema, judged = StructType.fromDDL(_FAILURES), layer.seals(table).keys() - changed
+        stored = layer.read(table, schema) if judged else self._spark.range(0).to(schema)
+        return only_deliveries(judged, stored)
+
+    def _failed_before(self, layer: Layer, table: str) -> list[int]:
+        """The deliveries that a gate has stopped, and that haven't changed since."""
+        changed = self._unsealed(layer, table)
+        if len(changed) == len(self._live):
+            return []
+        return list_values(self._earlier_failures(layer, table, changed), DELIVERY)
+
     def _store(self, layer: Layer, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Write the tables for the deliveries still in, and return them as read from storage."""
 
@@ -218,9 +230,10 @@ class Refresh:
         return sorted(delivery for delivery, _ in self._live.items() - layer.seals(table).items())
 
     def _unfinished(self, layer: Layer, outcome: str, specs: Sequence[TableSpec]) -> set[int]:
-        """The deliveries that still lack a gate's verdict or one of the tables behind it."""
+        """The deliveries that lack a gate's verdict, or passed it and lack a table behind it."""
         outputs = [_verdicts(outcome), *(spec.name for spec in specs)]
-        return {delivery for name in outputs for delivery in self._unsealed(layer, name)}
+        lacking = {delivery for name in outputs for delivery in self._unsealed(layer, name)}
+        return lacking.difference(self._failed_before(layer, _verdicts(outcome)))
 
     def _report(self) -> DataFrame:
         mart_rows = union_all(

@@ -89,7 +89,8 @@ def key_findings(tables: Sequence[DataFrame], names: Collection[str]) -> list[Da
         own = rows[check.table.name]
         if check.parent is None:
             return duplicate_keys(own, [*scope, *check.table.key])
-        return own.join(rows[check.parent.name], [*scope, *check.parent.key], "left_anti")
+        orphans = own.join(rows[check.parent.name], [*scope, *check.parent.key], "left_anti")
+        return orphans.select(*own.columns)
 
     return [
         findings(offenders(check), check.table.name, check.name, scope, hidden=hidden)
