@@ -2,25 +2,28 @@
 
 1. Every text is sketched, and documents with the same shingles go on as one.
 2. Documents that agree in a whole band of registers meet in a bucket.
-3. A bucket's members are compared with a few pivots, not with each other. A pair is first judged by
+3. A bucket's members are compared with one pivot, not with each other. A pair is first judged by
    its sketches' likelihood, and then confirmed on its full sets of shingles.
-4. Pivots then leave their bucket, which is done once its other members all belong to one group. The
-   rest go back to step 3, so no bucket is capped and no link in it is overlooked.
+4. A bucket is done if its other members now belong to one group. In the rest, those outside the
+   largest group are compared with their fellow members block by block, within tasks that emit only
+   links. So no bucket is capped, no link in it is overlooked, and its pairs never become rows.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from numpy.typing import ArrayLike
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from larder.llm.arrays import as_binary, as_lists, each_list, flat_bytes
+from larder.llm.arrays import as_binary, as_lists, bounds_of, each_list, flat_bytes, mix, runs
 from larder.llm.set_sketch import REGISTER, estimate_similarity, sketch
 from larder.llm.shingles import SHINGLE_WORDS, shingle_hashes, shingle_set
 from larder.llm.tables import spare_name, stage
@@ -30,8 +33,8 @@ from larder.operators.frames import top_per_group
 
 # Standard errors by which an estimate may fall short of the threshold and still be confirmed.
 _ESTIMATE_MARGIN = 5
-# Each further pass over the open buckets takes this many times as many pivots.
-_PIVOT_GROWTH = 32
+# A block's bytes grow from the first to the second of these with the root of all its side's bytes.
+_SMALLEST_BLOCK, _LARGEST_BLOCK = 256 << 10, 8 << 20
 
 
 @dataclass(frozen=True)
@@ -90,19 +93,14 @@ class NearDuplicates:
 
         members = members.where("doc_id != pivot")
         stars = contract_to_stars(stage(copies.union(self._confirm(members, suspects))))
-        members = _open_buckets(_with_groups(members.drop("pivot"), stars))
-        if members is not None:
-            members = stage(members.join(self._prospects(members, suspects), "doc_id"))
-
-        pivot_count = 1
-        while members is not None:
-            pivot_count *= _PIVOT_GROWTH
-            pivots = stage(_choose_pivots(members, pivot_count))
-            others = members.join(pivots, ["bucket", "doc_id"], "left_anti")
-            found = stage(self._confirm(_pairs_with_pivots(pivots, others), suspects))
-            stars = contract_to_stars(stars.union(found))
-            members = _open_buckets(_with_groups(others, stars))
-        return stars
+        places = _open_neighbourhoods(_with_groups(members.drop("pivot"), stars))
+        if places is None:
+            return stars
+        outsiders, fellows = _tiles(self._hopefuls(stage(suspects.join(places, "doc_id"))))
+        found = outsiders.cogroup(fellows).applyInArrow(
+            lambda left, right: self._links_in_tile(left, right), "doc_id bigint, other_id bigint"
+        )
+        return contract_to_stars(stars.union(stage(found)))
 
     def _shared_buckets(self, originals: DataFrame) -> DataFrame:
         """Each ``doc_id`` in a ``bucket`` of several, with the smallest as their ``pivot``."""
@@ -135,54 +133,87 @@ class NearDuplicates:
         )
 
     def _are_links(self, *sides: pa.StructArray) -> pa.Array:
-        """Only the pairs whose sketches allow for a link have their texts compared."""
-        threshold = self.min_percent / 100
-        margin = _ESTIMATE_MARGIN * math.sqrt(threshold * (1 - threshold) / self.registers)
-        registers = (flat_bytes(side.field("registers"))[0].view(REGISTER) for side in sides)
+        registers = (self._unpacked(side.field("registers")) for side in sides)
         sizes = (side.field("n_shingles").to_numpy() for side in sides)
-        estimates = estimate_similarity(*(r.reshape(-1, self.registers) for r in registers), *sizes)
-        verdicts, texts = estimates >= threshold - margin, [side.field("text") for side in sides]
-        shingles = lru_cache(4)(lambda text: shingle_set(text.encode(), self.shingle_words))
+        verdicts, texts = self._are_likely(*registers, *sizes), [s.field("text") for s in sides]
+        shingles = lru_cache(4)(self._shingles)
         for row in np.flatnonzero(verdicts).tolist():
             verdicts[row] = self._are_similar(*(shingles(side[row].as_py()) for side in texts))
         return pa.array(verdicts)
 
-    def _are_similar(self, one: set, other: set) -> bool:
-        shared = len(one & other)
-        return 100 * shared >= self.min_percent * (len(one) + len(other) - shared) > 0
-
-    def _prospects(self, members: DataFrame, suspects: DataFrame) -> DataFrame:
-        """The members that can still gain a link, with their ``size`` and a partner's ``max_size``.
+    def _hopefuls(self, contested: DataFrame) -> DataFrame:
+        """The rows that can still gain a link: other groups nearby hold enough of their shingles.
 
-        A shingle that no other member has adds to no intersection. This rules out, without any
-        comparison, documents that meet in buckets only because they quote the same passage.
+        This rules out, without any comparison, texts that merely quote the same passage.
         """
 
         def hashes(texts: pa.Array) -> pa.Array:
             values, bounds = shingle_hashes(texts, self.shingle_words)
             return as_lists(values.view(np.int64), bounds)
 
-        contested = suspects.join(members.select("doc_id").distinct(), "doc_id")
         shingles = F.explode(map_texts("text", hashes, "array<bigint>")).alias("shingle")
-        private = (
-            contested.select("doc_id", shingles)
-            .groupBy("shingle")
-            .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("holders"))
-            .where("holders = 1")
-            .groupBy("doc_id")
-            .agg(F.count("*").alias("private"))
-        )
-        sizes = contested.groupBy("doc_id").agg(
-            F.min("n_shingles").alias("size"), F.count("*").alias("texts")
-        )
-        shared = F.col("size") - F.coalesce("private", F.lit(0))
-        max_size = F.floor(shared * (100 + self.min_percent) / self.min_percent) - F.col("size")
-        max_size = F.when(F.col("texts") == 1, max_size).otherwise(np.iinfo(np.int32).max)
-        return stage(
-            sizes.join(private, "doc_id", "left")
-            .select("doc_id", "size", max_size.alias("max_size"))
-            .where(100 * F.col("max_size") >= self.min_percent * F.col("size"))
-        )
+        held = contested.select("main", "doc_id", "group", "n_shingles", shingles)
+        in_several = (F.min("group") < F.max("group")).alias("is_common")
+        common = stage(held.groupBy("main", "shingle").agg(in_several).where("is_common"))
+        has_enough = 100 * F.count("*") >= self.min_percent * F.min("n_shingles")
+        shared = held.join(common, ["main", "shingle"], "left_semi").groupBy("main", "doc_id")
+        hopeful = shared.agg(has_enough.alias("has_enough")).where("has_enough")
+        return stage(contested.join(hopeful, ["main", "doc_id"], "left_semi"))
+
+    def _links_in_tile(self, outsiders: pa.Table, fellows: pa.Table) -> pa.Table:
+        """Just enough links to connect whatever the two blocks' pairs would."""
+        rows, links = pa.concat_tables([outsiders, fellows]).combine_chunks(), []
+        if len(outsiders) and len(fellows):
+            ids, groups = rows["doc_id"].to_numpy(), rows["group"].to_numpy().copy()
+            is_fellow = np.arange(len(rows)) >= len(outsiders)
+            is_main, texts = groups == rows["main"].to_numpy(), rows["text"].chunk(0)
+            partners = self._partner_search(rows)
+            for row in range(len(outsiders)):
+                is_due = is_fellow & (groups != groups[row]) & (is_main | (ids > ids[row]))
+                for other in partners(row, np.flatnonzero(is_due)).tolist():
+                    sets = (self._shingles(texts[end].as_py()) for end in (row, other))
+                    if groups[other] != groups[row] and self._are_similar(*sets):
+                        groups[groups == groups[other]] = groups[row]
+                        links.append(ids[[row, other]])
+        return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["doc_id", "other_id"])
+
+    def _partner_search(self, rows: pa.Table) -> Callable[[int, np.ndarray], np.ndarray]:
+        """Keeps the rows that share a band with one, are likely links, and overlap it enough."""
+        registers = self._unpacked(rows["registers"].chunk(0))
+        factors = mix(np.arange(1, self.band_registers + 1, dtype=np.uint64))
+        bands = registers.reshape(len(rows), self.bands, -1) @ factors
+        hashes, bounds = shingle_hashes(rows["text"].chunk(0), self.shingle_words)
+        distinct, shingles = np.unique(hashes, return_inverse=True)
+        sizes = np.diff(bounds)
+
+        def partners(row: int, others: np.ndarray) -> np.ndarray:
+            others = others[(bands[others] == bands[row]).any(axis=1)]
+            both_sizes = np.full(len(others), sizes[row]), sizes[others]
+            others = others[self._are_likely(registers[[row]], registers[others], *both_sizes)]
+            is_own = np.zeros(len(distinct), bool)
+            is_own[shingles[bounds[row] : bounds[row + 1]]] = True
+            hits = is_own[shingles[runs(bounds[others], sizes[others])]]
+            shared = np.add.reduceat(hits, bounds_of(sizes[others])[:-1], dtype=np.int64)
+            return others[self._is_enough(shared, sizes[row] + sizes[others])]
+
+        return partners
+
+    def _are_likely(self, *sketches_and_sizes: np.ndarray) -> np.ndarray:
+        threshold = self.min_percent / 100
+        margin = _ESTIMATE_MARGIN * math.sqrt(threshold * (1 - threshold) / self.registers)
+        return estimate_similarity(*sketches_and_sizes) >= threshold - margin
+
+    def _are_similar(self, one: set, other: set) -> bool:
+        return bool(one) and self._is_enough(len(one & other), len(one) + len(other))
+
+    def _is_enough(self, shared: ArrayLike, both_sizes: ArrayLike) -> ArrayLike:
+        return 100 * shared >= self.min_percent * (both_sizes - shared)
+
+    def _shingles(self, text: str) -> set:
+        return shingle_set(text.encode(), self.shingle_words)
+
+    def _unpacked(self, registers: pa.Array) -> np.ndarray:
+        return flat_bytes(registers)[0].view(REGISTER).reshape(-1, self.registers)
 
     def _sketches(self, texts: pa.Array) -> pa.Array:
         hashes, bounds = shingle_hashes(texts, self.shingle_words)
@@ -201,38 +232,38 @@ def _with_groups(rows: DataFrame, stars: DataFrame) -> DataFrame:
     return grouped.withColumn("group", F.coalesce("smallest", "doc_id")).drop("smallest")
 
 
-def _open_buckets(members: DataFrame) -> DataFrame | None:
+def _open_neighbourhoods(members: DataFrame) -> DataFrame | None:
     """The members of buckets that span several groups, if there are any.
 
-    ``is_main`` marks those of their bucket's largest group.
+    Buckets with the same largest group form one neighbourhood, named ``main`` after it. A document
+    is listed once in each, not once for every band.
     """
     members = stage(members)
-    largest = F.max_by("group", "count").alias("main")
+    largest = F.min_by("group", F.struct(-F.col("count"), "group")).alias("main")
     buckets = members.groupBy("bucket", "group").count().groupBy("bucket")
     buckets = stage(buckets.agg(largest, F.count("*").alias("groups")).where("groups > 1"))
-    if buckets.isEmpty():
-        return None
-    members = members.join(buckets.drop("groups"), "bucket")
-    return stage(members.withColumn("is_main", F.col("group") == F.col("main")).drop("main"))
+    places = members.join(buckets, "bucket").select("main", "doc_id", "group")
+    return None if buckets.isEmpty() else places.repartition("doc_id").distinct()
 
 
-def _choose_pivots(members: DataFrame, count: int) -> DataFrame:
-    """Per bucket, the most typical members of its largest group, and those of all the others.
+def _tiles(rows: DataFrame) -> tuple[GroupedData, GroupedData]:
+    """Each block of a neighbourhood's outsiders, and each block of all its rows, side by side."""
+    is_outsider = F.col("group") != F.col("main")
+    size = F.octet_length("text") + F.length("registers")
 
-    The former draw stragglers into the group. The latter leave until only that group remains.
-    """
-    typical_first = [(F.col("max_size") / F.col("size")).desc(), "doc_id"]
-    return top_per_group(members, ["bucket", "is_main"], typical_first, count).drop("rank_no")
-
-
-def _pairs_with_pivots(pivots: DataFrame, others: DataFrame) -> DataFrame:
-    """Each pivot with the members of its bucket that it isn't connected with and might link to."""
-    members = pivots.withColumn("is_pivot", F.lit(True))
-    members = members.unionByName(others.withColumn("is_pivot", F.lit(False)))
-    return (
-        members.alias("member")
-        .join(pivots.alias("chosen"), "bucket")
-        .where("member.group != chosen.group AND (NOT is_pivot OR member.doc_id > chosen.doc_id)")
-        .where("member.size <= chosen.max_size AND chosen.size <= member.max_size")
-        .select("member.doc_id", F.col("chosen.doc_id").alias("pivot"))
+    def blocks(total: Column) -> Column:
+        return F.ceil(F.greatest(F.sqrt(total / _SMALLEST_BLOCK), total / _LARGEST_BLOCK))
+
+    grids = rows.groupBy("main").agg(
+        blocks(F.sum(F.when(is_outsider, size))).alias("rows"), blocks(F.sum(size)).alias("columns")
     )
+    placed = rows.join(stage(grids.dropna()), "main")
+
+    def dealt(side: DataFrame, own: str, every: str) -> GroupedData:
+        side = side.withColumn(own, F.pmod(F.xxhash64("doc_id"), F.col(f"{own}s")))
+        side = side.withColumn(every, F.explode(F.sequence(F.lit(0), F.col(f"{every}s") - 1)))
+        # Both sides come from one table, so each needs columns of its own.
+        names = "main", "row", "column", "doc_id", "group", "registers", "text"
+        return side.select(*names).toDF(*names).groupBy(*names[:3])
+
+    return dealt(placed.where(is_outsider), "row", "column"), dealt(placed, "column", "row")

@@ -51,7 +51,7 @@ def test_the_query_matches_its_sql(spark, corpus):
 
 
 def test_crowded_buckets_lose_no_link(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "_PIVOT_GROWTH", 5)
+    monkeypatch.setattr(near_duplicates, "_SMALLEST_BLOCK", 3_000)
     random, words = Random(5), [f"w{n}" for n in range(400)]
     chain = [words[start : start + 20] for start in range(0, 24, 2)]
     at_the_threshold = [words[50:54], words[50:55], words[100:179], words[100:200]]

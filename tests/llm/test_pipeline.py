@@ -17,7 +17,8 @@ from tests.llm.corpora import (
 
 
 def test_every_stage_acts_on_what_the_one_before_kept(spark, corpus):
-    good = read_table(spark, corpus, "labels").where("quality = 1").collect()
+    labels = read_table(spark, corpus, "labels").collect()
+    good = [label for label in labels if label.quality]
     texts = texts_in(corpus)
     words = max((texts[label.doc_id].split() for label in good), key=len)[:400]
     original, personal = " ".join(words[::-1]), " ".join([*words[::2], "ann@example.org"])
@@ -25,7 +26,7 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, corpus):
         9001: original,
         9002: original + " the end",
         9003: personal,
-        9004: "%%% ".join(words[1::2]),
+        9004: max((texts[label.doc_id] for label in labels if not label.quality), key=len),
     }
     ids = [*planted, 9001, None]
     added = documents(spark, [*planted.values(), original, original], ids, [None] * len(ids))
