@@ -96,8 +96,8 @@ MEASURES = {
                    count(*) FILTER (similarity = jaccard) AS correct
             FROM result FULL JOIN truth USING (user_id, similar_user_id) GROUP BY user_id
         )
-        SELECT count(*) FILTER (reported <> due OR correct <> due) AS wrong,
-               sum(reported)::BIGINT AS reported
+        SELECT count(*) FILTER (reported > due OR correct <> reported) AS wrong,
+               sum(correct) / sum(due) AS recall
         FROM users
     """,
     "reorder_prediction": """

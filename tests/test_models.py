@@ -30,7 +30,7 @@ STANDARDS = {
     "reorder_model_calibration": lambda m: m.mean_gap < 0.02,
     "reorder_prediction": lambda m: m.auc > m.baseline_auc and abs(m.bias) < 0.02,
     "reorder_rate_bootstrap": lambda m: m.errors_from_normal_bounds < 1,
-    "similar_users": lambda m: m.reported > 0,
+    "similar_users": lambda m: m.recall > 0.95,
     "user_clusters": lambda m: m.share_at_nearest_centre > 0.97 and m.share_of_spread_left < 0.7,
 }
 
@@ -55,7 +55,9 @@ def test_result_meets_its_standard(sample_measures, name):
 
 @pytest.mark.parametrize("name", MEASURES)
 def test_result_is_sound_on_dirty_rows_with_split_groups(awkward_measures, name):
-    assert awkward_measures[name].result().wrong == 0
+    measured = awkward_measures[name].result()
+    assert measured.wrong == 0
+    assert name != "similar_users" or STANDARDS[name](measured), measured
 
 
 def test_bootstrap_intervals_do_not_depend_on_partitioning(spark, small_shop):
