@@ -121,10 +121,12 @@ def test_the_named_comparison_ranks_all_its_candidates(spark, small_shop):
     assert [bool(row.features) for row in report] == [row.is_best for row in report]
 
 
-def test_a_stump_owes_everything_to_one_feature(spark, small_shop):
-    data, stump = Dataset(spark, small_shop), Candidate(DecisionTreeClassifier, {"maxDepth": 1})
-    (best,) = compare_reorder_models(data.orders, data.lines, data.catalog, [stump]).collect()
-    assert best.importances[:2] == [1.0, 0.0]
+def test_a_winning_forest_lists_its_features_by_their_share_of_the_gain(spark, small_shop):
+    data = Dataset(spark, small_shop)
+    (best,) = compare_reorder_models(data.orders, data.lines, data.catalog, CANDIDATES[-1:]).take(2)
+    assert best.model == "RandomForestClassifier"
+    assert best.importances == sorted(best.importances, reverse=True)
+    assert sum(best.importances) == pytest.approx(1)
 
 
 def test_a_planted_uplift_is_found_despite_confounding(spark):
