@@ -10,6 +10,8 @@ from __future__ import annotations
 import base64
 import heapq
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -19,7 +21,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm.arrays import as_lists, flat, flat_bytes
-from larder.llm.lexicon import LEXICON_WORDS, frequent_words, look_up
+from larder.llm.lexicon import (
+    ENTRIES,
+    LEXICON_WORDS,
+    frequent_words,
+    look_up,
+    read_lexicon,
+    write_lexicon,
+)
 from larder.llm.tables import literal
 from larder.llm.texts import stream_texts
 from larder.llm.word_boundaries import split_for_merging
@@ -55,17 +64,13 @@ class BytePairs:
 
         A null or empty text has no ids. There are no special tokens: their spelling is plain text.
         """
-        ranks = self.ranks
         frequent = frequent_words(docs, split_for_merging, lexicon_words)
         byte_values = F.transform(F.split(F.decode("word", "ISO-8859-1"), ""), F.ascii)
-        folded = frequent.select("word", self.merged(byte_values).alias("ids")).toArrow()
-        # A word that is a token itself is that token, even if no merges lead to it.
-        tokens = pa.table([list(ranks), [[rank] for rank in ranks.values()]], schema=folded.schema)
-        lexicon = pa.concat_tables([folded, tokens])
-        shared = docs.sparkSession.sparkContext.broadcast((lexicon, ranks))
+        address = write_lexicon(frequent.withColumn("ids", self.merged(byte_values)))
+        known = docs.sparkSession.sparkContext.broadcast(_KnownWords(address, self.ranks))
 
         runs = stream_texts(
-            "text", lambda texts: _alternating_runs(texts, *shared.value), "array<array<int>>"
+            "text", lambda texts: _alternating_runs(texts, known.value), "array<array<int>>"
         )
         done = F.transform(runs, lambda run, n: F.when(n % 2 == 0, run).otherwise(self.merged(run)))
         return docs.withColumn(column, F.flatten(done))
@@ -115,6 +120,20 @@ class BytePairs:
         return F.transform(done, lambda entry: _low(entry).cast("int"))
 
 
+@dataclass(frozen=True)
+class _KnownWords:
+    """The words that need no fold. A worker reads them once, and keeps them with the broadcast."""
+
+    address: str
+    ranks: Mapping[bytes, int]
+
+    @cached_property
+    def lexicon(self) -> pa.Table:
+        # A word that is a token itself is that token, even if no merges lead to it.
+        tokens = [list(self.ranks), [[rank] for rank in self.ranks.values()]]
+        return pa.concat_tables([read_lexicon(self.address), pa.table(tokens, schema=ENTRIES)])
+
+
 def _packed(high: Column, low: Column) -> Column:
     return F.shiftleft(high, 32).bitwiseOR(low)
 
@@ -167,9 +186,9 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _alternating_runs(texts: pa.Array, lexicon: pa.Table, ranks: Mapping[bytes, int]) -> pa.Array:
+def _alternating_runs(texts: pa.Array, known: _KnownWords) -> pa.Array:
     """Per text: finished ids, the bytes of a word to fold, finished ids, and so on."""
-    words = split_for_merging(texts)
+    words, lexicon, ranks = split_for_merging(texts), known.lexicon, known.ranks
     entries, is_missing = look_up(words.vocabulary, lexicon, lambda rare: _unmerged(rare, ranks))
     to_fold = is_missing & (pc.binary_length(words.vocabulary).to_numpy() <= MAX_FOLDED_BYTES)
     values, starts = flat(entries.take(words.ids))

@@ -2,7 +2,8 @@
 
 Joining every occurrence of a word with its ids would shuffle many times the corpus. A lexicon of
 bounded size covers nearly all occurrences without a shuffle. It is only a cache: the other words
-are encoded where they occur, with the same result.
+are encoded where they occur, with the same result. Tasks write it to the shared folder and read it
+from there, so the application's own process never holds it.
 """
 
 from __future__ import annotations
@@ -12,16 +13,22 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.llm.tables import stage
 from larder.llm.texts import LARGE_SLICE_BYTES, Words, slices, text_or_empty
-from larder.settings import task_count
+from larder.sources.scratch import new_folder
+from larder.sources.storage import Location
 
 # A lexicon has at most this many words of at most this length: 170 MB at worst, 35 MB for prose.
 LEXICON_WORDS = 1_000_000
 MAX_WORD_BYTES = 32
+ENTRIES = pa.schema({"word": pa.binary(), "ids": pa.list_(pa.int32())})
+# Every worker opens every file, so their number must not grow with the cluster.
+_MAX_FILES = 16
 
 
 def frequent_words(docs: DataFrame, split: Callable[[pa.Array], Words], limit: int) -> DataFrame:
@@ -44,10 +51,28 @@ def frequent_words(docs: DataFrame, split: Callable[[pa.Array], Words], limit: i
     as_frequent = F.sum("count").over(Window.orderBy(F.desc("uses")))
     levels = counts.groupBy("uses").count().withColumn("words", as_frequent)
     too_rare = levels.where(F.col("words") > limit).agg(F.max("uses")).first()[0] or 0
-    tasks = task_count(docs.sparkSession, limit * MAX_WORD_BYTES)
+    tasks = min(docs.sparkSession.sparkContext.defaultParallelism, _MAX_FILES)
     return counts.where(F.col("uses") > too_rare).select("word").repartition(tasks)
 
 
+def write_lexicon(entries: DataFrame) -> str:
+    """Store each ``word`` with its ``ids`` in the shared folder, and return the address."""
+    folder = Location(entries.sparkSession, new_folder(entries.sparkSession, "lexicon"))
+    entries.select(*ENTRIES.names).write.parquet(folder.path)
+    return folder.uri
+
+
+def read_lexicon(address: str) -> pa.Table:
+    """Within a task, what ``write_lexicon`` stored."""
+    file_system, folder = FileSystem.from_uri(address)
+    parts = [ENTRIES.empty_table()]
+    for entry in file_system.get_file_info(FileSelector(folder)):
+        if entry.extension == "parquet":
+            with pq.ParquetFile(entry.path, filesystem=file_system) as file:
+                parts.append(file.read(use_threads=False).cast(ENTRIES))
+    return pa.concat_tables(parts)
+
+
 def look_up(
     vocabulary: pa.Array, lexicon: pa.Table, otherwise: Callable[[pa.Array], pa.Array]
 ) -> tuple[pa.Array, np.ndarray]:

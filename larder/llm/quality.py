@@ -56,11 +56,11 @@ class QualityClassifier:
             .select("draw", "label", map_texts("text", describe, "array<float>").alias("features"))
             .groupBy("draw", "label")
             .agg(F.min("features").alias("features"))
-            .toArrow()
-            .sort_by("draw")
         )
-        features = flat(examples["features"].combine_chunks())[0].reshape(-1, FEATURES)
-        return cls(contexts, Network.fit(features, examples["label"].to_numpy()))
+        features, targets = _in_drawn_order(examples.toArrow())
+        # Arrow would otherwise keep the examples' memory for as long as the application runs.
+        pa.default_memory_pool().release_unused()
+        return cls(contexts, Network.fit(features, targets))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> QualityClassifier:
@@ -91,3 +91,14 @@ class QualityClassifier:
     def keep(self, docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
         """The rows, with all their columns, whose text scores at least ``min_score``."""
         return docs.where(self.score("text") >= min_score)
+
+
+def _in_drawn_order(examples: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The features and labels by ascending ``draw``, copied once and batch by batch."""
+    draws = np.sort(examples["draw"].to_numpy())
+    features, labels = np.zeros((len(draws), FEATURES), np.float32), np.zeros(len(draws))
+    for batch in examples.to_batches():
+        places = draws.searchsorted(batch["draw"].to_numpy())
+        features[places] = flat(batch["features"])[0].reshape(-1, FEATURES)
+        labels[places] = batch["label"].to_numpy()
+    return features, labels

@@ -29,6 +29,7 @@ FEATURES = 2 * DIMENSIONS + 5
 _NONZEROS = 4
 # Tables are summed in this many stripes, so that no task receives every table whole.
 _STRIPES = 1024
+_STRIPE_SHAPE = SLOTS // _STRIPES, DIMENSIONS
 _FORM_OF_BYTE = np.frombuffer(
     bytes.maketrans(
         (string.ascii_letters + string.digits).encode() + bytes(range(128, 256)),
@@ -40,21 +41,21 @@ _FORM_OF_BYTE = np.frombuffer(
 
 def context_vectors(docs: DataFrame) -> np.ndarray:
     """A unit vector for each slot, from all words of all documents; zeros for an unused slot."""
-    schema = "stripe bigint, sums binary"
     stripes = (
         docs.select(text_or_empty("text").alias("text"))
-        .mapInArrow(_gather_contexts, schema)
+        .mapInArrow(_gather_contexts, "stripe bigint, sums binary")
         .repartition("stripe")
-        .mapInArrow(_add_stripes, schema)
+        .mapInArrow(_finish_stripes, "stripe bigint, vectors binary")
         .toArrow()
     )
-    table = np.zeros((_STRIPES, SLOTS * DIMENSIONS // _STRIPES))
+    table = np.zeros((_STRIPES, *_STRIPE_SHAPE), np.float32)
     for batch in stripes.to_batches():
-        table[batch["stripe"].to_numpy()] = _stripe_sums(batch)
+        table[batch["stripe"].to_numpy()] = _unpacked(batch["vectors"], np.float32)
     # All words have the most frequent ones as neighbours. What they have in common is taken out.
-    vectors = _unit_rows(table.reshape(SLOTS, DIMENSIONS))
-    common = _unit_rows(vectors.sum(axis=0, keepdims=True))
-    return _unit_rows(vectors - vectors @ common.T * common).astype(np.float32)
+    common = _unit_rows(table.sum(axis=(0, 1), dtype=float)[None])
+    for vectors in table:
+        vectors[:] = _unit_rows(vectors - vectors @ common.T * common)
+    return table.reshape(SLOTS, DIMENSIONS)
 
 
 def pooled(texts: pa.Array, contexts: np.ndarray) -> np.ndarray:
@@ -93,17 +94,19 @@ def _gather_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     yield pa.record_batch({"stripe": np.arange(_STRIPES), "sums": sums}).filter(is_used)
 
 
-def _add_stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _finish_stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up the sums of each stripe, and scale its vectors to length 1."""
     totals = defaultdict(int)
     for batch in batches:
-        for stripe, sums in zip(batch["stripe"].to_pylist(), _stripe_sums(batch)):
+        for stripe, sums in zip(batch["stripe"].to_pylist(), _unpacked(batch["sums"], np.int64)):
             totals[stripe] += sums
     for stripe, sums in totals.items():
-        yield pa.record_batch({"stripe": [stripe], "sums": [sums.tobytes()]})
+        vectors = _unit_rows(sums).astype(np.float32)
+        yield pa.record_batch({"stripe": [stripe], "vectors": [vectors.tobytes()]})
 
 
-def _stripe_sums(batch: pa.RecordBatch) -> np.ndarray:
-    return flat_bytes(batch["sums"])[0].view(np.int64).reshape(-1, SLOTS * DIMENSIONS // _STRIPES)
+def _unpacked(stripes: pa.Array, number_type: type) -> np.ndarray:
+    return flat_bytes(stripes)[0].view(number_type).reshape(-1, *_STRIPE_SHAPE)
 
 
 def _slots(hashes: np.ndarray) -> np.ndarray:
