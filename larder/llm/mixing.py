@@ -90,8 +90,10 @@ class Mixture:
         """The mixed corpus: each row, with all its columns, as often as the plan takes it."""
         quota, copy = spare_name(docs, "quota"), spare_name(docs, "copy")
         planned = _with_quota(docs, self._quotas(self._draw(docs)), quota)
-        copies = F.array_repeat(F.lit(0), _copies(self._key(), F.col(quota)))
-        return planned.withColumn(copy, F.explode(copies)).drop(quota, copy)
+        # Within a generator, Spark would split each text anew for every use of its words.
+        counted = planned.withColumn(copy, _copies(self._key(), F.col(quota)))
+        copies = F.explode(F.array_repeat(F.lit(0), F.col(copy)))
+        return counted.withColumn(copy, copies).drop(quota, copy)
 
     def _draw(self, docs: DataFrame) -> DataFrame:
         size = word_count("text") if self.size is None else self.size
