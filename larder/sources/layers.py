@@ -86,10 +86,11 @@ class Layer:
             rows = rows.where(rows[DELIVERY] == self.delivery).drop(DELIVERY)
         return rows if schema is None else rows.selectExpr(*schema.names)
 
-    def write(self, table: str, rows: DataFrame) -> DataFrame:
+    def write(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Overwrite a table, schema included, and return it as stored.
 
-        If the write fails, the earlier table stays as it was.
+        If the write fails, the earlier table stays as it was. ``partition_by`` gives a whole table
+        a folder per value of these columns; one that is divided into deliveries has only theirs.
         """
         if self.delivery is not None:
             rows = rows.withColumn(DELIVERY, F.lit(self.delivery).cast("bigint"))
@@ -100,6 +101,8 @@ class Layer:
         if is_stored and DELIVERY not in rows.columns and self.deliveries(table):
             raise DeliveryChoiceError(f"This would replace all deliveries in {folder.path}.")
         writer = self._overwriter(rows, overwriteSchema="true")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
         if is_stored and self.format != "delta":
             versions = self.location(_EARLIER_VERSIONS) / table
             with versions.temporary_child() as beside:

@@ -131,3 +131,12 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_partitioned_table_keeps_its_columns_and_is_replaced_whole(spark, layer):
+    tables = layer("models")
+    for rows in ([("a", 1), ("b", 2)], [("b", 3)], []):
+        stored = tables.write("t", frame(spark, rows, kind="string", n="int"), ["kind"])
+        assert tuples(stored) == rows
+        folders = {folder.name for folder in tables.location("t").glob("kind=*")}
+        assert folders == {f"kind={kind}" for kind, _ in rows}
