@@ -9,14 +9,17 @@ from pyspark.sql import functions as F
 
 from larder.mining.market import Market, support_threshold
 from larder.operators.cooccurrence import Cooccurrence
-from larder.operators.frames import top_per_group
+from larder.operators.frames import broadcast_if_small, top_per_group
 from larder.operators.hot_keys import oversized_groups, reunite, separate
 from larder.plans.baskets import basket_pages, basket_sizes
 from larder.registry import query
-from larder.settings import shuffle_width
+from larder.settings import task_count
 from larder.sources.dataset import Dataset
 from larder.sources.scratch import materialize
 
+# A vote being added up is a user, a product, a score and a mark.
+_CELLS_PER_VOTE = 4
+
 
 def pair_affinities(
     lines: DataFrame, min_baskets: int = 5, min_support: Fraction = Fraction(1, 10_000)
@@ -65,12 +68,14 @@ def also_bought(
     baskets = materialize(basket_pages(lines).join(buyers, "order_id"))
     vote = F.expr("struct(partner, shared, false AS is_own)")
     own = F.expr("struct(item AS partner, 0L AS shared, true AS is_own)")
+    together = Cooccurrence(baskets, "order_id", "products")
     ballots = materialize(
-        Cooccurrence(baskets, "order_id", "products")
-        .strongest_partners(neighbour_count)
+        together.strongest_partners(neighbour_count)
         .groupBy("item")
         .agg(F.array_append(F.collect_list(vote), own).alias("votes"))
     )
+    ballot_cells = (neighbour_count + 1) * _CELLS_PER_VOTE
+    ballots = broadcast_if_small(ballots, ballots.count() * ballot_cells)
 
     def best(owned: DataFrame) -> DataFrame:
         candidates = (
@@ -86,7 +91,8 @@ def also_bought(
     # An ordinary user's votes are added up in one task, so they need no shuffle. A busy one's do.
     bought = baskets.select("user_id", F.explode("products").alias("item"))
     ordinary, busy = separate(bought, oversized_groups(bought, ["user_id"]))
-    ordinary = ordinary.repartition(shuffle_width(orders.sparkSession), "user_id")
+    tasks = task_count(orders.sparkSession, together.size.memberships * ballot_cells)
+    ordinary = ordinary.repartition(tasks, "user_id")
     return reunite(best(ordinary.distinct()), None if busy is None else best(busy.distinct()))
 
 

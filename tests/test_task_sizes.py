@@ -1,10 +1,38 @@
 """More rows must mean more tasks, not larger ones. The shop is made up for the tests."""
 
+import re
+from types import SimpleNamespace
+
 import pytest
 
+from larder.mining.pairs import also_bought
 from larder.operators import cliques
+from larder.plans.silver import LINES, ORDERS
 from larder.settings import MAX_TASK_CELLS
-from tests.support import configured
+from tests.builders import typed_rows
+from tests.support import configured, physical_plan
+
+
+@pytest.fixture(scope="module")
+def shop(spark):
+    """Twenty users with four prior orders and a train order of five lines each."""
+    sets = {order: "train" if order % 5 == 4 else "prior" for order in range(100)}
+    orders = [(order, order // 5, name, order % 5 + 1, 0, 8, 3.0) for order, name in sets.items()]
+    lines = [(o, (o + 7 * n) % 40, n + 1, n % 2, sets[o]) for o in sets for n in range(5)]
+    shelves = ("id AS product_id", "id % 8 AS aisle_id", "int(id % 2) AS department_id")
+    names = (f"'name' AS {column}" for column in ("product_name", "aisle", "department"))
+    return SimpleNamespace(
+        orders=typed_rows(spark, ORDERS, *orders),
+        lines=typed_rows(spark, LINES, *lines),
+        catalog=spark.range(40).selectExpr(*shelves, *names),
+    )
+
+
+def tasks_by(rows, *keys):
+    """The most tasks among which the plan deals rows by exactly these keys."""
+    columns = "".join(rf"{key}#\d+L?, " for key in keys)
+    widths = re.findall(rf"hashpartitioning\({columns}(\d+)\)", physical_plan(rows))
+    return max(map(int, widths), default=0)
 
 
 def test_a_graph_block_leaves_room_for_its_working_arrays(spark):
@@ -13,3 +41,8 @@ def test_a_graph_block_leaves_room_for_its_working_arrays(spark):
         most_members = graph._blocks.selectExpr("max(length(members)) / 4").first()[0]
     assert graph.node_count == 1_001
     assert most_members * 8 <= 2_400
+
+
+def test_votes_are_added_up_in_as_many_tasks_as_they_need(spark, shop):
+    with configured(spark, {MAX_TASK_CELLS.key: 3_000}):
+        assert tasks_by(also_bought(shop.orders, shop.lines), "user_id") >= 10
