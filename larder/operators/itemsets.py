@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 from larder.operators.levels import EXTENSIONS, grow_patterns
 from larder.settings import task_count
 
+# Indexing a block and counting in it holds about this many arrays as long as its items.
+_CELLS_PER_ITEM = 16
+
 
 def frequent_sets(baskets: DataFrame, singles: DataFrame, min_count: int) -> DataFrame:
     """The sets that enough baskets hold, as their ascending ``items`` and that ``count``.
@@ -24,8 +27,8 @@ def frequent_sets(baskets: DataFrame, singles: DataFrame, min_count: int) -> Dat
     ``baskets`` is a stored table with one row per ``owner`` and its distinct ``items``. ``singles``
     holds each frequent ``item`` with its ``count``.
     """
-    cells = baskets.agg(F.sum(F.size("items"))).first()[0] or 0
-    blocks = task_count(baskets.sparkSession, cells)
+    items = baskets.agg(F.sum(F.size("items"))).first()[0] or 0
+    blocks = task_count(baskets.sparkSession, items * _CELLS_PER_ITEM)
     return grow_patterns(baskets, singles, _count_extensions, blocks, min_count)
 
 

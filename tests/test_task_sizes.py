@@ -6,11 +6,11 @@ from types import SimpleNamespace
 import pytest
 
 from larder.mining.pairs import also_bought
-from larder.operators import cliques
+from larder.operators import cliques, itemsets
 from larder.plans.silver import LINES, ORDERS
 from larder.settings import MAX_TASK_CELLS
 from tests.builders import typed_rows
-from tests.support import configured, physical_plan
+from tests.support import configured, physical_plan, tuples
 
 
 @pytest.fixture(scope="module")
@@ -46,3 +46,19 @@ def test_a_graph_block_leaves_room_for_its_working_arrays(spark):
 def test_votes_are_added_up_in_as_many_tasks_as_they_need(spark, shop):
     with configured(spark, {MAX_TASK_CELLS.key: 3_000}):
         assert tasks_by(also_bought(shop.orders, shop.lines), "user_id") >= 10
+
+
+def test_a_block_of_baskets_leaves_room_for_its_index(spark, monkeypatch):
+    count_extensions = itemsets._count_extensions
+
+    def guarded(block, frequent):
+        if block.num_rows * 2 * 8 > 3_200:
+            raise MemoryError(f"{block.num_rows} baskets in one block")
+        return count_extensions(block, frequent)
+
+    monkeypatch.setattr(itemsets, "_count_extensions", guarded)
+    baskets = spark.range(1_000).selectExpr("id AS owner", "array(0L, 1L) AS items")
+    singles = spark.range(2).selectExpr("id AS item", "1000L AS count")
+    with configured(spark, {MAX_TASK_CELLS.key: 3_200}):
+        found = tuples(itemsets.frequent_sets(baskets, singles, 10))
+    assert found == [([0], 1_000), ([0, 1], 1_000), ([1], 1_000)]
