@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.times import DAY_SECONDS, period_number
 from larder.jobs.gold import UNIQUE_KEY
-from larder.operators.frames import union_all
+from larder.operators.frames import tasks_for, union_all
 from larder.operators.keys import KEY_ROWS, key_counts
 from larder.operators.rules import count_violations
 from larder.plans.baskets import UserSequences, prior_lines, with_shelf
@@ -61,17 +61,30 @@ def wrong_reorder_flags(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def broken_carts(lines: DataFrame) -> DataFrame:
-    """The carts whose positions aren't exactly 1 to their number of lines."""
+    """The carts whose positions aren't exactly 1 to their number of lines.
+
+    A cart's positions are marked in words of 64 bits, so an ordinary cart is summed in one row.
+    """
     cart, position = ["order_id", "source_set"], F.col("add_to_cart_order")
+    marks = F.bit_or(F.expr("shiftleft(1L, add_to_cart_order & 63)"))
+    from_one = F.sum(F.when(F.col("word") >= 0, F.col("positions")).otherwise(0))
     return (
-        key_counts(lines, [*cart, "add_to_cart_order"])
+        lines.withColumn("word", F.shiftright(position.cast("bigint") - 1, 6))
+        .repartition(tasks_for(lines), *cart, "word")
+        .groupBy(*cart, "word")
+        .agg(
+            F.count("*").alias("lines"),
+            F.coalesce(F.bit_count(marks), F.lit(1)).alias("positions"),
+            F.min(position).alias("lowest"),
+            F.max(position).alias("highest"),
+        )
         .groupBy(*cart)
         .agg(
-            F.sum(KEY_ROWS).alias("line_count"),
-            F.count("*").alias("distinct_positions"),
-            F.min(position).alias("min_position"),
-            F.max(position).alias("max_position"),
-            _missing_from_one(position, F.lit(True)).alias("missing_positions"),
+            F.sum("lines").alias("line_count"),
+            F.sum("positions").alias("distinct_positions"),
+            F.min("lowest").alias("min_position"),
+            F.max("highest").alias("max_position"),
+            (F.greatest(F.max("highest"), F.lit(0)) - from_one).alias("missing_positions"),
         )
         .where("min_position < 1 OR missing_positions > 0 OR distinct_positions < line_count")
     )

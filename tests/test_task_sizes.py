@@ -5,10 +5,11 @@ from types import SimpleNamespace
 
 import pytest
 
+from larder.audits.history import broken_carts
 from larder.mining.pairs import also_bought
 from larder.operators import cliques, itemsets
 from larder.plans.silver import LINES, ORDERS
-from larder.settings import MAX_TASK_CELLS
+from larder.settings import MAX_TASK_CELLS, MAX_TASK_ROWS
 from tests.builders import typed_rows
 from tests.support import configured, physical_plan, tuples
 
@@ -28,6 +29,13 @@ def shop(spark):
     )
 
 
+@pytest.fixture
+def small_tasks(spark):
+    """Tasks of which the shop's lines fill at least ten."""
+    with configured(spark, {MAX_TASK_ROWS.key: 40}):
+        yield
+
+
 def tasks_by(rows, *keys):
     """The most tasks among which the plan deals rows by exactly these keys."""
     columns = "".join(rf"{key}#\d+L?, " for key in keys)
@@ -62,3 +70,11 @@ def test_a_block_of_baskets_leaves_room_for_its_index(spark, monkeypatch):
     with configured(spark, {MAX_TASK_CELLS.key: 3_200}):
         found = tuples(itemsets.frequent_sets(baskets, singles, 10))
     assert found == [([0], 1_000), ([0, 1], 1_000), ([1], 1_000)]
+
+
+def test_carts_are_audited_in_tasks_that_follow_the_lines(spark, shop, small_tasks):
+    positions = {-1: range(1, 131), -2: [-64, 0, 1, 64, 64, 65, 129]}
+    wide = [(order, 1, n, 0, "prior") for order, places in positions.items() for n in places]
+    broken = broken_carts(shop.lines.union(typed_rows(spark, LINES, *wide)))
+    assert tasks_by(broken, "order_id", "source_set", "word") >= 10
+    assert tuples(broken) == [(-2, "prior", 7, 6, -64, 129, 125)]
