@@ -15,6 +15,7 @@ from larder.plans.baskets import (
     is_reorder,
     prior_lines,
     purchases,
+    shelved_lines_by_user,
     with_shelf,
 )
 from larder.registry import query
@@ -28,14 +29,18 @@ CLASS_LIMITS = {"A": 80, "B": 95}
 def shelf_rollup(orders: DataFrame, lines: DataFrame, catalog: DataFrame) -> DataFrame:
     """Lines, orders, buyers and reorder share per aisle of a department, department and in total.
 
-    Lines are first rolled up within their order. Each row is then one order of its group, which
-    leaves only the buyers to be counted distinctly.
+    Lines are rolled up within their order and then within their user, in the task that has the
+    user's lines. Each row is then one buyer of its group, so only the groups' sums are shuffled.
     """
     shelf = ["department_id", "aisle_id"]
-    per_order = (
-        with_shelf(prior_lines(lines), catalog)
-        .groupingSets([["order_id", *shelf[:depth]] for depth in range(3)], "order_id", *shelf)
+    per_user = (
+        shelved_lines_by_user(orders, lines, catalog)
+        .withColumn("depth", F.explode(F.lit([0, 1, 2])))
+        .withColumns({key: F.when(F.col("depth") > n, F.col(key)) for n, key in enumerate(shelf)})
+        .groupBy("user_id", "order_id", "depth", *shelf)
         .agg(F.count("*").alias("lines"), F.count_if(is_reorder()).alias("reorders"))
+        .groupBy("user_id", *shelf)
+        .agg(F.count("*").alias("orders"), *(F.sum(n).alias(n) for n in ("lines", "reorders")))
     )
     grain = (
         F.when(F.col("department_id").isNull(), "total")
@@ -43,12 +48,11 @@ def shelf_rollup(orders: DataFrame, lines: DataFrame, catalog: DataFrame) -> Dat
         .otherwise("aisle")
     )
     return (
-        per_order.join(orders.select("order_id", "user_id"), "order_id")
-        .groupBy(*shelf)
+        per_user.groupBy(*shelf)
         .agg(
             F.sum("lines").alias("line_count"),
-            F.count("*").alias("order_count"),
-            F.count_distinct("user_id").alias("buyer_count"),
+            F.sum("orders").alias("order_count"),
+            F.count("user_id").alias("buyer_count"),
             (F.sum("reorders") / F.sum("lines")).alias("reorder_share"),
         )
         .select(grain.alias("grain"), "*")

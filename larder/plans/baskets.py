@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.orders import usable_gap
+from larder.operators.frames import join_in_tasks, tasks_for
 from larder.operators.hot_keys import oversized_groups, separate
 from larder.operators.ordered import OrderedGroups, with_group_values
 from larder.schemas import scope_of
@@ -98,6 +99,23 @@ def shelved_lines(orders: DataFrame, lines: DataFrame, catalog: DataFrame) -> Da
     return with_shelf(prior_lines(lines), catalog).join(buyers, "order_id")
 
 
+def by_user(rows: DataFrame, orders: DataFrame, tasks: int, *finer: str) -> DataFrame:
+    """Deal rows about these orders to tasks, so that sums within a user need no further shuffle.
+
+    If any user has too many orders for one task, the rows are dealt by the ``finer`` keys as well.
+    """
+    user = [*scope_of(orders), "user_id"]
+    keys = user if oversized_groups(orders, user) is None else [*user, *finer]
+    return rows.repartition(tasks, *keys)
+
+
+def shelved_lines_by_user(orders: DataFrame, lines: DataFrame, catalog: DataFrame) -> DataFrame:
+    """``shelved_lines``, dealt ``by_user`` to tasks of a set size."""
+    tasks, buyers = tasks_for(orders, lines), orders.select("order_id", "user_id")
+    shelved = join_in_tasks(with_shelf(prior_lines(lines), catalog), buyers, ["order_id"], tasks)
+    return by_user(shelved, buyers, tasks, "order_id")
+
+
 def department_purchases(orders: DataFrame, lines: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per user and department, the number of purchases."""
     shelved = with_shelf(purchases(orders, lines), catalog)

@@ -5,11 +5,12 @@ from types import SimpleNamespace
 
 import pytest
 
+from larder.analytics.assortment import shelf_rollup
 from larder.audits.history import broken_carts
 from larder.mining.pairs import also_bought
 from larder.operators import cliques, itemsets
 from larder.plans.silver import LINES, ORDERS
-from larder.settings import MAX_TASK_CELLS, MAX_TASK_ROWS
+from larder.settings import MAX_GROUP_ROWS, MAX_TASK_CELLS, MAX_TASK_ROWS
 from tests.builders import typed_rows
 from tests.support import configured, physical_plan, tuples
 
@@ -78,3 +79,17 @@ def test_carts_are_audited_in_tasks_that_follow_the_lines(spark, shop, small_tas
     broken = broken_carts(shop.lines.union(typed_rows(spark, LINES, *wide)))
     assert tasks_by(broken, "order_id", "source_set", "word") >= 10
     assert tuples(broken) == [(-2, "prior", 7, 6, -64, 129, 125)]
+
+
+def test_the_rollup_shuffles_no_row_per_buyer_and_shelf(shop, small_tasks):
+    rollup = shelf_rollup(shop.orders, shop.lines, shop.catalog)
+    assert tasks_by(rollup, "user_id") >= 10
+    assert tasks_by(rollup, "department_id", "aisle_id", "user_id") == 0
+    assert tuples(rollup)[-1] == ("total", None, None, 400, 80, 20, 0.4)
+
+
+def test_a_busy_user_is_spread_over_tasks_and_counted_once(spark, shop, small_tasks):
+    with configured(spark, {MAX_GROUP_ROWS.key: 2}):
+        rollup = shelf_rollup(shop.orders, shop.lines, shop.catalog)
+    assert tasks_by(rollup, "user_id", "order_id") >= 10
+    assert tuples(rollup)[-1] == ("total", None, None, 400, 80, 20, 0.4)
