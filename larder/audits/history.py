@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from larder.functions.times import DAY_SECONDS, period_number
 from larder.jobs.gold import UNIQUE_KEY
-from larder.operators.frames import tasks_for, union_all
+from larder.operators.frames import join_in_tasks, tasks_for, union_all
 from larder.operators.keys import KEY_ROWS, key_counts
 from larder.operators.rules import count_violations
-from larder.plans.baskets import UserSequences, prior_lines, with_shelf
+from larder.plans.baskets import UserSequences, line_key_counts, prior_lines, with_shelf
 from larder.plans.gold import MARTS, Mart
 from larder.plans.silver import HISTORY_TABLES
 from larder.registry import query
@@ -119,7 +119,7 @@ def mart_differences(orders: DataFrame, lines: DataFrame, catalog: DataFrame) ->
     The retention mart counts prior orders and the user mart orders with prior lines; the product
     mart leaves out uncataloged products and also reports orders without repeats.
     """
-    products = key_counts(prior_lines(lines), ["order_id", "product_id"])
+    products = line_key_counts(prior_lines(lines), ["order_id", "product_id"])
     rows = F.col(KEY_ROWS)
     line_counts = {
         "line_count": rows,
@@ -134,7 +134,7 @@ def mart_differences(orders: DataFrame, lines: DataFrame, catalog: DataFrame) ->
     is_prior, has_lines = F.col("eval_set") == "prior", F.col("line_count").isNotNull()
     causes = ("empty_orders", "foreign_orders", "repeated_lines", "uncataloged_lines")
     return (
-        orders.join(per_order, "order_id", "left")
+        join_in_tasks(orders, per_order, ["order_id"], tasks_for(orders, lines), "left")
         .groupBy("user_id")
         .agg(
             F.count_if(is_prior).alias("retention_orders"),

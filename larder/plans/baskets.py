@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from larder.functions.orders import usable_gap
 from larder.operators.frames import join_in_tasks, tasks_for
 from larder.operators.hot_keys import oversized_groups, separate
+from larder.operators.keys import key_counts
 from larder.operators.ordered import OrderedGroups, with_group_values
 from larder.schemas import scope_of
 from larder.sources.scratch import materialize
@@ -44,6 +45,16 @@ def basket_pages(lines: DataFrame) -> DataFrame:
     return pages.agg(F.collect_set("product_id").alias("products"))
 
 
+def line_key_counts(lines: DataFrame, key: Sequence[str]) -> DataFrame:
+    """``key_counts`` for a key with order and product, in tasks of a set size that get whole pages.
+
+    Such keys are nearly all distinct, so counting them before the shuffle would only fill memory.
+    """
+    paged = lines.withColumn("page", F.shiftright("product_id", PAGE_BITS))
+    dealt = paged.repartition(tasks_for(lines), "order_id", "page")
+    return key_counts(dealt, [*key, "page"]).drop("page")
+
+
 def page_items(pages: DataFrame) -> DataFrame:
     """One row per product of each page, with the page's other columns."""
     return pages.withColumn("product_id", F.explode("products")).drop("page", "products")

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from larder.analytics.assortment import shelf_rollup
-from larder.audits.history import broken_carts
+from larder.audits.history import broken_carts, mart_differences
 from larder.mining.pairs import also_bought
 from larder.operators import cliques, itemsets
 from larder.plans.silver import LINES, ORDERS
@@ -93,3 +93,10 @@ def test_a_busy_user_is_spread_over_tasks_and_counted_once(spark, shop, small_ta
         rollup = shelf_rollup(shop.orders, shop.lines, shop.catalog)
     assert tasks_by(rollup, "user_id", "order_id") >= 10
     assert tuples(rollup)[-1] == ("total", None, None, 400, 80, 20, 0.4)
+
+
+def test_marts_are_reconciled_in_tasks_that_follow_the_lines(shop, small_tasks):
+    lines = shop.lines.union(shop.lines.where("order_id = 0"))
+    differences = mart_differences(shop.orders, lines, shop.catalog)
+    assert min(tasks_by(differences, "order_id", "page"), tasks_by(differences, "order_id")) >= 10
+    assert tuples(differences) == [(0, 4, 4, 0, 0, 25, 5, 0)]
