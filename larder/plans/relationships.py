@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from larder.functions.rows import as_rows
 from larder.operators.gates import findings
-from larder.operators.keys import KEY_ROWS, duplicate_keys, key_counts
+from larder.operators.keys import KEY_ROWS, duplicate_keys
 from larder.operators.rules import TableSpec
+from larder.plans.baskets import line_key_counts
 from larder.plans.silver import CATALOG, HISTORY_TABLES, LINES, ORDERS
 from larder.schemas import LOADED_AT, scope_of
 
@@ -52,7 +53,7 @@ def relationship_report(orders: DataFrame, lines: DataFrame, catalog: DataFrame)
 
     of_lines = mention(ORDERS, 0, KEY_ROWS, f"{KEY_ROWS} > 1"), mention(CATALOG, 0, KEY_ROWS)
     ids = (
-        mentions(key_counts(lines, [*scope, *LINES.key]), *of_lines)
+        mentions(line_key_counts(lines, [*scope, *LINES.key]), *of_lines)
         .union(mentions(orders, mention(ORDERS, 1)))
         .union(mentions(catalog, mention(CATALOG, 1)))
         .groupBy(*scope, "is_order", "id")

@@ -9,6 +9,7 @@ from larder.analytics.assortment import shelf_rollup
 from larder.audits.history import broken_carts, mart_differences
 from larder.mining.pairs import also_bought
 from larder.operators import cliques, itemsets
+from larder.plans.relationships import relationship_report
 from larder.plans.silver import LINES, ORDERS
 from larder.settings import MAX_GROUP_ROWS, MAX_TASK_CELLS, MAX_TASK_ROWS
 from tests.builders import typed_rows
@@ -100,3 +101,10 @@ def test_marts_are_reconciled_in_tasks_that_follow_the_lines(shop, small_tasks):
     differences = mart_differences(shop.orders, lines, shop.catalog)
     assert min(tasks_by(differences, "order_id", "page"), tasks_by(differences, "order_id")) >= 10
     assert tuples(differences) == [(0, 4, 4, 0, 0, 25, 5, 0)]
+
+
+def test_line_keys_are_audited_in_tasks_that_follow_the_lines(shop, small_tasks):
+    lines = shop.lines.union(shop.lines.where("order_id = 0"))
+    report = relationship_report(shop.orders, lines, shop.catalog)
+    assert tasks_by(report, "order_id", "page") >= 10
+    assert tuples(report.where("NOT passed")) == [(3, "duplicate_lines", 505, 5, False)]
