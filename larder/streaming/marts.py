@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import partial
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -40,6 +41,9 @@ TREND_PLACES = 10
 _RANKING_SCHEMA = "period_start timestamp, rank_no int, product_id bigint, line_count bigint"
 # An order's version. Of two, the greater in this order of fields counts.
 _VERSION = {"loaded_at": "bigint", "is_prior": "bigint", "user_id": "bigint"}
+# Orders share this many state entries, since each entry that a batch touches costs a Python call.
+# Saved progress depends on the number.
+_ORDER_BUCKETS = 2**16
 
 
 def track_volume(text: DataFrame, target: Layer) -> StreamJob:
@@ -60,8 +64,8 @@ def track_retention(text: DataFrame, target: Layer) -> StreamJob:
     """Keep each user's prior orders and segment current, as orders arrive and are corrected.
 
     An order's version with the latest load time counts; then prior wins, then the greater user.
-    That version and each user's total are kept in Spark's state store, so a batch touches only its
-    own orders and their users.
+    That version and each user's total are kept in Spark's state store, so a batch touches only the
+    buckets of its own orders, and their users.
     """
     is_prior = (F.col("eval_set") == "prior").cast("bigint")
     versions = (
@@ -72,8 +76,9 @@ def track_retention(text: DataFrame, target: Layer) -> StreamJob:
     moves, total = "user_id bigint, change bigint", F.sum("change")
     users = (
         versions.mapInPandas(_best_versions, versions.schema)
-        .groupBy("order_id")
-        .applyInPandasWithState(_move, moves, ddl(_VERSION), "append", GroupStateTimeout.NoTimeout)
+        .withColumn("bucket", F.pmod(F.xxhash64("order_id"), F.lit(_ORDER_BUCKETS)))
+        .groupBy("bucket")
+        .applyInPandasWithState(_move, moves, "rows binary", "append", GroupStateTimeout.NoTimeout)
         .groupBy("user_id")
         .agg(total.alias("total_orders"), retention_segment(total).alias("retention_segment"))
     )
@@ -91,15 +96,22 @@ def _best_versions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _move(
     key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """If an order has a better version now, take the stored one off its user and put that on."""
-    best = max(tuple(row[1:]) for rows in arrivals for row in rows.to_numpy().tolist())
-    stored = tuple(state.get) if state.exists else None
-    if stored is None or best > stored:
-        state.update(best)
-        changes = [(best, 1), (stored, -1)] if stored else [(best, 1)]
-        moves = [(user_id, sign) for (_, is_prior, user_id), sign in changes if is_prior]
-        if moves:
-            yield pd.DataFrame(moves, columns=["user_id", "change"])
+    """Where an order has a better version now, take the stored one off its user and put that on.
+
+    A bucket's state is a packed matrix with a line per order: its id, then its version.
+    """
+    width = 1 + len(_VERSION)
+    stored = np.frombuffer(state.get[0] if state.exists else b"", "<i8").reshape(-1, width)
+    versions = np.vstack([stored, *(rows.to_numpy("<i8")[:, :width] for rows in arrivals)])
+    ranking = np.lexsort(versions.T[::-1])
+    versions, was_best = versions[ranking], ranking < len(stored)
+    order_id, _, is_prior, user_id = versions.T
+    is_best = np.append(order_id[1:] != order_id[:-1], True)
+    if not np.array_equal(versions[is_best], stored):
+        state.update((versions[is_best].tobytes(),))
+        change = is_prior * is_best - is_prior * was_best
+        if change.any():
+            yield pd.DataFrame({"user_id": user_id[change != 0], "change": change[change != 0]})
 
 
 def track_product_sales(text: DataFrame, catalog: DataFrame, target: Layer) -> StreamJob:
