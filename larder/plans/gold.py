@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.orders import SEGMENT_STARTS, is_weekend, retention_segment
+from larder.operators.frames import join_in_tasks, tasks_for
 from larder.operators.rules import Rule, TableSpec, one_of, positive, required, within
-from larder.plans.baskets import prior_lines
+from larder.plans.baskets import by_user, prior_lines
 from larder.plans.silver import CATALOG, LINES, ORDERS
 from larder.schemas import (
     AUDIT_COLUMNS,
@@ -74,13 +75,24 @@ def user_behavior(orders: DataFrame, lines: DataFrame) -> DataFrame:
     thus weighs the same in the timing means whatever its size. Its own ``eval_set`` plays no part.
     """
     order, user = [*scope_of(orders), "order_id"], [*scope_of(orders), "user_id"]
-    per_order = [*user, "order_id", "days_since_prior_order", *TIME_SLOT]
-    size, repeats = (F.when(F.isnotnull("order_id"), F.col(name)) for name in ("size", "repeats"))
-    habits = (
-        prior_lines(lines)
-        .join(orders, order)
-        .groupingSets([per_order, [*user, "product_id"]], *per_order, "product_id")
+    about_order = ["order_id", "days_since_prior_order", *TIME_SLOT]
+    tasks, is_order = tasks_for(orders, lines), F.col("is_order")
+    parts = (
+        join_in_tasks(prior_lines(lines), orders, order, tasks)
+        .withColumn("is_order", F.explode(F.lit([True, False])))
+        .withColumn("product_id", F.when(~is_order, F.col("product_id")))
+        .groupBy(*user, *about_order, "is_order", "product_id")
         .agg(F.count("*").alias("size"), F.sum("reordered").alias("repeats"))
+        .select(
+            *user,
+            "product_id",
+            *(F.when(is_order, F.col(n)).alias(n) for n in (*about_order, "size", "repeats")),
+        )
+    )
+    size, repeats = F.col("size"), F.col("repeats")
+    habits = (
+        by_user(parts, orders, tasks, "order_id", "product_id")
+        .distinct()
         .groupBy(*user)
         .agg(
             F.count("order_id").alias("total_orders"),

@@ -9,6 +9,7 @@ from larder.analytics.assortment import shelf_rollup
 from larder.audits.history import broken_carts, mart_differences
 from larder.mining.pairs import also_bought
 from larder.operators import cliques, itemsets
+from larder.plans import gold
 from larder.plans.relationships import relationship_report
 from larder.plans.silver import LINES, ORDERS
 from larder.settings import MAX_GROUP_ROWS, MAX_TASK_CELLS, MAX_TASK_ROWS
@@ -108,3 +109,9 @@ def test_line_keys_are_audited_in_tasks_that_follow_the_lines(shop, small_tasks)
     report = relationship_report(shop.orders, lines, shop.catalog)
     assert tasks_by(report, "order_id", "page") >= 10
     assert tuples(report.where("NOT passed")) == [(3, "duplicate_lines", 505, 5, False)]
+
+
+def test_the_user_mart_is_summed_in_tasks_that_follow_the_lines(shop, small_tasks):
+    users = gold.user_behavior(shop.orders, shop.lines)
+    assert min(tasks_by(users, "order_id"), tasks_by(users, "user_id")) >= 10
+    assert tuples(users)[0] == (0, 4, 20, 20, 0.4, 3.0, 0.0, 8.0, 1.0, 5.0)
