@@ -134,10 +134,10 @@ def reorder_features(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 def reorder_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """The sums behind the reorder features. Unlike means, those of two loads can be merged."""
-    scope = scope_of(orders)
+    scope, tasks = scope_of(orders), tasks_for(orders, lines)
+    bought = join_in_tasks(prior_lines(lines), orders, [*scope, "order_id"], tasks)
     return (
-        prior_lines(lines)
-        .join(orders, [*scope, "order_id"])
+        by_user(bought, orders, tasks, "product_id")
         .groupBy(*scope, *USER_PRODUCT)
         .agg(
             F.count("*").alias("times_ordered"),
@@ -184,6 +184,7 @@ def product_performance(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     product = [*scope_of(lines), "product_id"]
     sales = (
         prior_lines(lines)
+        .repartition(tasks_for(lines), *product, "order_id")
         .groupBy(*product)
         .agg(
             F.count("*").alias("total_orders"),

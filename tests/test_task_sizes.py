@@ -115,3 +115,9 @@ def test_the_user_mart_is_summed_in_tasks_that_follow_the_lines(shop, small_task
     users = gold.user_behavior(shop.orders, shop.lines)
     assert min(tasks_by(users, "order_id"), tasks_by(users, "user_id")) >= 10
     assert tuples(users)[0] == (0, 4, 20, 20, 0.4, 3.0, 0.0, 8.0, 1.0, 5.0)
+
+
+def test_the_product_marts_are_summed_in_tasks_that_follow_the_lines(shop, small_tasks):
+    assert tasks_by(gold.reorder_features(shop.orders, shop.lines), "user_id") >= 10
+    products = gold.product_performance(shop.lines, shop.catalog)
+    assert tasks_by(products, "product_id", "order_id") >= 10
