@@ -6,12 +6,12 @@ from types import SimpleNamespace
 import pytest
 
 from larder.analytics.assortment import shelf_rollup
-from larder.audits.history import broken_carts, mart_differences
+from larder.audits.history import broken_carts, mart_differences, mart_rule_breaks
 from larder.mining.pairs import also_bought
 from larder.operators import cliques, itemsets
 from larder.plans import gold
 from larder.plans.relationships import relationship_report
-from larder.plans.silver import LINES, ORDERS
+from larder.plans.silver import CATALOG, LINES, ORDERS
 from larder.settings import MAX_GROUP_ROWS, MAX_TASK_CELLS, MAX_TASK_ROWS
 from tests.builders import typed_rows
 from tests.support import configured, physical_plan, tuples
@@ -121,3 +121,12 @@ def test_the_product_marts_are_summed_in_tasks_that_follow_the_lines(shop, small
     assert tasks_by(gold.reorder_features(shop.orders, shop.lines), "user_id") >= 10
     products = gold.product_performance(shop.lines, shop.catalog)
     assert tasks_by(products, "product_id", "order_id") >= 10
+
+
+def test_the_dry_run_checks_keys_where_the_marts_are_summed(shop, small_tasks, layer):
+    silver = layer("silver")
+    for spec, rows in ((ORDERS, shop.orders), (LINES, shop.lines), (CATALOG, shop.catalog)):
+        silver.write(spec.name, rows)
+    breaks = mart_rule_breaks(silver)
+    assert tasks_by(breaks, "user_id") >= 10
+    assert tasks_by(breaks, "user_id", "product_id") == 0
