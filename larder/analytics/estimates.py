@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from larder.functions.rows import as_rows
 from larder.operators.bootstrap import ratio_intervals
-from larder.plans.baskets import basket_pages, basket_sizes, is_reorder, shelved_lines
+from larder.plans.baskets import (
+    basket_pages,
+    basket_sizes,
+    is_reorder,
+    shelved_lines,
+    shelved_lines_by_user,
+)
 from larder.plans.gold import TIME_SLOT
 from larder.registry import query
 from larder.sources.dataset import Dataset
@@ -60,7 +66,7 @@ def basket_size_quantiles(orders: DataFrame, lines: DataFrame) -> DataFrame:
 def reorder_share_intervals(orders: DataFrame, lines: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per department, the reorder share with a 95% interval from resampling whole users."""
     buyers = (
-        shelved_lines(orders, lines, catalog)
+        shelved_lines_by_user(orders, lines, catalog)
         .groupBy("department_id", "user_id")
         .agg(F.count_if(is_reorder()).alias("reorders"), F.count("*").alias("lines"))
     )

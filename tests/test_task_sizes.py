@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from larder.analytics.assortment import shelf_rollup
+from larder.analytics.estimates import reorder_share_intervals
 from larder.audits.history import broken_carts, mart_differences, mart_rule_breaks
 from larder.mining.pairs import also_bought
 from larder.operators import cliques, itemsets
@@ -130,3 +131,8 @@ def test_the_dry_run_checks_keys_where_the_marts_are_summed(shop, small_tasks, l
     breaks = mart_rule_breaks(silver)
     assert tasks_by(breaks, "user_id") >= 10
     assert tasks_by(breaks, "user_id", "product_id") == 0
+
+
+def test_buyers_to_resample_are_summed_in_tasks_that_follow_the_lines(shop, small_tasks):
+    intervals = reorder_share_intervals(shop.orders, shop.lines, shop.catalog)
+    assert min(tasks_by(intervals, "order_id"), tasks_by(intervals, "user_id")) >= 10
