@@ -9,6 +9,7 @@ from larder.analytics.assortment import shelf_rollup
 from larder.analytics.estimates import reorder_share_intervals
 from larder.audits.history import broken_carts, mart_differences, mart_rule_breaks
 from larder.mining.pairs import also_bought
+from larder.models.features import product_history
 from larder.operators import cliques, itemsets
 from larder.plans import gold
 from larder.plans.relationships import relationship_report
@@ -136,3 +137,9 @@ def test_the_dry_run_checks_keys_where_the_marts_are_summed(shop, small_tasks, l
 def test_buyers_to_resample_are_summed_in_tasks_that_follow_the_lines(shop, small_tasks):
     intervals = reorder_share_intervals(shop.orders, shop.lines, shop.catalog)
     assert min(tasks_by(intervals, "order_id"), tasks_by(intervals, "user_id")) >= 10
+
+
+def test_product_histories_are_summed_without_a_shuffle_of_their_own(shop, small_tasks):
+    pairs = product_history(shop.orders, shop.lines)
+    assert tasks_by(pairs, "user_id") >= 10
+    assert tasks_by(pairs, "user_id", "product_id") == 0
