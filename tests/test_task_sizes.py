@@ -9,7 +9,7 @@ from larder.analytics.assortment import shelf_rollup
 from larder.analytics.estimates import reorder_share_intervals
 from larder.audits.history import broken_carts, mart_differences, mart_rule_breaks
 from larder.mining.pairs import also_bought
-from larder.models.features import product_history
+from larder.models.features import history_features, product_history
 from larder.operators import cliques, itemsets
 from larder.plans import gold
 from larder.plans.relationships import relationship_report
@@ -143,3 +143,7 @@ def test_product_histories_are_summed_without_a_shuffle_of_their_own(shop, small
     pairs = product_history(shop.orders, shop.lines)
     assert tasks_by(pairs, "user_id") >= 10
     assert tasks_by(pairs, "user_id", "product_id") == 0
+
+
+def test_user_features_are_added_in_tasks_that_follow_the_lines(shop, small_tasks):
+    assert tasks_by(history_features(shop.orders, shop.lines), "user_id") >= 10
