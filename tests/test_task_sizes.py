@@ -9,7 +9,7 @@ from larder.analytics.assortment import shelf_rollup
 from larder.analytics.estimates import reorder_share_intervals
 from larder.audits.history import broken_carts, mart_differences, mart_rule_breaks
 from larder.mining.pairs import also_bought
-from larder.models.features import history_features, product_history
+from larder.models.features import history_features, product_history, training_set
 from larder.operators import cliques, itemsets
 from larder.plans import gold
 from larder.plans.relationships import relationship_report
@@ -147,3 +147,7 @@ def test_product_histories_are_summed_without_a_shuffle_of_their_own(shop, small
 
 def test_user_features_are_added_in_tasks_that_follow_the_lines(shop, small_tasks):
     assert tasks_by(history_features(shop.orders, shop.lines), "user_id") >= 10
+
+
+def test_candidates_are_labelled_in_tasks_that_follow_the_lines(shop, small_tasks):
+    assert tasks_by(training_set(shop.orders, shop.lines), "order_id", "product_id") >= 10
