@@ -9,6 +9,7 @@ from larder.functions.orders import usable_gap
 from larder.models.features import RECENCY_DECAY
 from larder.models.linear import LinearModel, fit_least_squares
 from larder.models.split import is_held_out, numbered_history, orders_of, outcomes
+from larder.operators.frames import join_in_tasks, tasks_for
 from larder.plans.baskets import ORDER_SEQUENCE, basket_pages, basket_sizes, with_shelf
 from larder.registry import query
 from larder.schemas import GAP_CAP_DAYS
@@ -69,12 +70,11 @@ def forecast_aisle_demand(orders: DataFrame, lines: DataFrame, catalog: DataFram
     users = rates.select("user_id", "targets").distinct()
     cell, features = ["user_id", "aisle_id"], ["usual", "recent", "unproven"]
     units = with_shelf(bought, catalog).groupBy(*cell).agg(F.count("*").alias("units"))
-    examples = materialize(
-        rates.select(*cell, *((F.col(name) * F.col("targets")).alias(name) for name in features))
-        .where(F.col("aisle_id").isNotNull())
-        .join(units.join(users, "user_id", "left_semi"), cell, "full")
-        .fillna(0)
+    units = units.join(users, "user_id", "left_semi")
+    expected = rates.where(F.col("aisle_id").isNotNull()).select(
+        *cell, *((F.col(name) * F.col("targets")).alias(name) for name in features)
     )
+    examples = materialize(join_in_tasks(expected, units, cell, tasks_for(lines), "full").fillna(0))
 
     held_out = is_held_out()
     model = fit_least_squares(

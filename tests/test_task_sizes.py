@@ -9,6 +9,7 @@ from larder.analytics.assortment import shelf_rollup
 from larder.analytics.estimates import reorder_share_intervals
 from larder.audits.history import broken_carts, mart_differences, mart_rule_breaks
 from larder.mining.pairs import also_bought
+from larder.models import forecasts
 from larder.models.features import history_features, product_history, training_set
 from larder.operators import cliques, itemsets
 from larder.plans import gold
@@ -151,3 +152,14 @@ def test_user_features_are_added_in_tasks_that_follow_the_lines(shop, small_task
 
 def test_candidates_are_labelled_in_tasks_that_follow_the_lines(shop, small_tasks):
     assert tasks_by(training_set(shop.orders, shop.lines), "order_id", "product_id") >= 10
+
+
+def test_aisle_rates_are_summed_and_joined_in_tasks_that_follow_the_lines(
+    shop, small_tasks, monkeypatch
+):
+    steps, store = [], forecasts.materialize
+    monkeypatch.setattr(forecasts, "materialize", lambda rows: steps.append(rows) or store(rows))
+    demand = forecasts.forecast_aisle_demand(shop.orders, shop.lines, shop.catalog)
+    for keys in (["user_id"], ["user_id", "aisle_id"]):
+        assert max(tasks_by(step, *keys) for step in steps) >= 10
+    assert sum(row.actual_units for row in demand.collect()) == 20
