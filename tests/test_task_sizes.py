@@ -11,6 +11,7 @@ from larder.audits.history import broken_carts, mart_differences, mart_rule_brea
 from larder.mining.pairs import also_bought
 from larder.models import forecasts
 from larder.models.features import history_features, product_history, training_set
+from larder.models.split import history
 from larder.operators import cliques, itemsets
 from larder.plans import gold
 from larder.plans.relationships import relationship_report
@@ -163,3 +164,11 @@ def test_aisle_rates_are_summed_and_joined_in_tasks_that_follow_the_lines(
     for keys in (["user_id"], ["user_id", "aisle_id"]):
         assert max(tasks_by(step, *keys) for step in steps) >= 10
     assert sum(row.actual_units for row in demand.collect()) == 20
+
+
+def test_purchases_are_counted_in_tasks_that_follow_the_lines(shop, small_tasks):
+    bought = history(shop.orders, shop.lines.union(shop.lines))
+    counts = bought.groupBy("user_id", "product_id").count()
+    assert tasks_by(counts, "user_id") >= 10
+    assert tasks_by(counts, "user_id", "product_id") == 0
+    assert sum(count for *_, count in tuples(counts)) == 400
