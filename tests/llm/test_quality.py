@@ -1,5 +1,6 @@
 """The quality classifier on held-out labels. The junk texts are made up for the tests."""
 
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -73,3 +74,15 @@ def test_without_labels_every_text_is_undecided(spark):
     docs = documents(spark, ["some words", None])
     labels = frame(spark, [], doc_id="int", quality="int")
     assert tuples(docs.select(QualityClassifier.fit(docs, labels).score("text"))) == [(0.5,)] * 2
+
+
+def test_the_network_learns_without_copying_its_examples():
+    features = np.random.default_rng(0).random((50_000, 133), np.float32)
+    labels = (features[:, 0] > 0.5).astype(float)
+    tracemalloc.start()
+    try:
+        Network.fit(features, labels)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < features.nbytes / 5
