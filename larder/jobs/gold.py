@@ -16,6 +16,7 @@ from larder.operators.keys import duplicate_keys, flag_duplicates
 from larder.operators.rules import Rule, TableSpec
 from larder.parallel import map_together
 from larder.plans import gold as marts
+from larder.plans.silver import LINES, ORDERS
 from larder.registry import query
 from larder.schemas import LOADED_AT, ddl, scope_of
 from larder.sources.dataset import Dataset
@@ -55,13 +56,14 @@ def build_gold(
     *,
     strict: bool = False,
     built_at: datetime | None = None,
+    definitions: Sequence[marts.Mart] = marts.MARTS,
 ) -> dict[str, Published]:
     """Overwrite the named marts, or all, from the silver tables.
 
     Invalid rows go to a quarantine with the rules they break. In strict mode the marts are built in
     turn, and the first that fails a check raises and keeps its old table.
     """
-    chosen = choose(marts.MARTS, names)
+    chosen = choose(definitions, names)
     needed = {spec.name for mart in chosen for spec in mart.sources}
     sources = dict(zip(needed, map_together(silver.spark, silver.read, needed)))
 
@@ -79,12 +81,17 @@ def cached_marts(
 ) -> Iterator[list[tuple[DataFrame, TableSpec]]]:
     """Each mart's stamped rows, computed only once for all checks and writes of a block."""
 
-    def declare(mart: marts.Mart) -> tuple[DataFrame, TableSpec]:
-        rows = caches.enter_context(cached(mart.of(sources)))
-        return rows.withColumn(LOADED_AT, stamp), mart.spec
+    def declare(mart: marts.Mart) -> DataFrame:
+        features = built.get(marts.REORDER_FEATURES.name)
+        if mart.spec is marts.USER_BEHAVIOR and features is not None:
+            return marts.user_behavior_beside(sources[ORDERS.name], sources[LINES.name], features)
+        return mart.of(sources)
 
+    built: dict[str, DataFrame] = {}
     with ExitStack() as caches:
-        yield [declare(mart) for mart in chosen]
+        for mart in sorted(chosen, key=lambda mart: mart.spec is marts.USER_BEHAVIOR):
+            built[mart.spec.name] = caches.enter_context(cached(declare(mart)))
+        yield [(built[mart.spec.name].withColumn(LOADED_AT, stamp), mart.spec) for mart in chosen]
 
 
 def whole_mart(gold: Layer, spec: TableSpec) -> DataFrame:
@@ -94,16 +101,22 @@ def whole_mart(gold: Layer, spec: TableSpec) -> DataFrame:
     return valid.unionByName(invalid).drop(LOADED_AT)
 
 
-def publish_mart(rows: DataFrame, spec: TableSpec, gold: Layer, *, strict: bool) -> Published:
-    """Check columns, nulls, key and ranges, then store the mart."""
-    check_columns(rows, spec.columns, spec.name)
+def publish_mart(
+    rows: DataFrame, spec: TableSpec, gold: Layer, *, strict: bool, kept: DataFrame | None = None
+) -> Published:
+    """Check columns, nulls, key and ranges, then store the mart.
+
+    ``kept`` are further rows, from an earlier build, each known to have a key of its own.
+    """
+    whole = rows if kept is None else rows.unionByName(kept)
+    check_columns(whole, spec.columns, spec.name)
     if strict:
-        enforce(mart_checks(rows, spec))
-        return publish_checked(rows, spec, gold)
+        enforce(mart_checks(whole, spec))
+        return publish_checked(whole, spec, gold)
     if duplicate_keys(rows, spec.key).count():
-        flagged = flag_duplicates(rows, spec.key, _KEY_IS_REPEATED)
+        flagged = flag_duplicates(whole, spec.key, _KEY_IS_REPEATED)
         return publish(flagged, spec, gold, [*spec.rules, UNIQUE_KEY])
-    return publish(rows, spec, gold)
+    return publish(whole, spec, gold)
 
 
 def mart_checks(rows: DataFrame, spec: TableSpec) -> list[DataFrame]:

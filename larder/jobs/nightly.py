@@ -1,22 +1,35 @@
-"""The nightly job: merge a load into the stored tables, rebuild the marts, publish what changed.
+"""The nightly job: merge a load into the stored tables, update the marts, publish what changed.
 
 Tables and marts are each a series of snapshots, so a stop leaves the last ones readable. The
 marts are committed last, together with their changes. A rerun after a stop therefore finds the
 same changes, and one after a finished run finds none.
+
+The two large marts about users are summed anew only for the users whom the load concerns. That
+takes marts of the very tables that the load was merged into; any others are rebuilt whole.
 """
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+from dataclasses import replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from larder.jobs.gold import build_gold, whole_mart
+from larder.jobs.gold import build_gold, cached_marts, publish_mart, whole_mart
+from larder.jobs.publishing import run_time
 from larder.jobs.silver import read_text_table
 from larder.operators.frames import union_all
+from larder.operators.key_filter import KeyFilter
 from larder.operators.rules import TableSpec, invalid_rows, valid_rows
 from larder.parallel import map_together, together
-from larder.plans.gold import MARTS
+from larder.plans.gold import (
+    MARTS,
+    PRODUCT_PERFORMANCE,
+    REORDER_FEATURES,
+    USER_BEHAVIOR,
+    screened_product_performance,
+)
 from larder.plans.merges import mart_changes, merge_catalog, merge_orders, replace_baskets
 from larder.plans.silver import (
     CATALOG,
@@ -32,6 +45,7 @@ from larder.registry import query
 from larder.schemas import (
     AISLES_FILE,
     DEPARTMENTS_FILE,
+    LOADED_AT,
     ORDERS_FILE,
     PRIOR_FILE,
     PRODUCTS_FILE,
@@ -44,6 +58,16 @@ from larder.sources.snapshots import Snapshots
 
 MART_CHANGES = "mart_changes"
 
+_MARTS = [
+    replace(mart, build=screened_product_performance) if mart.spec is PRODUCT_PERFORMANCE else mart
+    for mart in MARTS
+]
+_USER_MARTS = (USER_BEHAVIOR, REORDER_FEATURES)
+# Beside the marts: a file that names the snapshot of tables from which they were made.
+_SOURCE = "_SOURCE"
+# Beside these tables: the ids of the orders for which the last load had rows.
+_SENT_IDS = {ORDERS.name: "sent_orders", LINES.name: "sent_baskets"}
+
 # Per stored table: the files of a load, how they are typed, and how they are merged in.
 _MERGES = {
     ORDERS.name: ((ORDERS_FILE,), typed_orders, merge_orders),
@@ -60,39 +84,77 @@ def apply_load(
     ``initial`` holds the typed tables to start from, and is only read. Invalid incoming rows and
     invalid mart rows go to the quarantines of the new snapshots.
     """
+    stored, earlier = silver.latest() or initial, gold.latest()
+    are_in_step = stored is initial if earlier is None else _source_of(earlier) == stored.root
 
     def first_marts() -> Layer:
-        if gold.latest() is None:
+        if earlier is None:
             with gold.next() as snapshot:
-                build_gold(initial, snapshot, built_at=run_at)
+                build_gold(initial, snapshot, built_at=run_at, definitions=_MARTS)
         return gold.latest()
 
-    before, merged = together(load.spark, first_marts, lambda: _merge_load(load, initial, silver))
+    before, merged = together(load.spark, first_marts, lambda: _merge_load(load, stored, silver))
+    users = _concerned_users(stored, merged) if are_in_step else None
     with gold.next() as after:
-        build_gold(merged, after, built_at=run_at)
-        changes = (
-            mart_changes(whole_mart(before, mart.spec), whole_mart(after, mart.spec), mart.spec)
-            for mart in MARTS
-        )
-        return after.write(MART_CHANGES, union_all(changes))
+        after.location(_SOURCE).write_text(merged.root)
+        return _update_marts(before, merged, after, users, run_time(run_at))
 
 
-def _merge_load(load: Layer, initial: Layer, silver: Snapshots) -> Layer:
-    stored = silver.latest() or initial
+def _source_of(marts: Layer) -> str | None:
+    note = marts.location(_SOURCE)
+    return note.read_text() if note.exists() else None
 
+
+def _merge_load(load: Layer, stored: Layer, silver: Snapshots) -> Layer:
     def merge(spec: TableSpec) -> None:
         layouts, build, merge_rows = _MERGES[spec.name]
         typed = build(*(read_text_table(load, layout) for layout in layouts))
         with cached(text_only_where_invalid(typed, spec)) as incoming:
-            merged = merge_rows(stored.read(spec.name), valid_rows(incoming, spec.rules))
+            valid = valid_rows(incoming, spec.rules)
+            merged = merge_rows(stored.read(spec.name), valid)
             snapshot.write(spec.name, merged.select(*spec.columns))
             snapshot.quarantine.write(spec.name, invalid_rows(incoming, spec.rules))
+            if spec.name in _SENT_IDS:
+                snapshot.write(_SENT_IDS[spec.name], valid.select("order_id").distinct())
 
     with silver.next() as snapshot:
         map_together(load.spark, merge, HISTORY_TABLES)
     return snapshot
 
 
+def _concerned_users(stored: Layer, merged: Layer) -> KeyFilter:
+    """The earlier and present owners of the orders that a load sent, or sent lines of."""
+    sent = KeyFilter(union_all(map(merged.read, _SENT_IDS.values())), "order_id")
+    owners = (layer.read(ORDERS.name).select("order_id", "user_id") for layer in (stored, merged))
+    return KeyFilter(sent.matching(union_all(owners)), "user_id")
+
+
+def _update_marts(
+    before: Layer, merged: Layer, after: Layer, users: KeyFilter | None, stamp: Column
+) -> DataFrame:
+    """Check and store all marts and their changes. Without ``users``, every row is summed anew."""
+    sources = {spec.name: merged.read(spec.name) for spec in HISTORY_TABLES}
+    partly = [mart for mart in _MARTS if users and mart.spec in _USER_MARTS]
+    wholly = [mart for mart in _MARTS if mart not in partly]
+
+    def update(mart: tuple[DataFrame, TableSpec]) -> DataFrame:
+        new, spec = mart
+        old, kept = whole_mart(before, spec), None
+        if users and spec in _USER_MARTS:
+            old, kept = users.candidates(old), users.ruled_out(old).withColumn(LOADED_AT, stamp)
+        publish_mart(new, spec, after, strict=False, kept=kept)
+        return mart_changes(old, new.drop(LOADED_AT), spec)
+
+    with ExitStack() as caches:
+        built = caches.enter_context(cached_marts(wholly, sources, stamp))
+        if users:
+            orders = users.candidates(sources[ORDERS.name])
+            lines = KeyFilter(orders, "order_id").candidates(sources[LINES.name])
+            theirs = {ORDERS.name: orders, LINES.name: lines}
+            built += caches.enter_context(cached_marts(partly, theirs, stamp))
+        return after.write(MART_CHANGES, union_all(map_together(after.spark, update, built)))
+
+
 @query
 def load_to_marts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the load into the history, bring all five marts up to date, and list what changed."""

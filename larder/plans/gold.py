@@ -9,13 +9,15 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.orders import SEGMENT_STARTS, is_weekend, retention_segment
 from larder.operators.frames import join_in_tasks, tasks_for
+from larder.operators.key_filter import KeyFilter
+from larder.operators.partitions import bundled
 from larder.operators.rules import Rule, TableSpec, one_of, positive, required, within
-from larder.plans.baskets import by_user, prior_lines
+from larder.plans.baskets import by_user, cart_totals, prior_lines
 from larder.plans.silver import CATALOG, LINES, ORDERS
 from larder.schemas import (
     AUDIT_COLUMNS,
@@ -30,6 +32,8 @@ from larder.schemas import (
 TIME_SLOT = ("order_dow", "order_hour_of_day")
 USER_PRODUCT = ("user_id", "product_id")
 
+_ABOUT_ORDER = ("order_id", "days_since_prior_order", *TIME_SLOT)
+
 
 def _mart_spec(
     name: str,
@@ -75,36 +79,53 @@ def user_behavior(orders: DataFrame, lines: DataFrame) -> DataFrame:
     thus weighs the same in the timing means whatever its size. Its own ``eval_set`` plays no part.
     """
     order, user = [*scope_of(orders), "order_id"], [*scope_of(orders), "user_id"]
-    about_order = ["order_id", "days_since_prior_order", *TIME_SLOT]
     tasks, is_order = tasks_for(orders, lines), F.col("is_order")
     parts = (
         join_in_tasks(prior_lines(lines), orders, order, tasks)
         .withColumn("is_order", F.explode(F.lit([True, False])))
         .withColumn("product_id", F.when(~is_order, F.col("product_id")))
-        .groupBy(*user, *about_order, "is_order", "product_id")
+        .groupBy(*user, *_ABOUT_ORDER, "is_order", "product_id")
         .agg(F.count("*").alias("size"), F.sum("reordered").alias("repeats"))
         .select(
             *user,
             "product_id",
-            *(F.when(is_order, F.col(n)).alias(n) for n in (*about_order, "size", "repeats")),
+            *(F.when(is_order, F.col(n)).alias(n) for n in (*_ABOUT_ORDER, "size", "repeats")),
         )
     )
+    distinct = by_user(parts, orders, tasks, "order_id", "product_id").distinct()
+    return _user_habits(distinct, F.count("product_id"))
+
+
+def user_behavior_beside(orders: DataFrame, lines: DataFrame, features: DataFrame) -> DataFrame:
+    """``user_behavior`` where the ``reorder_features`` of the same tables are at hand.
+
+    Those list each user's products already, so only one row per order has to be shuffled.
+    """
+    order, user = [*scope_of(orders), "order_id"], [*scope_of(orders), "user_id"]
+    tasks = tasks_for(orders)
+    carts = join_in_tasks(cart_totals(lines), orders, order, tasks)
+    variety = features.groupBy(*user).agg(F.count("product_id").alias("products"))
+    parts = (
+        by_user(carts.unionByName(variety, allowMissingColumns=True), orders, tasks, "order_id")
+        .groupBy(*user, *_ABOUT_ORDER)
+        .agg(*(F.sum(name).alias(name) for name in ("size", "repeats", "products")))
+    )
+    return _user_habits(parts, F.sum("products"))
+
+
+def _user_habits(parts: DataFrame, unique_products: Column) -> DataFrame:
+    """The user mart from a row per order, and other rows over which to count the products."""
     size, repeats = F.col("size"), F.col("repeats")
-    habits = (
-        by_user(parts, orders, tasks, "order_id", "product_id")
-        .distinct()
-        .groupBy(*user)
-        .agg(
-            F.count("order_id").alias("total_orders"),
-            F.sum(size).alias("total_products"),
-            F.count("product_id").alias("unique_products"),
-            F.avg(size).alias("avg_basket_size"),
-            (F.sum(repeats) / F.sum(size)).alias("reorder_rate"),
-            F.avg("days_since_prior_order").alias("avg_days_between_orders"),
-            F.avg("order_dow").alias("avg_order_dow"),
-            F.avg("order_hour_of_day").alias("avg_order_hour"),
-            F.avg(is_weekend().cast("int")).alias("weekend_order_ratio"),
-        )
+    habits = parts.groupBy(*scope_of(parts), "user_id").agg(
+        F.count("order_id").alias("total_orders"),
+        F.sum(size).alias("total_products"),
+        unique_products.alias("unique_products"),
+        F.avg(size).alias("avg_basket_size"),
+        (F.sum(repeats) / F.sum(size)).alias("reorder_rate"),
+        F.avg("days_since_prior_order").alias("avg_days_between_orders"),
+        F.avg("order_dow").alias("avg_order_dow"),
+        F.avg("order_hour_of_day").alias("avg_order_hour"),
+        F.avg(is_weekend().cast("int")).alias("weekend_order_ratio"),
     )
     return _as_mart(habits, USER_BEHAVIOR)
 
@@ -182,20 +203,49 @@ def product_performance(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     The distinct count shuffles by product and order, so a best seller is spread over all tasks.
     """
     product = [*scope_of(lines), "product_id"]
-    sales = (
-        prior_lines(lines)
-        .repartition(tasks_for(lines), *product, "order_id")
-        .groupBy(*product)
-        .agg(
-            F.count("*").alias("total_orders"),
-            F.count_distinct("order_id").alias("unique_orders"),
-            F.avg("reordered").alias("reorder_rate"),
-            F.avg("add_to_cart_order").alias("avg_cart_position"),
-        )
+    sold = prior_lines(lines).repartition(tasks_for(lines), *product, "order_id")
+    return _product_sales(sold, F.count_distinct("order_id"), catalog)
+
+
+def screened_product_performance(lines: DataFrame, catalog: DataFrame) -> DataFrame:
+    """``product_performance`` that shuffles only the orders which may hold a product twice.
+
+    Finding those costs further scans, one of them in Python, and a broadcast of bounded size.
+    """
+    key = [*scope_of(lines), "product_id", "order_id"]
+    sold, tasks = prior_lines(lines), tasks_for(lines)
+    doubtful = _orders_that_may_repeat(sold, tasks)
+    copy_no = F.row_number().over(Window.partitionBy(*key).orderBy("order_id"))
+    numbered = doubtful.candidates(sold).repartition(tasks, *key).withColumn("copy_no", copy_no)
+    single = doubtful.ruled_out(sold).withColumn("copy_no", F.lit(1))
+    unique_orders = F.count(F.when(F.col("copy_no") == 1, F.col("order_id")))
+    return _product_sales(numbered.union(single), unique_orders, catalog)
+
+
+def _product_sales(sold: DataFrame, unique_orders: Column, catalog: DataFrame) -> DataFrame:
+    product = [*scope_of(sold), "product_id"]
+    sales = sold.groupBy(*product).agg(
+        F.count("*").alias("total_orders"),
+        unique_orders.alias("unique_orders"),
+        F.avg("reordered").alias("reorder_rate"),
+        F.avg("add_to_cart_order").alias("avg_cart_position"),
     )
     return _as_mart(catalog.drop(*AUDIT_COLUMNS).join(sales, product), PRODUCT_PERFORMANCE)
 
 
+def _orders_that_may_repeat(lines: DataFrame, tasks: int) -> KeyFilter:
+    """All orders but those whose lines lie together and name no product twice."""
+    is_distinct = F.size(F.array_distinct("product_id")) == F.size("product_id")
+    checked = (
+        bundled(lines, ["order_id"], ["product_id"])
+        .select("order_id", is_distinct.alias("is_distinct"))
+        .repartition(tasks, "order_id")
+        .groupBy("order_id")
+        .agg(((F.count("*") == 1) & F.bool_and("is_distinct")).alias("is_plain"))
+    )
+    return KeyFilter(checked.where("NOT is_plain"), "order_id")
+
+
 RETENTION_METRICS = _mart_spec(
     "retention_metrics",
     key=("user_id",),

@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.operators.frames import top_per_group
+from larder.operators.frames import join_in_tasks, tasks_for, top_per_group
 from larder.operators.hot_keys import oversized_groups
+from larder.operators.key_filter import KeyFilter
 from larder.operators.keys import flag_orphans
 from larder.operators.ordered import OrderedGroups
 from larder.operators.rules import TableSpec
+from larder.plans.baskets import PAGE_BITS
 from larder.plans.gold import USER_PRODUCT, measures_of
 from larder.schemas import LINE_COLUMNS, LOADED_AT, ORDER_COLUMNS, SOURCE_FILE
-from larder.sources.scratch import materialize
 
 CHANGE_TYPE = "change_type"
 ORIGIN = "origin"
@@ -53,13 +54,14 @@ def replace_baskets(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     greatest values.
     """
     line = F.struct(LOADED_AT, "source_set", "add_to_cart_order", "reordered", SOURCE_FILE)
-    best = incoming.groupBy("order_id", "product_id").agg(F.max(line).alias("line"))
-    resent = materialize(incoming.select("order_id").distinct())
-    amended = stored.select("order_id").distinct().join(resent, "order_id", "left_semi")
+    paged = incoming.withColumn("page", F.shiftright("product_id", PAGE_BITS))
+    dealt = paged.repartition(tasks_for(incoming), "order_id", "page")
+    best = dealt.groupBy("order_id", "page", "product_id").agg(F.max(line).alias("line"))
+    resent = KeyFilter(incoming, "order_id")
+    amended = resent.matching(stored.select("order_id"))
     winners = flag_orphans(best.select("*", "line.*"), amended, ["order_id"], "is_new")
     columns = (*LINE_COLUMNS, "source_set", LOADED_AT, SOURCE_FILE)
-    untouched = stored.join(resent, "order_id", "left_anti")
-    kept = untouched.select(*columns, F.lit("kept").alias(ORIGIN))
+    kept = resent.others(stored).select(*columns, F.lit("kept").alias(ORIGIN))
     origin = F.when(F.col("is_new"), "new").otherwise("replaced")
     return kept.unionByName(winners.select(*columns, origin.alias(ORIGIN)))
 
@@ -139,7 +141,7 @@ def mart_changes(before: DataFrame, after: DataFrame, spec: TableSpec) -> DataFr
     change = F.when(F.isnull("old"), "inserted").when(F.isnull("new"), "deleted")
     count = measures_of(spec)[0]
     return (
-        old.join(new, list(spec.key), "full")
+        join_in_tasks(new, old, spec.key, tasks_for(before, after), "full")
         .where(f"NOT ({' AND '.join(map(is_same, values))})")
         .select(
             F.lit(spec.name).alias("mart"),
