@@ -1,14 +1,18 @@
-"""A few similar partners for each set, found by MinHash bands. The method is the same at any size.
+"""A few similar partners for each set, with exact similarities. The method is the same at any size.
+
+Equal sets are collapsed first. The others meet in an index of ``rare_pairs``, whose recall is
+measured against brute force. A set that has its partners is *served*: it no longer looks for any.
+MinHash bands then search for the unserved sets that the index can't vouch for: very large ones,
+those for which one shared token is enough, and all if too few have partners to measure the recall.
 
 Under a random order of all tokens, two sets have the same first token with a chance equal to their
 Jaccard similarity (Broder, 1997). A band's key stands for the first tokens under three orders. A
 pair right at the threshold meets in some band with a chance of ``RECALL``, and closer ones more
-often. Reported similarities are exact.
+often.
 
-Equal sets are collapsed first. The bands then run in passes, and a set that has its partners is
-*served*: it no longer looks for any. A pass shuffles only keys and ids, and goes on with just the
-buckets that hold several sets, one of them unserved. Sets travel as pages, so none is ever whole in
-one array unless it is small.
+The bands run in passes. A pass shuffles only keys and ids, and goes on with just the buckets that
+hold several sets, one of them unserved. Sets travel as pages, so none is ever whole in one array
+unless it is small.
 """
 
 from __future__ import annotations
@@ -23,11 +27,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.rows import as_rows
-from larder.operators.frames import top_per_group
+from larder.operators.frames import as_lookup, top_per_group
+from larder.operators.rare_pairs import MIN_DEPTH, RarePairs
 from larder.operators.set_filters import bitmap, candidate_pairs
+from larder.parallel import map_together
 from larder.sources.scratch import materialize
 
 RECALL = 0.96
+# Sets with more tokens are not held in one array, and are left to the bands.
+MAX_INDEXED_SIZE = 4_096
 # The tokens of a page differ only in this many of their lowest bits.
 PAGE_BITS = 16
 # Sets per cell when all in a bucket must meet, and when any few partners will do.
@@ -46,39 +54,65 @@ class LookAlikes:
         self, rows: DataFrame, owner: str, token: str, threshold: Fraction, min_size: int = 1
     ):
         self._threshold = threshold
-        members = rows.select(F.col(owner).alias("id"), F.col(token).alias("token"))
+        self._members = rows.select(F.col(owner).alias("id"), F.col(token).alias("token"))
         digest = F.array(*(F.bit_xor(F.xxhash64("token", F.lit(half))) for half in range(2)))
-        described = members.groupBy("id").agg(
-            F.count("*").alias("size"),
-            digest.alias("digest"),
-            bitmap("token", _BITMAP_WORDS).alias("bitmap"),
+        described = self._members.groupBy("id").agg(
+            F.count("*").alias("size"), digest.alias("digest")
         )
         self._sets = materialize(described.where(F.col("size") >= min_size))
-        pages = members.groupBy("id", F.shiftright("token", PAGE_BITS).alias("page"))
-        self._pages = pages.agg(F.collect_list("token").alias("tokens"))
 
     def partners(self, count: int) -> DataFrame:
         """For each set's ``id``, up to ``count`` ``other_id``s with their ``similarity``."""
         # So many of some equal sets are enough to serve each other, and any set that is like them.
         sets = materialize(top_per_group(self._sets, ["digest"], ["id"], count + 1, "copy_no"))
-        pages = materialize(self._pages.join(sets.select("id", "size"), "id"))
+        size, threshold = F.col("size"), self._threshold
+        index = RarePairs(self._members, sets.where(size <= MAX_INDEXED_SIZE), threshold)
+        depth = index.fitted_depth(count)
+        found = materialize(_best(index.similar(depth or MIN_DEPTH, count).distinct(), count))
+
+        # A set is covered if any partner would share two of its tokens, and would be indexed.
+        (left_out,) = sets.where(size > MAX_INDEXED_SIZE).agg(F.min(size)).first()
+        is_covered = size > 1 // threshold
+        if left_out is not None:
+            is_covered &= size < math.ceil(left_out * threshold)
+        found = self._add_by_bands(found, sets.where(~is_covered) if depth else sets, sets, count)
+
+        models = sets.where(F.col("copy_no") <= count).selectExpr("digest", "id AS other_id")
+        copies = self._sets.join(sets, "id", "left_anti").join(models, "digest")
+        return found.drop("rank_no").union(copies.select("id", "other_id", F.lit(1.0)))
+
+    def _add_by_bands(
+        self, found: DataFrame, seekers: DataFrame, sets: DataFrame, count: int
+    ) -> DataFrame:
+        """The best of what was ``found`` and of the seekers' partners by MinHash."""
+        smallest, largest = seekers.agg(F.min("size"), F.max("size")).first()
+        if smallest is None:
+            return found
+        fitting = math.ceil(smallest * self._threshold), largest // self._threshold
+        sizes = sets.where(F.col("size").between(*fitting)).select("id", "size")
+        tokens = materialize(self._members.join(as_lookup(sizes, sizes.count()), "id"))
+        sets = tokens.groupBy("id", "size").agg(bitmap("token", _BITMAP_WORDS).alias("bitmap"))
+        pages = tokens.groupBy("id", "size", F.shiftright("token", PAGE_BITS).alias("page"))
+        pages = pages.agg(F.collect_list("token").alias("tokens"))
+        sets, pages = map_together(sets.sparkSession, materialize, (sets, pages))
         bands = max(math.ceil(-math.log(1 - RECALL) / self._threshold ** len(_ORDERS)), 1)
 
+        def in_buckets(found: DataFrame, numbers: range) -> DataFrame:
+            lacking = seekers.join(found.where(F.col("rank_no") == count), "id", "left_anti")
+            marked = sets.join(lacking.selectExpr("id", "false AS is_served"), "id", "left")
+            return _bucket_members(pages, marked.fillna({"is_served": True}), numbers)
+
+        def merged(found: DataFrame, more: DataFrame) -> DataFrame:
+            return materialize(_best(found.drop("rank_no").unionByName(more).distinct(), count))
+
         # Among many near copies all pairs would be similar. Small cells serve those sets first.
-        unserved = sets.withColumn("is_served", F.lit(False))
-        quick = _bucket_members(pages, unserved, range(bands, bands + _QUICK_BANDS))
+        quick = in_buckets(found, range(bands, bands + _QUICK_BANDS))
         quick = quick.withColumn("cell", _own_cell(QUICK_CELL_SETS))
-        found = materialize(_best(self._verified(quick, quick, pages), count))
+        found = merged(found, self._verified(quick, quick, pages))
         for first, end in pairwise(sorted({0, bands // 4, bands})):
-            served = found.where(F.col("rank_no") == count).selectExpr("id", "true AS is_served")
-            marked = sets.join(served, "id", "left").fillna({"is_served": False})
-            members = _bucket_members(pages, marked, range(first, end))
-            more = self._verified(*_full_cells(members), pages)
-            found = materialize(_best(found.drop("rank_no").unionByName(more).distinct(), count))
-
-        models = sets.where(F.col("copy_no") <= count).selectExpr("digest", "id AS other_id")
-        copies = self._sets.join(sets, "id", "left_anti").join(models, "digest")
-        return found.drop("rank_no").union(copies.select("id", "other_id", F.lit(1.0)))
+            members = in_buckets(found, range(first, end))
+            found = merged(found, self._verified(*_full_cells(members), pages))
+        return found
 
     def _verified(self, larger: DataFrame, smaller: DataFrame, pages: DataFrame) -> DataFrame:
         """Both ways round, the sets that share a cell and are truly similar."""

@@ -86,7 +86,7 @@ def _survivors(threshold: Fraction, rows: pa.Table) -> Iterator[np.ndarray]:
     stops = np.searchsorted(larger.place, smaller.place + growth, side="right")
     each_word = np.ones(larger.bitmap.shape[1], np.float32)
 
-    for b, a in _ranges_in_chunks(starts, stops):
+    for b, a in ranges_in_chunks(starts, stops, _PAIRS_AT_ONCE):
         both = larger.size[a] + smaller.size[b]
         different = np.bitwise_count(larger.bitmap.take(a, axis=0) ^ smaller.bitmap.take(b, axis=0))
         close = np.flatnonzero(different @ each_word <= both * (whole - 2 * part) // whole)
@@ -98,11 +98,13 @@ def _survivors(threshold: Fraction, rows: pa.Table) -> Iterator[np.ndarray]:
             yield np.sort([larger.id[a[is_wanted]], smaller.id[b[is_wanted]]], axis=0)
 
 
-def _ranges_in_chunks(starts: np.ndarray, stops: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+def ranges_in_chunks(
+    starts: np.ndarray, stops: np.ndarray, at_once: int
+) -> Iterator[tuple[np.ndarray, ...]]:
     """The number of each range beside every index within it, a few ranges at a time."""
     lengths = np.maximum(stops - starts, 0)
     before = np.cumsum(lengths) - lengths
-    firsts = np.flatnonzero(np.diff(before // _PAIRS_AT_ONCE, prepend=-1))
+    firsts = np.flatnonzero(np.diff(before // at_once, prepend=-1))
     for ranges in np.split(np.arange(len(starts)), firsts)[1:]:
         numbers = np.repeat(ranges, lengths[ranges])
         shifts = starts[ranges] - before[ranges] + before[ranges[0]]

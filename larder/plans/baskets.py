@@ -96,7 +96,9 @@ def purchases(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 def user_products(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """One row per user and product that they have bought."""
-    return prior_lines(lines).join(orders, "order_id").select("user_id", "product_id").distinct()
+    tasks, products = tasks_for(orders, lines), prior_lines(lines).select("order_id", "product_id")
+    bought = join_in_tasks(products, orders.select("order_id", "user_id"), ["order_id"], tasks)
+    return by_user(bought.select("user_id", "product_id"), orders, tasks, "product_id").distinct()
 
 
 def with_shelf(rows: DataFrame, catalog: DataFrame, how: str = "inner") -> DataFrame:
