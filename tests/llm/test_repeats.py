@@ -7,12 +7,13 @@ from os.path import commonprefix
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from larder.llm.queries import repeated_passage_removal
 from larder.llm.repeats import RepeatedPassages
 from larder.llm.suffix_arrays import permuted_prefixes, suffix_array
 from tests.llm.corpora import ODD_TEXTS, documents, prose, sha256, texts_in, with_clashing_columns
-from tests.support import tuples
+from tests.support import physical_plan, tuples
 
 
 def removal_by_counting(texts, width):
@@ -81,5 +82,28 @@ def test_tiny_shards_and_common_passages_change_nothing(spark):
     assert all((row["removed"], row["kept_bytes"]) == expected[row["text"]] for row in rows)
 
 
+def test_long_texts_reach_python_a_few_at_a_time(spark):
+    class Watched(RepeatedPassages):
+        def _cut_batches(self, batches):
+            for batch in batches:
+                if batch.nbytes > 3 << 20:
+                    raise MemoryError(f"A batch of {batch.nbytes} bytes")
+                yield from super()._cut_batches([batch])
+
+    text = F.format_string("<%s>", F.repeat(F.sha2(F.col("id").cast("string"), 256), 1600))
+    found = Watched().remove(spark.range(60, numPartitions=1).select(text.alias("text")))
+    assert found.select("removed", "kept_bytes").collect() == [([(1, 102_401)], b"<>")] * 60
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None
+
+
+def test_runs_are_cut_out_without_python_even_within_characters(spark):
+    texts = ["é the same passage è, and © the same passage é", "nothing in common", None]
+    found = RepeatedPassages(min_bytes=12, anchor_bytes=4).remove(documents(spark, texts))
+    assert not re.search("EvalPython|InArrow|InPandas", physical_plan(found))
+    rows = found.orderBy("doc_id").toArrow().to_pylist()
+    assert [(r["removed"], r["kept_bytes"]) for r in rows] == list(removal_by_counting(texts, 12))
+    assert rows[0]["kept_bytes"] == b"\xc3\xa8, and \xc2\xa9"
+
+
 def test_an_empty_table_stays_empty(spark):
     assert RepeatedPassages().remove(documents(spark, [])).collect() == []
