@@ -4,17 +4,21 @@ Tables and marts are each a series of snapshots, so a stop leaves the last ones
 marts are committed last, together with their changes. A rerun after a stop therefore finds the
 same changes, and one after a finished run finds none.
 
-The two large marts about users are summed anew only for the users whom the load concerns. That
-takes marts of the very tables that the load was merged into; any others are rebuilt whole.
+The two large marts about users are summed anew only for the users whom the load concerns, and the
+product mart's sums are corrected by the lines that the load removed and added. That takes marts of
+the very tables that the load was merged into; any others are rebuilt whole.
 """
 
 from __future__ import annotations
 
-from contextlib import ExitStack
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from dataclasses import replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from larder.jobs.gold import build_gold, cached_marts, publish_mart, whole_mart
 from larder.jobs.publishing import run_time
@@ -23,14 +27,17 @@ from larder.operators.frames import union_all
 from larder.operators.key_filter import KeyFilter
 from larder.operators.rules import TableSpec, invalid_rows, valid_rows
 from larder.parallel import map_together, together
+from larder.plans.baskets import prior_lines
 from larder.plans.gold import (
     MARTS,
     PRODUCT_PERFORMANCE,
     REORDER_FEATURES,
     USER_BEHAVIOR,
+    Mart,
     screened_product_performance,
+    updated_product_performance,
 )
-from larder.plans.merges import mart_changes, merge_catalog, merge_orders, replace_baskets
+from larder.plans.merges import ORIGIN, mart_changes, merge_catalog, merge_orders, replace_baskets
 from larder.plans.silver import (
     CATALOG,
     HISTORY_TABLES,
@@ -44,7 +51,9 @@ from larder.plans.silver import (
 from larder.registry import query
 from larder.schemas import (
     AISLES_FILE,
+    AUDIT_COLUMNS,
     DEPARTMENTS_FILE,
+    LINE_COLUMNS,
     LOADED_AT,
     ORDERS_FILE,
     PRIOR_FILE,
@@ -53,25 +62,30 @@ from larder.schemas import (
 )
 from larder.sources.dataset import Dataset
 from larder.sources.layers import Layer
-from larder.sources.scratch import cached
+from larder.sources.scratch import cached, cached_on_disk
 from larder.sources.snapshots import Snapshots
 
 MART_CHANGES = "mart_changes"
 
-_MARTS = [
-    replace(mart, build=screened_product_performance) if mart.spec is PRODUCT_PERFORMANCE else mart
-    for mart in MARTS
-]
 _USER_MARTS = (USER_BEHAVIOR, REORDER_FEATURES)
 # Beside the marts: a file that names the snapshot of tables from which they were made.
 _SOURCE = "_SOURCE"
+# Beside the marts: the sums behind the product mart.
+_PRODUCT_TOTALS = "product_totals"
 # Beside these tables: the ids of the orders for which the last load had rows.
 _SENT_IDS = {ORDERS.name: "sent_orders", LINES.name: "sent_baskets"}
+# Beside the lines: those that the last load took out, and those that it put in.
+_REMOVED_LINES = "removed_lines"
+_ADDED_LINES = "added_lines"
 
 # Per stored table: the files of a load, how they are typed, and how they are merged in.
 _MERGES = {
     ORDERS.name: ((ORDERS_FILE,), typed_orders, merge_orders),
-    LINES.name: ((PRIOR_FILE, TRAIN_FILE), combined_lines, replace_baskets),
+    LINES.name: (
+        (PRIOR_FILE, TRAIN_FILE),
+        combined_lines,
+        partial(replace_baskets, as_changes=True),
+    ),
     CATALOG.name: ((PRODUCTS_FILE, AISLES_FILE, DEPARTMENTS_FILE), product_catalog, merge_catalog),
 }
 
@@ -90,7 +104,7 @@ def apply_load(
     def first_marts() -> Layer:
         if earlier is None:
             with gold.next() as snapshot:
-                build_gold(initial, snapshot, built_at=run_at, definitions=_MARTS)
+                build_gold(initial, snapshot, built_at=run_at, definitions=_full_marts(snapshot))
         return gold.latest()
 
     before, merged = together(load.spark, first_marts, lambda: _merge_load(load, stored, silver))
@@ -112,6 +126,8 @@ def _merge_load(load: Layer, stored: Layer, silver: Snapshots) -> Layer:
         with cached(text_only_where_invalid(typed, spec)) as incoming:
             valid = valid_rows(incoming, spec.rules)
             merged = merge_rows(stored.read(spec.name), valid)
+            if spec is LINES:
+                merged = _record_line_changes(merged, snapshot)
             snapshot.write(spec.name, merged.select(*spec.columns))
             snapshot.quarantine.write(spec.name, invalid_rows(incoming, spec.rules))
             if spec.name in _SENT_IDS:
@@ -122,6 +138,15 @@ def _merge_load(load: Layer, stored: Layer, silver: Snapshots) -> Layer:
     return snapshot
 
 
+def _record_line_changes(lines: DataFrame, snapshot: Layer) -> DataFrame:
+    """Store the lines that a merge removed and added, and return those that it leaves."""
+    kept, removed, added = (
+        lines.where(F.col(ORIGIN) == origin).drop(ORIGIN) for origin in ("kept", "removed", "added")
+    )
+    snapshot.write(_REMOVED_LINES, removed)
+    return kept.unionByName(snapshot.write(_ADDED_LINES, added))
+
+
 def _concerned_users(stored: Layer, merged: Layer) -> KeyFilter:
     """The earlier and present owners of the orders that a load sent, or sent lines of."""
     sent = KeyFilter(union_all(map(merged.read, _SENT_IDS.values())), "order_id")
@@ -129,13 +154,45 @@ def _concerned_users(stored: Layer, merged: Layer) -> KeyFilter:
     return KeyFilter(sent.matching(union_all(owners)), "user_id")
 
 
+@contextmanager
+def _history_of(users: KeyFilter, tables: dict[str, DataFrame]) -> Iterator[dict[str, DataFrame]]:
+    """These users' orders and prior lines, picked out of the tables once for both user marts."""
+    orders = users.candidates(tables[ORDERS.name].drop("eval_set", *AUDIT_COLUMNS))
+    with cached_on_disk(orders):
+        prior = prior_lines(tables[LINES.name]).select(*LINE_COLUMNS)
+        with cached_on_disk(KeyFilter(orders, "order_id").candidates(prior)) as lines:
+            yield {ORDERS.name: orders, LINES.name: lines.withColumn("source_set", F.lit("prior"))}
+
+
+def _full_marts(target: Layer) -> list[Mart]:
+    """The marts, with the product totals summed from all lines and stored in ``target``."""
+    store = partial(target.write, _PRODUCT_TOTALS)
+    return _with_product_mart(partial(screened_product_performance, store=store))
+
+
+def _updated_marts(before: Layer, merged: Layer, target: Layer) -> list[Mart]:
+    """``_full_marts`` that continue from the product totals ``before`` the load, if it has any."""
+    if not before.location(_PRODUCT_TOTALS).exists():
+        return _full_marts(target)
+    totals, store = before.read(_PRODUCT_TOTALS), partial(target.write, _PRODUCT_TOTALS)
+    removed, added = merged.read(_REMOVED_LINES), merged.read(_ADDED_LINES)
+    return _with_product_mart(
+        lambda _, catalog: updated_product_performance(totals, removed, added, catalog, store)
+    )
+
+
+def _with_product_mart(build: Callable[[DataFrame, DataFrame], DataFrame]) -> list[Mart]:
+    return [replace(m, build=build) if m.spec is PRODUCT_PERFORMANCE else m for m in MARTS]
+
+
 def _update_marts(
     before: Layer, merged: Layer, after: Layer, users: KeyFilter | None, stamp: Column
 ) -> DataFrame:
     """Check and store all marts and their changes. Without ``users``, every row is summed anew."""
     sources = {spec.name: merged.read(spec.name) for spec in HISTORY_TABLES}
-    partly = [mart for mart in _MARTS if users and mart.spec in _USER_MARTS]
-    wholly = [mart for mart in _MARTS if mart not in partly]
+    marts = _updated_marts(before, merged, after) if users else _full_marts(after)
+    partly = [mart for mart in marts if users and mart.spec in _USER_MARTS]
+    wholly = [mart for mart in marts if mart not in partly]
 
     def update(mart: tuple[DataFrame, TableSpec]) -> DataFrame:
         new, spec = mart
@@ -148,9 +205,7 @@ def _update_marts(
     with ExitStack() as caches:
         built = caches.enter_context(cached_marts(wholly, sources, stamp))
         if users:
-            orders = users.candidates(sources[ORDERS.name])
-            lines = KeyFilter(orders, "order_id").candidates(sources[LINES.name])
-            theirs = {ORDERS.name: orders, LINES.name: lines}
+            theirs = caches.enter_context(_history_of(users, sources))
             built += caches.enter_context(cached_marts(partly, theirs, stamp))
         return after.write(MART_CHANGES, union_all(map_together(after.spark, update, built)))
 

@@ -6,6 +6,8 @@ are joined with the keys themselves, so a fuller filter costs more shuffle but n
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,20 +42,27 @@ class KeyFilter:
         """The rows that aren't ``candidates``, without a shuffle."""
         return self._screened(rows, may_match=False)
 
-    def matching(self, rows: DataFrame) -> DataFrame:
-        """The rows with one of the keys. As in a join, null matches nothing."""
-        return self._joined(rows, "left_semi")
+    def matching(self, rows: DataFrame, candidates: DataFrame | None = None) -> DataFrame:
+        """The rows with one of the keys. As in a join, null matches nothing.
+
+        If the rows' ``candidates`` are stored already, giving them spares a scan.
+        """
+        return self._joined(rows, candidates, "left_semi")
 
-    def others(self, rows: DataFrame) -> DataFrame:
+    def others(self, rows: DataFrame, candidates: DataFrame | None = None) -> DataFrame:
         """The rows that aren't ``matching``."""
-        return self.ruled_out(rows).union(self._joined(rows, "left_anti"))
+        return self.ruled_out(rows).union(self._joined(rows, candidates, "left_anti"))
+
+    @cached_property
+    def _tasks(self) -> int:
+        return tasks_for(self._keys)
 
     def _screened(self, rows: DataFrame, may_match: bool) -> DataFrame:
         has_bits = F.col("_bits").bitwiseAND(self._bits).eqNullSafe(self._bits)
         probed = rows.join(F.broadcast(self._words), self._word == F.col("_word"), "left")
         return probed.where(has_bits == may_match).select(*rows.columns)
 
-    def _joined(self, rows: DataFrame, how: str) -> DataFrame:
-        tasks = tasks_for(self._keys)
-        joined = join_in_tasks(self.candidates(rows), self._keys, [self._key], tasks, how)
+    def _joined(self, rows: DataFrame, candidates: DataFrame | None, how: str) -> DataFrame:
+        candidates = self.candidates(rows) if candidates is None else candidates
+        joined = join_in_tasks(candidates, self._keys, [self._key], self._tasks, how)
         return joined.select(*rows.columns)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.orders import SEGMENT_STARTS, is_weekend, retention_segment
-from larder.operators.frames import join_in_tasks, tasks_for
+from larder.operators.frames import join_in_tasks, tasks_for, union_all
 from larder.operators.key_filter import KeyFilter
 from larder.operators.partitions import bundled
 from larder.operators.rules import Rule, TableSpec, one_of, positive, required, within
@@ -34,6 +34,9 @@ USER_PRODUCT = ("user_id", "product_id")
 
 _ABOUT_ORDER = ("order_id", "days_since_prior_order", *TIME_SLOT)
 
+# Stores the sums behind the product mart for a later update, and returns them as stored.
+StoreTotals = Callable[[DataFrame], DataFrame]
+
 
 def _mart_spec(
     name: str,
@@ -198,16 +201,13 @@ PRODUCT_PERFORMANCE = _mart_spec(
 
 
 def product_performance(lines: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Per sold catalog product: its sales figures. ``total_orders`` counts lines, repeats too.
-
-    The distinct count shuffles by product and order, so a best seller is spread over all tasks.
-    """
-    product = [*scope_of(lines), "product_id"]
-    sold = prior_lines(lines).repartition(tasks_for(lines), *product, "order_id")
-    return _product_sales(sold, F.count_distinct("order_id"), catalog)
+    """Per sold catalog product: its sales figures. ``total_orders`` counts lines, repeats too."""
+    return _product_sales(_product_totals(lines), catalog)
 
 
-def screened_product_performance(lines: DataFrame, catalog: DataFrame) -> DataFrame:
+def screened_product_performance(
+    lines: DataFrame, catalog: DataFrame, store: StoreTotals = lambda totals: totals
+) -> DataFrame:
     """``product_performance`` that shuffles only the orders which may hold a product twice.
 
     Finding those costs further scans, one of them in Python, and a broadcast of bounded size.
@@ -219,16 +219,55 @@ def screened_product_performance(lines: DataFrame, catalog: DataFrame) -> DataFr
     numbered = doubtful.candidates(sold).repartition(tasks, *key).withColumn("copy_no", copy_no)
     single = doubtful.ruled_out(sold).withColumn("copy_no", F.lit(1))
     unique_orders = F.count(F.when(F.col("copy_no") == 1, F.col("order_id")))
-    return _product_sales(numbered.union(single), unique_orders, catalog)
+    return _product_sales(store(_sum_sales(numbered.union(single), unique_orders)), catalog)
+
+
+def updated_product_performance(
+    totals: DataFrame, removed: DataFrame, added: DataFrame, catalog: DataFrame, store: StoreTotals
+) -> DataFrame:
+    """``product_performance`` from stored totals, and the whole baskets replaced since.
+
+    As a merge leaves them, the ``added`` baskets name no product twice.
+    """
+    product = [*scope_of(totals), "product_id"]
+    sums = totals.drop(*product).columns
+    taken_out = _product_totals(removed).withColumns({name: -F.col(name) for name in sums})
+    put_in = _sum_sales(prior_lines(added), F.count("order_id"))
+    updated = (
+        union_all([totals, taken_out, put_in])
+        .groupBy(*product)
+        .agg(*(F.sum(name).alias(name) for name in sums))
+        .where(F.col("total_orders") > 0)
+    )
+    return _product_sales(store(updated), catalog)
 
 
-def _product_sales(sold: DataFrame, unique_orders: Column, catalog: DataFrame) -> DataFrame:
-    product = [*scope_of(sold), "product_id"]
-    sales = sold.groupBy(*product).agg(
+def _product_totals(lines: DataFrame) -> DataFrame:
+    """The distinct count shuffles by product and order, which spreads out a best seller."""
+    product = [*scope_of(lines), "product_id"]
+    sold = prior_lines(lines).repartition(tasks_for(lines), *product, "order_id")
+    return _sum_sales(sold, F.count_distinct("order_id"))
+
+
+def _sum_sales(sold: DataFrame, unique_orders: Column) -> DataFrame:
+    """The sums behind the product mart, also of products that the catalog may only list later."""
+    return sold.groupBy(*scope_of(sold), "product_id").agg(
         F.count("*").alias("total_orders"),
         unique_orders.alias("unique_orders"),
-        F.avg("reordered").alias("reorder_rate"),
-        F.avg("add_to_cart_order").alias("avg_cart_position"),
+        F.sum("reordered").alias("reordered_sum"),
+        F.count("reordered").alias("reordered_count"),
+        F.sum("add_to_cart_order").alias("cart_position_sum"),
+        F.count("add_to_cart_order").alias("cart_position_count"),
+    )
+
+
+def _product_sales(totals: DataFrame, catalog: DataFrame) -> DataFrame:
+    product = [*scope_of(totals), "product_id"]
+    sales = totals.withColumns(
+        {
+            "reorder_rate": F.try_divide("reordered_sum", "reordered_count"),
+            "avg_cart_position": F.try_divide("cart_position_sum", "cart_position_count"),
+        }
     )
     return _as_mart(catalog.drop(*AUDIT_COLUMNS).join(sales, product), PRODUCT_PERFORMANCE)
 

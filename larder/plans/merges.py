@@ -14,6 +14,7 @@ from larder.operators.rules import TableSpec
 from larder.plans.baskets import PAGE_BITS
 from larder.plans.gold import USER_PRODUCT, measures_of
 from larder.schemas import LINE_COLUMNS, LOADED_AT, ORDER_COLUMNS, SOURCE_FILE
+from larder.sources.scratch import materialize
 
 CHANGE_TYPE = "change_type"
 ORIGIN = "origin"
@@ -47,23 +48,34 @@ def merge_orders(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
-def replace_baskets(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+def replace_baskets(
+    stored: DataFrame, incoming: DataFrame, *, as_changes: bool = False
+) -> DataFrame:
     """The stored lines with every resent order's lines replaced whole, each with its origin.
 
     Of several incoming lines for one product, the latest wins; then train over prior, then the
-    greatest values.
+    greatest values. ``as_changes`` calls all winners ``added``, and also lists the lines that they
+    replace, as ``removed``.
     """
     line = F.struct(LOADED_AT, "source_set", "add_to_cart_order", "reordered", SOURCE_FILE)
     paged = incoming.withColumn("page", F.shiftright("product_id", PAGE_BITS))
     dealt = paged.repartition(tasks_for(incoming), "order_id", "page")
     best = dealt.groupBy("order_id", "page", "product_id").agg(F.max(line).alias("line"))
+    winners = best.select("*", "line.*")
     resent = KeyFilter(incoming, "order_id")
-    amended = resent.matching(stored.select("order_id"))
-    winners = flag_orphans(best.select("*", "line.*"), amended, ["order_id"], "is_new")
-    columns = (*LINE_COLUMNS, "source_set", LOADED_AT, SOURCE_FILE)
-    kept = resent.others(stored).select(*columns, F.lit("kept").alias(ORIGIN))
-    origin = F.when(F.col("is_new"), "new").otherwise("replaced")
-    return kept.unionByName(winners.select(*columns, origin.alias(ORIGIN)))
+    candidates = materialize(resent.candidates(stored))
+    amended, kept = resent.matching(stored, candidates), resent.others(stored, candidates)
+
+    def marked(lines: DataFrame, origin: Column | str) -> DataFrame:
+        columns = (*LINE_COLUMNS, "source_set", LOADED_AT, SOURCE_FILE)
+        return lines.select(*columns, F.lit(origin).alias(ORIGIN))
+
+    if as_changes:
+        changes = marked(winners, "added").unionByName(marked(amended, "removed"))
+    else:
+        origin = F.when(F.col("is_new"), "new").otherwise("replaced")
+        changes = marked(flag_orphans(winners, amended, ["order_id"], "is_new"), origin)
+    return marked(kept, "kept").unionByName(changes)
 
 
 def merge_catalog(stored: DataFrame, incoming: DataFrame) -> DataFrame:

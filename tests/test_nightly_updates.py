@@ -3,6 +3,9 @@
 The shop is made up for the tests.
 """
 
+import re
+from threading import Lock
+
 import pytest
 
 from larder.jobs import nightly
@@ -11,11 +14,12 @@ from larder.operators.key_filter import KeyFilter
 from larder.operators.partitions import bundled
 from larder.plans import gold
 from larder.plans.silver import CATALOG, HISTORY_TABLES, LINES, ORDERS
-from larder.schemas import ORDERS_FILE, PRIOR_FILE
+from larder.schemas import ORDERS_FILE, PRIOR_FILE, TRAIN_FILE
 from larder.settings import MAX_BROADCAST_CELLS
+from larder.sources.layers import Layer
 from larder.sources.snapshots import Snapshots
 from tests.builders import at, fill_bronze, frame, typed_rows
-from tests.support import configured, tuples
+from tests.support import configured, physical_plan, tuples
 
 
 @pytest.mark.parametrize("cells, most_candidates", [(2, 1_001), (1_000, 150)])
@@ -63,3 +67,80 @@ def test_only_the_users_of_a_load_are_summed_anew(spark, layer, tmp_path, monkey
     merged = {spec.name: silver.latest().read(spec.name) for spec in HISTORY_TABLES}
     for mart in gold.MARTS[:2]:
         assert tuples(whole_mart(marts.latest(), mart.spec)) == tuples(mart.of(merged))
+
+
+@pytest.fixture
+def odd_history(spark, layer):
+    """Null keys and values, repeated rows, and lines of unknown orders and products."""
+    placed = [(1, 7), (20, 9), (20, 9), (21, None), (22, 9)]
+    bought = [
+        *[(1, 10, 1, 0)] * 2,
+        (1, 13, 2, 1),
+        (1, 14, 3, 1),
+        (1, None, 4, 0),
+        *[(20, 10, 5, 1)] * 2,
+        (20, 14, None, None),
+        (21, 12, 7, None),
+        (22, 10, 1, 1),
+        (98, 10, 2, 0),
+        (None, 10, 3, 1),
+    ]
+    tables = (
+        (ORDERS, [(*order, "prior", 1, 0, 8, 3.0, at(days=-1)) for order in placed]),
+        (LINES, [(*line, "prior") for line in bought]),
+        (CATALOG, [(product, "Tea", 1, "tea", 1, "drinks") for product in (10, 13, 14)]),
+    )
+    for spec, rows in tables:
+        layer("initial").write(spec.name, typed_rows(spark, spec, *rows))
+    return layer("initial")
+
+
+def test_loads_onto_odd_rows_leave_the_marts_of_a_full_build(
+    spark, layer, tmp_path, odd_history, monkeypatch
+):
+    silver, marts = (Snapshots(spark, str(tmp_path / name)) for name in ("silver", "gold"))
+
+    def apply(name, extra):
+        nightly.apply_load(fill_bronze(layer(name), extra), odd_history, silver, marts)
+        merged = {spec.name: silver.latest().read(spec.name) for spec in HISTORY_TABLES}
+        for mart in gold.MARTS[:3]:
+            assert tuples(whole_mart(marts.latest(), mart.spec)) == tuples(mart.of(merged))
+        sales = tuples(whole_mart(marts.latest(), gold.PRODUCT_PERFORMANCE))
+        return {row[0]: row[-4:] for row in sales}
+
+    assert apply("first", {PRIOR_FILE: ["98,11,4,1"] * 2, TRAIN_FILE: ["22,10,1,1"]}) == {
+        10: (5, 3, 0.8, 3.0),
+        11: (4, 4, 0.5, 2.0),
+        12: (2, 2, 0.0, 4.5),
+        14: (1, 1, None, None),
+    }
+    assert apply("second", {PRIOR_FILE: ["20,13,2,1"]})[13] == (1, 1, 1.0, 2.0)
+    monkeypatch.setattr(nightly, "_PRODUCT_TOTALS", "totals_that_were_never_stored")
+    assert apply("third", {PRIOR_FILE: ["21,13,4,0"]})[13] == (2, 2, 0.5, 3.0)
+
+
+def test_no_mart_searches_the_merged_lines_on_its_own(
+    spark, layer, tmp_path, odd_history, monkeypatch
+):
+    silver, marts = (Snapshots(spark, str(tmp_path / name)) for name in ("silver", "gold"))
+    plans, printing = {}, Lock()
+
+    def write(target, table, rows, original=Layer.write):
+        with printing:
+            plans[target.root.removeprefix("file:"), table] = physical_plan(rows)
+        return original(target, table, rows)
+
+    def beside(orders, lines, features, original=gold.user_behavior_beside):
+        with printing:
+            plans["lines of the users"] = physical_plan(lines)
+        return original(orders, lines, features)
+
+    monkeypatch.setattr(Layer, "write", write)
+    monkeypatch.setattr(gold, "user_behavior_beside", beside)
+    nightly.apply_load(fill_bronze(layer("load")), odd_history, silver, marts)
+    on_disk = r"\[order_id#\w+, product_id#[^]]*\], .*StorageLevel\(disk, 1 replicas\)"
+    assert re.search(on_disk, plans["lines of the users"])
+    scans = {written: plan.count(f"/{LINES.name}]") for written, plan in plans.items()}
+    merged, after = (series.latest().root.removeprefix("file:") for series in (silver, marts))
+    assert (scans[merged, LINES.name], scans[merged, "removed_lines"]) == (1, 0)
+    assert scans[after, "product_performance"] == scans[after, "product_totals"] == 0
