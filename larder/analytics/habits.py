Shuffle whole baskets, once per user, in product_substitutes

Symptom: product_substitutes wrote 687 MB of shuffle and read 838 MB for 0.05 GB of input.
Evidence: Baskets were cut into aisles first, which left 8.5 million rows of about one product each. Those were shuffled four times, for 571 MB: to group them, to join their orders, and once for each side of a step.
Fix: Baskets travel whole and meet the next one in a window over blocks of 64 steps, so a busy user stays spread out. Only the changed products are then sorted into aisles, in the same task. The number of tasks follows the number of lines. consecutive_basket_overlap shares the window.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1061 -> 555 s, shuffle 7.11 -> 2.37 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 15 -> 6 s, peak JVM execution memory of a task 419 -> 453 MB; at 6 GB of input CPU 4262 -> 2018 s, shuffle 43.09 -> 13.92 GB, spill 0.00 -> 0.00 GB, read 3.40 -> 3.41 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1016 -> 556 s, shuffle 5.57 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 0.98 GB, longest task 14 -> 5 s, peak JVM execution memory of a task 403 -> 386 MB.

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.functions.orders import usable_gap
+from larder.functions.rows import as_rows
+from larder.operators.frames import tasks_for
 from larder.operators.histograms import FREQUENCY, VALUE, ranked_median, with_ranks
 from larder.plans.baskets import (
     UserSequences,
@@ -16,39 +20,63 @@ from larder.plans.baskets import (
     with_shelf,
 )
 from larder.registry import query
-from larder.settings import shuffle_width
+from larder.settings import MAX_GROUP_ROWS, shuffle_width
 from larder.sources.dataset import Dataset
 from larder.sources.scratch import materialize
 
 MIN_SWITCHING_USERS = 2
 # More dropped products of one aisle than this are cut into slices, which are paired separately.
 DROPS_PER_SLICE = 64
+# A user's steps are dealt to tasks this many at a time, which spreads out a very busy user.
+STEPS_PER_BLOCK = 64
 
 
-def basket_steps(baskets: DataFrame, pages: DataFrame) -> DataFrame:
+def basket_steps(baskets: DataFrame, pages: DataFrame, tasks: int | None = None) -> DataFrame:
     """One row per ``step`` from one of the numbered baskets to the user's next, and page in either.
 
     ``dropped`` and ``added`` list products and ``kept`` counts them. ``earlier`` and ``later`` name
     the two orders, each if it has the page.
-    """
-    numbered, number = pages.join(baskets, "order_id"), F.col("basket_no")
 
-    def side(name: str, step: Column) -> DataFrame:
-        in_a_step = numbered.withColumn("step", step).where("step BETWEEN 1 AND user_baskets - 1")
-        renamed = (f"order_id AS {name}", f"products AS {name}_products")
-        return in_a_step.selectExpr("user_id", "step", "page", *renamed)
+    A user's steps are taken in blocks, so a page is shuffled once for both its steps unless these
+    lie in two. With ``tasks``, sums within a user's ``block`` need no further shuffle.
+    """
+    number, order, products = F.col("basket_no"), F.col("order_id"), F.col("products")
+    blocks = F.sequence(_block_of(number - 1), _block_of(number))
+    numbered = pages.join(baskets, "order_id").withColumn("block", F.explode(blocks))
+    if tasks:
+        numbered = numbered.repartition(tasks, "user_id", "block")
+
+    in_turn = Window.partitionBy("user_id", "block", "page").orderBy(number)
+    follows = F.isnotnull("user_id") & (F.lag(number).over(in_turn) == number - 1)
+    goes_on = F.isnotnull("user_id") & (F.lead(number).over(in_turn) == number + 1)
+    neighbours = {
+        "last_order": F.when(follows, F.lag(order).over(in_turn)),
+        "last_products": F.when(follows, F.lag(products).over(in_turn)),
+        "gone_at": F.when(goes_on, None).otherwise(number),
+    }
+    # A page gives the step that leads to it, and the next one too if that leads to no such page.
+    names = ("step", "earlier", "earlier_products", "later", "later_products")
+    arrival = (number - 1, F.col("last_order"), F.col("last_products"), order, products)
+    departure = (F.col("gone_at"), order, products, None, None)
+    steps = as_rows(dict(zip(names, step)) for step in (arrival, departure))
 
     before, after = (F.coalesce(f"{name}_products", F.array()) for name in ("earlier", "later"))
     return (
-        side("earlier", number)
-        .join(side("later", number - 1), ["user_id", "step", "page"], "full")
+        numbered.withColumns(neighbours)
+        .select("user_id", "block", "page", "user_baskets", steps)
+        .where("step BETWEEN 1 AND user_baskets - 1")
+        .where(_block_of(F.col("step")) == F.col("block"))
         .withColumn("dropped", F.array_except(before, after))
         .withColumn("added", F.array_except(after, before))
         .withColumn("kept", F.size(before) - F.size("dropped"))
-        .drop("earlier_products", "later_products")
+        .drop("earlier_products", "later_products", "user_baskets")
     )
 
 
+def _block_of(step: Column) -> Column:
+    return F.floor(step / STEPS_PER_BLOCK)
+
+
 def basket_overlaps(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Each basket against the user's previous one: products kept, added and dropped."""
     kept, added, dropped = F.sum("kept"), F.sum(F.size("added")), F.sum(F.size("dropped"))
@@ -70,19 +98,22 @@ def basket_overlaps(orders: DataFrame, lines: DataFrame) -> DataFrame:
 def aisle_switches(orders: DataFrame, lines: DataFrame, catalog: DataFrame) -> DataFrame:
     """Pairs of products in one aisle where several users dropped the first and added the second.
 
-    Each aisle of a basket is a page here, so products of different aisles never meet.
+    Baskets travel whole, and only what changed between two is sorted into aisles. Where the catalog
+    has too many products for one array, its aisles are dealt to several pages.
     """
-    shelves = with_shelf(prior_lines(lines), catalog).groupBy("order_id", "aisle_id")
-    pages = shelves.agg(F.collect_set("product_id")).toDF("order_id", "page", "products")
+    spark = orders.sparkSession
+    page_count = math.ceil(catalog.count() / MAX_GROUP_ROWS.get(spark))
+    page = F.pmod(F.xxhash64("aisle_id"), F.lit(page_count)) if page_count > 1 else F.lit(0)
+    shelves = with_shelf(prior_lines(lines), catalog).groupBy("order_id", page.alias("page"))
+    pages = shelves.agg(F.collect_set("product_id").alias("products"))
+    # A line can make two changes: its product is added, and then dropped.
+    steps = basket_steps(UserSequences.of(orders).baskets(lines), pages, 2 * tasks_for(lines))
     slice_starts = F.sequence(F.lit(1), F.size("dropped"), F.lit(DROPS_PER_SLICE))
-    has_switch = (F.size("dropped") > 0) & (F.size("added") > 0)
     return (
-        basket_steps(UserSequences.of(orders).baskets(lines), pages)
-        .where("earlier IS NOT NULL AND later IS NOT NULL")
-        .withColumnRenamed("page", "aisle_id")
-        .withColumn("start", F.explode(F.when(has_switch, slice_starts)))
+        _changes_by_aisle(steps, catalog, page)
+        .withColumn("start", F.explode(slice_starts))
         .withColumn("dropped", F.slice("dropped", F.col("start"), DROPS_PER_SLICE))
-        .repartition(shuffle_width(orders.sparkSession), "user_id", "step", "aisle_id", "start")
+        .repartition(shuffle_width(spark), "user_id", "step", "aisle_id", "start")
         .withColumn("from_product_id", F.explode("dropped"))
         .withColumn("to_product_id", F.explode("added"))
         .groupBy("from_product_id", "to_product_id", "aisle_id")
@@ -91,6 +122,27 @@ def aisle_switches(orders: DataFrame, lines: DataFrame, catalog: DataFrame) -> D
     )
 
 
+def _changes_by_aisle(steps: DataFrame, catalog: DataFrame, page_of_aisle: Column) -> DataFrame:
+    """Per step, the ``dropped`` and ``added`` products of each aisle that has both."""
+    changed = F.posexplode(F.concat("dropped", "added")).alias("place", "product_id")
+    changes = steps.withColumn("drops", F.size("dropped")).select("*", changed)
+    key = ("user_id", "block", "step", "aisle_id")
+    product, is_dropped, aisle = F.col("product_id"), F.col("is_dropped"), Window.partitionBy(*key)
+    return (
+        with_shelf(changes, catalog)
+        .where("user_id IS NOT NULL AND aisle_id IS NOT NULL")
+        .where(F.col("page") == page_of_aisle)
+        .select(*key, product, (F.col("place") < F.col("drops")).alias("is_dropped"))
+        .withColumn("has_both", F.min(is_dropped).over(aisle) != F.max(is_dropped).over(aisle))
+        .where("has_both")
+        .groupBy(*key)
+        .agg(
+            F.collect_set(F.when(is_dropped, product)).alias("dropped"),
+            F.collect_set(F.when(~is_dropped, product)).alias("added"),
+        )
+    )
+
+
 def purchase_streaks(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Per user and product: the unbroken runs of baskets that hold it.
 
